@@ -13,12 +13,6 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
-_CURVE_BITS = 30
-
-# One step of the Hilbert curve. The index is 4 * orientation + 2 * column bit + row bit;
-# the value is 4 * quadrant number + next orientation.
-_CURVE_STEPS = (1, 4, 15, 8, 0, 14, 5, 9, 10, 13, 6, 3, 11, 7, 12, 2)
-
 
 def is_located(latitude: Column, longitude: Column) -> Column:
     """Whether the coordinates name a place: in range, and not the (0, 0) placeholder. Never null."""
@@ -45,24 +39,3 @@ def squared_chord_sql(one: str, other: str) -> str:
 
 def great_circle_km(squared_chord: Column | str) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(squared_chord) / 2, F.lit(1.0)))
-
-
-def hilbert_position(latitude: str, longitude: str) -> Column:
-    """The position of the named coordinates along a Hilbert curve, in steps of a few centimetres.
-
-    Points that are close on the curve are close on the ground, so runs of the curve make compact groups.
-    """
-    cells = 2**_CURVE_BITS - 1
-    steps = f"array({', '.join(map(str, _CURVE_STEPS))})"
-    return F.expr(
-        f"""
-        aggregate(
-            sequence({_CURVE_BITS - 1}, 0),
-            0L,
-            (code, bit) -> shiftright(code, 2) * 16 + get({steps}, CAST(
-                (code & 3) * 4
-                + getbit(floor(({longitude} + 180) / 360 * {cells}), bit) * 2
-                + getbit(floor(({latitude} + 180) / 360 * {cells}), bit) AS INT)),
-            code -> shiftright(code, 2))
-        """
-    )

@@ -14,11 +14,12 @@ from chargelake.functions.charging import CHARGER_TYPES
 from chargelake.functions.text import sql_string
 from chargelake.operators.hot_keys import look_up
 from chargelake.operators.numbering import number_rows
+from chargelake.operators.staging import stage
 from chargelake.sources.dataset import Dataset
 
 # A trait is given as the reason if its bin is at least this many times rarer than the commonest.
 _RARE = 50
-_SHOWN = ("connector_id", "processed", "connector_type", "power_type", "voltage", "amperage", "power_kw")
+_RATINGS = ("connector_type", "power_type", "voltage", "amperage", "power_kw")
 
 
 def _octave(value: str) -> str:
@@ -42,22 +43,31 @@ def rank_by_surprise(connectors: DataFrame) -> DataFrame:
 
     A missing rating is no surprise. Ties are ranked by connector id and load time.
     """
-    bins = F.array(*(F.expr(f"concat('{name}:', {value})") for name, value in _TRAITS.items()))
-    binned = connectors.select(*_SHOWN, F.expr("concat_ws('=', 'plug', connector_type) AS plug"), F.array_compact(bins).alias("bins"))
+    rated = connectors.select("connector_id", "processed", F.struct(*_RATINGS).alias("ratings"))
+    scored = look_up(rated, _scores(stage(rated.groupBy("ratings").count())), ["ratings"])
+    shown = scored.select("connector_id", "processed", "ratings.*", "score", "reason")
+    return number_rows(shown, [F.desc("score"), "connector_id", "processed"], "rank")
 
+
+def _scores(combinations: DataFrame) -> DataFrame:
+    """Learn from and score each distinct combination of `ratings`, weighted by its `count`."""
+    bins = ", ".join(f"concat('{name}:', {value})" for name, value in _TRAITS.items())
+    binned = combinations.select("*", "ratings.*").selectExpr(
+        "ratings", "count", "struct(connector_type) AS plug", f"array_compact(array({bins})) AS bins"
+    )
     # A plug has at most a few hundred bins, whatever the number of its connectors.
-    histograms = binned.select("plug", F.explode("bins").alias("bin")).groupBy("plug", "bin").count()
+    histograms = binned.withColumn("bin", F.explode("bins")).groupBy("plug", "bin").agg(F.sum("count").alias("count"))
     commonest = F.max("count").over(Window.partitionBy("plug", F.substring_index("bin", ":", 1)))
-    surprises = histograms.withColumn("surprise", F.log(commonest / F.col("count"))).groupBy("plug")
-    model = surprises.agg(F.map_from_entries(F.collect_list(F.struct("bin", "surprise"))).alias("surprises"))
+    surprises = histograms.withColumn("surprise", F.log(commonest / F.col("count")))
+    model = surprises.groupBy("plug").agg(F.expr("map_from_entries(collect_list(struct(bin, surprise))) AS surprises"))
 
-    judged = look_up(binned, model, ["plug"]).withColumn("traits", F.expr("transform(bins, bin -> struct(surprises[bin] AS surprise, bin))"))
-    scored = judged.selectExpr(
-        *_SHOWN,
+    traits = "transform(bins, bin -> struct(surprises[bin] AS surprise, substring_index(bin, ':', 1) AS name))"
+    judged = look_up(binned, model, ["plug"]).withColumn("traits", F.expr(traits))
+    return judged.selectExpr(
+        "ratings",
         "aggregate(traits, 0D, (total, trait) -> total + trait.surprise) AS score",
-        f"IF(array_max(traits).surprise >= ln({_RARE}), substring_index(array_max(traits).bin, ':', 1), NULL) AS reason",
+        f"IF(array_max(traits).surprise >= ln({_RARE}), array_max(traits).name, NULL) AS reason",
     )
-    return number_rows(scored, [F.desc("score"), "connector_id", "processed"], "rank")
 
 
 def connector_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

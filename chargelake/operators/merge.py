@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from chargelake.errors import DuplicateKeyError
 from chargelake.operators.joins import join_null_safe
@@ -16,44 +16,35 @@ def conform(rows: DataFrame, schema: StructType, values: Mapping[str, Column | s
     """Project rows onto a schema. Columns without a value, and values that do not fit, become null."""
     if unknown := set(values) - set(schema.names):
         raise ValueError(f"not columns of the target: {sorted(unknown)}")
-    named = rows.select(*((F.col(value) if isinstance(value, str) else value) for value in values.values()))
-    return named.toDF(*values).selectExpr(
-        *(
-            f"try_cast({field.name if field.name in values else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in schema
-        )
-    )
 
+    def typed(field: StructField) -> str:
+        value = field.name if field.name in values else "NULL"
+        return f"try_cast({value} AS {field.dataType.simpleString()}) AS {field.name}"
 
-def require_unique(source: DataFrame, key: str) -> None:
-    """Raise DuplicateKeyError if a non-null key occurs twice, which would make a merge ambiguous."""
-    repeated = source.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
-    keys, example = repeated.agg(F.count(key), F.min(key)).first()
-    if keys:
-        raise DuplicateKeyError(f"{keys} value(s) of {key} occur more than once in the source, such as {example!r}")
+    return rows.select(*values.values()).toDF(*values).selectExpr(*map(typed, schema))
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str, target_is_unique: bool = False) -> DataFrame:
-    """Each source row overwrites every target row with its key, or is added. Null keys never match.
+    """Each source row overwrites every target row with its integer key, or is added. Null keys never match.
 
-    Source keys must be unique. If the target's are too, say so: the source's rows are then written
-    straight through, and only their keys are shuffled.
-    """
-    source = source.select(target.columns)
-    untouched = target.where(F.col(key).isNotNull()).join(source.select(key), key, "left_anti")
-    merged = source.unionByName(untouched).unionByName(target.where(F.col(key).isNull()))
-    if target_is_unique:
-        return merged
-    return merged.unionByName(_further_copies(target, source, key))
+    The source's rows are written straight through; only their keys are shuffled. If these keys
+    have no gaps, as row numbers do, the target is not shuffled either, but filtered in its scan.
 
+    Args:
+        target_is_unique: the target holds no key twice, so it need not be searched for such.
 
-def _further_copies(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """For a key that the target holds n times, n - 1 more copies of its source row, made in chunks."""
-    repeated = target.groupBy(key).agg((F.count("*") - 1).alias("_further")).where("_further > 0")
-    chunks = repeated.withColumn("_first", F.explode(F.sequence(F.lit(1), "_further", F.lit(_COPIES_PER_CHUNK))))
-    spread = source.join(chunks, key).repartition(key, "_first")
-    copies = F.sequence("_first", F.least("_further", F.col("_first") + _COPIES_PER_CHUNK - 1))
-    return spread.withColumn("_copy", F.explode(copies)).select(source.columns)
+    Raises:
+        DuplicateKeyError: if the source holds a key twice, which would make the merge ambiguous.
+    """
+    source = source.select(target.columns)
+    count, lowest, highest = _unique_keys(source, key)
+    if count and highest - lowest + 1 == count:
+        untouched = target.where(F.col(key).isNull() | ~F.col(key).between(lowest, highest))
+    else:
+        unmatched = target.where(F.col(key).isNotNull()).join(source.select(key), key, "left_anti")
+        untouched = target.where(F.col(key).isNull()).unionByName(unmatched)
+    merged = source.unionByName(untouched)
+    return merged if target_is_unique else merged.unionByName(_further_copies(target, source, key))
 
 
 def upsert_changes(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
@@ -64,6 +55,32 @@ def upsert_changes(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return entering.withColumn("change", F.lit(1)).unionByName(leaving.withColumn("change", F.lit(-1)))
 
 
+def _unique_keys(source: DataFrame, key: str) -> tuple[int | None, int | None, int | None]:
+    """The number and the range of the non-null keys. They are shuffled as bits, 64 neighbours to a row."""
+    words = source.where(F.col(key).isNotNull()).groupBy(F.expr(f"shiftright(bigint({key}), 6)"))
+    words = words.agg(
+        F.expr("count(*) AS keys"),
+        F.expr(f"count(*) - bit_count(bit_or(shiftleft(1L, int({key} & 63)))) AS repeats"),
+        F.expr(f"min({key}) AS lowest"),
+        F.expr(f"max({key}) AS highest"),
+    )
+    repeats, near, *summary = words.selectExpr(
+        "sum(repeats)", "min(IF(repeats > 0, lowest, NULL))", "sum(keys)", "min(lowest)", "max(highest)"
+    ).first()
+    if repeats:
+        raise DuplicateKeyError(f"{repeats} source row(s) repeat a {key}, the first at or just above {near}")
+    return tuple(summary)
+
+
+def _further_copies(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """For a key that the target holds n times, n - 1 more copies of its source row, made in chunks."""
+    repeated = target.groupBy(key).agg(F.expr("count(*) - 1 AS _further")).where("_further > 0")
+    chunks = repeated.selectExpr("*", f"explode(sequence(1L, _further, {_COPIES_PER_CHUNK})) AS _first")
+    spread = source.join(chunks, key).repartition(key, "_first")
+    copies = f"explode(sequence(_first, least(_further, _first + {_COPIES_PER_CHUNK - 1})))"
+    return spread.selectExpr("*", copies).select(source.columns)
+
+
 def reconcile(
     stored: DataFrame,
     loaded: DataFrame,
@@ -77,16 +94,18 @@ def reconcile(
     equal, 'unchanged'; such a row stays as stored. The `keep` columns are never overwritten.
     """
     values = [name for name in stored.columns if name != key]
-    old, new = F.col("_stored"), F.col("_loaded")
     sides = join_null_safe(
         stored.select(key, F.struct(*values).alias("_stored")),
         loaded.select(key, F.struct(*values).alias("_loaded")),
         [key],
         "full",
     )
-    action = F.when(old.isNull(), "inserted").when(new.isNull(), "kept")
-    if compare:
-        action = action.when(F.expr(" AND ".join(f"_stored.{name} <=> _loaded.{name}" for name in compare)), "unchanged")
-    inserted, written = F.col("action") == "inserted", F.col("action").isin("inserted", "updated")
-    merged = (F.when(inserted if name in keep else written, new[name]).otherwise(old[name]).alias(name) for name in values)
-    return sides.withColumn("action", action.otherwise("updated")).select(key, *merged, "action")
+    unchanged = " AND ".join(f"_stored.{name} <=> _loaded.{name}" for name in compare) or "false"
+    action = f"""CASE WHEN _stored IS NULL THEN 'inserted' WHEN _loaded IS NULL THEN 'kept'
+        WHEN {unchanged} THEN 'unchanged' ELSE 'updated' END AS action"""
+
+    def merged(name: str) -> str:
+        taken = "action = 'inserted'" if name in keep else "action IN ('inserted', 'updated')"
+        return f"IF({taken}, _loaded.{name}, _stored.{name}) AS {name}"
+
+    return sides.selectExpr("*", action).selectExpr(key, *map(merged, values), "action")

@@ -14,12 +14,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargelake.functions.sphere import AXES, chord, great_circle_km, hilbert_position, squared_chord_sql, unit_vector
+from chargelake.functions.sphere import AXES, chord, great_circle_km, squared_chord_sql, unit_vector
+from chargelake.operators.curve import with_curve_position
 from chargelake.operators.numbering import number_rows
 from chargelake.operators.staging import Measured, measure
 
 _NODE_BITS = 5
 
+# The root is node 0. Worked out from the probe's id, the first join stays an equi-join like the others.
+_ROOT = "id * 0"
+
 
 def _sum_of_squares(length: str) -> str:
     return "(" + " + ".join(f"pow({length.format(axis=axis)}, 2)" for axis in AXES) + ")"
@@ -57,17 +61,16 @@ class PointIndex:
         """Index points with unique ids. Further columns are carried along for the searches to return."""
         layer = ["layer"] if "layer" in points.columns else []
         carried = [name for name in points.columns if name not in ("latitude", "longitude")]
-        on_curve = points.withColumn("_curve", hilbert_position("latitude", "longitude"))
-        numbered = number_rows(on_curve, [*layer, "_curve", "id"], "node", start=0).drop("_curve")
+        numbered = number_rows(with_curve_position(points, "curve"), [*layer, "curve", "id"], "node", start=0)
 
         entries = numbered.withColumns(unit_vector("latitude", "longitude"))
-        entries = entries.select(F.struct("node", *AXES, *carried).alias("entry"))
+        entries = entries.select(F.struct("node", "curve", *AXES, *carried).alias("entry"))
         levels: list[Measured] = []
         while not levels or levels[-1].count > 1:
             nodes = _pack(entries, [*AXES, *layer], of_points=not levels)
-            levels.append(measure(nodes, narrowest=F.min(F.expr(_ACROSS))))
+            levels.append(measure(nodes, narrowest=F.min("across")))
             entries = levels[-1].rows.select("entry")
-        return cls(numbered, tuple(levels))
+        return cls(numbered.drop("curve"), tuple(levels))
 
     def pairs_within(self, probes: DataFrame, kilometres: float) -> DataFrame:
         """Each probe with every point in reach: the probe's columns, the struct `point` and `distance_km`."""
@@ -82,22 +85,24 @@ class PointIndex:
         """Each probe with its nearest points of another id, as in `pairs_within`, and their `place` from 1.
 
         Equal distances go to the lower point id. Probe ids must be unique. Each entry holds a real
-        point, so the `count`-th nearest of a node's sample points bounds how far to look.
+        point, so the `count`-th nearest of a node's sample points bounds how far to look. The first
+        bound comes from the probe's neighbours on the curve, and is tightened in crowded nodes.
         """
+        reach, in_bound = _squared_reach(kilometres), f"pow(sqrt(bound) + {_NOISE}, 2)"
         to_others = f"transform(entries, entry -> IF(entry.id = id, bound, {_TO_POINT}))"
-        tighter = f"least(bound, get(sort_array({to_others}), {count - 1}))"
-        in_bound = f"pow(sqrt(bound) + {_NOISE}, 2)"
-        search = _start(probes).withColumn("bound", F.expr(_squared_reach(kilometres)))
+        tighter = F.expr(f"IF(across < 4 * bound, least(bound, get(sort_array({to_others}), {count - 1})), bound)")
+
+        own_leaf = self._open_own_leaf(_start(probes).withColumn("bound", F.expr(reach)))
+        search = own_leaf.withColumns({"bound": tighter, "node": F.expr(_ROOT)}).drop("entries")
         for height in self._heights():
-            opened = self._open(search, height).withColumn("bound", F.expr(tighter))
-            search = _follow(opened).withColumn("gap", F.expr(_TO_NEAREST)).where(f"gap <= {in_bound}")
+            search = _follow(self._open(search, height).withColumn("bound", tighter))
+            search = search.withColumn("gap", F.expr(_TO_NEAREST)).where(f"gap <= {in_bound}")
             if height < len(self.levels) - 1:
                 search = search.withColumn("bound", F.min("bound").over(Window.partitionBy("id")))
                 search = search.where(f"gap <= {in_bound}")
-        found = _follow(self._open(search, 0).withColumn("bound", F.expr(tighter)))
-        found = found.where(f"entry.id != id AND {_TO_POINT} <= least({in_bound}, {_squared_reach(kilometres)})")
+        found = _follow(self._open(search, 0).withColumn("bound", tighter))
+        pairs = _as_pairs(found.where(f"entry.id != id AND {_TO_POINT} <= least({in_bound}, {reach})"), probes)
         by_distance = Window.partitionBy("id").orderBy(F.round("distance_km", _KM_DECIMALS), "point.id")
-        pairs = _as_pairs(found, probes)
         return pairs.withColumn("place", F.row_number().over(by_distance)).where(F.col("place") <= count)
 
     def totals_within(self, probes: DataFrame, kilometres: float, by: str, weight: str) -> DataFrame:
@@ -162,22 +167,37 @@ class PointIndex:
         return self.levels[height].metrics["narrowest"] <= width**2
 
     def _open(self, search: DataFrame, height: int) -> DataFrame:
-        return search.drop("entry").join(self.levels[height].for_join().select("node", "entries"), "node")
+        return search.drop("entry", "across").join(self.levels[height].for_join().drop("entry"), "node")
+
+    def _open_own_leaf(self, search: DataFrame) -> DataFrame:
+        """Open the one node of points in which each probe would lie on the curve."""
+        after_start = "(slot = 0 OR entry.curve <= curve)"
+        before_next = "coalesce(curve < get(entries, slot + 1).curve, true)"
+        search = with_curve_position(search, "curve")
+        for height in self._heights():
+            slots = self._open(search, height).selectExpr("*", "posexplode_outer(entries) AS (slot, entry)")
+            search = slots.where(f"{after_start} AND {before_next}")
+            search = search.withColumn("node", F.col("entry.node")).drop("entries", "slot")
+        return self._open(search, 0)
 
 
 def _pack(entries: DataFrame, bounded: Sequence[str], of_points: bool) -> DataFrame:
-    """Group entries into nodes: `node`, its `entries`, and its own `entry` for the level above."""
+    """Group entries into nodes: `node`, its `entries`, its own `entry` for the level above, and its size `across`."""
     low, high = ("", "") if of_points else ("low_", "high_")
     sample = [f"min_by(entry.{name}, entry.id) AS {name}" for name in ("id", *AXES)]
     box = [f"min(entry.{low}{name}) AS low_{name}, max(entry.{high}{name}) AS high_{name}" for name in bounded]
     nodes = entries.withColumn("node", F.shiftright("entry.node", _NODE_BITS)).groupBy("node")
-    return nodes.agg(F.collect_list("entry").alias("entries"), F.expr(f"struct(node, {', '.join(sample + box)}) AS entry"))
+    packed = nodes.agg(
+        F.expr("sort_array(collect_list(entry)) AS entries"),
+        F.expr(f"struct(node, min(entry.curve) AS curve, {', '.join(sample + box)}) AS entry"),
+    )
+    return packed.withColumn("across", F.expr(_ACROSS))
 
 
 def _start(probes: DataFrame) -> DataFrame:
-    """The probes at the root, node 0, dealt evenly to the tasks so that those of a crowd are shared out."""
+    """The probes at the root, dealt evenly to the tasks so that those of a crowd are shared out."""
     tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    at_root = {"node": F.col("id") * 0, **unit_vector("latitude", "longitude", "probe_")}
+    at_root = {"node": F.expr(_ROOT), **unit_vector("latitude", "longitude", "probe_")}
     return probes.repartition(tasks, "id").withColumns(at_root)
 
 
@@ -188,4 +208,5 @@ def _follow(opened: DataFrame) -> DataFrame:
 def _as_pairs(found: DataFrame, probes: DataFrame) -> DataFrame:
     distance = great_circle_km(F.expr(_TO_POINT))
     columns = (name for name in probes.columns if name != "node")
-    return found.select(*columns, F.col("entry").dropFields("node", *AXES).alias("point"), distance.alias("distance_km"))
+    point = F.col("entry").dropFields("node", "curve", *AXES)
+    return found.select(*columns, point.alias("point"), distance.alias("distance_km"))

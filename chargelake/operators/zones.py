@@ -2,8 +2,9 @@
 
 A polygon holds a point if a ray going east from the point crosses an odd number of its edges. So
 holes are outside, and a point on a shared border belongs to the polygon east or north of it. The
-polygons are cut along a grid, and each cell keeps just the edges that a ray from within it can
-meet. A point then needs one equi-join and a few dozen comparisons, all in the JVM.
+polygons are cut along a grid. A cell that no border runs through knows its zone outright; any other
+keeps just the edges that a ray from within it can meet. So a point needs one equi-join and at most
+a few dozen comparisons, all in the JVM.
 """
 
 from dataclasses import dataclass
@@ -17,99 +18,109 @@ from chargelake.operators.staging import Measured, measure
 # The time zone of a point that lies in no polygon or has no usable coordinates.
 NO_ZONE = "None"
 
-_ROWS_PER_DEGREE = 2
-_DEGREES_PER_COLUMN = 4
+_CELLS_PER_DEGREE = 2
 # Coordinates beyond this, infinite ones included, share the outermost cells.
 _GRID_REACH = 512
+_GRID_WIDTH = 2 * _GRID_REACH * _CELLS_PER_DEGREE + 1
 
 
-def _clamped(degrees: str) -> str:
-    return f"greatest(least({degrees}, {_GRID_REACH}D), -{_GRID_REACH}D)"
-
-
-def _row(latitude: str) -> str:
-    return f"floor({_clamped(latitude)} * {_ROWS_PER_DEGREE})"
-
-
-def _column(longitude: str) -> str:
-    return f"floor({_clamped(longitude)} / {_DEGREES_PER_COLUMN})"
+def _line(degrees: str) -> str:
+    """SQL for the grid row of a latitude or the grid column of a longitude."""
+    return f"floor(greatest(least({degrees}, {_GRID_REACH}D), -{_GRID_REACH}D) * {_CELLS_PER_DEGREE})"
 
 
 def _cell(row: str, column: str) -> str:
-    return f"({row} * {4 * _GRID_REACH} + {column})"
-
-
-def _containing(candidates: str, latitude: str, longitude: str) -> str:
-    """SQL for the first of a cell's polygons that holds the point."""
-    crosses = f"""
-        CASE WHEN edge.south <= {latitude} AND {latitude} < edge.north
-        THEN {longitude} < edge.foot + ({latitude} - edge.south) * edge.slope END"""
-    holds = f"size(filter(polygon.edges, edge -> {crosses})) % 2 = 1"
-    return f"get(filter({candidates}, polygon -> {holds}), 0)"
+    return f"({row} * {_GRID_WIDTH} + {column})"
+
+
+def _is_inside(edges: str, latitude: str, longitude: str) -> str:
+    crossed = f"""edge.south <= {latitude} AND {latitude} < edge.north
+        AND {longitude} < edge.foot + ({latitude} - edge.south) * edge.slope"""
+    return f"size(filter({edges}, edge -> {crossed})) % 2 = 1"
+
+
+def _zone_in(cell: str, latitude: str, longitude: str) -> str:
+    """SQL for the zone of the first of a cell's pieces that holds the point."""
+    holds = f"piece.edges IS NULL OR {_is_inside('piece.edges', latitude, longitude)}"
+    return f"IF({cell}[0].edges IS NULL, {cell}[0], get(filter({cell}, piece -> {holds}), 0)).zone"
+
+
+def _edges(polygons: DataFrame) -> DataFrame:
+    """One row per edge and grid row it touches. Edges run northwards, so that a shared border is computed alike."""
+    usable = "abs(vertex.lat) < double('inf') AND abs(vertex.lon) < double('inf')"
+    rings = polygons.selectExpr(
+        "struct(zone_name, polygon_id, utc_offset_minutes) AS zone",
+        f"explode(transform(rings, ring -> filter(ring, vertex -> {usable}))) AS ring",
+    )
+    sides = rings.selectExpr("zone", "ring", "posexplode(ring) AS (place, one)")
+    sides = sides.selectExpr("zone", "one", "ring[(place + 1) % size(ring)] AS other")
+    ends = sides.selectExpr(
+        "zone", "IF(one.lat < other.lat, one, other) AS low", "IF(one.lat < other.lat, other, one) AS high"
+    )
+    return ends.selectExpr(
+        "zone",
+        f"explode(sequence({_line('low.lat')}, {_line('high.lat')})) AS grid_row",
+        f"""struct(
+            low.lat AS south, high.lat AS north, low.lon AS foot,
+            try_divide(high.lon - low.lon, high.lat - low.lat) AS slope,
+            {_line("least(low.lon, high.lon)")} AS first_column,
+            {_line("greatest(low.lon, high.lon)")} AS last_column) AS edge""",
+    )
+
+
+def _pieces(edges: DataFrame) -> DataFrame:
+    """One row per polygon and cell it reaches into, with null edges if it covers the whole cell."""
+    strips = edges.groupBy("zone", "grid_row").agg(
+        F.expr("collect_list(edge) AS edges"),
+        F.expr("sequence(min(edge.first_column), max(edge.last_column)) AS grid_columns"),
+    )
+    cells = strips.selectExpr("zone", "grid_row", "edges", "explode(grid_columns) AS grid_column")
+    on_border = "exists(edges, edge -> edge.first_column <= grid_column AND grid_column <= edge.last_column)"
+    centre = (f"((grid_{line} + 0.5D) / {_CELLS_PER_DEGREE})" for line in ("row", "column"))
+    reachable = f"IF({on_border}, filter(edges, edge -> edge.last_column >= grid_column), NULL)"
+    return cells.where(f"{on_border} OR {_is_inside('edges', *centre)}").selectExpr(
+        f"{_cell('grid_row', 'grid_column')} AS _cell", f"struct(zone, {reachable} AS edges) AS piece"
+    )
 
 
 @dataclass(frozen=True)
 class ZoneIndex:
-    """Per grid cell, the polygons that reach into it, ordered by zone name and polygon id."""
+    """Per grid cell, the pieces of polygons in it, ordered by zone name and polygon id."""
 
     cells: Measured
 
     @classmethod
     def build(cls, polygons: DataFrame) -> "ZoneIndex":
-        polygon = ["zone_name", "polygon_id", "utc_offset_minutes"]
-        complete = "abs(vertex.lat) < double('inf') AND abs(vertex.lon) < double('inf')"
-        rings = polygons.selectExpr(*polygon, f"explode(transform(rings, r -> filter(r, vertex -> {complete}))) AS ring")
-        # Edges run from south to north, so that two polygons compute a shared border alike.
-        ends = rings.selectExpr(
-            *polygon,
-            """explode(transform(ring, (vertex, i) -> sort_array(transform(
-                array(vertex, ring[(i + 1) % size(ring)]), v -> named_struct('lat', v.lat, 'lon', v.lon))))) AS ends""",
-        ).where("ends[0].lat < ends[1].lat")
-        edges = ends.selectExpr(
-            *polygon,
-            f"explode(sequence({_row('ends[0].lat')}, {_row('ends[1].lat')})) AS grid_row",
-            f"{_column('least(ends[0].lon, ends[1].lon)')} AS first_column",
-            f"""named_struct(
-                'south', ends[0].lat, 'north', ends[1].lat, 'foot', ends[0].lon,
-                'slope', (ends[1].lon - ends[0].lon) / (ends[1].lat - ends[0].lat),
-                'last_column', {_column("greatest(ends[0].lon, ends[1].lon)")}) AS edge""",
-        )
-        strips = edges.groupBy(*polygon, "grid_row").agg(
-            F.collect_list("edge").alias("edges"),
-            F.sequence(F.min("first_column"), F.max("edge.last_column")).alias("columns"),
-        )
-        pieces = strips.withColumn("grid_column", F.explode("columns")).selectExpr(
-            f"{_cell('grid_row', 'grid_column')} AS _cell",
-            f"struct({', '.join(polygon)}, filter(edges, edge -> edge.last_column >= grid_column) AS edges) AS piece",
-        )
-        return cls(measure(pieces.groupBy("_cell").agg(F.sort_array(F.collect_list("piece")).alias("_polygons"))))
+        pieces = _pieces(_edges(polygons))
+        return cls(measure(pieces.groupBy("_cell").agg(F.expr("sort_array(collect_list(piece)) AS _pieces"))))
 
     def with_zone(self, points: DataFrame, latitude: str, longitude: str, name: str = "zone") -> DataFrame:
         """Add the containing polygon's `zone_name`, `polygon_id` and `utc_offset_minutes` as a struct.
 
         Among several polygons the smallest zone name wins, then the lowest id. Without one it is null.
         """
-        placed = points.withColumn("_cell", F.expr(_cell(_row(latitude), _column(longitude))))
-        found = F.expr(f"explode(array({_containing('_polygons', latitude, longitude)}))")
-        zoned = look_up(placed, self.cells, ["_cell"]).select(*points.columns, found.alias(name))
-        return zoned.withColumn(name, F.col(name).dropFields("edges"))
+        return self._with(points, latitude, longitude, f"{_zone_in('_pieces', latitude, longitude)} AS {name}")
 
     def with_timezone(self, points: DataFrame, latitude: str, longitude: str, name: str = "timezone") -> DataFrame:
         """Add the name of each point's zone, or the text 'None'."""
-        zoned = self.with_zone(points, latitude, longitude, "_zone")
-        return zoned.withColumn(name, F.coalesce("_zone.zone_name", F.lit(NO_ZONE))).drop("_zone")
+        zone = _zone_in("_pieces", latitude, longitude)
+        return self._with(points, latitude, longitude, f"coalesce({zone}.zone_name, '{NO_ZONE}') AS {name}")
 
     def register_function(self, name: str = "get_timezone") -> None:
         """Offer the look-up to SQL as `<name>(latitude, longitude)`. Spark plans each call as a join."""
-        self.cells.for_join().createOrReplaceTempView(f"{name}_cells")
-        candidates = f"SELECT first(_polygons) FROM {name}_cells WHERE _cell = {_cell(_row('lat'), _column('lon'))}"
         spark = self.cells.rows.sparkSession
-        polygons_type = self.cells.rows.schema["_polygons"].dataType.simpleString()
+        self.cells.for_join().createOrReplaceTempView(f"{name}_cells")
+        pieces = f"SELECT _pieces FROM {name}_cells WHERE _cell = {_cell(_line('lat'), _line('lon'))}"
+        pieces_type = self.cells.rows.schema["_pieces"].dataType.simpleString()
         spark.sql(
-            f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}_among(polygons {polygons_type}, lat DOUBLE, lon DOUBLE)
-            RETURNS STRING RETURN coalesce({_containing("polygons", "lat", "lon")}.zone_name, '{NO_ZONE}')"""
+            f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}_among(pieces {pieces_type}, lat DOUBLE, lon DOUBLE)
+            RETURNS STRING RETURN coalesce({_zone_in("pieces", "lat", "lon")}.zone_name, '{NO_ZONE}')"""
         )
         spark.sql(
             f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(lat DOUBLE, lon DOUBLE)
-            RETURNS STRING RETURN {name}_among(({candidates}), lat, lon)"""
+            RETURNS STRING RETURN {name}_among(({pieces}), lat, lon)"""
         )
+
+    def _with(self, points: DataFrame, latitude: str, longitude: str, column: str) -> DataFrame:
+        placed = points.selectExpr("*", f"{_cell(_line(latitude), _line(longitude))} AS _cell")
+        return look_up(placed, self.cells, ["_cell"]).selectExpr("* EXCEPT (_cell, _pieces)", column)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from chargelake import schemas
 from chargelake.functions.times import load_id_of
 from chargelake.network import Network
-from chargelake.operators.merge import require_unique, upsert, upsert_changes
+from chargelake.operators.merge import upsert, upsert_changes
+from chargelake.operators.parallel import in_parallel
 from chargelake.operators.staging import stage
 from chargelake.operators.zones import ZoneIndex
 from chargelake.plans import entities
@@ -75,31 +76,38 @@ class SilverLoad:
         self._record_changes = record_changes
 
     def run(self) -> None:
-        """Merge all targets, parents before children."""
-        for entity in self._targets:
-            self.merge(entity)
+        """Merge all targets."""
+        self.merge(*self._targets)
+
+    def merge(self, *targets: str) -> None:
+        """Merge these of the targets, side by side, unless this load has done so already."""
+        pending = [entity for entity in targets if not silver_table(self._lake, entity).has_load(self._load_id)]
+        log.info("load %s has to merge: %s", self._load_id, ", ".join(pending) or "nothing")
+        if not pending:
+            return
+        spark, run_time = self._lake.spark, self._run_time
+        numbered, zones = in_parallel(
+            spark, self._numbered, lambda: ZoneIndex.build(self._polygons) if "location" in pending else None
+        )
+        merges = {
+            "location": lambda: self._upsert("location", entities.location_rows(numbered, zones, run_time)),
+            "evse": lambda: self._upsert("evse", entities.evse_rows(numbered, run_time)),
+            "connector": lambda: self._merge_connectors(numbered),
+        }
+        in_parallel(spark, *(merges[entity] for entity in pending))
+
+    def _merge_connectors(self, numbered: DataFrame) -> None:
+        connections = stage(entities.first_connections(numbered.select(*entities.ROW_KEY, *entities.INPUTS["connector"])))
+        unfit_ratings_table(self._lake).replace(entities.unfit_ratings(connections), self._load_id)
+        self._upsert("connector", entities.connector_rows(connections, self._run_time))
 
-    def merge(self, entity: str) -> Table:
-        """Merge one entity, unless this load has done so already."""
+    def _upsert(self, entity: str, source: DataFrame) -> None:
         table, key = silver_table(self._lake, entity), f"{entity}_id"
-        if table.has_load(self._load_id):
-            log.info("%s already holds load %s", table.name, self._load_id)
-            return table
-        source = self._source(entity)
-        require_unique(source, key)
+        # Connector ids come from the source and may repeat in the table; the others are row numbers.
+        merged = upsert(table.read(), source, key, target_is_unique=entity != "connector")
         if self._record_changes:
             changes_table(self._lake, entity).replace(upsert_changes(table.read(), source, key), self._load_id)
-        # Connector ids come from the source and may repeat in the table; the others are row numbers.
-        return table.replace(upsert(table.read(), source, key, target_is_unique=entity != "connector"), self._load_id)
-
-    def _source(self, entity: str) -> DataFrame:
-        if entity == "location":
-            return entities.location_rows(self._numbered(), ZoneIndex.build(self._polygons), self._run_time)
-        if entity == "evse":
-            return entities.evse_rows(self._numbered(), self._run_time)
-        connections = stage(entities.first_connections(self._numbered()))
-        unfit_ratings_table(self._lake).replace(entities.unfit_ratings(connections), self._load_id)
-        return entities.connector_rows(connections, self._run_time)
+        table.replace(merged, self._load_id)
 
     def _numbered(self) -> DataFrame:
         table, load_id = self._lake.table("silver", "numbered_bronze"), "_".join((self._load_id, *self._targets))
@@ -137,7 +145,9 @@ def children_per_location(network: Network) -> DataFrame:
 
 
 def _merged(data: Dataset, entity: str) -> DataFrame:
-    return SilverLoad(lakehouse_from(data, "bronze", entity), AS_OF, data.polygons, (entity,)).merge(entity).read()
+    lake = lakehouse_from(data, "bronze", entity)
+    SilverLoad(lake, AS_OF, data.polygons, targets=(entity,)).run()
+    return silver_table(lake, entity).read()
 
 
 def silver_location_load(spark: SparkSession, data_dir: str) -> DataFrame:
