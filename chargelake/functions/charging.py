@@ -41,9 +41,9 @@ def power_band_sql(kilowatts: str) -> str:
     return f"CASE {cases} ELSE {sql_string(TOP_BAND)} END"
 
 
-def location_status(status_title: Column) -> Column:
+def location_status(status_title: str) -> Column:
     """'PLANNED' for the planned status and 'ACTIVE' for every other, a missing one included."""
-    return F.when(status_title == PLANNED, "PLANNED").otherwise("ACTIVE")
+    return F.expr(f"IF({status_title} = {sql_string(PLANNED)}, 'PLANNED', 'ACTIVE')")
 
 
 def point_count(number_of_points: Column | str) -> Column:

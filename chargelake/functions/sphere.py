@@ -7,24 +7,21 @@ have no special cases at the poles or the date line.
 
 import math
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
 
-def is_located(latitude: Column, longitude: Column) -> Column:
-    """Whether the coordinates name a place: in range, and not the (0, 0) placeholder. Never null."""
-    in_range = latitude.between(-90, 90) & longitude.between(-180, 180)
-    return F.coalesce(in_range & ((latitude != 0) | (longitude != 0)), F.lit(False))
+def is_located_sql(latitude: str = "latitude", longitude: str = "longitude") -> str:
+    """SQL for whether coordinates name a place: in range, and not the (0, 0) placeholder. Never null."""
+    in_range = f"abs({latitude}) <= 90 AND abs({longitude}) <= 180"
+    return f"coalesce({in_range} AND ({latitude} != 0 OR {longitude} != 0), false)"
 
 
-def unit_vector(latitude: Column | str, longitude: Column | str, prefix: str = "") -> dict[str, Column]:
-    """The point on the unit sphere, as columns x, y and z with a prefix."""
-    north, east = F.radians(latitude), F.radians(longitude)
-    values = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
-    return {prefix + axis: value for axis, value in zip(AXES, values)}
+def unit_vector_sql(prefix: str = "") -> list[str]:
+    """SQL for a row's `latitude` and `longitude` on the unit sphere, as columns x, y and z with a prefix."""
+    north, east = "radians(latitude)", "radians(longitude)"
+    values = (f"cos({north}) * cos({east})", f"cos({north}) * sin({east})", f"sin({north})")
+    return [f"{value} AS {prefix}{axis}" for axis, value in zip(AXES, values)]
 
 
 def chord(kilometres: float) -> float:
@@ -37,5 +34,5 @@ def squared_chord_sql(one: str, other: str) -> str:
     return "(" + " + ".join(f"({one}{axis} - {other}{axis}) * ({one}{axis} - {other}{axis})" for axis in AXES) + ")"
 
 
-def great_circle_km(squared_chord: Column | str) -> Column:
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(squared_chord) / 2, F.lit(1.0)))
+def great_circle_km_sql(squared_chord: str) -> str:
+    return f"({2 * EARTH_RADIUS_KM}D * asin(least(sqrt({squared_chord}) / 2, 1D)))"

@@ -13,6 +13,13 @@ _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME = r"[T ]\d{2}:\d{2}:\d{2}(\.\d+)?"
 _ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
 
+# Short forms of an ISO time and how each is completed: without a time, without seconds, without a zone.
+_COMPLETIONS = {
+    rf"^{_DATE}\z": "$0T00:00",
+    rf"^{_DATE}[T ]\d{{2}}:\d{{2}}(?!:)": "$0:00",
+    rf"^{_DATE}{_TIME}\z": "$0Z",
+}
+
 
 def as_utc(moment: datetime) -> datetime:
     """The moment in UTC; one without a zone is taken to be UTC already."""
@@ -56,18 +63,18 @@ def folder_stamp(moment: Column | str) -> Column:
 
 def leading_date(text: Column | str) -> Column:
     """The text's first ten characters if they are a real yyyy-MM-dd date, else null."""
-    head = F.substring(text, 1, 10)
-    return F.when(head.rlike(_DATE), head.try_cast("date"))
+    return F.try_to_date(F.regexp_extract(F.substring(text, 1, 10), _DATE, 0))
 
 
 def iso_instant(text: Column | str) -> Column:
     """An ISO 8601 date or time as an instant, UTC unless it names an offset; null if invalid."""
-    with_time = F.regexp_replace(text, rf"^({_DATE})\z", "$1T00:00")
-    full = F.regexp_replace(with_time, r"^(.{11}\d{2}:\d{2})(?!:)", "$1:00")
-    zoned = F.when(full.rlike(rf"^{_DATE}{_TIME}{_ZONE}\z"), full)
-    return zoned.when(full.rlike(rf"^{_DATE}{_TIME}\z"), F.concat(full, F.lit("Z"))).try_cast("timestamp")
+    completed = text
+    for pattern, completion in _COMPLETIONS.items():
+        completed = F.regexp_replace(completed, pattern, completion)
+    in_full = rf"^{_DATE}{_TIME}{_ZONE}\z"
+    return F.coalesce(*(F.try_to_timestamp(F.regexp_extract(form, in_full, 0)) for form in (text, completed)))
 
 
-def strict_utc_instant(text: Column) -> Column:
+def strict_utc_instant(text: Column | str) -> Column:
     """A time written exactly like 2024-01-31T02:05:09Z; null for anything else."""
-    return F.when(text.rlike(rf"^{_DATE}T\d{{2}}:\d{{2}}:\d{{2}}Z\z"), text.try_cast("timestamp"))
+    return F.try_to_timestamp(F.regexp_extract(text, rf"^{_DATE}T\d{{2}}:\d{{2}}:\d{{2}}Z\z", 0))

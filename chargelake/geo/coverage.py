@@ -1,12 +1,13 @@
 """How well the network covers the land: density maps, routes, and where to build next."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake.geo.spots import SPOT, spots_of
 from chargelake.network import CONNECTOR_COUNT, TOTAL_KW, TOTAL_KW_TYPE, Network, located
 from chargelake.operators.graphs import shortest_paths
-from chargelake.operators.grid import cell_centre, grid_cell, with_cells_in_reach
+from chargelake.operators.grid import grid_cell, join_in_reach, with_cell_centre
 from chargelake.operators.proximity import PointIndex
 from chargelake.operators.staging import measure, stage
 
@@ -15,7 +16,15 @@ ZOOM_DEGREES = (4.0, 1.0, 0.25)
 
 _AREA_DEGREES = 0.5
 _CANDIDATE_DEGREES = 0.25
-_PICK = "pick_no int, cell_y int, cell_x int, newly_served bigint, still_unserved bigint"
+_PICK = pa.schema(
+    {
+        "pick_no": pa.int32(),
+        "cell_y": pa.int32(),
+        "cell_x": pa.int32(),
+        "newly_served": pa.int64(),
+        "still_unserved": pa.int64(),
+    }
+)
 
 
 def density_layers(network: Network) -> DataFrame:
@@ -25,9 +34,8 @@ def density_layers(network: Network) -> DataFrame:
     cells = sites.groupBy(*grid_cell(finest)).agg(
         F.count("*").alias("sites"), F.sum("connectors").alias("connectors"), F.sum("total_kw").alias("total_kw")
     )
-    corners = cells.withColumns({"latitude": F.col("cell_y") * finest, "longitude": F.col("cell_x") * finest})
-    layers = corners.select("*", F.posexplode(F.lit(list(ZOOM_DEGREES))).alias("zoom", "degrees"))
-    return layers.groupBy("zoom", *grid_cell(F.col("degrees"))).agg(
+    layers = with_cell_centre(cells, finest).select("*", F.posexplode(F.lit([*ZOOM_DEGREES])).alias("zoom", "width"))
+    return layers.groupBy("zoom", *grid_cell("width")).agg(
         F.sum("sites").alias("sites"),
         F.expr("coalesce(sum(connectors), 0) AS connectors"),
         F.expr(f"CAST(coalesce(sum(total_kw), 0) AS {TOTAL_KW_TYPE}) AS total_kw"),
@@ -37,53 +45,63 @@ def density_layers(network: Network) -> DataFrame:
 def dc_routes(network: Network, range_km: float = 400.0) -> DataFrame:
     """Per half-degree cell with DC sites: the fewest hops and the least distance from the densest such cell."""
     dc_sites = network.located_sites_with_dc().where("has_dc")
-    areas = dc_sites.groupBy(F.struct(*grid_cell(_AREA_DEGREES)).alias("cell")).agg(F.count("*").alias("dc_sites"))
-    areas = stage(areas)
-    origin = areas.orderBy(F.desc("dc_sites"), "cell").limit(1).selectExpr("cell AS vertex")
-    in_range = with_cells_in_reach(areas.withColumns(cell_centre(_AREA_DEGREES)), areas, _AREA_DEGREES, range_km)
-    hops = in_range.selectExpr("cell AS vertex", "near_cell AS neighbour", "1 AS hops", "distance_km AS route_km")
-    routes = shortest_paths(origin, hops, ["hops", "route_km"]).withColumnRenamed("vertex", "cell")
-    return areas.join(routes, "cell", "left").select("cell.*", "dc_sites", "hops", "route_km")
+    areas = dc_sites.groupBy(*grid_cell(_AREA_DEGREES)).agg(F.count("*").alias("dc_sites"))
+    areas = stage(areas.selectExpr("*", f"cell_y * {int(360 / _AREA_DEGREES) + 1}L + cell_x AS vertex"))
+    origin = areas.orderBy(F.desc("dc_sites"), "cell_y", "cell_x").limit(1)
+    centres = with_cell_centre(areas, _AREA_DEGREES).select("vertex", *SPOT)
+    hops = join_in_reach(centres, centres, range_km).selectExpr(
+        "vertex", "near.vertex AS neighbour", "1 AS hops", "distance_km AS route_km"
+    )
+    return areas.join(shortest_paths(origin, hops, ["hops", "route_km"]), "vertex", "left").drop("vertex")
 
 
 def place_new_chargers(network: Network, picks: int = 10, kilometres: float = 25.0) -> DataFrame:
-    """Pick, one after another, the cell centre in reach of the most sites that have no DC charging in reach.
-
-    Sites that the same candidates would serve are pooled first. The number of such pools is set by
-    the map and not by the number of sites, so each pick is a small job.
-    """
+    """Pick, one after another, the cell centre in reach of the most sites that have no DC charging in reach."""
     sites = stage(network.located_sites_with_dc())
     without_dc = spots_of(sites.where("NOT has_dc"))
     served = PointIndex.build(spots_of(sites.where("has_dc")).drop("sites")).nearest(without_dc, 1, kilometres)
     unserved = measure(without_dc.join(served, "id", "left_anti"), sites=F.sum("sites"))
-
-    candidates = unserved.rows.select(F.struct(*grid_cell(_CANDIDATE_DEGREES)).alias("cell")).distinct()
-    options = with_cells_in_reach(unserved.rows, candidates, _CANDIDATE_DEGREES, kilometres).groupBy("id", "sites")
-    options = options.agg(F.sort_array(F.collect_list("near_cell")).alias("cells"))
-    pools = stage(options.groupBy("cells").agg(F.sum("sites").alias("sites")))
+    pools = stage(_pools(unserved.rows, kilometres))
 
     chosen, left = [], unserved.metrics["sites"]
-    while len(chosen) < picks:
-        gains = pools.select(F.explode("cells").alias("cell"), "sites").groupBy("cell").agg(F.sum("sites").alias("gain"))
-        best = gains.orderBy(F.desc("gain"), "cell").first()
+    while left and len(chosen) < picks:
+        gains = pools.selectExpr("inline(cells)", "sites").groupBy("cell_y", "cell_x").agg(F.sum("sites").alias("gain"))
+        best = gains.orderBy(F.desc("gain"), "cell_y", "cell_x").first()
         if best is None:
             break
         left -= best.gain
-        chosen.append((len(chosen) + 1, *best.cell, best.gain, left))
-        pools = pools.where(f"NOT array_contains(cells, struct({best.cell.cell_y} AS cell_y, {best.cell.cell_x} AS cell_x))")
-    return sites.sparkSession.createDataFrame(chosen, _PICK)
+        chosen.append(dict(zip(_PICK.names, (len(chosen) + 1, *best, left))))
+        pools = pools.where(f"NOT array_contains(cells, struct({best.cell_y} AS cell_y, {best.cell_x} AS cell_x))")
+    return sites.sparkSession.createDataFrame(pa.Table.from_pylist(chosen, _PICK))
+
+
+def _pools(spots: DataFrame, kilometres: float) -> DataFrame:
+    """The number of `sites` per set of candidate `cells` that would serve them.
+
+    How many such sets there are depends on the map and not on the number of sites, so each pick is a small job.
+    """
+    candidates = with_cell_centre(spots.select(*grid_cell(_CANDIDATE_DEGREES)).distinct(), _CANDIDATE_DEGREES)
+    options = join_in_reach(spots, candidates, kilometres).groupBy(spots.columns)
+    options = options.agg(F.expr("sort_array(collect_list(struct(near.cell_y, near.cell_x))) AS cells"))
+    return options.groupBy("cells").agg(F.sum("sites").alias("sites"))
 
 
 def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map layers of sites, connectors and installed power on grids of three sizes."""
+    """Map layers of sites, connectors and installed power, on grids of 4, 1 and 0.25 degrees."""
     return density_layers(Network.read(spark, data_dir))
 
 
 def dc_corridor_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a car with 400 km of range can get from the densest DC area by hopping between DC areas."""
+    """Where a car with 400 km of range can get from the densest DC area by hopping between DC areas.
+
+    The fewest hops and the shortest route may differ. Both are null for an area that is cut off.
+    """
     return dc_routes(Network.read(spark, data_dir))
 
 
 def new_site_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten places for new DC chargers that serve the most sites lacking one within 25 km."""
+    """Ten places for new DC chargers that serve the most sites lacking one within 25 km.
+
+    Candidates are the centres of quarter-degree cells. Each pick counts only sites that no earlier one serves.
+    """
     return place_new_chargers(Network.read(spark, data_dir))

@@ -1,55 +1,53 @@
 """What lies around each site: DC charging, competitors and hubs."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake.geo.spots import SPOT, spots_of
 from chargelake.network import Network, located_sites
 from chargelake.operators.graphs import connected_components
+from chargelake.operators.grid import join_in_reach, with_cube
 from chargelake.operators.hot_keys import HotKeys
 from chargelake.operators.proximity import PointIndex
 from chargelake.operators.staging import measure, stage
 from chargelake.sources.dataset import Dataset
 
 
-def _first_sites_per_spot(sites: DataFrame, count: int) -> DataFrame:
-    """The sites, as points, that can be among the `count` nearest to anything: ties go to the lowest ids."""
-    at_spot = Window.partitionBy(*SPOT).orderBy("site_id")
-    first = sites.withColumn("rank", F.row_number().over(at_spot)).where(F.col("rank") <= count)
-    return first.selectExpr("site_id AS id", *SPOT)
+def _lowest_sites(sites: DataFrame, per: Sequence[str], count: int) -> DataFrame:
+    """The first few sites of each group. Spark cuts each task's rows to that many before the shuffle."""
+    rank = f"row_number() OVER (PARTITION BY {', '.join(per)} ORDER BY site_id) AS rank"
+    return sites.selectExpr("*", rank).where(f"rank <= {count}").drop("rank")
 
 
-def nearest_other_sites(sites: DataFrame, targets: DataFrame, count: int, kilometres: float | None = None) -> DataFrame:
-    """For each site, the nearest targets other than itself: `site_id`, `place`, `other_id`, `distance_km`."""
-    index = PointIndex.build(_first_sites_per_spot(targets, count + 1))
-    found = index.nearest(sites.selectExpr("site_id AS id", *SPOT), count, kilometres)
-    return found.selectExpr("id AS site_id", "place", "point.id AS other_id", "distance_km")
+def _as_points(sites: DataFrame) -> DataFrame:
+    return sites.selectExpr("site_id AS id", *SPOT)
 
 
 def nearest_dc(network: Network, count: int = 3) -> DataFrame:
     """For every located site, its nearest other sites with DC charging, however far they are."""
     sites = stage(network.located_sites_with_dc())
-    return nearest_other_sites(sites, sites.where("has_dc"), count).withColumnRenamed("other_id", "dc_site_id")
+    # Ties go to the lowest ids, so no later site at the same coordinates can be among anyone's nearest.
+    index = PointIndex.build(_as_points(_lowest_sites(sites.where("has_dc"), SPOT, count + 1)))
+    found = index.nearest(_as_points(sites), count)
+    return found.selectExpr("id AS site_id", "place", "point.id AS dc_site_id", "distance_km")
 
 
 def competition(locations: DataFrame, kilometres: float = 1.0) -> DataFrame:
     """Per located site: the other sites in reach, those of rival operators, and the number of these operators."""
-    sites = measure(located_sites(locations, "operator"))
-    index = PointIndex.build(spots_of(sites.rows, by=["operator"]))
-    in_reach = stage(index.totals_within(spots_of(sites.rows), kilometres, by="operator", weight="sites"))
-    around = in_reach.groupBy(*SPOT).agg(
-        F.sum("sites").alias("everyone"),
-        F.expr("sum(IF(operator IS NULL, 0, sites)) AS operated"),
-        F.count("operator").alias("operators"),
-    )
-    own = in_reach.selectExpr(*SPOT, "operator", "sites AS own")
-    joined = HotKeys.find(sites, [*SPOT, "operator"]).look_up(sites.rows, own)
-    return HotKeys.find(sites, SPOT).look_up(joined, around).selectExpr(
-        "site_id",
-        "everyone - 1 AS neighbours",
-        "operated - coalesce(own, 0) AS rival_sites",
-        "operators - IF(own IS NULL, 0, 1) AS rival_operators",
+    alike = "struct(latitude, longitude, operator) AS alike"
+    sites = measure(located_sites(locations, "operator").selectExpr("site_id", alike))
+    index = PointIndex.build(spots_of(sites.rows.select("site_id", "alike.*"), by=["operator"]))
+    in_reach = index.totals_within(index.points.drop("sites"), kilometres, by="operator", weight="sites")
+    is_rival = "kind IS NOT NULL AND kind IS DISTINCT FROM operator"
+    around = in_reach.groupBy("id", *SPOT, "operator").agg(
+        F.expr("sum(total) - 1 AS neighbours"),
+        F.expr(f"sum(IF({is_rival}, total, 0)) AS rival_sites"),
+        F.expr(f"count_if({is_rival}) AS rival_operators"),
     )
+    counts = around.selectExpr(alike, "neighbours", "rival_sites", "rival_operators")
+    return HotKeys.find(sites, ["alike"]).look_up(sites.rows, counts).drop("alike")
 
 
 def hubs(locations: DataFrame, kilometres: float = 0.5, neighbours: int = 3) -> DataFrame:
@@ -59,29 +57,49 @@ def hubs(locations: DataFrame, kilometres: float = 0.5, neighbours: int = 3) ->
     its lowest one. A 'border' site joins the lowest hub among its core neighbours. The rest are 'isolated'.
     """
     sites = stage(located_sites(locations))
-    # A site that is not core has fewer neighbours than are asked for here, so all of them are listed.
-    close = nearest_other_sites(sites, sites, neighbours, kilometres).groupBy("site_id")
-    close = stage(close.agg(F.collect_list("other_id").alias("others"), (F.count("*") == neighbours).alias("is_core")))
-
-    index = PointIndex.build(sites.join(close.where("is_core"), "site_id", "left_semi").withColumnRenamed("site_id", "id"))
+    others = measure(_with_few_neighbours(sites, kilometres, neighbours))
+    index = PointIndex.build(_as_points(sites.join(others.for_join(), "site_id", "left_anti")))
     chains = connected_components(index.links(index.points, kilometres))
-    cores = stage(index.points.join(chains, "id", "left").selectExpr("id", "coalesce(component, id) AS hub_id"))
-    touching = close.where("NOT is_core").selectExpr("site_id", "explode(others) AS id").join(cores, "id")
-    borders = touching.groupBy("site_id").agg(F.lit("border").alias("role"), F.min("hub_id").alias("hub_id"))
-    roles = borders.union(cores.selectExpr("id", "'core'", "hub_id"))
-    return sites.select("site_id").join(roles, "site_id", "left").fillna({"role": "isolated"})
+    cores = stage(index.points.join(chains, "id", "left").selectExpr("id", *SPOT, "coalesce(component, id) AS hub_id"))
+
+    touched = join_in_reach(cores, others.rows, kilometres).select("near.site_id", "hub_id")
+    lowest = touched.unionByName(others.rows.select("site_id"), allowMissingColumns=True).groupBy("site_id")
+    outside = lowest.agg(F.expr("IF(count(hub_id) > 0, 'border', 'isolated') AS role"), F.min("hub_id").alias("hub_id"))
+    return outside.union(cores.selectExpr("id", "'core'", "hub_id"))
+
+
+def _with_few_neighbours(sites: DataFrame, kilometres: float, neighbours: int) -> DataFrame:
+    """The sites with fewer than that many others in reach.
+
+    Sites in one small cube are all in reach of each other. So only those in nearly empty cubes can
+    qualify, and these lie thinly enough to be counted by a plain grid join.
+    """
+    first_few = _lowest_sites(with_cube(sites, kilometres, "cube_no"), ["cube_no"], neighbours + 1)
+    counted = first_few.selectExpr("*", "count(*) OVER (PARTITION BY cube_no) AS in_cube")
+    candidates = counted.where(f"in_cube <= {neighbours}").select(sites.columns)
+    in_reach = join_in_reach(sites, candidates, kilometres).select("near.*").groupBy(sites.columns).count()
+    return in_reach.where(f"count <= {neighbours}").drop("count")
 
 
 def nearest_dc_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three nearest other DC sites of every site."""
+    """The three nearest other DC sites of every located site, by great-circle distance.
+
+    It shows where someone can go on to charge quickly. Equal distances go to the lower site id.
+    """
     return nearest_dc(Network.read(spark, data_dir))
 
 
 def competitors_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sites and rival operators within one kilometre of each site."""
+    """The sites and rival operators within one kilometre of each located site.
+
+    A rival is any named operator other than the site's own, compared as exact text.
+    """
     return competition(Dataset(spark, data_dir).locations)
 
 
 def charging_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense charging hubs of any shape, and the isolated sites outside them."""
+    """Dense charging hubs of any shape, and the isolated sites outside them.
+
+    A hub grows from the sites that have at least three others within 500 metres.
+    """
     return hubs(Dataset(spark, data_dir).locations)

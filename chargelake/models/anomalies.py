@@ -14,7 +14,7 @@ from chargelake.functions.charging import CHARGER_TYPES
 from chargelake.functions.text import sql_string
 from chargelake.operators.hot_keys import look_up
 from chargelake.operators.numbering import number_rows
-from chargelake.operators.staging import stage
+from chargelake.operators.staging import measure, stage
 from chargelake.sources.dataset import Dataset
 
 # A trait is given as the reason if its bin is at least this many times rarer than the commonest.
@@ -46,7 +46,7 @@ def rank_by_surprise(connectors: DataFrame) -> DataFrame:
     rated = connectors.select("connector_id", "processed", F.struct(*_RATINGS).alias("ratings"))
     scored = look_up(rated, _scores(stage(rated.groupBy("ratings").count())), ["ratings"])
     shown = scored.select("connector_id", "processed", "ratings.*", "score", "reason")
-    return number_rows(shown, [F.desc("score"), "connector_id", "processed"], "rank")
+    return number_rows(measure(shown), ["-score", "connector_id", "processed"], "rank")
 
 
 def _scores(combinations: DataFrame) -> DataFrame:

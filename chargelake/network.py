@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake.functions.charging import DIRECT_CURRENT
-from chargelake.functions.sphere import is_located
+from chargelake.functions.sphere import is_located_sql
 from chargelake.sources.dataset import Dataset
 
 
@@ -41,7 +41,7 @@ def sites(locations: DataFrame, *columns: str, totals: Sequence[Column] = ()) ->
 
 def located(rows: DataFrame) -> DataFrame:
     """The rows whose coordinates name a real place."""
-    return rows.where(is_located(F.col("latitude"), F.col("longitude")))
+    return rows.where(is_located_sql())
 
 
 def located_sites(locations: DataFrame, *columns: str) -> DataFrame:

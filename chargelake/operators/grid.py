@@ -1,43 +1,59 @@
-"""Square cells of latitude and longitude, and distance joins with their centres."""
+"""Grids on the map and in space, and a distance join with places that are known to lie thinly."""
 
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.functions.sphere import AXES, chord, great_circle_km, squared_chord_sql, unit_vector
-from chargelake.operators.staging import measure
+from chargelake.functions.sphere import AXES, chord, great_circle_km_sql, squared_chord_sql, unit_vector_sql
+from chargelake.operators.hot_keys import look_up
+from chargelake.settings import SHUFFLE_TASKS
 
+# Cubes are made this much wider or narrower than needed, so that rounding cannot matter.
+_MARGIN = 1.001
 
-def grid_cell(degrees: Column | float) -> list[Column]:
-    """`cell_y` and `cell_x` of a row's latitude and longitude, counted from the equator and Greenwich."""
+
+def grid_cell(degrees: float | str) -> list[Column]:
+    """`cell_y` and `cell_x` of a row's latitude and longitude, for a cell width given as a number or a column."""
     coordinates = {"cell_y": "latitude", "cell_x": "longitude"}
-    return [F.floor(F.col(coordinate) / degrees).cast("int").alias(name) for name, coordinate in coordinates.items()]
+    return [F.expr(f"int(floor({coordinate} / {degrees})) AS {name}") for name, coordinate in coordinates.items()]
+
 
+def with_cell_centre(cells: DataFrame, degrees: float) -> DataFrame:
+    """Add the `latitude` and `longitude` of the centre of each row's `cell_y` and `cell_x`."""
+    return cells.selectExpr("*", f"(cell_y + 0.5D) * {degrees} AS latitude", f"(cell_x + 0.5D) * {degrees} AS longitude")
 
-def cell_centre(degrees: float) -> dict[str, Column]:
-    """`latitude` and `longitude` of the centre of a row's `cell`, a struct of cell_y and cell_x."""
-    return {"latitude": (F.col("cell.cell_y") + 0.5) * degrees, "longitude": (F.col("cell.cell_x") + 0.5) * degrees}
 
+def with_cube(points: DataFrame, kilometres: float, name: str) -> DataFrame:
+    """Add the number of a cube of space so small that any two points in it are within the distance."""
+    cube = _cube_sql("_", chord(kilometres) / 3**0.5 / _MARGIN)
+    return points.selectExpr("*", *unit_vector_sql("_")).selectExpr(*points.columns, f"{cube} AS {name}")
 
-def with_cells_in_reach(points: DataFrame, cells: DataFrame, degrees: float, kilometres: float) -> DataFrame:
-    """Each point with every given `cell` whose centre is in reach, as `near_cell` and `distance_km`.
 
-    Space is cut into cubes as wide as the reach, and each centre is offered to its cube and the
-    26 next to it. Centres are evenly spaced, so no cube is crowded however many points there are.
+def join_in_reach(points: DataFrame, sparse: DataFrame, kilometres: float) -> DataFrame:
+    """Each point with every row of `sparse` in reach, as the struct `near`, and `distance_km`.
+
+    Space is cut into cubes twice as wide as the reach, and each sparse row is offered to the eight
+    that its reach can touch. Sparse rows must not crowd, as cell centres do not. Each point then
+    meets a bounded number of them, however crowded the points are.
     """
-    side = chord(kilometres)
-    cubes_per_axis = int(2 / side) + 8
-
-    def cube(prefix: str) -> Column:
-        x, y, z = (F.floor(F.col(prefix + axis) / side) for axis in AXES)
-        return (x * cubes_per_axis + y) * cubes_per_axis + z
-
-    steps = [(x * cubes_per_axis + y) * cubes_per_axis + z for x, y, z in product((-1, 0, 1), repeat=3)]
-    centre = unit_vector(*cell_centre(degrees).values(), "_centre_")
-    offered = cells.select(F.col("cell").alias("near_cell"), *(value.alias(name) for name, value in centre.items()))
-    offered = offered.withColumn("_cube", F.explode(F.lit(steps))).withColumn("_cube", F.col("_cube") + cube("_centre_"))
-    placed = points.withColumns(unit_vector("latitude", "longitude", "_point_")).withColumn("_cube", cube("_point_"))
-    apart = F.expr(squared_chord_sql("_point_", "_centre_"))
-    pairs = placed.join(measure(offered).for_join(), "_cube").where(apart <= side**2)
-    return pairs.select(*points.columns, "near_cell", great_circle_km(apart).alias("distance_km"))
+    side = 2 * chord(kilometres) * _MARGIN
+    steps = ", ".join(f"{_cube_number(*corner, side)}" for corner in product("01", repeat=3))
+    placed = sparse.selectExpr("struct(*) AS near", *unit_vector_sql("_near_"))
+    offered = placed.selectExpr("*", f"explode(array({steps})) AS _step")
+    offered = offered.selectExpr(*placed.columns, f"{_cube_sql('_near_', side, shift=-0.5)} + _step AS _cube")
+
+    dealt = points.repartition(SHUFFLE_TASKS.of(points.sparkSession), *points.columns)
+    probes = dealt.selectExpr("*", *unit_vector_sql("_own_")).selectExpr("*", f"{_cube_sql('_own_', side)} AS _cube")
+    apart = squared_chord_sql("_own_", "_near_")
+    pairs = look_up(probes, offered, ["_cube"], "inner").where(f"{apart} <= {chord(kilometres) ** 2!r}D")
+    return pairs.selectExpr(*points.columns, "near", f"{great_circle_km_sql(apart)} AS distance_km")
+
+
+def _cube_sql(prefix: str, side: float, shift: float = 0.0) -> str:
+    return _cube_number(*(f"floor({prefix}{axis} / {side!r}D + {shift}D)" for axis in AXES), side)
+
+
+def _cube_number(x: str, y: str, z: str, side: float) -> str:
+    per_axis = int(2 / side) + 8
+    return f"(({x} * {per_axis}L + {y}) * {per_axis}L + {z})"

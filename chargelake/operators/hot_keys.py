@@ -8,12 +8,11 @@ and hot keys a plan that spreads them over the cluster. Both give the same rows.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.operators.joins import join_null_safe
-from chargelake.operators.numbering import SLICE, in_slices
-from chargelake.operators.staging import Measured, measure, stage
+from chargelake.operators.staging import Measured, measure
+from chargelake.operators.windows import OrderedColumns
 from chargelake.settings import HOT_KEY_ROWS
 
 # A key that is not among this many largest holds less than this fraction of the rows: no straggler.
@@ -35,100 +34,50 @@ class HotKeys:
         if isinstance(rows, Measured) and rows.count <= limit:
             return cls(tuple(keys), ())
         sizes = frame.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-        largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).limit(MOST_HOT_KEYS)
+        largest = sizes.where(f"count > {limit}").orderBy(F.desc("count")).limit(MOST_HOT_KEYS)
         return cls(tuple(keys), tuple(row.key_hash for row in largest.collect()))
 
-    def _is_hot(self) -> Column:
-        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{value}L' for value in self.hashes)})")
-
     def look_up(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
-        """Join the rows to a table with one row per key, whose key columns have the same types.
+        """Join the rows to a table with at most a few rows per key, whose key columns have the same types.
 
-        Rows of hot keys are not shuffled; their partners, one per hot key, are broadcast to them.
+        Rows of hot keys are not shuffled; their partners, a few per hot key, are broadcast to them.
         """
         keys = list(self.keys)
         if not self.hashes:
             return rows.join(table, keys, how)
-        hot = self._is_hot()
-        ordinary = rows.where(~hot).join(table, keys, how)
-        return ordinary.unionByName(rows.where(hot).join(F.broadcast(table.where(hot)), keys, how))
+        ordinary, hot = self._split(rows)
+        _, partners = self._split(table)
+        return ordinary.join(table, keys, how).unionByName(hot.join(F.broadcast(partners), keys, how))
 
     def in_order(
         self,
         rows: DataFrame,
         order: Sequence[str],
-        previous: Mapping[str, Column] | None = None,
-        following: Mapping[str, Column] | None = None,
-        totals: Mapping[str, Column] | None = None,
+        previous: Mapping[str, str] | None = None,
+        following: Mapping[str, str] | None = None,
+        totals: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Add columns that depend on a row's place among the rows of its key.
 
-        Each mapping goes from a new column's name to an expression: `previous` gives its value in
-        the row before, `following` in the row after, and `totals` its running sum (so `lit(1)`
-        numbers the rows). A hot key's rows are cut into ranges of the order; each range gets its
-        own window, and is then told what lies beyond its two ends.
+        Each mapping goes from a new column's name to a SQL expression: `previous` gives its value
+        in the row before, `following` in the row after, and `totals` its running sum (so "1"
+        numbers the rows).
         """
-        columns = _OrderedColumns(previous or {}, following or {}, totals or {})
+        columns = OrderedColumns(self.keys, order, previous or {}, following or {}, totals or {})
         if not self.hashes:
-            return columns.over_whole_groups(rows, self.keys, order)
-        hot = self._is_hot()
-        ordinary = columns.over_whole_groups(rows.where(~hot), self.keys, order)
-        return ordinary.unionByName(columns.over_slices(rows.where(hot), self.keys, order))
+            return columns.over_whole_groups(rows)
+        ordinary, hot = self._split(rows)
+        return columns.over_whole_groups(ordinary).unionByName(columns.over_ranges(hot))
+
+    def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys and those of hot keys."""
+        is_hot = f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{value}L' for value in self.hashes)})"
+        return rows.where(f"NOT {is_hot}"), rows.where(is_hot)
 
 
 def look_up(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table with one row per key: by broadcast if it proves small, else minding hot keys."""
+    """Join rows to a table with at most a few rows per key: by broadcast if it proves small, else minding hot keys."""
     table = table if isinstance(table, Measured) else measure(table)
     if table.is_small:
         return rows.join(table.for_join(), list(keys), how)
-    return HotKeys.find(rows, keys).look_up(rows, table.rows, how)
-
-
-@dataclass(frozen=True)
-class _OrderedColumns:
-    previous: Mapping[str, Column]
-    following: Mapping[str, Column]
-    totals: Mapping[str, Column]
-
-    def over_whole_groups(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return rows.withColumns(
-            {name: F.lag(value).over(window) for name, value in self.previous.items()}
-            | {name: F.lead(value).over(window) for name, value in self.following.items()}
-            | {name: F.sum(value).over(so_far) for name, value in self.totals.items()}
-        )
-
-    def over_slices(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-        # Copies of one row tie in any order. A staged serial number lets them be cut into ranges too.
-        order = [*order, "_serial"]
-        sliced = in_slices(stage(rows.withColumn("_serial", F.monotonically_increasing_id())), [*keys, *order])
-        part = [SLICE, *keys]
-        window = Window.partitionBy(*part).orderBy(*order)
-        at_ends = {"_is_first": F.lag(SLICE).over(window).isNull(), "_is_last": F.lead(SLICE).over(window).isNull()}
-        local = self.over_whole_groups(sliced, part, order).withColumns(at_ends)
-        joined = join_null_safe(local, measure(self._beyond_ends(sliced, keys, order)).for_join(), part)
-        beyond = F.col("_beyond")
-        stitched = joined.withColumns(
-            {name: F.when(F.col("_is_first"), beyond[name]).otherwise(F.col(name)) for name in self.previous}
-            | {name: F.when(F.col("_is_last"), beyond[name]).otherwise(F.col(name)) for name in self.following}
-            | {name: F.coalesce(F.col(name) + beyond[name], name, beyond[name]) for name in self.totals}
-        )
-        return stitched.drop(SLICE, "_serial", "_beyond", *at_ends)
-
-    def _beyond_ends(self, sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """One row per slice and key, with what the key's other slices contribute to it."""
-        place = F.struct(*order)
-        summaries = sliced.groupBy(SLICE, *keys).agg(
-            *(F.max_by(value, place).alias(name) for name, value in self.previous.items()),
-            *(F.min_by(value, place).alias(name) for name, value in self.following.items()),
-            *(F.sum(value).alias(name) for name, value in self.totals.items()),
-        )
-        slices = Window.partitionBy(*keys).orderBy(SLICE)
-        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-        beyond = F.struct(
-            *(F.lag(name).over(slices).alias(name) for name in self.previous),
-            *(F.lead(name).over(slices).alias(name) for name in self.following),
-            *(F.sum(name).over(earlier).alias(name) for name in self.totals),
-        )
-        return summaries.select(SLICE, *keys, beyond.alias("_beyond"))
+    return HotKeys.find(rows, keys).look_up(rows, table.for_join(), how)

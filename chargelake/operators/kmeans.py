@@ -2,7 +2,7 @@
 
 MLlib's k-means samples per partition, and may return fewer clusters than asked for. Here the start
 comes from a histogram of all points with a fixed number of cells. Lloyd passes over the full table,
-with exact decimal sums, then settle the centres; from such a start they need only a few scans.
+with exact integer sums, then settle the centres; from such a start they need only a few scans.
 """
 
 from collections.abc import Sequence
@@ -54,20 +54,14 @@ def fit_kmeans(
     times, so stage them first. With `standardise`, features are scaled to variance 1.
     """
     features = tuple(features)
-    summary = points.agg(
-        F.count("*"),
-        F.array(*map(F.min, features)),
-        F.array(*map(F.max, features)),
-        _exact_means(map(F.col, features)),
-        _exact_means(F.col(name) ** 2 for name in features),
-    ).first()
-    if not summary[0]:
+    count, *extremes = points.agg(F.count("*"), F.array(*map(F.min, features)), F.array(*map(F.max, features))).first()
+    if not count:
         return Clustering(features, np.ones(len(features)), np.zeros((1, len(features))))
-    low, high, mean, mean_square = map(np.array, summary[1:])
-    variance = mean_square - mean**2
+    low, high = map(np.array, extremes)
+    cells, weights = _histogram(points, features, low, high)
+    variance = np.average((cells - np.average(cells, axis=0, weights=weights)) ** 2, axis=0, weights=weights)
     spreads = np.sqrt(np.where(standardise & (high > low) & (variance > 0), variance, 1.0))
 
-    cells, weights = _histogram(points, features, low, high)
     model = Clustering(features, spreads, _best_start(cells / spreads, weights, clusters) * spreads)
     for _ in range(_MOST_PASSES):
         assigned = model.assign(points, "cluster")
@@ -81,20 +75,26 @@ def fit_kmeans(
     return model
 
 
-def _exact_means(values) -> Column:
-    """Means that do not depend on the order of addition."""
-    return F.array(*(F.try_divide(F.sum(value.cast("decimal(28,15)")).cast("double"), F.count("*")) for value in values))
+def _exact_mean(value: str) -> str:
+    """SQL for a mean that does not depend on the order of addition: values are summed as two fixed-point integers."""
+    coarse = f"floor({value} * {2**16})"
+    fine = f"floor(({value} * {2**16} - {coarse}) * {2**24})"
+    return f"(sum({coarse}) + sum({fine}) / {2**24}) / {2**16} / count(*)"
 
 
 def _means_by(points: DataFrame, keys: Sequence[Column | str], features: Sequence[str]) -> DataFrame:
-    return points.groupBy(*keys).agg(_exact_means(map(F.col, features)).alias("mean"), F.count("*").alias("weight"))
+    mean = F.expr(f"array({', '.join(map(_exact_mean, features))}) AS mean")
+    return points.groupBy(*keys).agg(mean, F.count("*").alias("weight"))
 
 
-def _histogram(points: DataFrame, features: Sequence[str], low: np.ndarray, high: np.ndarray):
+def _histogram(
+    points: DataFrame, features: Sequence[str], low: np.ndarray, high: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The mean and the number of the points in each occupied cell of a grid of fixed size."""
     steps = int(_HISTOGRAM_CELLS ** (1 / len(features))) - 1
     widths = np.where(high > low, (high - low) / steps, 1.0)
-    cell = [F.floor((F.col(name) - start) / width) for name, start, width in zip(features, low.tolist(), widths.tolist())]
+    axes = zip(features, low.tolist(), widths.tolist())
+    cell = [F.expr(f"floor(({name} - {start!r}D) / {width!r}D)") for name, start, width in axes]
     means, weights = zip(*sorted(_means_by(points, cell, features).select("mean", "weight").collect()))
     return np.array(means), np.array(weights, dtype=float)
 

@@ -1,6 +1,7 @@
-"""MERGE for tables in plain files: the merged content as a DataFrame, ready for `Table.replace`."""
+"""MERGE for tables in plain files."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +9,23 @@ from pyspark.sql.types import StructField, StructType
 
 from chargelake.errors import DuplicateKeyError
 from chargelake.operators.joins import join_null_safe
+from chargelake.sources.tables import Table
 
 _COPIES_PER_CHUNK = 10_000
 
 
+class KeyRange(NamedTuple):
+    """The number of distinct non-null keys, and the least and greatest of them."""
+
+    count: int
+    lowest: int | None
+    highest: int | None
+
+    @property
+    def has_no_gaps(self) -> bool:
+        return self.count > 0 and self.highest - self.lowest + 1 == self.count
+
+
 def conform(rows: DataFrame, schema: StructType, values: Mapping[str, Column | str]) -> DataFrame:
     """Project rows onto a schema. Columns without a value, and values that do not fit, become null."""
     if unknown := set(values) - set(schema.names):
@@ -24,40 +38,47 @@ def conform(rows: DataFrame, schema: StructType, values: Mapping[str, Column | s
     return rows.select(*values.values()).toDF(*values).selectExpr(*map(typed, schema))
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str, target_is_unique: bool = False) -> DataFrame:
-    """Each source row overwrites every target row with its integer key, or is added. Null keys never match.
+def upsert(
+    table: Table,
+    source: DataFrame,
+    key: str,
+    load_id: str = "",
+    table_is_unique: bool = False,
+    changes: Table | None = None,
+) -> Table:
+    """Let each source row overwrite every table row with its integer key, or be added. Null keys never match.
 
-    The source's rows are written straight through; only their keys are shuffled. If these keys
-    have no gaps, as row numbers do, the target is not shuffled either, but filtered in its scan.
+    All source rows end up in the table, so they are computed once, straight into its next version.
+    Only their keys are read back: to check them, and to find the stored rows that stay. Readers see
+    the old table until the new one is complete.
 
     Args:
-        target_is_unique: the target holds no key twice, so it need not be searched for such.
+        load_id: the name under which the table records this merge.
+        table_is_unique: the table holds no key twice, so it need not be searched for such.
+        changes: a table for the rows that leave (`change` -1) and those that enter (+1).
 
     Raises:
         DuplicateKeyError: if the source holds a key twice, which would make the merge ambiguous.
     """
-    source = source.select(target.columns)
-    count, lowest, highest = _unique_keys(source, key)
-    if count and highest - lowest + 1 == count:
-        untouched = target.where(F.col(key).isNull() | ~F.col(key).between(lowest, highest))
-    else:
-        unmatched = target.where(F.col(key).isNotNull()).join(source.select(key), key, "left_anti")
-        untouched = target.where(F.col(key).isNull()).unionByName(unmatched)
-    merged = source.unionByName(untouched)
-    return merged if target_is_unique else merged.unionByName(_further_copies(target, source, key))
-
-
-def upsert_changes(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """What `upsert` does to the target: rows that leave with `change` -1, rows that enter with +1."""
-    source = source.select(target.columns)
-    leaving = target.join(source.select(key), key, "left_semi")
-    entering = source.unionByName(_further_copies(target, source, key))
-    return entering.withColumn("change", F.lit(1)).unionByName(leaving.withColumn("change", F.lit(-1)))
-
-
-def _unique_keys(source: DataFrame, key: str) -> tuple[int | None, int | None, int | None]:
-    """The number and the range of the non-null keys. They are shuffled as bits, 64 neighbours to a row."""
-    words = source.where(F.col(key).isNotNull()).groupBy(F.expr(f"shiftright(bigint({key}), 6)"))
+    stored = table.read()
+    draft = table.draft(source.select(stored.columns), load_id)
+    loaded = entering = draft.read()
+    keys = require_unique(loaded, key)
+    if not stored.isEmpty():
+        rest = _unmatched(stored, loaded, key, keys)
+        if not table_is_unique:
+            copies = _further_copies(stored, loaded, key)
+            rest, entering = rest.unionByName(copies), loaded.unionByName(copies)
+        draft.append(rest)
+    if changes is not None:
+        leaving = stored.join(loaded.select(key), key, "left_semi").selectExpr("*", "-1 AS change")
+        changes.replace(entering.selectExpr("*", "1 AS change").unionByName(leaving), load_id)
+    return table.publish(draft)
+
+
+def require_unique(rows: DataFrame, key: str) -> KeyRange:
+    """Raise DuplicateKeyError if a non-null integer key comes twice. Keys are shuffled as bits, 64 to a row."""
+    words = rows.where(f"{key} IS NOT NULL").groupBy(F.expr(f"shiftright(bigint({key}), 6)"))
     words = words.agg(
         F.expr("count(*) AS keys"),
         F.expr(f"count(*) - bit_count(bit_or(shiftleft(1L, int({key} & 63)))) AS repeats"),
@@ -65,20 +86,29 @@ def _unique_keys(source: DataFrame, key: str) -> tuple[int | None, int | None, i
         F.expr(f"max({key}) AS highest"),
     )
     repeats, near, *summary = words.selectExpr(
-        "sum(repeats)", "min(IF(repeats > 0, lowest, NULL))", "sum(keys)", "min(lowest)", "max(highest)"
+        "sum(repeats)", "min(IF(repeats > 0, lowest, NULL))", "coalesce(sum(keys), 0)", "min(lowest)", "max(highest)"
     ).first()
     if repeats:
-        raise DuplicateKeyError(f"{repeats} source row(s) repeat a {key}, the first at or just above {near}")
-    return tuple(summary)
+        raise DuplicateKeyError(f"{repeats} row(s) repeat a {key}, the first at or just above {near}")
+    return KeyRange(*summary)
+
+
+def _unmatched(stored: DataFrame, loaded: DataFrame, key: str, keys: KeyRange) -> DataFrame:
+    """The stored rows that stay. If the loaded keys have no gaps, as with row numbers, the scan finds them."""
+    if keys.has_no_gaps:
+        return stored.where(f"{key} IS NULL OR {key} < {keys.lowest} OR {key} > {keys.highest}")
+    # Null keys skip the shuffle; adaptive execution splits any other key that is stored very often.
+    keyed = stored.where(f"{key} IS NOT NULL").join(loaded.select(key), key, "left_anti")
+    return stored.where(f"{key} IS NULL").unionByName(keyed)
 
 
-def _further_copies(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """For a key that the target holds n times, n - 1 more copies of its source row, made in chunks."""
-    repeated = target.groupBy(key).agg(F.expr("count(*) - 1 AS _further")).where("_further > 0")
+def _further_copies(stored: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
+    """For a key that is stored n times, n - 1 more copies of its loaded row, made in chunks by several tasks."""
+    repeated = stored.groupBy(key).agg(F.expr("count(*) - 1 AS _further")).where("_further > 0")
     chunks = repeated.selectExpr("*", f"explode(sequence(1L, _further, {_COPIES_PER_CHUNK})) AS _first")
-    spread = source.join(chunks, key).repartition(key, "_first")
+    spread = loaded.join(chunks, key).repartition(key, "_first")
     copies = f"explode(sequence(_first, least(_further, _first + {_COPIES_PER_CHUNK - 1})))"
-    return spread.selectExpr("*", copies).select(source.columns)
+    return spread.selectExpr("*", copies).select(loaded.columns)
 
 
 def reconcile(

@@ -1,51 +1,51 @@
 """Row numbers and running totals over a whole table, without a single-task window.
 
-The rows are range-partitioned into slices and staged, which fixes the slices for good. Each slice
-is numbered by itself and shifted by the total of the slices before it. Only those totals, one
-number per partition, are collected.
+The order is cut into ranges, and a scan of just the ordering columns totals each range. The rows
+are then shuffled once: each range is summed by itself and shifted by the total of the ranges
+before it. The input is read more than once, so `measure` it first unless it is a plain table.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargelake.operators.staging import stage
-
-SLICE = "_slice"
-
-# monotonically_increasing_id() keeps a row's index within its partition in the low 33 bits.
-_INDEX_MASK = 2**33 - 1
-
-
-def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Stage the rows with a slice number that never falls along the order. Slices are of like size."""
-    return stage(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
-
-
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
-    """Number the rows without gaps. The numbers are repeatable if the order has no ties."""
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    index = F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
-    sliced = stage(in_order.withColumns({SLICE: F.spark_partition_id(), name: index}))
-    return sliced.withColumn(name, F.col(name) + _total_before(_slice_totals(sliced, F.lit(1))) + start).drop(SLICE)
-
-
-def running_total(rows: DataFrame, order: Sequence[Column | str], weight: Column, name: str) -> DataFrame:
-    """Add the sum of an integer weight over the row and all rows before it."""
-    sliced = in_slices(rows, order)
-    totals = _slice_totals(sliced, weight)
-    so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    one_task_each = sliced.repartitionById(len(totals), F.col(SLICE))
-    return one_task_each.withColumn(name, F.sum(weight).over(so_far) + _total_before(totals)).drop(SLICE)
-
-
-def _slice_totals(sliced: DataFrame, weight: Column) -> list[int]:
-    totals = dict(sliced.groupBy(SLICE).agg(F.sum(weight)).collect())
-    return [totals.get(number) or 0 for number in range(max(totals, default=0) + 1)]
-
-
-def _total_before(totals: list[int]) -> Column:
-    offsets = list(accumulate(totals, initial=0))
-    return F.get(F.from_json(F.lit(str(offsets)), "array<bigint>"), F.col(SLICE))
+from chargelake.operators.ranges import RANGE, Ranges
+from chargelake.operators.staging import Measured
+
+
+@dataclass(frozen=True)
+class RunningTotal:
+    """The sum of an integer weight over a row and all rows before it. It is repeatable if the order has no ties."""
+
+    order: Sequence[str]
+    weight: Column
+    ranges: Ranges
+    total_before_range: Sequence[int]
+
+    @classmethod
+    def over(
+        cls, rows: DataFrame | Measured, order: Sequence[str], weight: Column | None = None, initial: int = 0
+    ) -> "RunningTotal":
+        """Prepare the total for these rows. Without a weight it numbers them, from `initial` + 1."""
+        rows, count = (rows.rows, rows.count) if isinstance(rows, Measured) else (rows, rows.count())
+        weight = F.lit(1) if weight is None else weight
+        ranges = Ranges.cut(rows, order, count)
+        totals = dict(ranges.assign(rows).groupBy(RANGE).agg(F.sum(weight)).collect())
+        before = accumulate((totals.get(number) or 0 for number in range(ranges.count)), initial=initial)
+        return cls(order, weight, ranges, list(before))
+
+    def add_to(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the total as a column. The rows must be those it was prepared for, with any further columns."""
+        in_range = Window.partitionBy(RANGE).orderBy(*map(F.expr, self.order))
+        so_far = F.sum(self.weight).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        before = F.get(F.from_json(F.lit(str(self.total_before_range)), "array<bigint>"), RANGE)
+        return self.ranges.one_per_task(rows).withColumn(name, so_far + before).drop(RANGE)
+
+
+def number_rows(rows: DataFrame | Measured, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+    """Number the rows without gaps, as `row_number()` over the whole table would."""
+    numbering = RunningTotal.over(rows, order, initial=start - 1)
+    return numbering.add_to(rows.rows if isinstance(rows, Measured) else rows, name)

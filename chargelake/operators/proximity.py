@@ -1,212 +1,221 @@
-"""Exact distance joins on the globe that do not compare all points of a crowded place with each other.
+"""Exact distance searches on the globe that do not compare all points of a crowded place with each other.
 
-Points are numbered along a Hilbert curve and packed into nodes of 32, these nodes again into nodes
-of 32, and so on (Kamel and Faloutsos, "On Packing R-trees", 1993). Each level is a DataFrame, and
-every node is equally full however unevenly the points lie. A search joins its probes to one level
-after another and follows only the entries whose bounding box can still matter. Levels that are
+Points are numbered along a Hilbert curve. Each 32 in a row form a group, each 32 groups a larger
+group, and so on, so groups are equally full however unevenly the points lie (Kamel and Faloutsos,
+"On Packing R-trees", 1993). Each level is a DataFrame of bounding boxes. A search joins its probes
+to one level after another and keeps only the groups that can still matter. Levels that are
 measured to be small are broadcast; the others are joined by shuffle.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.functions.sphere import AXES, chord, great_circle_km, squared_chord_sql, unit_vector
+from chargelake.functions.sphere import AXES, chord, great_circle_km_sql, squared_chord_sql, unit_vector_sql
 from chargelake.operators.curve import with_curve_position
 from chargelake.operators.numbering import number_rows
 from chargelake.operators.staging import Measured, measure
+from chargelake.settings import SHUFFLE_TASKS
 
-_NODE_BITS = 5
+# Points and groups are numbered as in a heap: the root is node 1, and a node's parent is its number without
+# the last five bits. A row of any level is its parent's number, `node`, and its own facts in the struct `entry`.
+_GROUP_BITS = 5
 
-# The root is node 0. Worked out from the probe's id, the first join stays an equi-join like the others.
-_ROOT = "id * 0"
+# Distances that agree to this many decimals of a kilometre are equal; the rest is floating-point noise.
+_KM_DECIMALS = 9
+_CHORD_NOISE = 1e-12
 
 
 def _sum_of_squares(length: str) -> str:
     return "(" + " + ".join(f"pow({length.format(axis=axis)}, 2)" for axis in AXES) + ")"
 
 
-# Squared chords from the probe to an entry's sample point and to the nearest and the farthest
-# corner of its box, and across that box.
+# Squared chords from the probe to a point or a group's sample point, and to the nearest and the
+# farthest place in a group's box; and across that box.
 _TO_POINT = squared_chord_sql("entry.", "probe_")
 _TO_NEAREST = _sum_of_squares("greatest(entry.low_{axis} - probe_{axis}, probe_{axis} - entry.high_{axis}, 0D)")
 _TO_FARTHEST = _sum_of_squares("greatest(probe_{axis} - entry.low_{axis}, entry.high_{axis} - probe_{axis})")
 _ACROSS = _sum_of_squares("entry.high_{axis} - entry.low_{axis}")
 
-# Distances that agree to this many decimals of a kilometre are equal; the rest is floating-point noise.
-_KM_DECIMALS = 9
-_NOISE = 1e-12
 
+@dataclass(frozen=True)
+class _Level:
+    """The groups at one height above the points, and the chord across the narrowest of them."""
 
-def _squared_reach(kilometres: float | None) -> str:
-    return "double('inf')" if kilometres is None else f"{chord(kilometres) ** 2!r}D"
+    height: int
+    groups: Measured
+    narrowest: float
 
 
 @dataclass(frozen=True)
 class PointIndex:
     """Points to search among.
 
-    Points and probes alike are DataFrames with an integer `id`, `latitude` and `longitude`. Collapse
-    rows with equal coordinates before indexing them. For `links`, both may have a non-null `layer`.
+    Points and probes alike are DataFrames with an integer `id`, `latitude` and `longitude`. For
+    `links` only, both may have a non-null `layer`.
     """
 
     points: DataFrame
-    levels: tuple[Measured, ...]
+    _leaves: Measured
+    _levels: tuple[_Level, ...]
 
     @classmethod
     def build(cls, points: DataFrame) -> "PointIndex":
         """Index points with unique ids. Further columns are carried along for the searches to return."""
         layer = ["layer"] if "layer" in points.columns else []
-        carried = [name for name in points.columns if name not in ("latitude", "longitude")]
-        numbered = number_rows(with_curve_position(points, "curve"), [*layer, "curve", "id"], "node", start=0)
-
-        entries = numbered.withColumns(unit_vector("latitude", "longitude"))
-        entries = entries.select(F.struct("node", "curve", *AXES, *carried).alias("entry"))
-        levels: list[Measured] = []
-        while not levels or levels[-1].count > 1:
-            nodes = _pack(entries, [*AXES, *layer], of_points=not levels)
-            levels.append(measure(nodes, narrowest=F.min("across")))
-            entries = levels[-1].rows.select("entry")
-        return cls(numbered.drop("curve"), tuple(levels))
+        placed = measure(with_curve_position(points, "curve"))
+        depth = max(math.ceil((placed.count - 1).bit_length() / _GROUP_BITS), 1)
+        numbered = number_rows(placed, [*layer, "curve", "id"], "node", start=2 ** (_GROUP_BITS * depth))
+        leaves = measure(_as_entries(numbered.selectExpr("* EXCEPT (latitude, longitude)", *unit_vector_sql())))
+        return cls(placed.rows.drop("curve"), leaves, _levels_above(leaves, range(depth - 1, 0, -1), [*AXES, *layer]))
 
     def pairs_within(self, probes: DataFrame, kilometres: float) -> DataFrame:
         """Each probe with every point in reach: the probe's columns, the struct `point` and `distance_km`."""
-        reach = _squared_reach(kilometres)
-        search = _start(probes)
-        for height in self._heights():
-            search = _follow(self._open(search, height)).where(f"{_TO_NEAREST} <= {reach}")
-        found = _follow(self._open(search, 0)).where(f"{_TO_POINT} <= {reach}")
-        return _as_pairs(found, probes)
+        reach, search = _squared_reach(kilometres), _start(probes)
+        for level in self._levels:
+            search = _descend(search, level.groups).where(f"{_TO_NEAREST} <= {reach}")
+        return _as_pairs(_descend(search, self._leaves).where(f"{_TO_POINT} <= {reach}"), probes.columns)
 
     def nearest(self, probes: DataFrame, count: int, kilometres: float | None = None) -> DataFrame:
-        """Each probe with its nearest points of another id, as in `pairs_within`, and their `place` from 1.
+        """Each probe's `id` with its nearest points of another id: `point`, `distance_km` and `place`, from 1.
 
-        Equal distances go to the lower point id. Probe ids must be unique. Each entry holds a real
-        point, so the `count`-th nearest of a node's sample points bounds how far to look. The first
-        bound comes from the probe's neighbours on the curve, and is tightened in crowded nodes.
+        Equal distances go to the lower point id. Probe ids must be unique, and only a few points may
+        share their coordinates. Every group has a real point as its sample, so on each level the
+        `count`-th nearest sample bounds how far to look.
         """
-        reach, in_bound = _squared_reach(kilometres), f"pow(sqrt(bound) + {_NOISE}, 2)"
-        to_others = f"transform(entries, entry -> IF(entry.id = id, bound, {_TO_POINT}))"
-        tighter = F.expr(f"IF(across < 4 * bound, least(bound, get(sort_array({to_others}), {count - 1})), bound)")
-
-        own_leaf = self._open_own_leaf(_start(probes).withColumn("bound", F.expr(reach)))
-        search = own_leaf.withColumns({"bound": tighter, "node": F.expr(_ROOT)}).drop("entries")
-        for height in self._heights():
-            search = _follow(self._open(search, height).withColumn("bound", tighter))
-            search = search.withColumn("gap", F.expr(_TO_NEAREST)).where(f"gap <= {in_bound}")
-            if height < len(self.levels) - 1:
-                search = search.withColumn("bound", F.min("bound").over(Window.partitionBy("id")))
-                search = search.where(f"gap <= {in_bound}")
-        found = _follow(self._open(search, 0).withColumn("bound", tighter))
-        pairs = _as_pairs(found.where(f"entry.id != id AND {_TO_POINT} <= least({in_bound}, {reach})"), probes)
-        by_distance = Window.partitionBy("id").orderBy(F.round("distance_km", _KM_DECIMALS), "point.id")
-        return pairs.withColumn("place", F.row_number().over(by_distance)).where(F.col("place") <= count)
+        in_bound = f"pow(sqrt(bound) + {_CHORD_NOISE}, 2)"
+        samples = "PARTITION BY id ORDER BY to_sample ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        tighter = f"least(bound, nth_value(to_sample, {count}) IGNORE NULLS OVER ({samples})) AS bound"
+        probe = ["id", *(f"probe_{axis}" for axis in AXES)]
+
+        search = self._with_first_bound(_start(probes), probe, count, _squared_reach(kilometres))
+        for level in self._levels:
+            groups = _descend(search, level.groups).where(f"{_TO_NEAREST} <= {in_bound}")
+            to_sample = f"IF(entry.id = id, NULL, {_TO_POINT}) AS to_sample"
+            measured = groups.selectExpr(*probe, "node", "bound", f"{_TO_NEAREST} AS gap", to_sample)
+            search = measured.selectExpr(*probe, "node", "gap", tighter).where(f"gap <= {in_bound}")
+        close = f"entry.id != id AND {_TO_POINT} <= least({in_bound}, {_squared_reach(kilometres)})"
+        pairs = _as_pairs(_descend(search, self._leaves).where(close), ["id"])
+        place = f"row_number() OVER (PARTITION BY id ORDER BY rint(distance_km * 1e{_KM_DECIMALS}), point.id) AS place"
+        return pairs.selectExpr("*", place).where(f"place <= {count}")
 
     def totals_within(self, probes: DataFrame, kilometres: float, by: str, weight: str) -> DataFrame:
-        """Per probe's coordinates and value of the points' column `by`, the total `weight` of the points in reach.
+        """Per probe and value of the points' column `by` (as `kind`), the `total` weight of the points in reach.
 
-        No two probes may have the same coordinates. A node wholly in reach adds its pre-aggregated
-        totals and is not opened, so a probe in a crowd looks only at the points near the rim of its circle.
+        A group wholly in reach adds its pre-aggregated totals and is not opened, so a probe in a
+        crowd looks only at the points near the rim of its circle.
         """
-        reach, place = _squared_reach(kilometres), ("latitude", "longitude")
-        search, parts = _start(probes.select("id", *place)), []
-        for height in self._heights():
-            search = _follow(self._open(search, height)).where(f"{_TO_NEAREST} <= {reach}")
-            if self._has_node_narrower(height - 1, 2 * chord(kilometres)):
-                node = F.shiftright("node", _NODE_BITS * height).alias("node")
-                totals = self.points.groupBy(node, by).agg(F.sum(weight).alias(weight))
-                covered = search.where(f"{_TO_FARTHEST} <= {reach}").select(*place, "node")
-                parts.append(covered.join(measure(totals).for_join(), "node").select(*place, by, weight))
+        reach, search, parts = _squared_reach(kilometres), _start(probes), []
+        for level in self._levels:
+            search = _descend(search, level.groups).where(f"{_TO_NEAREST} <= {reach}")
+            if level.narrowest <= 2 * chord(kilometres):
+                group = F.expr(f"shiftright(entry.node, {_GROUP_BITS * level.height}) AS node")
+                totals = self._leaves.rows.groupBy(group, F.expr(f"entry.{by} AS kind"))
+                totals = measure(totals.agg(F.expr(f"sum(entry.{weight}) AS total")))
+                covered = search.where(f"{_TO_FARTHEST} <= {reach}").join(totals.for_join(), "node")
+                parts.append(covered.select(*probes.columns, "kind", "total"))
                 search = search.where(f"{_TO_FARTHEST} > {reach}")
-        found = _follow(self._open(search, 0)).where(f"{_TO_POINT} <= {reach}")
-        parts.append(found.select(*place, f"entry.{by}", f"entry.{weight}"))
-        return reduce(DataFrame.union, parts).groupBy(*place, by).agg(F.sum(weight).alias(weight))
+        on_rim = _descend(search, self._leaves).where(f"{_TO_POINT} <= {reach}")
+        parts.append(on_rim.selectExpr(*probes.columns, f"entry.{by} AS kind", f"entry.{weight} AS total"))
+        return reduce(DataFrame.union, parts).groupBy(*probes.columns, "kind").agg(F.sum("total").alias("total"))
 
     def links(self, probes: DataFrame, kilometres: float) -> DataFrame:
         """Edges (`a`, `b`) that connect just what all pairs in reach would connect, but far fewer.
 
         The probes must include the indexed points. A probe is linked only to points of its layer.
-        In a node narrower than the reach all points are linked anyway, so its sample point (the
-        anchor) stands for them, and a probe stops searching it at the first point in reach.
+        In a group narrower than the reach all points are linked anyway, so its sample (the anchor)
+        stands for them, and a probe stops searching the group as soon as one sample is in reach.
         """
         reach = _squared_reach(kilometres)
-        close = f"{_TO_POINT} <= {reach}"
-        may_hold, narrow, same_layer = f"{_TO_NEAREST} <= {reach}", f"{_ACROSS} <= {reach}", "true"
+        close, may_hold, narrow = (f"{distance} <= {reach}" for distance in (_TO_POINT, _TO_NEAREST, _ACROSS))
+        same_layer = "true"
         if "layer" in probes.columns:
             may_hold += " AND layer BETWEEN entry.low_layer AND entry.high_layer"
             narrow += " AND entry.low_layer = entry.high_layer"
             same_layer = "layer = entry.layer"
-        one_is_enough = f"""
-            CASE WHEN anchor IS NOT NULL AND exists(entries, entry -> {close})
-            THEN slice(filter(entries, entry -> {close}), 1, 1) ELSE entries END"""
-
-        def step(search: DataFrame, height: int) -> DataFrame:
-            opened = self._open(search, height)
-            return _follow(opened.withColumn("entries", F.expr(one_is_enough)) if parts else opened)
-
-        search, parts = _start(probes).withColumn("anchor", F.lit(None).cast("bigint")), []
-        for height in self._heights():
-            search = step(search, height).where(may_hold)
-            if self._has_node_narrower(height - 1, chord(kilometres)):
-                search = search.withColumn("anchor", F.expr(f"coalesce(anchor, CASE WHEN {narrow} THEN entry.id END)"))
-                linked = F.expr(f"anchor IS NOT NULL AND {close}")
-                parts.append(search.where(linked).selectExpr("id AS a", "anchor AS b"))
-                search = search.where(~linked)
-        found = step(search, 0).where(f"{close} AND {same_layer}")
+        anchor = F.expr(f"coalesce(anchor, IF({narrow}, entry.id, NULL))")
+        linked = F.expr(f"anchor IS NOT NULL AND any({close}) OVER (PARTITION BY id, anchor)")
+
+        search, parts = _start(probes).selectExpr("*", "bigint(NULL) AS anchor"), []
+        for level in self._levels:
+            search = _descend(search, level.groups).where(may_hold)
+            if level.narrowest <= chord(kilometres):
+                search = search.withColumn("anchor", anchor).withColumn("linked", linked)
+                parts.append(search.where("linked").selectExpr("id AS a", "anchor AS b"))
+                search = search.where("NOT linked")
+        found = _descend(search, self._leaves).where(f"{close} AND {same_layer}")
         parts.append(found.selectExpr("id AS a", "coalesce(anchor, entry.id) AS b"))
         return reduce(DataFrame.union, parts).where("a != b")
 
-    def _heights(self) -> Iterator[int]:
-        """The levels whose entries are nodes, from the root down. The entries of level 0 are points."""
-        return reversed(range(1, len(self.levels)))
+    def _with_first_bound(self, search: DataFrame, probe: Sequence[str], count: int, reach: str) -> DataFrame:
+        """The probes, at the root, each with a `bound` from the group of points in which it would lie on the curve."""
+        search = with_curve_position(search, "curve")
+        for level in self._levels:
+            search = _descend(search, level.groups).where("entry.curve_from <= curve AND curve < entry.curve_until")
+        neighbours = search.drop("entry").join(self._leaves.for_join(), "node")
+        # The nearest point of each of `count` disjoint classes: that many points lie within the farthest of them.
+        nearest_of_class = (
+            f"coalesce(min(IF(entry.node % {count} = {number} AND entry.id != id, {_TO_POINT}, NULL)), {reach})"
+            for number in range(count)
+        )
+        bound = F.expr(f"least(greatest(0D, {', '.join(nearest_of_class)}), {reach}) AS bound")
+        return _at_root(neighbours.groupBy("id").agg(*(F.first(name).alias(name) for name in probe[1:]), bound))
+
+
+def _levels_above(leaves: Measured, heights: Sequence[int], bounded: Sequence[str]) -> tuple[_Level, ...]:
+    """The groups of all heights from one aggregation: each with its box, a sample point and its stretch of curve."""
+    if not heights:
+        return ()
+    members = leaves.rows.selectExpr("entry.*", f"explode(sequence(1, {max(heights)})) AS height")
+    boxes = members.groupBy("height", F.expr(f"shiftright(node, {_GROUP_BITS} * height) AS node")).agg(
+        F.expr("min(curve) AS curve"),
+        *(F.expr(f"min_by({name}, id) AS {name}") for name in ("id", *AXES)),
+        *(F.expr(f"min({name}) AS low_{name}") for name in bounded),
+        *(F.expr(f"max({name}) AS high_{name}") for name in bounded),
+    )
+    siblings = f"PARTITION BY shiftright(node, {_GROUP_BITS}) ORDER BY node"
+    stretches = boxes.selectExpr(
+        "*",
+        f"IF(lag(node) OVER ({siblings}) IS NULL, 0, curve) AS curve_from",
+        f"lead(curve, 1, {2**63 - 1}) OVER ({siblings}) AS curve_until",
+    )
+    widths = {f"level_{height}": f"IF(entry.height = {height}, sqrt({_ACROSS}), NULL)" for height in heights}
+    facts = {level: F.expr(f"struct(count({width}), min({width}))") for level, width in widths.items()}
+    groups = measure(_as_entries(stretches), **facts)
+    return tuple(
+        _Level(height, groups.part(f"entry.height = {height}", count), narrowest)
+        for height, (count, narrowest) in zip(heights, groups.metrics.values())
+    )
 
-    def _has_node_narrower(self, height: int, width: float) -> bool:
-        return self.levels[height].metrics["narrowest"] <= width**2
 
-    def _open(self, search: DataFrame, height: int) -> DataFrame:
-        return search.drop("entry", "across").join(self.levels[height].for_join().drop("entry"), "node")
+def _as_entries(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(f"shiftright(node, {_GROUP_BITS}) AS node", "struct(*) AS entry")
 
-    def _open_own_leaf(self, search: DataFrame) -> DataFrame:
-        """Open the one node of points in which each probe would lie on the curve."""
-        after_start = "(slot = 0 OR entry.curve <= curve)"
-        before_next = "coalesce(curve < get(entries, slot + 1).curve, true)"
-        search = with_curve_position(search, "curve")
-        for height in self._heights():
-            slots = self._open(search, height).selectExpr("*", "posexplode_outer(entries) AS (slot, entry)")
-            search = slots.where(f"{after_start} AND {before_next}")
-            search = search.withColumn("node", F.col("entry.node")).drop("entries", "slot")
-        return self._open(search, 0)
-
-
-def _pack(entries: DataFrame, bounded: Sequence[str], of_points: bool) -> DataFrame:
-    """Group entries into nodes: `node`, its `entries`, its own `entry` for the level above, and its size `across`."""
-    low, high = ("", "") if of_points else ("low_", "high_")
-    sample = [f"min_by(entry.{name}, entry.id) AS {name}" for name in ("id", *AXES)]
-    box = [f"min(entry.{low}{name}) AS low_{name}, max(entry.{high}{name}) AS high_{name}" for name in bounded]
-    nodes = entries.withColumn("node", F.shiftright("entry.node", _NODE_BITS)).groupBy("node")
-    packed = nodes.agg(
-        F.expr("sort_array(collect_list(entry)) AS entries"),
-        F.expr(f"struct(node, min(entry.curve) AS curve, {', '.join(sample + box)}) AS entry"),
-    )
-    return packed.withColumn("across", F.expr(_ACROSS))
+
+def _squared_reach(kilometres: float | None) -> str:
+    return "double('inf')" if kilometres is None else f"{chord(kilometres) ** 2!r}D"
 
 
 def _start(probes: DataFrame) -> DataFrame:
     """The probes at the root, dealt evenly to the tasks so that those of a crowd are shared out."""
-    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    at_root = {"node": F.expr(_ROOT), **unit_vector("latitude", "longitude", "probe_")}
-    return probes.repartition(tasks, "id").withColumns(at_root)
+    dealt = probes.repartition(SHUFFLE_TASKS.of(probes.sparkSession), "id")
+    return _at_root(dealt.selectExpr("*", *unit_vector_sql("probe_")))
+
+
+def _at_root(probes: DataFrame) -> DataFrame:
+    """With a literal here, Spark would plan a nested loop over the root's 32 entries instead of a hash join."""
+    return probes.selectExpr("*", "id * 0L + 1 AS node")
 
 
-def _follow(opened: DataFrame) -> DataFrame:
-    return opened.withColumn("entry", F.explode_outer("entries")).withColumn("node", F.col("entry.node")).drop("entries")
+def _descend(search: DataFrame, level: Measured) -> DataFrame:
+    """Replace each probe's node by the entries below it."""
+    return search.drop("entry").join(level.for_join(), "node").withColumn("node", F.expr("entry.node"))
 
 
-def _as_pairs(found: DataFrame, probes: DataFrame) -> DataFrame:
-    distance = great_circle_km(F.expr(_TO_POINT))
-    columns = (name for name in probes.columns if name != "node")
-    point = F.col("entry").dropFields("node", "curve", *AXES)
-    return found.select(*columns, point.alias("point"), distance.alias("distance_km"))
+def _as_pairs(found: DataFrame, columns: Sequence[str]) -> DataFrame:
+    point = F.col("entry").dropFields("node", "curve", *AXES).alias("point")
+    return found.select(*columns, point, F.expr(f"{great_circle_km_sql(_TO_POINT)} AS distance_km"))

@@ -1,24 +1,28 @@
 """Reduce groups to one row. These aggregate before the shuffle, so a huge group costs no more than a small one."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the whole row that comes first in the order. Null keys form one group."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    """Keep the whole row that comes first by the order's columns, which hold no nulls. Null keys form one group."""
+    return _one_per_key(rows, keys, order, "min_by")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the whole row that comes last in the order. Null keys form one group."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    """Keep the whole row that comes last by the order's columns, which hold no nulls. Null keys form one group."""
+    return _one_per_key(rows, keys, order, "max_by")
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_row"))
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+    values = [name for name in rows.columns if name not in keys]
+    if len(order) == 1:
+        # Without structs, Spark can aggregate numbers and times by hashing instead of sorting.
+        picked = rows.groupBy(*keys).agg(*(F.expr(f"{pick}({name}, {order[0]}) AS {name}") for name in values))
+        return picked.select(rows.columns)
+    picked = rows.groupBy(*keys).agg(F.expr(f"{pick}(struct({', '.join(values)}), struct({', '.join(order)})) AS _row"))
     return picked.selectExpr(*(name if name in keys else f"_row.{name} AS {name}" for name in rows.columns))
 
 
@@ -29,21 +33,18 @@ def adjust_counts(counts: DataFrame, changes: DataFrame, count: str) -> DataFram
     """
     keys = [name for name in counts.columns if name != count]
     totals = counts.unionByName(changes).groupBy(*keys).agg(F.sum(count).alias(count))
-    return totals.where(F.col(count) != 0).select(counts.columns)
+    return totals.where(f"{count} != 0").select(counts.columns)
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, weight: Column | None = None) -> DataFrame:
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:
     """Per group, `weight`, the total of all its rows, and `median`, that of its non-null values.
 
     Rows are first reduced to a histogram, so a group's work is bounded by the number of distinct
     values. That suits values with a fixed number of decimals, such as power ratings.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.sum(F.lit(1) if weight is None else weight).alias("weight"))
-    filled = F.when(F.col(value).isNotNull(), F.col("weight"))
-    group = Window.partitionBy(*keys)
-    ranked = histogram.withColumn("_excess", 2 * F.sum(filled).over(group.orderBy(value)) - F.sum(filled).over(group))
-    lower = F.min(F.when(F.col("_excess") >= 0, F.col(value)))
-    upper = F.min(F.when(F.col("_excess") > 0, F.col(value)))
-    return ranked.groupBy(*keys).agg(
-        F.sum("weight").alias("weight"), ((lower + upper).cast("double") / 2).alias("median")
-    )
+    histogram = rows.groupBy(*keys, value).agg(F.expr(f"sum({weight}) AS weight"))
+    filled, group = f"sum(IF({value} IS NULL, NULL, weight))", f"PARTITION BY {', '.join(keys)}"
+    past_middle = f"2 * {filled} OVER ({group} ORDER BY {value}) - {filled} OVER ({group}) AS _past_middle"
+    lower, upper = (f"min({value}) FILTER (WHERE _past_middle {reached} 0)" for reached in (">=", ">"))
+    groups = histogram.selectExpr("*", past_middle).groupBy(*keys)
+    return groups.agg(F.expr("sum(weight) AS weight"), F.expr(f"double({lower} + {upper}) / 2 AS median"))

@@ -61,6 +61,10 @@ class Measured:
         """The rows as a join side: broadcast if they are small enough, shuffled otherwise."""
         return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
 
+    def part(self, condition: str, count: int) -> "Measured":
+        """The rows that meet a condition, given their number. They are taken to be as wide as the others."""
+        return Measured(self.rows.where(condition), count, self.size_bytes * count // max(self.count, 1))
+
 
 def measure(rows: DataFrame, **metrics: Column) -> Measured:
     """Stage the rows and, in the same pass, take their number, their size and further aggregates."""

@@ -1,5 +1,6 @@
 """Bronze: a tree of JSON files becomes one flat table with load metadata."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from chargelake.functions.times import as_utc, instant, load_id_of
 from chargelake.operators.flatten import flat_schema, flatten, require_distinct_names
 from chargelake.operators.hot_keys import HotKeys
 from chargelake.operators.open_schema import widened_schema
+from chargelake.operators.parallel import in_parallel
 from chargelake.operators.staging import stage
 from chargelake.schemas import SITE_DOCUMENT
 from chargelake.sources.archive import archived_path, restore_tree
@@ -21,6 +23,8 @@ from chargelake.sources.json_tree import read_lines
 from chargelake.sources.lakehouse import Lakehouse
 from chargelake.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 # Despite its name, this column holds a row's position among the rows of its site.
 POSITION = "connections_num_of_points"
 METADATA = ("source_name", "created_timestamp", "ingest_timestamp", "storage_path")
@@ -53,7 +57,7 @@ def bronze_rows(documents: DataFrame, run_time: datetime, storage_path: str) ->
     flat = flatten(documents, lower_case=True)
     require_distinct_names((name,) for name in (*flat.columns, POSITION, *METADATA))
     order = ["connections_id", *(quoted_name(name) for name in flat.columns if name not in ("id", "connections_id"))]
-    numbered = HotKeys.find(flat, ["id"]).in_order(flat, order, totals={POSITION: F.lit(1)})
+    numbered = HotKeys.find(flat, ["id"]).in_order(flat, order, totals={POSITION: "1"})
     created = as_utc(run_time).strftime("%Y-%m-%dT%H:%M:%SZ")
     values = (F.lit(SOURCE_NAME), F.lit(created), instant(run_time), F.lit(storage_path))
     return numbered.withColumns(dict(zip(METADATA, values)))
@@ -65,19 +69,27 @@ def load_bronze(lake: Lakehouse, tree: Folder, run_time: datetime, open_schema:
     With `open_schema`, undeclared fields are kept too, so a field that the source adds reaches the
     table without a change of code.
     """
-    parsed = parse_lines(read_lines(tree))
-    if open_schema:
-        parsed = stage(parsed.withColumn("document", F.expr("IF(accepted, NULL, document)")))
-        lines = parsed.where("accepted")
-        schema = widened_schema(lines, "line", SITE_DOCUMENT)
-        documents = lines.select(F.inline(F.array(F.from_json("line", schema, STRICT_OPTIONS))))
-    else:
-        only_if_rejected = {name: F.expr(f"IF(accepted, NULL, {name})") for name in ("file_path", "line")}
-        parsed = stage(parsed.withColumns(only_if_rejected))
-        documents = parsed.where("accepted").select("document.*")
-    rows = bronze_rows(documents, run_time, tree.path)
-    quarantine_table(lake).replace(rejected_lines(parsed), load_id_of(run_time))
-    return bronze_table(lake).replace(rows, load_id_of(run_time))
+    # Lines are parsed once and staged. An accepted one keeps only the form that is read again.
+    unneeded = ("file_path", "document" if open_schema else "line")
+    slimmed = {name: F.expr(f"IF(accepted, NULL, {name})") for name in unneeded}
+    parsed = stage(parse_lines(read_lines(tree)).withColumns(slimmed))
+    accepted = parsed.where("accepted")
+    documents = _with_undeclared_fields(accepted) if open_schema else accepted.select("document.*")
+
+    table, quarantine, load_id = bronze_table(lake), quarantine_table(lake), load_id_of(run_time)
+    draft, _ = in_parallel(
+        lake.spark,
+        lambda: table.draft(bronze_rows(documents, run_time, tree.path), load_id),
+        lambda: quarantine.replace(rejected_lines(parsed), load_id),
+    )
+    table.publish(draft)
+    log.info("load %s has replaced %s from %s", load_id, table.name, tree.path)
+    return table
+
+
+def _with_undeclared_fields(lines: DataFrame) -> DataFrame:
+    schema = widened_schema(lines, "line", SITE_DOCUMENT)
+    return lines.select(F.inline(F.array(F.from_json("line", schema, STRICT_OPTIONS))))
 
 
 def column_fill(bronze: DataFrame) -> DataFrame:
@@ -98,7 +110,11 @@ def restored_tree(lake: Lakehouse, data: Dataset) -> Folder:
 
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load bronze from the archived landing tree and return the table as read back."""
+    """Load bronze from the archived landing tree and return the table as read back.
+
+    A document gives one row per combination of a connection, a comment and a tag of that comment.
+    Lines that are not a site document of the declared schema go to a quarantine table.
+    """
     lake = Lakehouse.temporary(spark)
     return load_bronze(lake, restored_tree(lake, Dataset(spark, data_dir)), AS_OF).read()
 
@@ -106,7 +122,8 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_load_open_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bronze with the schema found from the files and describe the columns it got."""
     lake = Lakehouse.temporary(spark)
-    return column_fill(load_bronze(lake, restored_tree(lake, Dataset(spark, data_dir)), AS_OF, open_schema=True).read())
+    tree = restored_tree(lake, Dataset(spark, data_dir))
+    return column_fill(load_bronze(lake, tree, AS_OF, open_schema=True).read())
 
 
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

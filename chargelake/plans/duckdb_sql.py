@@ -88,6 +88,17 @@ SILVER_LOCATION_LOAD = f"WITH {NUMBERED}, {_LOCATIONS} SELECT * FROM merged_loca
 SILVER_EVSE_LOAD = f"WITH {NUMBERED}, {_EVSES} SELECT * FROM merged_evse"
 SILVER_CONNECTOR_LOAD = f"WITH {NUMBERED}, {_CONNECTORS} SELECT * FROM merged_connector"
 
+UNFIT_CONNECTOR_RATINGS = " UNION ALL ".join(
+    f"""SELECT connections_id AS connector_id, '{name}' AS column_name, {source}::DOUBLE AS value,
+        count(*) AS bronze_rows
+    FROM bronze_poi WHERE {source} IS NOT NULL AND TRY_CAST({source}::VARCHAR AS {stored}) IS NULL GROUP BY ALL"""
+    for name, source, stored in (
+        ("voltage", "connections_voltage", "INT"),
+        ("amperage", "connections_amps", "INT"),
+        ("power_kw", "connections_powerkw", "DECIMAL(7, 2)"),
+    )
+)
+
 SILVER_FIRST_LOAD = f"""
 WITH {NUMBERED}, {_LOCATIONS}, {_EVSES}, {_CONNECTORS}
 SELECT location_id, source_location_id, timezone, count(DISTINCT e.evse_id) AS evse_count,

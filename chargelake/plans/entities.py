@@ -1,23 +1,32 @@
-"""How bronze rows become locations, charge points (EVSEs) and connectors."""
+"""How bronze rows become locations, charge points (EVSEs) and connectors.
 
+Every bronze row is a location, numbered by address. It has one EVSE per charge point, numbered by
+site. Each connection id gives one connector, which belongs to the first EVSE that lists it.
+"""
+
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake import schemas
 from chargelake.functions.charging import SOURCE_NAME, location_status, point_count
-from chargelake.functions.ids import register_id_functions, source_id
+from chargelake.functions.ids import source_id
 from chargelake.functions.times import instant, iso_instant, leading_date
 from chargelake.operators.merge import conform
-from chargelake.operators.numbering import number_rows, running_total
+from chargelake.operators.numbering import RunningTotal
+from chargelake.operators.parallel import in_parallel
 from chargelake.operators.reduce import first_per_key
-from chargelake.operators.staging import stage
+from chargelake.operators.staging import Measured, measure
 from chargelake.operators.zones import ZoneIndex
 from chargelake.plans.bronze import POSITION
 from chargelake.sources.dataset import Dataset
 
+# What identifies a bronze row, and the order in which rows get their location ids.
 ROW_KEY = ("id", POSITION)
+LOCATION_ORDER = ("addressinfo_id", *ROW_KEY)
 
 # Silver columns and the bronze columns that they are taken from as they are.
 COORDINATES = {"latitude": "addressinfo_latitude", "longitude": "addressinfo_longitude"}
@@ -38,6 +47,13 @@ CONNECTOR_FIELDS = {
     **RATINGS,
 }
 
+# When a rating does not fit its column: 32 bits, or decimal(7,2) after rounding. To Spark, NaN is the largest number.
+OVERFLOWS = {
+    "voltage": f"connections_voltage NOT BETWEEN {-(2**31)} AND {2**31 - 1}",
+    "amperage": f"connections_amps NOT BETWEEN {-(2**31)} AND {2**31 - 1}",
+    "power_kw": "abs(connections_powerkw) >= 99999.995D",
+}
+
 # Per entity, the columns that its rows are made from, besides the row key.
 INPUTS = {
     "location": (
@@ -49,42 +65,39 @@ INPUTS = {
         "dateplanned",
         "created",
     ),
-    "evse": ("location_id", "first_evse_id", "uuid", "numberofpoints", *COORDINATES.values(), "created"),
-    "connector": ("first_evse_id", "uuid", "numberofpoints", *CONNECTOR_FIELDS.values(), "created"),
+    "evse": ("location_id", "last_evse_id", "uuid", "numberofpoints", *COORDINATES.values(), "created"),
+    "connector": ("last_evse_id", "uuid", "numberofpoints", *CONNECTOR_FIELDS.values(), "created"),
 }
 
 
-def with_location_ids(rows: DataFrame) -> DataFrame:
-    """Number the rows from 1 by address, site and position: `location_id`."""
-    return number_rows(rows, ["addressinfo_id", *ROW_KEY], "location_id")
-
+def with_ids(rows: DataFrame | Measured, wanted: Sequence[str] = ("location_id", "last_evse_id")) -> DataFrame:
+    """Add `location_id` and `last_evse_id`, or those of them that are wanted.
 
-def with_first_evse_ids(rows: DataFrame) -> DataFrame:
-    """Add `first_evse_id`, which numbers all charge points from 1 without expanding the rows into them."""
-    points = point_count("numberofpoints")
-    totals = running_total(rows, ROW_KEY, points, "first_evse_id")
-    return totals.withColumn("first_evse_id", F.col("first_evse_id") - points + 1)
+    The latter is a running total of charge points, so all EVSEs are numbered before any row is expanded into them.
+    """
+    frame = rows.rows if isinstance(rows, Measured) else rows
+    numberings = {
+        "location_id": partial(RunningTotal.over, rows, LOCATION_ORDER),
+        "last_evse_id": partial(RunningTotal.over, rows, ROW_KEY, point_count("numberofpoints")),
+    }
+    names = [name for name in numberings if name in wanted]
+    for name, numbering in zip(names, in_parallel(frame.sparkSession, *map(numberings.get, names))):
+        frame = numbering.add_to(frame, name)
+    return frame
 
 
-def numbered_bronze(bronze: DataFrame, entities: tuple[str, ...]) -> DataFrame:
-    """The ids and bronze columns that the entities need. Only the narrow keys go through the sorts."""
+def numbered_bronze(bronze: DataFrame, entities: Sequence[str]) -> DataFrame:
+    """The ids and bronze columns that the entities need."""
     needed = list(dict.fromkeys(name for entity in entities for name in INPUTS[entity]))
-    keys = bronze.select(*ROW_KEY, "addressinfo_id", "numberofpoints")
-    if "location_id" in needed:
-        keys = with_location_ids(keys)
-    if "first_evse_id" in needed:
-        keys = with_first_evse_ids(keys.drop("addressinfo_id"))
-    ids = keys.drop("addressinfo_id", "numberofpoints").hint("merge")
-    stamped = bronze.withColumn("created", iso_instant("created_timestamp"))
-    return stamped.join(ids, list(ROW_KEY)).select(*ROW_KEY, *needed)
+    return with_ids(bronze.withColumn("created", iso_instant("created_timestamp")), needed).select(*ROW_KEY, *needed)
 
 
 def with_points(numbered: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per charge point, with its `point_no`, `evse_id` and `source_evse_id`."""
-    count = point_count("numberofpoints")
-    numbers = F.when(count > 0, F.sequence(F.lit(1).cast("bigint"), count))
-    points = numbered.withColumn("point_no", (F.explode_outer if keep_empty else F.explode)(numbers))
-    ids = {"evse_id": F.expr("first_evse_id + point_no - 1"), "source_evse_id": source_id("uuid", "point_no")}
+    explode = "explode_outer" if keep_empty else "explode"
+    counted = numbered.withColumn("points", point_count("numberofpoints"))
+    points = counted.selectExpr("*", f"{explode}(IF(points > 0, sequence(1L, points), NULL)) AS point_no")
+    ids = {"evse_id": F.expr("last_evse_id - points + point_no"), "source_evse_id": source_id("uuid", "point_no")}
     return points.withColumns(ids)
 
 
@@ -100,7 +113,7 @@ def location_rows(numbered: DataFrame, zones: ZoneIndex, run_time: datetime) ->
         "location_type": F.lit("PUBLIC"),
         "address": F.concat("addressinfo_addressline1", F.lit(" "), "addressinfo_addressline2"),
         "timezone": "timezone",
-        "status": location_status(F.col("statustype_title")),
+        "status": location_status("statustype_title"),
         "operator": "operatorinfo_title",
         "owning_company": "operatorinfo_title",
         "commissioned": leading_date("dateplanned"),
@@ -115,77 +128,65 @@ def evse_rows(numbered: DataFrame, run_time: datetime) -> DataFrame:
     return conform(with_points(numbered), schemas.EVSE, ids | COORDINATES | _load_stamps(run_time))
 
 
-def connector_rows(connections: DataFrame, run_time: datetime) -> DataFrame:
-    """One connector per row of `first_connections`. Numbers that do not fit their column become null."""
-    ids = {"evse_id": "first_evse_id", "source_connector_id": source_id("uuid", POSITION)}
+def connector_rows(numbered: DataFrame, run_time: datetime) -> DataFrame:
+    """One connector per connection id. Numbers that do not fit their column become null."""
+    connections = first_connections(numbered.select(*ROW_KEY, *INPUTS["connector"]))
+    ids = {
+        "evse_id": F.expr("last_evse_id + 1") - point_count("numberofpoints"),
+        "source_connector_id": source_id("uuid", POSITION),
+    }
     return conform(connections, schemas.CONNECTOR, CONNECTOR_FIELDS | ids | _load_stamps(run_time))
 
 
-def unfit_ratings(connections: DataFrame) -> DataFrame:
-    """The numbers that `connector_rows` has to drop: `connector_id`, `column_name` and `value`."""
-    ratings = ", ".join(
-        f"""struct('{name}' AS column_name, CAST({source} AS STRING) AS value,
-            try_cast({source} AS {schemas.CONNECTOR[name].dataType.simpleString()}) IS NULL AS unfit)"""
-        for name, source in RATINGS.items()
-    )
-    checked = connections.selectExpr("connections_id AS connector_id", f"inline(array({ratings}))")
-    return checked.where("unfit AND value IS NOT NULL").drop("unfit")
+def unfit_ratings(bronze: DataFrame) -> DataFrame:
+    """The numbers in bronze that no connector can hold: `connector_id`, `column_name`, `value` and `bronze_rows`."""
+    unfit = bronze.where(" OR ".join(OVERFLOWS.values()))
+    values = ", ".join(f"'{name}', IF({OVERFLOWS[name]}, double({source}), NULL)" for name, source in RATINGS.items())
+    cells = unfit.selectExpr("connections_id AS connector_id", f"stack({len(RATINGS)}, {values}) (column_name, value)")
+    return cells.where("value IS NOT NULL").groupBy(cells.columns).agg(F.count("*").alias("bronze_rows"))
 
 
-def _load_stamps(run_time: datetime) -> dict[str, Column]:
+def _load_stamps(run_time: datetime) -> dict[str, Column | str]:
     now = instant(run_time)
-    return {"source": F.lit(SOURCE_NAME), "created": F.col("created"), "modified": now, "processed": now}
+    return {"source": F.lit(SOURCE_NAME), "created": "created", "modified": now, "processed": now}
 
 
 def site_keys(bronze: DataFrame) -> DataFrame:
     """Dense ids per real site and charge point, rather than per flattened row. Sites without points stay."""
-    sites = stage(first_per_key(bronze.select(*ROW_KEY, "addressinfo_id", "uuid", "numberofpoints"), ["id"], [POSITION]))
-    points = with_points(with_first_evse_ids(with_location_ids(sites)), keep_empty=True)
+    sites = first_per_key(bronze.select(*LOCATION_ORDER, "uuid", "numberofpoints"), ["id"], [POSITION])
+    points = with_points(with_ids(measure(sites)), keep_empty=True)
     return points.select("id", "point_no", "location_id", "evse_id", "source_evse_id")
 
 
 def distinct_locations(bronze: DataFrame) -> DataFrame:
     """The distinct location records in bronze, each with the number of rows that give it."""
-    fields = (F.col(source).alias(name) for name, source in LOCATION_FIELDS.items())
-    status = location_status(F.col("statustype_title")).alias("status")
-    operator = F.col("operatorinfo_title").alias("operator")
+    fields = (F.expr(f"{source} AS {name}") for name, source in LOCATION_FIELDS.items())
+    status, operator = location_status("statustype_title").alias("status"), F.expr("operatorinfo_title AS operator")
     return bronze.groupBy(*fields, status, operator).agg(F.count("*").alias("copies"))
 
 
 def site_grain_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Location and EVSE keys per real site and charge point."""
+    """Location and EVSE keys per real site and charge point.
+
+    Silver numbers flattened rows, so a site with many comments looks like many stations. These keys
+    count each site once, as its first bronze row describes it.
+    """
     return site_keys(Dataset(spark, data_dir).bronze)
 
 
 def distinct_location_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze reduced to its distinct location records."""
+    """Bronze reduced to its distinct location records.
+
+    `copies` tells how often flattening repeated each. A site whose rows disagree appears once per variant.
+    """
     return distinct_locations(Dataset(spark, data_dir).bronze)
 
 
 def timezone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored location's time zone, found afresh from its coordinates."""
+    """Each stored location's time zone, found afresh from its coordinates.
+
+    A point outside all polygons, or without usable coordinates, gets the text 'None'.
+    """
     data = Dataset(spark, data_dir)
     points = data.locations.select("location_id", *COORDINATES)
     return ZoneIndex.build(data.polygons).with_timezone(points, *COORDINATES).select("location_id", "timezone")
-
-
-def sql_id_functions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bronze row's source ids, as a SQL user gets them from the registered functions."""
-    register_id_functions(spark)
-    Dataset(spark, data_dir).bronze.createOrReplaceTempView("bronze_rows")
-    return spark.sql(
-        f"""
-        SELECT id, {POSITION},
-            create_source_evse_ids(uuid, numberofpoints) AS source_evse_ids,
-            create_source_connector_ids(uuid, {POSITION}) AS source_connector_ids
-        FROM bronze_rows
-        """
-    )
-
-
-def sql_timezone_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each EVSE's time zone, as a SQL user gets it from the registered function."""
-    data = Dataset(spark, data_dir)
-    ZoneIndex.build(data.polygons).register_function("get_timezone")
-    data.evses.createOrReplaceTempView("evse_rows")
-    return spark.sql("SELECT evse_id, get_timezone(latitude, longitude) AS timezone FROM evse_rows")

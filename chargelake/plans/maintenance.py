@@ -1,7 +1,8 @@
 """Upkeep of the silver tables: closing sites that are gone, and collapsing copies."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,36 +10,44 @@ from pyspark.sql import functions as F
 from chargelake.errors import IntegrityError
 from chargelake.functions.times import instant, load_id_of, utc_date
 from chargelake.operators.hot_keys import look_up
+from chargelake.operators.parallel import in_parallel
 from chargelake.operators.staging import Measured, measure
 from chargelake.plans.silver import ENTITIES, lakehouse_from, silver_table, stored_network
 from chargelake.sources.dataset import AS_OF, Dataset
 from chargelake.sources.lakehouse import Lakehouse
-from chargelake.sources.tables import Table
+from chargelake.sources.tables import Draft, Table
 
-_CLOSABLE = ("location", "evse")
 
+def _drafts(lake: Lakehouse, contents: Mapping[str, DataFrame], load_id: str) -> dict[str, Draft]:
+    """Write the entities' new contents side by side, except where a stopped run has published them already."""
+    pending = [entity for entity in contents if not silver_table(lake, entity).has_load(load_id)]
+    writes = [partial(silver_table(lake, entity).draft, contents[entity], load_id) for entity in pending]
+    return dict(zip(pending, in_parallel(lake.spark, *writes)))
 
-def close_missing_sites(lake: Lakehouse, bronze: DataFrame, run_time: datetime, targets: Sequence[str] = _CLOSABLE) -> None:
+
+def close_missing_sites(lake: Lakehouse, bronze: DataFrame, run_time: datetime) -> None:
     """Decommission the locations whose UUID a full pull no longer lists, and their EVSEs.
 
     Whether a location is missing does not depend on whether it is closed, so the job can stop
     between the two tables and be run again.
     """
-    load_id = f"closing_{load_id_of(run_time)}"
-    pending = [table for table in (silver_table(lake, entity) for entity in targets) if not table.has_load(load_id)]
-    locations = silver_table(lake, "location").read().where("source_location_id IS NOT NULL")
+    network = stored_network(lake)
     listed = bronze.selectExpr("uuid AS source_location_id").distinct()
-    unlisted = look_up(locations, listed, ["source_location_id"], "left_anti")
+    named = network.locations.where("source_location_id IS NOT NULL")
+    unlisted = look_up(named, listed, ["source_location_id"], "left_anti")
     missing = measure(unlisted.selectExpr("location_id", "true AS missing"))
 
     closes, now = F.expr("missing AND decommissioned IS NULL"), instant(run_time)
-    closed = {
+    changes = {
         "decommissioned": F.when(closes, utc_date(now)).otherwise(F.col("decommissioned")),
         "modified": F.when(closes, now).otherwise(F.col("modified")),
     }
-    for table in pending:
-        rows = table.read()
-        table.replace(look_up(rows, missing, ["location_id"]).withColumns(closed).select(rows.columns), load_id)
+    closed = {
+        entity: look_up(rows, missing, ["location_id"]).withColumns(changes).select(rows.columns)
+        for entity, rows in (("location", network.locations), ("evse", network.evses))
+    }
+    for entity, draft in _drafts(lake, closed, f"closing_{load_id_of(run_time)}").items():
+        silver_table(lake, entity).publish(draft)
 
 
 def survivor_table(lake: Lakehouse, entity: str) -> Table:
@@ -49,37 +58,42 @@ def survivor_table(lake: Lakehouse, entity: str) -> Table:
 def compact(lake: Lakehouse, run_time: datetime) -> None:
     """Keep one location row per site and one EVSE row per charge point, and repoint their children.
 
-    The maps to the surviving ids are stored first, and children are rewritten before their parents.
+    The maps to the surviving ids are stored first, and children are published before their parents.
     So no row points at a vanished parent at any moment, and a stopped job can be run again.
+
+    Raises:
+        IntegrityError: if a connector row would be lost. No table is changed then.
     """
     load_id, network = f"compaction_{load_id_of(run_time)}", stored_network(lake)
 
-    def survivors(entity: str, rows: DataFrame, same: list[str]) -> DataFrame:
+    def merged_away(entity: str, rows: DataFrame, same: list[str]) -> Measured:
         table, key = survivor_table(lake, entity), f"{entity}_id"
         if not table.has_load(load_id):
-            lowest = rows.groupBy(*same).agg(F.min(key).alias("survivor_id"))
-            mapped = look_up(rows.select(key, *same), lowest, same)
-            table.replace(mapped.select(key, F.coalesce("survivor_id", key).alias("survivor_id")), load_id)
-        return table.read().where(F.col(key) != F.col("survivor_id"))
+            groups = rows.groupBy(*same).agg(F.min(key).alias("survivor_id"), F.count("*").alias("copies"))
+            mapped = look_up(rows.select(key, *same), groups.where("copies > 1"), same)
+            table.replace(mapped.selectExpr(key, f"coalesce(survivor_id, {key}) AS survivor_id"), load_id)
+        return measure(table.read().where(f"{key} != survivor_id"))
 
-    merged_locations = measure(survivors("location", network.locations, ["source_location_id"]))
+    merged_locations = merged_away("location", network.locations, ["source_location_id"])
     moved_evses = _repointed(network.evses, "location_id", merged_locations)
-    merged_evses = measure(survivors("evse", moved_evses, ["location_id", "source_evse_id"]))
+    merged_evses = merged_away("evse", moved_evses, ["location_id", "source_evse_id"])
     compacted = {
         "connector": _repointed(network.connectors, "evse_id", merged_evses),
         "evse": moved_evses.join(merged_evses.for_join(), "evse_id", "left_anti"),
         "location": network.locations.join(merged_locations.for_join(), "location_id", "left_anti"),
     }
-    before, after = network.connectors.count(), compacted["connector"].count()
-    if before != after:
-        raise IntegrityError(f"compaction would turn {before} connector rows into {after}")
-    for entity, rows in compacted.items():
-        if not silver_table(lake, entity).has_load(load_id):
-            silver_table(lake, entity).replace(rows, load_id)
+    drafts = _drafts(lake, compacted, load_id)
+    if "connector" in drafts:
+        before, after = network.connectors.count(), drafts["connector"].read().count()
+        if before != after:
+            raise IntegrityError(f"compaction would turn {before} connector rows into {after}")
+    for entity, draft in drafts.items():
+        silver_table(lake, entity).publish(draft)
 
 
 def _repointed(children: DataFrame, parent: str, merged: Measured) -> DataFrame:
-    return look_up(children, merged, [parent]).withColumn(parent, F.coalesce("survivor_id", parent)).select(children.columns)
+    moved = look_up(children, merged, [parent]).withColumn(parent, F.coalesce("survivor_id", parent))
+    return moved.select(children.columns)
 
 
 def compaction_report(lake: Lakehouse) -> DataFrame:
@@ -92,11 +106,12 @@ def compaction_report(lake: Lakehouse) -> DataFrame:
 
 
 def decommission_missing_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close what bronze no longer lists, with a restart between the two tables, and show each row's state."""
+    """Close the stored locations that bronze no longer lists, and their EVSEs, and show each row's state.
+
+    Nothing is deleted or reopened, and a row that has a closing date keeps it.
+    """
     data = Dataset(spark, data_dir)
-    lake = lakehouse_from(data, *_CLOSABLE)
-    close_missing_sites(lake, data.bronze, AS_OF, targets=["location"])
-    lake = lake.reopened()
+    lake = lakehouse_from(data, "location", "evse")
     close_missing_sites(lake, data.bronze, AS_OF)
 
     def outcome(entity: str, before: DataFrame) -> DataFrame:
@@ -109,7 +124,7 @@ def decommission_missing_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact copies of the silver tables and describe the surviving EVSEs."""
+    """Collapse the location and EVSE copies that flattening left in silver, and describe the surviving EVSEs."""
     lake = lakehouse_from(Dataset(spark, data_dir), *ENTITIES)
     compact(lake, AS_OF)
     return compaction_report(lake)

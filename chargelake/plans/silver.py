@@ -1,7 +1,9 @@
 """Silver: bronze is merged into typed tables of locations, EVSEs and connectors."""
 
 import logging
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +11,8 @@ from pyspark.sql import functions as F
 from chargelake import schemas
 from chargelake.functions.times import load_id_of
 from chargelake.network import Network
-from chargelake.operators.merge import upsert, upsert_changes
+from chargelake.operators.merge import upsert
 from chargelake.operators.parallel import in_parallel
-from chargelake.operators.staging import stage
 from chargelake.operators.zones import ZoneIndex
 from chargelake.plans import entities
 from chargelake.plans.bronze import bronze_table
@@ -45,12 +46,13 @@ def stored_network(lake: Lakehouse) -> Network:
     return Network(*(silver_table(lake, entity).read() for entity in ENTITIES))
 
 
+@dataclass(frozen=True)
 class SilverLoad:
     """One load of the bronze table into silver, named by its run time.
 
-    The bronze rows are numbered once, into a stored table that all merges read. Each merge is
-    recorded with the data it writes, so the load can stop anywhere and be run again: it sees the
-    same numbering and does only what is left.
+    The bronze rows are numbered once, and all merges read that numbering. Each merge is recorded
+    with the data it writes, so the load can stop anywhere and be run again: it sees the same
+    numbering and does only what is left.
 
     Args:
         polygons: the time-zone shapes, needed for locations.
@@ -58,63 +60,70 @@ class SilverLoad:
         record_changes: also store the rows that each merge takes out and puts in.
     """
 
-    def __init__(
-        self,
-        lake: Lakehouse,
-        run_time: datetime,
-        polygons: DataFrame | None = None,
-        targets: tuple[str, ...] = ENTITIES,
-        record_changes: bool = False,
-    ):
-        if polygons is None and "location" in targets:
+    lake: Lakehouse
+    run_time: datetime
+    polygons: DataFrame | None = None
+    targets: tuple[str, ...] = ENTITIES
+    record_changes: bool = False
+
+    def __post_init__(self) -> None:
+        if self.polygons is None and "location" in self.targets:
             raise ValueError("loading locations needs the time-zone polygons")
-        self._lake = lake
-        self._run_time = run_time
-        self._load_id = load_id_of(run_time)
-        self._polygons = polygons
-        self._targets = targets
-        self._record_changes = record_changes
+
+    @property
+    def load_id(self) -> str:
+        return load_id_of(self.run_time)
 
     def run(self) -> None:
         """Merge all targets."""
-        self.merge(*self._targets)
+        self.merge(*self.targets)
 
     def merge(self, *targets: str) -> None:
         """Merge these of the targets, side by side, unless this load has done so already."""
-        pending = [entity for entity in targets if not silver_table(self._lake, entity).has_load(self._load_id)]
-        log.info("load %s has to merge: %s", self._load_id, ", ".join(pending) or "nothing")
+        pending = [entity for entity in targets if not silver_table(self.lake, entity).has_load(self.load_id)]
+        log.info("load %s has to merge: %s", self.load_id, ", ".join(pending) or "nothing")
         if not pending:
             return
-        spark, run_time = self._lake.spark, self._run_time
-        numbered, zones = in_parallel(
-            spark, self._numbered, lambda: ZoneIndex.build(self._polygons) if "location" in pending else None
+        bronze = bronze_table(self.lake).read()
+        numbered, zones, _ = in_parallel(
+            self.lake.spark,
+            partial(self._numbered, bronze),
+            lambda: ZoneIndex.build(self.polygons) if "location" in pending else None,
+            partial(self._report_unfit_ratings, bronze),
         )
-        merges = {
-            "location": lambda: self._upsert("location", entities.location_rows(numbered, zones, run_time)),
-            "evse": lambda: self._upsert("evse", entities.evse_rows(numbered, run_time)),
-            "connector": lambda: self._merge_connectors(numbered),
-        }
-        in_parallel(spark, *(merges[entity] for entity in pending))
-
-    def _merge_connectors(self, numbered: DataFrame) -> None:
-        connections = stage(entities.first_connections(numbered.select(*entities.ROW_KEY, *entities.INPUTS["connector"])))
-        unfit_ratings_table(self._lake).replace(entities.unfit_ratings(connections), self._load_id)
-        self._upsert("connector", entities.connector_rows(connections, self._run_time))
-
-    def _upsert(self, entity: str, source: DataFrame) -> None:
-        table, key = silver_table(self._lake, entity), f"{entity}_id"
-        # Connector ids come from the source and may repeat in the table; the others are row numbers.
-        merged = upsert(table.read(), source, key, target_is_unique=entity != "connector")
-        if self._record_changes:
-            changes_table(self._lake, entity).replace(upsert_changes(table.read(), source, key), self._load_id)
-        table.replace(merged, self._load_id)
-
-    def _numbered(self) -> DataFrame:
-        table, load_id = self._lake.table("silver", "numbered_bronze"), "_".join((self._load_id, *self._targets))
+        in_parallel(self.lake.spark, *(partial(self._merge, entity, numbered, zones) for entity in pending))
+
+    def _numbered(self, bronze: DataFrame) -> DataFrame:
+        """Several merges share a stored numbering, which holds even if bronze is replaced before a restart."""
+        if len(self.targets) == 1:
+            return entities.numbered_bronze(bronze, self.targets)
+        table, load_id = self.lake.table("silver", "numbered_bronze"), "_".join((self.load_id, *self.targets))
         if not table.holds_load(load_id):
-            table.replace(entities.numbered_bronze(bronze_table(self._lake).read(), self._targets), load_id)
+            table.replace(entities.numbered_bronze(bronze, self.targets), load_id)
         return table.read()
 
+    def _report_unfit_ratings(self, bronze: DataFrame) -> None:
+        if "connector" in self.targets and not unfit_ratings_table(self.lake).has_load(self.load_id):
+            unfit_ratings_table(self.lake).replace(entities.unfit_ratings(bronze), self.load_id)
+
+    def _merge(self, entity: str, numbered: DataFrame, zones: ZoneIndex | None) -> None:
+        if entity == "location":
+            source = entities.location_rows(numbered, zones, self.run_time)
+        elif entity == "evse":
+            source = entities.evse_rows(numbered, self.run_time)
+        else:
+            source = entities.connector_rows(numbered, self.run_time)
+        upsert(
+            silver_table(self.lake, entity),
+            source,
+            f"{entity}_id",
+            self.load_id,
+            # Connector ids come from the source and may repeat in the table; the others are row numbers.
+            table_is_unique=entity != "connector",
+            changes=changes_table(self.lake, entity) if self.record_changes else None,
+        )
+        log.info("load %s has merged: %s", self.load_id, entity)
+
 
 def lakehouse_from(data: Dataset, *tables: str) -> Lakehouse:
     """A temporary lakehouse with copies of the dataset's tables, named by entity or as 'bronze'."""
@@ -144,29 +153,46 @@ def children_per_location(network: Network) -> DataFrame:
     )
 
 
-def _merged(data: Dataset, entity: str) -> DataFrame:
+def _after_load(data: Dataset, entity: str) -> Lakehouse:
     lake = lakehouse_from(data, "bronze", entity)
-    SilverLoad(lake, AS_OF, data.polygons, targets=(entity,)).run()
-    return silver_table(lake, entity).read()
+    SilverLoad(lake, AS_OF, data.polygons if entity == "location" else None, targets=(entity,)).run()
+    return lake
 
 
 def silver_location_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge bronze into a copy of the stored locations and return the table as read back."""
-    return _merged(Dataset(spark, data_dir), "location")
+    """Merge bronze into a copy of the stored locations and return the table as read back.
+
+    Each bronze row gets a time zone and a row number, and replaces the stored row with that number.
+    """
+    return silver_table(_after_load(Dataset(spark, data_dir), "location"), "location").read()
 
 
 def silver_evse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge bronze into a copy of the stored EVSEs and return the table as read back."""
-    return _merged(Dataset(spark, data_dir), "evse")
+    """Merge bronze into a copy of the stored EVSEs and return the table as read back.
+
+    Each bronze row gives one EVSE per charge point: one if it names no number, none if that is below one.
+    """
+    return silver_table(_after_load(Dataset(spark, data_dir), "evse"), "evse").read()
 
 
 def silver_connector_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge bronze into a copy of the stored connectors and return the table as read back."""
-    return _merged(Dataset(spark, data_dir), "connector")
+    """Merge bronze into a copy of the stored connectors and return the table as read back.
+
+    Connections without an id give one connector between them. It matches nothing, so each load adds one.
+    """
+    return silver_table(_after_load(Dataset(spark, data_dir), "connector"), "connector").read()
+
+
+def unfit_connector_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the connectors and list the voltages, currents and powers that were too large to store."""
+    return unfit_ratings_table(_after_load(Dataset(spark, data_dir), "connector")).read()
 
 
 def silver_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill new silver tables, with a stop and a restart after the first merge, and show how they link up."""
+    """Fill new silver tables, with a stop and a restart after the first merge, and show how they link up.
+
+    It fails if an EVSE or a connector ends up without its parent.
+    """
     data = Dataset(spark, data_dir)
     lake = lakehouse_from(data, "bronze")
     SilverLoad(lake, AS_OF, data.polygons).merge("location")

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,14 +56,15 @@ def merge_sites(lake: Lakehouse, bronze: DataFrame, run_time: datetime, ids_take
     copied = {name: LOCATION_FIELDS[name] for name in ("source_location_id", "name", "city")}
     copied["operator"] = "operatorinfo_title"
     listed = bronze.where("uuid IS NOT NULL").select(*ROW_KEY, *copied.values(), "statustype_title")
-    derived = {"status": location_status(F.col("statustype_title")), **_times(run_time)}
+    derived = {"status": location_status("statustype_title"), **_times(run_time)}
     loaded = conform(first_per_key(listed, ["uuid"], ROW_KEY), SITE, copied | derived)
 
     merged = reconcile(table.read(), loaded, "source_location_id", keep=["location_id", "created"])
-    merged = measure(merged, highest=F.greatest(F.max("location_id"), F.lit(ids_taken)))
-    new_sites = merged.rows.where("action = 'inserted'")
+    is_new, highest = "action = 'inserted'", F.greatest(F.max("location_id"), F.lit(ids_taken))
+    merged = measure(merged, highest=highest, new_sites=F.expr(f"count_if({is_new})"))
+    new_sites = merged.part(is_new, merged.metrics["new_sites"])
     numbered = number_rows(new_sites, ["source_location_id"], "location_id", start=merged.metrics["highest"] + 1)
-    result = merged.rows.where("action != 'inserted'").unionByName(numbered)
+    result = merged.rows.where(f"NOT {is_new}").unionByName(numbered)
     table.replace(result.drop("action"), load_id)
     return result
 
@@ -85,18 +86,24 @@ def merge_connectors(lake: Lakehouse, bronze: DataFrame, run_time: datetime) ->
     return result
 
 
-def _times(run_time: datetime) -> dict:
+def _times(run_time: datetime) -> dict[str, Column]:
     return {"created": instant(run_time), "modified": instant(run_time)}
 
 
 def location_upsert_by_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge bronze into the stored sites on their UUIDs and report what happened to each."""
+    """Merge bronze into the stored sites on their UUIDs and report what happened to each.
+
+    Unlike a row number, a UUID does not shift between loads, so a site keeps its id and first-seen time.
+    """
     data, lake = Dataset(spark, data_dir), Lakehouse.temporary(spark)
     return merge_sites(lake, data.bronze, AS_OF, ids_taken=seed_sites(lake, data.locations))
 
 
 def connector_upsert_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge bronze into the stored connectors, touching only what differs, and report each action."""
+    """Merge bronze into the stored connectors, touching only what differs, and report each action.
+
+    Null ids match each other here, so a second run inserts and updates nothing.
+    """
     data, lake = Dataset(spark, data_dir), Lakehouse.temporary(spark)
     seed_connectors(lake, data.connectors)
     return merge_connectors(lake, data.bronze, AS_OF)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from chargelake import schemas
 from chargelake.errors import SchemaMismatchError
 from chargelake.functions.charging import point_count
-from chargelake.functions.sphere import is_located
+from chargelake.functions.sphere import is_located_sql
 from chargelake.functions.times import leading_date
+from chargelake.operators.parallel import in_parallel
 from chargelake.plans.bronze import DECLARED_COLUMNS, POSITION
-from chargelake.plans.entities import CONNECTOR_FIELDS, INPUTS, RATINGS, ROW_KEY
+from chargelake.plans.entities import CONNECTOR_FIELDS, INPUTS, OVERFLOWS, ROW_KEY
 from chargelake.sources.dataset import Dataset
 from chargelake.sources.lakehouse import Lakehouse
 
@@ -45,17 +46,13 @@ def require_silver_inputs(bronze: DataFrame) -> None:
 
 def broken_rules() -> dict[str, Column]:
     """Per rule, the condition under which a bronze row breaks it."""
-    overflows = (
-        f"({source} IS NOT NULL AND try_cast({source} AS {schemas.CONNECTOR[name].dataType.simpleString()}) IS NULL)"
-        for name, source in RATINGS.items()
-    )
     return {
         "uuid": F.expr("uuid IS NULL OR uuid = ''"),
-        "coordinates": ~is_located(F.col("addressinfo_latitude"), F.col("addressinfo_longitude")),
+        "coordinates": ~F.expr(is_located_sql("addressinfo_latitude", "addressinfo_longitude")),
         "points": F.expr("numberofpoints < 1"),
         "date": F.col("dateplanned").isNotNull() & leading_date("dateplanned").isNull(),
         "connector_id": F.expr("connections_id IS NULL"),
-        "overflow": F.expr(" OR ".join(overflows)),
+        "overflow": F.expr(" OR ".join(OVERFLOWS.values())),
     }
 
 
@@ -65,8 +62,12 @@ def validate(lake: Lakehouse, bronze: DataFrame) -> Validation:
     rules, counts = broken_rules(), Observation()
     judged = bronze.withColumn("reasons", F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items())))
     per_rule = (F.expr(f"count_if(find_in_set('{name}', reasons) > 0) AS {name}") for name in rules)
-    failing = lake.table("bronze", "invalid_rows").replace(judged.where("reasons != ''").observe(counts, *per_rule))
-    passing = lake.table("bronze", "valid_rows").replace(judged.where("reasons = ''").drop("reasons"))
+    passing, failing = lake.table("bronze", "valid_rows"), lake.table("bronze", "invalid_rows")
+    in_parallel(
+        lake.spark,
+        lambda: passing.replace(judged.where("reasons = ''").drop("reasons")),
+        lambda: failing.replace(judged.where("reasons != ''").observe(counts, *per_rule)),
+    )
     log.info("bronze rows that break each rule: %s", counts.get)
     return Validation(passing.read(), failing.read(), counts.get)
 
@@ -106,7 +107,10 @@ def connection_losses(bronze: DataFrame) -> DataFrame:
 
 
 def bronze_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze rows that break a rule, with their reasons, as read back from the quarantine."""
+    """The bronze rows that a silver load would drop or spoil, as read back from the quarantine.
+
+    `reasons` names the broken rules: uuid, coordinates, points, date, connector_id and overflow.
+    """
     return validate(Lakehouse.temporary(spark), Dataset(spark, data_dir).bronze).failing.select(*ROW_KEY, "reasons")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chargelake.errors import IntegrityError
 from chargelake.network import Network
 from chargelake.operators.hot_keys import HotKeys
-from chargelake.plans.entities import ROW_KEY, with_location_ids
+from chargelake.plans.entities import with_ids
 from chargelake.sources.dataset import Dataset
 
 
@@ -88,8 +88,7 @@ def preview_location_merge(bronze: DataFrame, locations: DataFrame, evses: DataF
 
     Location ids are row numbers, so a new source row shifts later ids onto other sites.
     """
-    numbered = with_location_ids(bronze.select(*ROW_KEY, "addressinfo_id", "uuid"))
-    loaded = numbered.selectExpr("location_id", "uuid AS loaded_uuid", "true AS is_loaded")
+    loaded = with_ids(bronze, ["location_id"]).selectExpr("location_id", "uuid AS loaded_uuid", "true AS is_loaded")
     stored = locations.selectExpr("location_id", "source_location_id AS stored_uuid", "true AS is_stored")
     both = stored.join(loaded, "location_id", "full").join(evses.groupBy("location_id").count(), "location_id", "left")
     return both.selectExpr(

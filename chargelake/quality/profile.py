@@ -1,58 +1,91 @@
 """Profiles of a table's columns."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargelake.functions.text import quoted_name, sql_string
-from chargelake.operators.staging import measure
 from chargelake.sources.dataset import Dataset
 
 # The bronze columns that loads and reports group or join by.
 _SKEW_PRONE = ("id", "connections_id", "operatorinfo_title", "addressinfo_town")
 
+# What is worth knowing about a value, per family of types.
+_FACTS = {
+    "text": ["bigint(length(value)) AS length"],
+    "whole": ["double(value) AS number"],
+    "real": ["IF(abs(value) < double('inf'), value, NULL) AS number"],
+    "instant": [],
+    "other": [],
+}
+
+
+def _family_and_value(field: T.StructField) -> tuple[str, str]:
+    """A column's family of types, and SQL for its value in the family's common type."""
+    value = quoted_name(field.name)
+    match field.dataType:
+        case T.StringType():
+            return "text", value
+        case T.IntegralType():
+            return "whole", f"bigint({value})"
+        case T.FloatType() | T.DoubleType():
+            return "real", f"double({value})"
+        case T.TimestampType():
+            return "instant", value
+    return "other", f"string({value})"
+
+
+def _distinct_values(table: DataFrame) -> DataFrame:
+    """Each column's (`place`) distinct non-null values, as their `count`, `length` and `number`.
+
+    Columns of one family are counted together, so every column is read once, in its own type.
+    """
+    families: dict[str, dict[int, str]] = defaultdict(dict)
+    for place, field in enumerate(table.schema):
+        family, value = _family_and_value(field)
+        families[family][place] = value
 
-def _cell_sql(place: int, field: T.StructField) -> str:
-    """A column's number, and its value in the one of four slots that holds it exactly."""
-    value, slots = quoted_name(field.name), ["string(NULL)", "bigint(NULL)", "double(NULL)", "string(NULL)"]
-    if isinstance(field.dataType, T.StringType):
-        slots[0] = value
-    elif isinstance(field.dataType, T.IntegralType):
-        slots[1] = f"bigint({value})"
-    elif isinstance(field.dataType, (T.FloatType, T.DoubleType)):
-        slots[2] = f"double({value})"
-    else:
-        slots[3] = f"string(unix_micros({value}))" if isinstance(field.dataType, T.TimestampType) else f"string({value})"
-    return f"{place}, {', '.join(slots)}"
+    def counted(family: str, columns: dict[int, str]) -> DataFrame:
+        cells = table.selectExpr(f"posexplode(array({', '.join(columns.values())})) AS (member, value)")
+        values = cells.where("value IS NOT NULL").groupBy("member", "value").count()
+        return values.selectExpr(f"array({', '.join(map(str, columns))})[member] AS place", "count", *_FACTS[family])
 
+    nothing = table.limit(0).selectExpr("bigint(NULL) AS length", "double(NULL) AS number")
+    parts = (counted(family, columns) for family, columns in families.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts, nothing)
 
-def profile_columns(table: DataFrame) -> DataFrame:
-    """Per column: its nulls, exact distinct values, empty texts, greatest length and finite range.
 
-    One scan turns rows into cells and counts each distinct cell; all figures come from these counts.
-    """
-    fields = table.schema.fields
-    cells = ", ".join(_cell_sql(place, field) for place, field in enumerate(fields))
-    values = table.selectExpr(f"stack({len(fields)}, {cells}) AS (place, text, whole, real, other)")
-    finite = "coalesce(double(whole), IF(abs(real) < double('inf'), real, NULL))"
-    is_null = "text IS NULL AND whole IS NULL AND real IS NULL AND other IS NULL"
-    figures = values.groupBy(values.columns).count().groupBy("place").agg(
-        F.expr("sum(count) AS row_count"),
-        F.expr(f"sum(IF({is_null}, count, 0)) AS null_count"),
-        F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
-        F.expr("sum(IF(text = '', count, 0)) AS empty_count"),
-        F.expr("bigint(max(length(text))) AS max_length"),
-        F.expr(f"min({finite}) AS min_value"),
-        F.expr(f"max({finite}) AS max_value"),
+def profile_columns(table: DataFrame) -> DataFrame:
+    """Per column: its nulls, exact distinct values, empty texts, greatest length and finite range."""
+    figures = _distinct_values(table).groupBy("place")
+    figures = figures.agg(
+        F.expr("sum(count) AS filled"),
+        F.expr("count(*) AS different"),
+        F.expr("sum(count) FILTER (WHERE length = 0) AS empty"),
+        F.expr("max(length) AS max_length"),
+        F.expr("min(number) AS min_value"),
+        F.expr("max(number) AS max_value"),
     )
     described = ", ".join(
-        f"({place}, {sql_string(field.name)}, {isinstance(field.dataType, T.StringType)})" for place, field in enumerate(fields)
+        f"({place}, {sql_string(field.name)}, {isinstance(field.dataType, T.StringType)})"
+        for place, field in enumerate(table.schema)
     )
     columns = table.sparkSession.sql(f"SELECT * FROM VALUES {described} AS columns(place, column_name, is_text)")
-    profile = columns.join(figures, "place", "left").fillna(0, ["row_count", "null_count", "distinct_count", "empty_count"])
-    return profile.withColumn("empty_count", F.expr("IF(is_text, empty_count, NULL)")).drop("place", "is_text")
+    rows = table.count()
+    return columns.join(figures, "place", "left").selectExpr(
+        "column_name",
+        f"{rows}L AS row_count",
+        f"{rows} - coalesce(filled, 0) AS null_count",
+        "coalesce(different, 0) AS distinct_count",
+        "IF(is_text, coalesce(empty, 0), NULL) AS empty_count",
+        "max_length",
+        "min_value",
+        "max_value",
+    )
 
 
 def heavy_values(table: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -62,23 +95,21 @@ def heavy_values(table: DataFrame, columns: Sequence[str], share: float) -> Data
     include every such value. A second scan counts only these, so distinct values are never shuffled.
     """
     candidates = table.stat.freqItems(list(columns), share / 2).first()
-    cells = [F.struct(F.lit(None).cast("string").alias("column_name"), F.lit("").alias("key_value"))]
-    for name, values in zip(columns, candidates):
+
+    def cell(name: str, values: list) -> Column:
         is_candidate = F.col(name).isin([value for value in values if value is not None])
-        value = F.when(is_candidate, F.col(name).cast("string"))
-        cells.append(F.struct(F.lit(name).alias("column_name"), value.alias("key_value")))
-    counted = table.select(F.inline(F.array(*cells))).where("key_value IS NOT NULL").groupBy("column_name", "key_value")
-    # The cell without a column name is in every row, so the greatest count is the size of the table.
-    counts = measure(counted.agg(F.count("*").alias("estimated_rows")), total=F.max("estimated_rows"))
-    is_heavy = F.col("estimated_rows") / F.lit(counts.metrics["total"]) >= share
-    return counts.rows.where(F.col("column_name").isNotNull() & is_heavy)
+        return F.struct(F.lit(name).alias("name"), F.when(is_candidate, F.col(name).cast("string")).alias("value"))
+
+    cells = table.select(F.inline(F.array(*map(cell, columns, candidates)))).toDF("column_name", "key_value")
+    counts = cells.where("key_value IS NOT NULL").groupBy(cells.columns).agg(F.count("*").alias("estimated_rows"))
+    return counts.where(f"estimated_rows / {max(table.count(), 1)} >= {share}D")
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, ranges and lengths of every bronze column."""
+    """Nulls, distinct values, ranges and lengths of every bronze column, to notice when the source changes."""
     return profile_columns(Dataset(spark, data_dir).bronze)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sites, connections, operators and towns that hold half a percent of bronze or more."""
+    """The sites, connections, operators and towns that hold half a percent of bronze or more and would skew a load."""
     return heavy_values(Dataset(spark, data_dir).bronze, _SKEW_PRONE, share=0.005)

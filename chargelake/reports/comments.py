@@ -13,13 +13,13 @@ from chargelake.sources.dataset import Dataset
 
 def comments_per_local_hour(bronze: DataFrame, zones: ZoneIndex) -> DataFrame:
     """Per time zone and local hour: the comments, each once, and their mean rating."""
-    written = strict_utc_instant(F.col("usercomments_datecreated")).alias("written")
+    written = strict_utc_instant("usercomments_datecreated").alias("written")
     copies = bronze.where("usercomments_id IS NOT NULL")
     copies = copies.select("id", "usercomments_id", POSITION, "usercomments_rating", written, *COORDINATES.values())
     comments = first_per_key(copies, ["id", "usercomments_id"], [POSITION]).where("written IS NOT NULL")
     zoned = zones.with_zone(comments, *COORDINATES.values()).where("zone IS NOT NULL")
-    local_second = F.pmod(F.unix_seconds("written") + F.expr("zone.utc_offset_minutes * 60L"), F.lit(SECONDS_PER_DAY))
-    hours = zoned.groupBy(F.col("zone.zone_name").alias("timezone"), (local_second / 3600).cast("int").alias("local_hour"))
+    local_second = f"pmod(unix_seconds(written) + zone.utc_offset_minutes * 60L, {SECONDS_PER_DAY})"
+    hours = zoned.groupBy(F.expr("zone.zone_name AS timezone"), F.expr(f"int({local_second} DIV 3600) AS local_hour"))
     return hours.agg(F.count("*").alias("comments"), F.avg("usercomments_rating").alias("average_rating"))
 
 

@@ -20,7 +20,7 @@ def plug_mix_per_year(network: Network) -> DataFrame:
     counts = network.totals_per_location(_CONNECTORS, by=["connector_type", "power_kw"])
     years = network.locations.where("commissioned IS NOT NULL")
     dated = counts.join(years.select("location_id", F.year("commissioned").alias("commissioned_year")), "location_id")
-    plugs = stage(exact_median(dated, ["commissioned_year", "connector_type"], "power_kw", F.col("connectors")))
+    plugs = stage(exact_median(dated, ["commissioned_year", "connector_type"], "power_kw", weight="connectors"))
     totals = plugs.groupBy("commissioned_year").agg(F.sum("weight").alias("total"))
     return look_up(plugs, totals, ["commissioned_year"]).selectExpr(
         "commissioned_year", "connector_type", "weight AS connectors", "weight / total AS share", "median AS median_kw"

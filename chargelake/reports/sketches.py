@@ -21,13 +21,20 @@ def distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _SKETCH_BITS)
 
 
+def distinct_estimate(column: str) -> Column:
+    """Aggregate: about the number of distinct non-null values, whatever their order and however they repeat."""
+    # A sketch that has been through a union is read from its registers alone, not from the history of its updates.
+    sketch = distinct_sketch(column)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def estimate_per_state(bronze: DataFrame) -> DataFrame:
     """Per country and state: the exact bronze rows, and estimates of distinct sites, connectors and operators."""
     counted = {"sites": "id", "connectors": "connections_id", "operators": "operatorinfo_title"}
     states = bronze.groupBy(
         F.col("addressinfo_country_isocode").alias("country_code"), F.col("addressinfo_stateorprovince").alias("county")
     )
-    estimates = (F.hll_sketch_estimate(distinct_sketch(column)).alias(name) for name, column in counted.items())
+    estimates = (distinct_estimate(column).alias(name) for name, column in counted.items())
     return states.agg(F.count("*").alias("flat_rows"), *estimates)
 
 

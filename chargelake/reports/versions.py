@@ -47,7 +47,7 @@ def diff_at_cut_off(feed: DataFrame, cut_off: datetime) -> DataFrame:
 def connection_changes(feed: DataFrame) -> DataFrame:
     """The connections that each version 'added', 'removed' or 'changed' against the one before."""
     versions = feed.select("id", *VERSION_ORDER, "connections")
-    paired = HotKeys.find(versions, ["id"]).in_order(versions, VERSION_ORDER, previous={"before": F.col("connections")})
+    paired = HotKeys.find(versions, ["id"]).in_order(versions, VERSION_ORDER, previous={"before": "connections"})
     # A repeated delivery follows its own copy, so it drops out here with all other unchanged versions.
     differing = paired.where("connections IS DISTINCT FROM before")
     sides = differing.selectExpr("id", *VERSION_ORDER, "stack(2, 'old', before, 'new', connections) AS (side, listed)")
@@ -106,7 +106,7 @@ def availability_per_operator(feed: DataFrame) -> DataFrame:
     A version holds until the next one, and a site's last until the feed ends. Planned sites do not count.
     """
     versions = feed.selectExpr("id", *VERSION_ORDER, "operatorinfo.title AS operator", "statustype.title AS status")
-    spans = HotKeys.find(versions, ["id"]).in_order(versions, VERSION_ORDER, following={"until": F.col("fetched_at")})
+    spans = HotKeys.find(versions, ["id"]).in_order(versions, VERSION_ORDER, following={"until": "fetched_at"})
     spans = spans.withColumn("until", F.coalesce("until", feed.agg(F.max("fetched_at")).scalar()))
     # The span from a delivery to its repeat is empty, so repeats drop out here.
     spans = spans.where((F.col("until") > F.col("fetched_at")) & ~F.col("status").eqNullSafe(PLANNED))

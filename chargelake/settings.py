@@ -16,12 +16,18 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+# Spark's own number of tasks after a shuffle, which the operators here follow too.
+SHUFFLE_TASKS = Limit("spark.sql.shuffle.partitions", 200)
+
 # A measured table up to this size is broadcast; a larger one is joined by shuffle.
 BROADCAST_BYTES = Limit("spark.chargelake.broadcastBytes", 64 * 1024 * 1024)
 
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.chargelake.hotKeyRows", 50_000)
 
+# Ordered rows are not cut into ranges much smaller than this, which would only make small files.
+RANGE_ROWS = Limit("spark.chargelake.rangeRows", 5_000)
+
 # A graph is contracted across the cluster until at most this many edges are left for one task.
 TASK_GRAPH_EDGES = Limit("spark.chargelake.taskGraphEdges", 500_000)
 

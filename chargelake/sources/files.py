@@ -2,6 +2,8 @@
 
 import uuid
 from collections.abc import Mapping
+from contextlib import closing
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -20,48 +22,56 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _open(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    @cached_property
+    def _location(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _storage(self):
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def qualified_path(self) -> str:
         """The path in full, so that it means the same to the catalog and to every executor."""
-        file_system, path = self._open()
-        return file_system.makeQualified(path).toString()
+        return self._storage.makeQualified(self._location).toString()
 
     def absolute_path(self) -> str:
         """The path from the top of its file system, without scheme or host."""
-        file_system, path = self._open()
-        return file_system.makeQualified(path).toUri().getPath()
+        return self._storage.makeQualified(self._location).toUri().getPath()
 
     def exists(self) -> bool:
-        file_system, path = self._open()
-        return file_system.exists(path)
+        return self._storage.exists(self._location)
 
     def create(self) -> "Folder":
-        file_system, path = self._open()
-        file_system.mkdirs(path)
+        self._storage.mkdirs(self._location)
         return self
 
     def create_temporary_child(self) -> "Folder":
         """Make a new, empty folder in this one. It goes away when the Spark application ends."""
         child = (self / f"chargelake-{unique_name()}").create()
-        file_system, path = child._open()
-        file_system.deleteOnExit(path)
+        child._storage.deleteOnExit(child._location)
         return child
 
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if the folder is absent."""
-        file_system, path = self._open()
-        if not file_system.exists(path):
+        if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        return sorted(status.getPath().getName() for status in self._storage.listStatus(self._location))
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file, which appears whole or not at all."""
+        unfinished = self / f".{unique_name()}"
+        with closing(self._storage.create(unfinished._location)) as stream:
+            stream.write(text.encode())
+        unfinished.move_to(self / name)
+
+    def read_text(self, name: str) -> str:
+        with closing(self._storage.open((self / name)._location)) as stream:
+            return stream.readAllBytes().decode()
 
     def move_to(self, destination: "Folder") -> None:
-        file_system, path = self._open()
-        _, target = destination._open()
-        file_system.mkdirs(target.getParent())
-        if file_system.exists(target) or not file_system.rename(path, target):
+        target = destination._location
+        self._storage.mkdirs(target.getParent())
+        if self._storage.exists(target) or not self._storage.rename(self._location, target):
             raise OSError(f"cannot move {self.path} to {destination.path}")
 
     def replace_children(self, replacements: Mapping[str, "Folder"]) -> None:

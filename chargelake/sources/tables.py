@@ -1,17 +1,17 @@
 """Catalog tables on plain files that can be rewritten while they are read.
 
-Every write goes to a new folder, and only then is the catalog pointed at it. A write that stops
-half way leaves a folder without Spark's success marker, which nothing reads. The folder's name
-records which load it holds, so a restarted job can tell what is done. Nothing is ever deleted.
-Each table expects one writer at a time.
+Spark writes each new version into a folder of its own. The version is published by adding a small
+schema file, and only then is the catalog pointed at it, so a job that stops half way leaves nothing
+in sight. The folder's name records which load it holds, which tells a restarted job what is done.
+Nothing is ever deleted. Each table expects one writer at a time.
 """
 
+import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chargelake.functions.text import quoted_name, sql_string
@@ -19,33 +19,54 @@ from chargelake.sources.files import Folder, unique_name
 
 BATCH = "batch_no"
 
-_WRITE_NAME = re.compile(r"(?P<number>\d+)-[0-9a-f]+-(?P<label>\w*)")
+_VERSION_NAME = re.compile(r"(?P<number>\d+)-[0-9a-f]+-(?P<label>\w*)")
+_SCHEMA_FILE = "_schema.json"
 _SNAPSHOT = "snapshot"
 
 
 @dataclass(frozen=True)
-class _Write:
+class _Version:
     number: int
     label: str
-    path: str
+    folder: Folder
 
+    @classmethod
+    def new(cls, parent: Folder, number: int, label: str) -> "_Version":
+        name = f"{number:010d}-{unique_name()}-{label}"
+        if not _VERSION_NAME.fullmatch(name):
+            raise ValueError(f"a load id may hold only letters, digits and underscores: {label!r}")
+        return cls(number, label, parent / name)
 
-def _finished_writes(folder: Folder) -> list[_Write]:
-    found = (_WRITE_NAME.fullmatch(name) for name in folder.names())
-    return [
-        _Write(int(match["number"]), match["label"], (folder / match[0]).path)
-        for match in found
-        if match and (folder / match[0] / "_SUCCESS").exists()
-    ]
+    @classmethod
+    def all_published(cls, parent: Folder) -> list["_Version"]:
+        matches = filter(None, map(_VERSION_NAME.fullmatch, parent.names()))
+        found = (cls(int(match["number"]), match["label"], parent / match[0]) for match in matches)
+        return [version for version in found if (version.folder / _SCHEMA_FILE).exists()]
 
+    def publish(self, schema: StructType) -> None:
+        self.folder.write_text(_SCHEMA_FILE, schema.json())
 
-def _write(rows: DataFrame, folder: Folder, number: int, label: str, **layout) -> _Write:
-    name = f"{number:010d}-{unique_name()}-{label}"
-    if not _WRITE_NAME.fullmatch(name):
-        raise ValueError(f"a load id may hold only letters, digits and underscores: {label!r}")
-    path = (folder / name).path
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path, **layout)
-    return _Write(number, label, path)
+    def schema(self) -> StructType:
+        return StructType.fromJson(json.loads(self.folder.read_text(_SCHEMA_FILE)))
+
+
+@dataclass(frozen=True)
+class Draft:
+    """The next content of a table. It can be checked and added to before `Table.publish` shows it to readers."""
+
+    version: _Version
+    schema: StructType
+    file_format: str
+    partition_by: Sequence[str]
+
+    def append(self, rows: DataFrame) -> None:
+        writer = rows.write.format(self.file_format).mode("append").partitionBy(list(self.partition_by))
+        writer.save(self.version.folder.path)
+
+    def read(self) -> DataFrame:
+        """The rows written so far. Later appends do not change the returned DataFrame."""
+        folder = self.version.folder
+        return folder.spark.read.load(folder.path, format=self.file_format, schema=self.schema)
 
 
 class Table:
@@ -56,12 +77,11 @@ class Table:
         self._spark = folder.spark
         self._folder = folder
         self._format = file_format
-        self._partition_by = list(partition_by)
-        self._versions = _finished_writes(folder)
+        self._partition_by = partition_by
+        self._versions = _Version.all_published(folder)
         if self._versions:
             # The last job may have stopped before it told the catalog, or the catalog may be new.
-            newest = self._versions[-1].path
-            self._point_at(newest, self._spark.read.load(newest, format=file_format).schema)
+            self._point_at(self._versions[-1].folder, self._versions[-1].schema())
 
     def exists(self) -> bool:
         return self._spark.catalog.tableExists(self.name)
@@ -69,13 +89,13 @@ class Table:
     def create(self, schema: StructType) -> "Table":
         """Create the table, empty, unless it exists."""
         if not self.exists():
-            self._register((self._folder / "empty").create().path, schema)
+            self._register((self._folder / "empty").create(), schema)
         return self
 
     def clone_from(self, path: str, schema: StructType) -> "Table":
         """Create the table as a copy-on-write copy of existing files, which stay as they are."""
         if not self.exists():
-            self._register(Folder(self._spark, path).qualified_path(), schema)
+            self._register(Folder(self._spark, path), schema)
         return self
 
     def read(self) -> DataFrame:
@@ -92,31 +112,41 @@ class Table:
 
     def replace(self, rows: DataFrame, load_id: str = "") -> "Table":
         """Make these rows the table's content. They may be computed from the table itself."""
-        number = self._versions[-1].number + 1 if self._versions else 1
-        version = _write(rows, self._folder, number, load_id, format=self._format, partitionBy=self._partition_by)
-        self._versions.append(version)
-        self._point_at(version.path, rows.schema)
+        return self.publish(self.draft(rows, load_id))
+
+    def draft(self, rows: DataFrame, load_id: str = "") -> Draft:
+        """Write the first rows of a new version, out of sight."""
+        version = _Version.new(self._folder, self._versions[-1].number + 1 if self._versions else 1, load_id)
+        draft = Draft(version, rows.schema, self._format, self._partition_by)
+        draft.append(rows)
+        return draft
+
+    def publish(self, draft: Draft) -> "Table":
+        draft.version.publish(draft.schema)
+        self._versions.append(draft.version)
+        self._point_at(draft.version.folder, draft.schema)
         return self
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier versions, oldest first, for a retention policy to expire."""
-        return [version.path for version in self._versions[:-1]]
+        return [version.folder.path for version in self._versions[:-1]]
 
-    def _point_at(self, path: str, schema: StructType) -> None:
+    def _point_at(self, folder: Folder, schema: StructType) -> None:
         if self.exists():
+            # Dropping a managed table would take its files with it.
             if self._spark.catalog.getTable(self.name).tableType != "EXTERNAL":
                 raise ValueError(f"{self.name} exists and does not belong to this lakehouse")
             if not self._partition_by and self.read().schema.simpleString() == schema.simpleString():
-                self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(path)}")
+                self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(folder.path)}")
                 return
             self._spark.sql(f"DROP TABLE {self.name}")
-        self._register(path, schema)
+        self._register(folder, schema)
 
-    def _register(self, path: str, schema: StructType) -> None:
-        partitions = f"PARTITIONED BY ({', '.join(map(quoted_name, self._partition_by))})" if self._partition_by else ""
+    def _register(self, folder: Folder, schema: StructType) -> None:
+        split = f"PARTITIONED BY ({', '.join(map(quoted_name, self._partition_by))})" if self._partition_by else ""
         self._spark.sql(
             f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) "
-            f"USING {self._format} {partitions} LOCATION {sql_string(path)}"
+            f"USING {self._format} {split} LOCATION {sql_string(folder.qualified_path())}"
         )
         if self._partition_by:
             self._spark.catalog.recoverPartitions(self.name)
@@ -129,8 +159,8 @@ class Journal:
         self.name = name
         self._spark = folder.spark
         self._folder = folder.create()
-        self._columns = schema.names
-        self._batches = _finished_writes(folder)
+        self._schema = schema
+        self._batches = _Version.all_published(folder)
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}, {BATCH} BIGINT) "
             f"USING parquet PARTITIONED BY ({BATCH}) LOCATION {sql_string(folder.path)}"
@@ -142,10 +172,13 @@ class Journal:
 
     def append(self, rows: DataFrame, batch_no: int, snapshot: bool = False) -> None:
         """Add a batch. A snapshot stands for all batches before it, which are then no longer read."""
-        if not self.has_batch(batch_no):
-            label = _SNAPSHOT if snapshot else ""
-            self._batches.append(_write(rows.select(self._columns), self._folder, batch_no, label, format="parquet"))
-            self._register(self._batches[-1:])
+        if self.has_batch(batch_no):
+            return
+        batch = _Version.new(self._folder, batch_no, _SNAPSHOT if snapshot else "")
+        rows.select(self._schema.names).write.parquet(batch.folder.path)
+        batch.publish(self._schema)
+        self._batches.append(batch)
+        self._register([batch])
 
     def live_batches(self, before: int | None = None) -> list[int]:
         """The batches from the last snapshot on, now or as they stood before a given batch."""
@@ -156,9 +189,11 @@ class Journal:
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of the live batches, each with its batch number."""
         live = self.live_batches(before)
-        return self._spark.table(self.name).where(F.col(BATCH).between(min(live), max(live)) if live else F.lit(False))
+        return self._spark.table(self.name).where(f"{BATCH} BETWEEN {min(live)} AND {max(live)}" if live else "false")
 
-    def _register(self, batches: list[_Write]) -> None:
-        partitions = [f"PARTITION ({BATCH} = {batch.number}) LOCATION {sql_string(batch.path)}" for batch in batches]
+    def _register(self, batches: list[_Version]) -> None:
+        partitions = [
+            f"PARTITION ({BATCH} = {batch.number}) LOCATION {sql_string(batch.folder.path)}" for batch in batches
+        ]
         if partitions:
             self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(partitions)}")

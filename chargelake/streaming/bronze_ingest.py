@@ -6,7 +6,8 @@ from pyspark.sql.types import StructType
 
 from chargelake.operators.flatten import flatten
 from chargelake.operators.hot_keys import look_up
-from chargelake.operators.staging import measure, stage
+from chargelake.operators.parallel import in_parallel
+from chargelake.operators.staging import stage
 from chargelake.plans.bronze import DECLARED_COLUMNS, parse_lines, rejected_lines
 from chargelake.schemas import STRING, record
 from chargelake.sources.archive import archived_path, restore_tree
@@ -14,7 +15,11 @@ from chargelake.sources.dataset import Dataset
 from chargelake.sources.json_tree import stream_lines
 from chargelake.sources.lakehouse import Lakehouse
 from chargelake.sources.tables import BATCH
-from chargelake.streaming.jobs import REPLAY_WAVES, StreamJob, wave_of
+from chargelake.streaming.jobs import StreamJob
+from chargelake.streaming.replay import WAVE_PREFIX, replay, wave_of
+
+_ROW = StructType([*record(file_path=STRING), *DECLARED_COLUMNS])
+_BAD_LINE = record(file_path=STRING, reason=STRING, line=STRING)
 
 
 class BronzeIngest(StreamJob):
@@ -24,17 +29,20 @@ class BronzeIngest(StreamJob):
 
     def __init__(self, lake: Lakehouse):
         super().__init__(lake)
-        self._rows = lake.journal("bronze", "ingested_poi", StructType([*record(file_path=STRING), *DECLARED_COLUMNS]))
-        self._quarantine = lake.journal("bronze", "ingest_quarantine", record(file_path=STRING, reason=STRING, line=STRING))
+        self._rows = lake.journal("bronze", "ingested_poi", _ROW)
+        self._quarantine = lake.journal("bronze", "ingest_quarantine", _BAD_LINE)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return parse_lines(rows).withColumn("line", F.expr("IF(accepted, NULL, line)"))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        if not self._rows.has_batch(batch_no):
-            parsed = stage(batch)
-            self._quarantine.append(rejected_lines(parsed), batch_no)
-            self._rows.append(flatten(parsed.where("accepted").select("file_path", "document.*"), lower_case=True), batch_no)
+        parsed = stage(batch)
+        documents = parsed.where("accepted").select("file_path", "document.*")
+        in_parallel(
+            batch.sparkSession,
+            lambda: self._rows.append(flatten(documents, lower_case=True), batch_no),
+            lambda: self._quarantine.append(rejected_lines(parsed), batch_no),
+        )
 
     def read(self) -> DataFrame:
         return self._rows.read().drop(BATCH)
@@ -46,12 +54,9 @@ class BronzeIngest(StreamJob):
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the archived files land in waves, restart the ingest for each, and return the rows it appended."""
     lake, lines = Lakehouse.temporary(spark), Dataset(spark, data_dir).landed_lines
-    tree = lake.folder("landing", "restored")
-    # A file lands whole, with its first line.
-    waves = measure(lines.groupBy("file_path").agg(F.min(wave_of(lines, "landed_at")).alias("wave")))
-    timed = look_up(lines, waves, ["file_path"])
-    for wave in range(REPLAY_WAVES):
-        restore_tree(timed.where(F.col("wave") == wave), tree)
-        ingest = BronzeIngest(lake.reopened())
-        ingest.start(stream_lines(tree)).awaitTermination()
-    return ingest.read().withColumn("file_path", archived_path("file_path"))
+    # A file lands whole, with its first line, below the folder of its wave.
+    waves = lines.groupBy("file_path").agg(F.min(wave_of(lines, "landed_at")).alias("wave"))
+    in_wave = F.expr(f"concat('{WAVE_PREFIX}', wave, '/', file_path)")
+    recording = restore_tree(look_up(lines, waves, ["file_path"]).withColumn("file_path", in_wave), lake.work_folder())
+    rows = replay(lake, recording, BronzeIngest, stream_lines)
+    return rows.withColumn("file_path", archived_path(F.regexp_replace("file_path", "^[^/]*/", "")))

@@ -10,7 +10,8 @@ from chargelake.schemas import BIGINT, BOOLEAN, DATE, DELIVERY, STRING, TIMESTAM
 from chargelake.sources.dataset import Dataset
 from chargelake.sources.lakehouse import Lakehouse
 from chargelake.sources.tables import BATCH, Journal
-from chargelake.streaming.jobs import StreamJob, replay_feed
+from chargelake.streaming.jobs import StreamJob
+from chargelake.streaming.replay import replay_feed, with_fields
 
 LATE_AFTER_HOURS = 48
 
@@ -35,7 +36,8 @@ def _on_same_days(rows: DataFrame, deliveries: Measured) -> DataFrame:
     """The rows fetched within the deliveries' span of days. Parquet statistics let a scan skip all others."""
     if not deliveries.count:
         return rows.limit(0)
-    start, end = deliveries.metrics["first_day"] * SECONDS_PER_DAY, (deliveries.metrics["last_day"] + 1) * SECONDS_PER_DAY
+    start = deliveries.metrics["first_day"] * SECONDS_PER_DAY
+    end = (deliveries.metrics["last_day"] + 1) * SECONDS_PER_DAY
     return rows.where(f"fetched_at >= timestamp_seconds({start}L) AND fetched_at < timestamp_seconds({end}L)")
 
 
@@ -118,5 +120,9 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Play the feed into daily event-time counts per country."""
-    return replay_feed(Lakehouse.temporary(spark), Dataset(spark, data_dir).feed, DailyActivity)
+    """Play the feed into daily event-time counts per country.
+
+    A delivery that arrives more than 48 hours after it was fetched counts as late on its own day.
+    """
+    feed = with_fields(Dataset(spark, data_dir).feed, "addressinfo", "statustype")
+    return replay_feed(Lakehouse.temporary(spark), feed, DailyActivity)

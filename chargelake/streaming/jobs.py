@@ -1,17 +1,17 @@
-"""How a streaming job is started, and how a recorded feed is played back through one."""
+"""What the streaming jobs have in common: their source, and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chargelake.schemas import DELIVERY
 from chargelake.sources.files import Folder
 from chargelake.sources.lakehouse import Lakehouse
 
-REPLAY_WAVES = 3
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class StreamJob(ABC):
@@ -43,33 +43,24 @@ class StreamJob(ABC):
         """Go on from the saved progress: at an interval such as '1 minute', or until all that is there is taken."""
         writer = self.prepare(stream).writeStream.foreachBatch(self.apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", self.lake.folder("progress", self.name).path).start()
+        with _one_listing_task_per_core(self.lake.spark):
+            return writer.option("checkpointLocation", self.lake.folder("progress", self.name).path).start()
+
+
+@contextmanager
+def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """Unless told otherwise, Spark starts a task per new file just to look it up. A stream keeps its first settings."""
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)
 
 
 def stream_deliveries(inbox: Folder, **source_options: str) -> DataFrame:
-    """The deliveries in the Parquet files that arrive below a folder, as a stream."""
+    """The deliveries in the Parquet files that arrive below a folder, as a stream, however old the files are."""
     reader = inbox.spark.readStream.schema(DELIVERY)
     return reader.options(recursiveFileLookup="true", maxFileAge="36500d", **source_options).parquet(inbox.path)
-
-
-def wave_of(rows: DataFrame, arrival: str, waves: int = REPLAY_WAVES) -> Column:
-    """The number, from 0, of the equal stretch of the recording's time in which a row arrived."""
-    second = F.unix_seconds(arrival)
-    first, last = rows.agg(F.min(second), F.max(second)).first()
-    return F.floor((second - (first or 0)) * waves / ((last or 0) - (first or 0) + 1))
-
-
-def replay_feed(lake: Lakehouse, feed: DataFrame, job: Callable[[Lakehouse], StreamJob], waves: int = REPLAY_WAVES) -> DataFrame:
-    """Play a recorded feed through a job in order of arrival, and return the job's result.
-
-    The job stops after each wave of files and is started anew from its saved progress for the next.
-    """
-    recording, inbox = lake.work_folder(), lake.folder("feed", "inbox").create()
-    feed.withColumn("wave", wave_of(feed, "received_at", waves)).write.partitionBy("wave").parquet(recording.path)
-    running = None
-    for wave in range(waves):
-        if (files := recording / f"wave={wave}").exists():
-            files.move_to(inbox / f"wave-{wave}")
-            running = job(lake.reopened())
-            running.start(stream_deliveries(inbox)).awaitTermination()
-    return (running or job(lake)).read()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chargelake.operators.hot_keys import look_up
 from chargelake.operators.reduce import first_per_key, last_per_key
 from chargelake.operators.staging import Measured, measure
 from chargelake.schemas import BOOLEAN, extended
@@ -36,7 +37,7 @@ class KeyedTable:
         """The rows, now or before a batch; if asked, only those whose first key column occurs in `among`."""
         changes = self._changes.read(before)
         if among is not None:
-            changes = changes.join(among.for_join().select(self._key[0]), self._key[0], "left_semi")
+            changes = look_up(changes, among, self._key[:1], "left_semi")
         return last_per_key(changes, self._key, [BATCH, "is_present"]).where("is_present").select(self._columns)
 
     def written_by(self, batch_no: int) -> DataFrame:
@@ -47,7 +48,8 @@ class KeyedTable:
         """Remove some keys and then write rows, all at once. A batch that is in the table already is ignored."""
         changes = rows.select(self._columns).withColumn("is_present", F.lit(True))
         if removed is not None:
-            changes = changes.unionByName(removed.select(*self._key, F.lit(False).alias("is_present")), True)
+            gone = removed.selectExpr(*self._key, "false AS is_present")
+            changes = changes.unionByName(gone, allowMissingColumns=True)
         fold = len(self._changes.live_batches()) >= self._fold_after
         if fold:
             history = self._changes.read().unionByName(changes.withColumn(BATCH, F.lit(batch_no)))

@@ -15,8 +15,9 @@ from chargelake.plans.gold import DEFAULT_COUNTRY
 from chargelake.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, VERSION_ORDER, record
 from chargelake.sources.dataset import Dataset
 from chargelake.sources.lakehouse import Lakehouse
-from chargelake.streaming.jobs import StreamJob, replay_feed
+from chargelake.streaming.jobs import StreamJob
 from chargelake.streaming.keyed_table import KeyedTable
+from chargelake.streaming.replay import replay_feed, with_fields
 
 _NEWEST = record(
     id=BIGINT,
@@ -33,7 +34,9 @@ _NEWEST = record(
     status=STRING,
     connection_count=INT,
 )
-_ANNOUNCEMENT = record(uuid=STRING, id=BIGINT, fetched_at=TIMESTAMP, delivery_id=BIGINT, operator=STRING, timezone=STRING)
+_ANNOUNCEMENT = record(
+    uuid=STRING, id=BIGINT, fetched_at=TIMESTAMP, delivery_id=BIGINT, operator=STRING, timezone=STRING
+)
 _CONTRIBUTION = record(id=BIGINT, fetched_at=TIMESTAMP, delivery_id=BIGINT, county=STRING, bands=ArrayType(STRING))
 _BAND_COUNT = record(county=STRING, power_category=STRING, charger_count=BIGINT)
 
@@ -55,7 +58,7 @@ class NewestSites(StreamJob):
             "latitude": F.col("addressinfo.latitude"),
             "longitude": F.col("addressinfo.longitude"),
             "operator": F.col("operatorinfo.title"),
-            "status": location_status(F.col("statustype.title")),
+            "status": location_status("statustype.title"),
             "connection_count": length_or_zero("connections.id"),
         }
         return rows.withColumns(fields).select(_NEWEST.names)
@@ -127,16 +130,21 @@ class PowerBands(StreamJob):
 
 def stream_site_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play the feed into a table of each site's newest version."""
-    return replay_feed(Lakehouse.temporary(spark), Dataset(spark, data_dir).feed, NewestSites)
+    feed = Dataset(spark, data_dir).feed.drop("generalcomments", "usercomments")
+    return replay_feed(Lakehouse.temporary(spark), feed, NewestSites)
 
 
 def stream_new_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play the feed into a table of the sites that silver does not know yet."""
     data = Dataset(spark, data_dir)
     job = partial(NewSites, locations=data.locations, zones=ZoneIndex.build(data.polygons))
-    return replay_feed(Lakehouse.temporary(spark), data.feed, job)
+    return replay_feed(Lakehouse.temporary(spark), with_fields(data.feed, "uuid", "operatorinfo", "addressinfo"), job)
 
 
 def stream_power_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Play the feed into live connector counts per state and power band."""
-    return replay_feed(Lakehouse.temporary(spark), Dataset(spark, data_dir).feed, PowerBands)
+    """Play the feed into live connector counts per US state and power band.
+
+    When a site gets a newer version, the connectors of its older one are taken out of the counts.
+    """
+    feed = with_fields(Dataset(spark, data_dir).feed, "addressinfo", "connections")
+    return replay_feed(Lakehouse.temporary(spark), feed, PowerBands)

@@ -7,7 +7,7 @@ point before its earliest new version at which nothing earlier matters.
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,8 +20,9 @@ from chargelake.schemas import BIGINT, STRING, TIMESTAMP, VERSION_ORDER, extende
 from chargelake.sources.dataset import Dataset
 from chargelake.sources.lakehouse import Lakehouse
 from chargelake.sources.tables import BATCH
-from chargelake.streaming.jobs import REPLAY_WAVES, StreamJob, replay_feed, wave_of
+from chargelake.streaming.jobs import StreamJob
 from chargelake.streaming.keyed_table import KeyedTable
+from chargelake.streaming.replay import WAVES, replay_feed, wave_of, with_fields
 
 SESSION_GAP_MINUTES = 30
 
@@ -30,8 +31,8 @@ _SPAN = record(id=BIGINT, started_at=TIMESTAMP, start_delivery_id=BIGINT)
 _START = ("started_at", "start_delivery_id")
 
 
-def _place(moment: str, delivery: str) -> Column:
-    return F.struct(F.col(moment).alias("moment"), F.col(delivery).alias("delivery"))
+def _place(moment: str, delivery: str) -> str:
+    return f"struct({moment} AS moment, {delivery} AS delivery)"
 
 
 class Timeline(StreamJob):
@@ -47,9 +48,13 @@ class Timeline(StreamJob):
         self._versions = lake.journal("live", f"{self.name}_versions", self.version_schema)
         self._spans = KeyedTable(lake, self.name, self.span_schema, ["id", "start_delivery_id"])
 
+    def counting(self, deliveries: DataFrame) -> DataFrame:
+        """The versions that spans are derived from: by default, each delivery once."""
+        return deliveries.distinct()
+
     @abstractmethod
     def derive(self, versions: DataFrame, sites: HotKeys) -> DataFrame:
-        """The spans of these distinct versions."""
+        """The spans of these versions. Their column `earlier_spans` counts the site's spans that stay as stored."""
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         titles = {"status": F.col("statustype.title"), "operator": F.col("operatorinfo.title")}
@@ -59,26 +64,31 @@ class Timeline(StreamJob):
         if self._spans.has_batch(batch_no):
             return
         self._versions.append(batch, batch_no)
-        versions, stale = self._versions.read(), None
-        if not self._spans.is_new():
-            arrived = versions.where(F.col(BATCH) == batch_no)
+        logged = self._versions.read()
+        if self._spans.is_new():
+            deliveries, stale = logged.selectExpr("*", "0L AS earlier_spans"), None
+        else:
+            arrived = logged.where(f"{BATCH} = {batch_no}")
             touched = measure(arrived.groupBy("id").agg(F.min("fetched_at").alias("earliest")))
             stored = stage(look_up(self._spans.read(among=touched), touched, ["id"]))
             resumes = self._resume_points(stored, touched)
-            versions, stale = _from_resume_point(versions, VERSION_ORDER, resumes), _from_resume_point(stored, _START, resumes)
-        distinct = measure(versions.drop(BATCH).distinct())
-        self._spans.update(batch_no, self.derive(distinct.rows, HotKeys.find(distinct, ["id"])), removed=stale)
+            deliveries = _from_resume_point(logged, VERSION_ORDER, resumes)
+            stale = _from_resume_point(stored, _START, resumes)
+        versions = measure(self.counting(deliveries.drop(BATCH)))
+        self._spans.update(batch_no, self.derive(versions.rows, HotKeys.find(versions, ["id"])), removed=stale)
 
     def _resume_points(self, stored: DataFrame, touched: Measured) -> Measured:
         """Per touched site, its last resume point before anything new; null to start from its first version."""
-        usable = stored.where(F.col(self.resume_point[0]) < F.col("earliest"))
-        points = usable.select("id", _place(*self.resume_point).alias("resume"))
-        return measure(points.unionByName(touched.rows.select("id"), True).groupBy("id").agg(F.max("resume").alias("resume")))
+        usable = stored.where(f"{self.resume_point[0]} < earliest")
+        points = usable.selectExpr("id", f"{_place(*self.resume_point)} AS resume")
+        sites = points.unionByName(touched.rows.select("id"), allowMissingColumns=True).groupBy("id")
+        earlier_spans = F.expr("greatest(count(resume) - 1, 0) AS earlier_spans")
+        return measure(sites.agg(F.max("resume").alias("resume"), earlier_spans))
 
 
 def _from_resume_point(rows: DataFrame, place: tuple[str, str], resumes: Measured) -> DataFrame:
     joined = look_up(rows, resumes, ["id"], "inner")
-    return joined.where(F.col("resume").isNull() | (_place(*place) >= F.col("resume"))).drop("resume")
+    return joined.where(f"resume IS NULL OR {_place(*place)} >= resume").drop("resume")
 
 
 class SiteHistory(Timeline):
@@ -86,23 +96,26 @@ class SiteHistory(Timeline):
 
     name = "site_history"
     version_schema = extended(_VERSION, operator=STRING, numberofpoints=BIGINT)
-    span_schema = extended(_SPAN, status=STRING, operator=STRING, numberofpoints=BIGINT, valid_to=TIMESTAMP)
+    span_schema = extended(
+        _SPAN, period_no=BIGINT, status=STRING, operator=STRING, numberofpoints=BIGINT, valid_to=TIMESTAMP
+    )
 
     _TRACKED = ("status", "operator", "numberofpoints")
 
+    def counting(self, deliveries: DataFrame) -> DataFrame:
+        """Of the versions fetched at the same moment only the last was ever valid."""
+        return last_per_key(deliveries, ["id", "fetched_at"], ["delivery_id"])
+
     def derive(self, versions: DataFrame, sites: HotKeys) -> DataFrame:
-        tracked = F.struct(*self._TRACKED)
-        lasting = last_per_key(versions, ["id", "fetched_at"], ["delivery_id"])
-        compared = sites.in_order(lasting, ["fetched_at"], previous={"before": tracked})
-        starts = compared.where(~tracked.eqNullSafe(F.col("before"))).drop("before")
-        periods = sites.in_order(starts, ["fetched_at"], following={"valid_to": F.col("fetched_at")})
-        return periods.withColumnsRenamed(dict(zip(VERSION_ORDER, _START)))
+        tracked = f"struct({', '.join(self._TRACKED)})"
+        compared = sites.in_order(versions, ["fetched_at"], previous={"before": tracked})
+        starts = compared.where(f"before IS DISTINCT FROM {tracked}").drop("before")
+        periods = sites.in_order(starts, ["fetched_at"], following={"valid_to": "fetched_at"}, totals={"number": "1"})
+        numbered = periods.selectExpr("*", "earlier_spans + number AS period_no")
+        return numbered.withColumnsRenamed(dict(zip(VERSION_ORDER, _START)))
 
     def read(self) -> DataFrame:
-        """Periods are numbered on reading, so that a late version does not renumber all later ones in storage."""
-        periods = self._spans.read()
-        numbered = HotKeys.find(periods, ["id"]).in_order(periods, ["started_at"], totals={"period_no": F.lit(1)})
-        return numbered.selectExpr(
+        return self._spans.read().selectExpr(
             "id", "period_no", *self._TRACKED, "started_at AS valid_from", "valid_to", "valid_to IS NULL AS is_current"
         )
 
@@ -115,10 +128,10 @@ class Outages(Timeline):
     resume_point = ("ended_at", "end_delivery_id")
 
     def derive(self, versions: DataFrame, sites: HotKeys) -> DataFrame:
-        flagged = versions.withColumn("up", F.col("status").eqNullSafe(OPERATIONAL).cast("int"))
-        counted = sites.in_order(flagged, VERSION_ORDER, totals={"ups": F.col("up")})
+        flagged = versions.selectExpr("*", f"IF(status = '{OPERATIONAL}', 1, 0) AS up")
+        counted = sites.in_order(flagged, VERSION_ORDER, totals={"ups": "up"}).where("ups > up")
         # The versions with the same number of up versions before them are a run of downs and the up that ends it.
-        runs = counted.where("ups > up").groupBy("id", F.col("ups") - F.col("up")).agg(
+        runs = counted.groupBy("id", F.expr("ups - up")).agg(
             F.expr("min(IF(up = 0, struct(fetched_at, delivery_id, status), NULL)) AS first_down"),
             F.expr("max(IF(up = 1, fetched_at, NULL)) AS ended_at"),
             F.expr("max(IF(up = 1, delivery_id, NULL)) AS end_delivery_id"),
@@ -132,7 +145,8 @@ class Outages(Timeline):
         )
 
     def read(self) -> DataFrame:
-        return self._spans.read().select("start_delivery_id", "id", "started_at", "ended_at", "first_status", "down_versions")
+        outages = self._spans.read()
+        return outages.select("start_delivery_id", "id", "started_at", "ended_at", "first_status", "down_versions")
 
 
 class EditSessions(Timeline):
@@ -142,19 +156,16 @@ class EditSessions(Timeline):
     span_schema = extended(_SPAN, last_at=TIMESTAMP, deliveries=BIGINT, statuses=BIGINT)
 
     def derive(self, versions: DataFrame, sites: HotKeys) -> DataFrame:
-        spaced = sites.in_order(versions, VERSION_ORDER, previous={"before": F.col("fetched_at")})
-        continues = F.unix_micros("fetched_at") - F.unix_micros("before") <= SESSION_GAP_MINUTES * MICROS_PER_MINUTE
-        flagged = spaced.withColumn("starts", F.when(continues, 0).otherwise(1))
-        return (
-            sites.in_order(flagged, VERSION_ORDER, totals={"session": F.col("starts")})
-            .groupBy("id", "session")
-            .agg(
-                F.min("fetched_at").alias("started_at"),
-                F.expr("max(IF(starts = 1, delivery_id, NULL)) AS start_delivery_id"),
-                F.max("fetched_at").alias("last_at"),
-                F.count("*").alias("deliveries"),
-                F.count_distinct("status").alias("statuses"),
-            )
+        spaced = sites.in_order(versions, VERSION_ORDER, previous={"before": "fetched_at"})
+        continues = f"unix_micros(fetched_at) - unix_micros(before) <= {SESSION_GAP_MINUTES * MICROS_PER_MINUTE}"
+        flagged = spaced.selectExpr("*", f"IF({continues}, 0, 1) AS starts")
+        numbered = sites.in_order(flagged, VERSION_ORDER, totals={"session_no": "starts"})
+        return numbered.groupBy("id", "session_no").agg(
+            F.min("fetched_at").alias("started_at"),
+            F.expr("max(IF(starts = 1, delivery_id, NULL)) AS start_delivery_id"),
+            F.max("fetched_at").alias("last_at"),
+            F.count("*").alias("deliveries"),
+            F.count_distinct("status").alias("statuses"),
         )
 
     def read(self) -> DataFrame:
@@ -162,19 +173,23 @@ class EditSessions(Timeline):
 
 
 def site_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the history table in several batch loads, in order of arrival, and return it."""
+    """Each site's status, operator and point count as periods of validity.
+
+    The table is built in several batch loads, in order of arrival; late versions repair stored periods.
+    """
     feed, history = Dataset(spark, data_dir).feed, SiteHistory(Lakehouse.temporary(spark))
     load_of_row = wave_of(feed, "received_at")
-    for load in range(REPLAY_WAVES):
+    for load in range(WAVES):
         history.apply(history.prepare(feed.where(load_of_row == load)), load)
     return history.read()
 
 
 def stream_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play the feed into a table of when each site stopped being operational and when it recovered."""
-    return replay_feed(Lakehouse.temporary(spark), Dataset(spark, data_dir).feed, Outages)
+    return replay_feed(Lakehouse.temporary(spark), with_fields(Dataset(spark, data_dir).feed, "statustype"), Outages)
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play the feed into a table of bursts of activity, which show editing sprees and flapping sources."""
-    return replay_feed(Lakehouse.temporary(spark), Dataset(spark, data_dir).feed, EditSessions)
+    feed = with_fields(Dataset(spark, data_dir).feed, "statustype")
+    return replay_feed(Lakehouse.temporary(spark), feed, EditSessions)
