@@ -28,6 +28,9 @@ POWER_BANDS = {
 TOP_BAND = "Ultra-Rapid (> 50 kW)"
 POWER_BAND_LABELS = (*POWER_BANDS, TOP_BAND)
 
+# SQL for the power of one phase that a connector's ratings imply; null unless both are positive.
+VOLTS_TIMES_AMPS_KW = "IF(voltage > 0 AND amperage > 0, double(voltage) * amperage / 1000, NULL)"
+
 
 def charger_type_sql(power_type: str) -> str:
     """SQL for 'AC', 'DC' or 'Unknown'. Spelling must match exactly; null is unknown."""

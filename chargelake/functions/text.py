@@ -26,6 +26,12 @@ def single_spaced(text: Column | str) -> Column:
     return F.nullif(F.trim(F.regexp_replace(text, r"(?U)\s+", " ")), F.lit(""))
 
 
+def title_cased(text: str) -> Column:
+    """Text in one case throughout gets capital initials. Mixed case is left alone: it may be meant, as in McAdam."""
+    is_mixed = F.rlike(text, F.lit(r"\p{Lu}.*\p{Ll}|\p{Ll}.*\p{Lu}"))
+    return F.when(is_mixed, F.col(text)).otherwise(F.initcap(text))
+
+
 def words_only(text: Column | str) -> Column:
     """The text in lower case, with one space for each inner run of other than letters and digits."""
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{Nd}]+", " "))

@@ -21,7 +21,8 @@ pairs AS (
 -- DuckDB counts edits in bytes, so each code point is first replaced by a one-byte character.
 SELECT site_a, site_b, distance_m, levenshtein(
     array_to_string(list_transform(one, lambda c: chr(list_position(alphabet, c))), ''),
-    array_to_string(list_transform(other, lambda c: chr(list_position(alphabet, c))), ''))::INT AS name_edits, same_operator
+    array_to_string(list_transform(other, lambda c: chr(list_position(alphabet, c))), ''))::INT AS name_edits,
+    same_operator
 FROM pairs"""
 
 COMPETITORS_NEARBY = f"""
@@ -40,13 +41,15 @@ closest AS (
     SELECT a.site_id, min({{km: round({haversine_km("a", "b")}, 9), id: b.site_id}}, 3) AS found
     FROM located a JOIN dc b ON a.site_id != b.site_id GROUP BY a.site_id
 )
-SELECT site_id, generate_subscripts(found, 1)::INT AS place, unnest(found).id AS dc_site_id, unnest(found).km AS distance_km
+SELECT site_id, generate_subscripts(found, 1)::INT AS place,
+    unnest(found).id AS dc_site_id, unnest(found).km AS distance_km
 FROM closest"""
 
 DENSITY_GRID = f"""
 WITH {SITES}, {PLACED_CONNECTORS}
 SELECT zoom, floor(latitude / size)::INT AS cell_y, floor(longitude / size)::INT AS cell_x,
-    count(DISTINCT site_id) AS sites, count(evse_id) AS connectors, coalesce(sum(power_kw), 0)::DECIMAL(17, 2) AS total_kw
+    count(DISTINCT site_id) AS sites, count(evse_id) AS connectors,
+    coalesce(sum(power_kw), 0)::DECIMAL(17, 2) AS total_kw
 FROM (SELECT *, unnest([0, 1, 2]) AS zoom, unnest([4, 1, 0.25]) AS size FROM located)
 LEFT JOIN placed USING (source_location_id) GROUP BY ALL"""
 

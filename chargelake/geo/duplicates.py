@@ -48,10 +48,13 @@ def surviving_sites(locations: DataFrame, metres: float = SAME_PLACE_METRES) ->
 
 
 def duplicate_site_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings within 50 metres of each other, with the evidence needed to judge them duplicates."""
+    """Listings within 50 metres of each other, with the evidence needed to tell whether they are duplicates."""
     return close_pairs(Dataset(spark, data_dir).locations)
 
 
 def duplicate_site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chains of repeated listings resolved into one surviving site each."""
+    """Chains of repeated listings resolved into one surviving site each.
+
+    Listings are chained if they are within 50 metres and nothing says that their operators differ.
+    """
     return surviving_sites(Dataset(spark, data_dir).locations)

@@ -14,7 +14,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelake.functions.charging import CHARGER_TYPES
+from chargelake.functions.charging import CHARGER_TYPES, VOLTS_TIMES_AMPS_KW
 from chargelake.operators.staging import measure
 from chargelake.sources.dataset import Dataset
 from chargelake.sources.files import unique_name
@@ -36,10 +36,6 @@ def _current_type_number(power_type: str) -> Column:
     return F.array_position(F.lit(list(CHARGER_TYPES)), F.col(power_type)) - 1
 
 
-def _electrical_kw() -> Column:
-    return F.expr("IF(voltage > 0 AND amperage > 0, double(voltage) * amperage / 1000, NULL)")
-
-
 class RatingModel(ABC):
     """What to learn about connectors. One in five, by id, is held out of training to measure the error."""
 
@@ -73,7 +69,8 @@ class RatingModel(ABC):
     def train(self, connectors: DataFrame) -> PipelineModel | None:
         """Learn from the labelled rows that are not held out; None if there are none."""
         labelled = self._prepared(connectors).where(f"NOT held_out AND {self.label} IS NOT NULL")
-        examples = measure(labelled.groupBy("plug", *self._inputs(), self.encoded().cast("double").alias("target")).count())
+        target = self.encoded().cast("double").alias("target")
+        examples = measure(labelled.groupBy("plug", *self._inputs(), target).count())
         if not examples.count:
             return None
         commonest = examples.rows.groupBy("plug").sum("count").orderBy(F.desc("sum(count)"), "plug").limit(_MOST_PLUGS)
@@ -110,8 +107,11 @@ class RatingModel(ABC):
 
     def _prepared(self, connectors: DataFrame) -> DataFrame:
         numbers = (F.coalesce(number.cast("double"), F.lit(_MISSING)) for number in self.numbers())
-        held_out = F.expr("coalesce(connector_id % 5 = 0, false)")
-        known = {"held_out": held_out, self.label: self.label_value(), "plug": F.expr("concat_ws('=', 'plug', connector_type)")}
+        known = {
+            "held_out": F.expr("coalesce(connector_id % 5 = 0, false)"),
+            "plug": F.expr("concat_ws('=', 'plug', connector_type)"),
+            self.label: self.label_value(),
+        }
         return connectors.withColumns(known | dict(zip(self._inputs(), numbers)))
 
 
@@ -124,7 +124,8 @@ class CurrentTypeModel(RatingModel):
         return F.when(F.col("power_type").isin(*CHARGER_TYPES), F.col("power_type"))
 
     def numbers(self) -> list[Column]:
-        return [F.col("voltage"), F.col("amperage"), F.col("power_kw"), F.round(F.col("power_kw") / _electrical_kw(), 1)]
+        phases = F.expr(f"round(power_kw / {VOLTS_TIMES_AMPS_KW}, 1)")
+        return [F.col("voltage"), F.col("amperage"), F.col("power_kw"), phases]
 
     def learner(self) -> Estimator:
         return DecisionTreeClassifier(**_TREE_SETTINGS)
@@ -148,7 +149,7 @@ class PowerModel(RatingModel):
         return F.expr(f"IF(power_kw > 0 AND power_kw <= {MOST_KW}, power_kw, NULL)")
 
     def numbers(self) -> list[Column]:
-        return [F.col("voltage"), F.col("amperage"), _electrical_kw(), _current_type_number("power_type")]
+        return [F.col("voltage"), F.col("amperage"), F.expr(VOLTS_TIMES_AMPS_KW), _current_type_number("power_type")]
 
     def learner(self) -> Estimator:
         return DecisionTreeRegressor(**_TREE_SETTINGS)

@@ -9,19 +9,20 @@ from chargelake.functions.sphere import AXES, chord, great_circle_km_sql, square
 from chargelake.operators.hot_keys import look_up
 from chargelake.settings import SHUFFLE_TASKS
 
+_GRID_LINES = {"cell_y": "latitude", "cell_x": "longitude"}
+
 # Cubes are made this much wider or narrower than needed, so that rounding cannot matter.
 _MARGIN = 1.001
 
 
 def grid_cell(degrees: float | str) -> list[Column]:
     """`cell_y` and `cell_x` of a row's latitude and longitude, for a cell width given as a number or a column."""
-    coordinates = {"cell_y": "latitude", "cell_x": "longitude"}
-    return [F.expr(f"int(floor({coordinate} / {degrees})) AS {name}") for name, coordinate in coordinates.items()]
+    return [F.expr(f"int(floor({name} / {degrees})) AS {line}") for line, name in _GRID_LINES.items()]
 
 
 def with_cell_centre(cells: DataFrame, degrees: float) -> DataFrame:
     """Add the `latitude` and `longitude` of the centre of each row's `cell_y` and `cell_x`."""
-    return cells.selectExpr("*", f"(cell_y + 0.5D) * {degrees} AS latitude", f"(cell_x + 0.5D) * {degrees} AS longitude")
+    return cells.selectExpr("*", *(f"({line} + 0.5D) * {degrees} AS {name}" for line, name in _GRID_LINES.items()))
 
 
 def with_cube(points: DataFrame, kilometres: float, name: str) -> DataFrame:

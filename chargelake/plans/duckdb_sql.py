@@ -26,7 +26,8 @@ SELECT run_at, country_code, count(*) AS responses,
     accepted - count(DISTINCT body) FILTER (reason IS NULL) AS repeated_bodies,
     sum(len(documents))::BIGINT AS documents,
     list_unique(flatten(list(list_transform(documents, lambda d:
-        CASE WHEN json_type(d, '$.ID') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(d ->> 'ID' AS BIGINT) END))))::BIGINT AS sites
+        CASE WHEN json_type(d, '$.ID') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(d ->> 'ID' AS BIGINT) END
+    ))))::BIGINT AS sites
 FROM listed GROUP BY run_at, country_code"""
 
 NUMBERED = """
@@ -143,7 +144,8 @@ def _gold(prefix: str) -> dict[str, tuple[str, str]]:
         ),
         "gold_kpis": (
             f"""SELECT count(DISTINCT location_id) AS total_charging_stations,
-                avg(power_kw)::DECIMAL(11, 6) AS average_connector_power_kw, count(DISTINCT operator) AS unique_operators
+                avg(power_kw)::DECIMAL(11, 6) AS average_connector_power_kw,
+                count(DISTINCT operator) AS unique_operators
             FROM {pairs}""",
             "total_charging_stations",
         ),
@@ -284,7 +286,8 @@ FROM loaded ANTI JOIN stored USING (source_location_id)"""
 CONNECTOR_UPSERT_IDEMPOTENT = f"""
 WITH {NUMBERED}, {_CONNECTORS},
 stored AS (
-    SELECT connector_id, struct_pack(connector_type, power_type, voltage, amperage, power_kw) AS ratings, created, modified
+    SELECT connector_id, struct_pack(connector_type, power_type, voltage, amperage, power_kw) AS ratings,
+        created, modified
     FROM charger_connector QUALIFY row_number() OVER (PARTITION BY connector_id ORDER BY processed DESC) = 1
 ),
 loaded AS (

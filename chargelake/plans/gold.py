@@ -57,11 +57,12 @@ class GoldViews:
 
     def sizes(self) -> DataFrame:
         """Per view, its `row_count` and the `total` of its main count."""
-        summaries = (
-            self.read(name).selectExpr(f"'{name}' AS view_name", "count(*) AS row_count", f"nvl(sum({count}), 0) AS total")
-            for name, count in VIEWS.items()
-        )
-        return reduce(DataFrame.union, summaries)
+
+        def size(name: str) -> DataFrame:
+            total = f"coalesce(sum({VIEWS[name]}), 0) AS total"
+            return self.read(name).selectExpr(f"'{name}' AS view_name", "count(*) AS row_count", total)
+
+        return reduce(DataFrame.union, map(size, VIEWS))
 
     def _count_by_state(self) -> str:
         chargers = self._chargers("charger_type", charger_type_sql("power_type"), CHARGER_TYPE_LABELS)
@@ -92,12 +93,15 @@ class GoldViews:
             FROM ({stations})"""
 
     def _chargers(self, category: str, classify: str, labels: Sequence[str], needs_evse: bool = False) -> str:
-        """SQL for each location with its number of `chargers` in each category that it has."""
+        """SQL for each location with its number of `chargers` in each category that it has.
+
+        The categories are columns until after the join, so that counting and joining share one shuffle.
+        """
         counts = {f"count_{place}": sql_string(label) for place, label in enumerate(labels)}
-        stations = self._stations({name: f"count_if({classify} = {label})" for name, label in counts.items()}, needs_evse)
+        sums = {name: f"count_if({classify} = {label})" for name, label in counts.items()}
         pairs = ", ".join(f"{label}, {name}" for name, label in counts.items())
         return f"""
-            SELECT * FROM ({stations})
+            SELECT * FROM ({self._stations(sums, needs_evse)})
             LATERAL VIEW stack({len(labels)}, {pairs}) categories AS {category}, chargers WHERE chargers > 0"""
 
     def _stations(self, sums: Mapping[str, str], needs_evse: bool = False) -> str:
@@ -128,37 +132,37 @@ def _published(spark: SparkSession, data_dir: str, name: str, through_evse: bool
 
 
 def gold_count_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chargers per state, city and current type."""
+    """US chargers per state, city and current type: 'AC', 'DC' or 'Unknown'."""
     return _published(spark, data_dir, "gold_count_by_state")
 
 
 def gold_count_by_state_through_evse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chargers per state, city and current type, each counted where its EVSE stands."""
+    """US chargers per state, city and current type, each counted where its EVSE stands."""
     return _published(spark, data_dir, "gold_count_by_state", through_evse=True)
 
 
 def gold_count_by_power_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chargers per power band, state and operator."""
+    """US chargers per power band, state and operator. Only connectors whose EVSE is stored count."""
     return _published(spark, data_dir, "gold_count_by_power_details")
 
 
 def gold_count_by_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chargers per power band for the whole country."""
+    """US chargers per power band. A connector of unknown power falls into the top band."""
     return _published(spark, data_dir, "gold_count_by_power")
 
 
 def gold_commissioned_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Charging stations commissioned per month, in order of month."""
+    """US charging stations commissioned per month, in order of month. Every location row is a station."""
     return _published(spark, data_dir, "gold_commissioned_over_time")
 
 
 def gold_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of stations, the average connector power and the number of operators."""
+    """The US stations that have connectors, the average power of these, and the number of operators."""
     return _published(spark, data_dir, "gold_kpis")
 
 
 def gold_publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all views once and size them before and after a silver load."""
+    """Publish all five views once and size them before and after a silver load, which they follow by themselves."""
     data = Dataset(spark, data_dir)
     lake = lakehouse_from(data, "bronze", *ENTITIES)
     views = GoldViews(lake).publish()

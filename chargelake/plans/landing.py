@@ -111,7 +111,10 @@ def audit_responses(responses: DataFrame) -> DataFrame:
 
 
 def land_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the captured responses and return the lines as read back from the pull folders."""
+    """Land the captured responses and return the lines as read back from the pull folders.
+
+    Documents are landed whole, undeclared fields and repeats included, so that later jobs can be rerun from them.
+    """
     lake = Lakehouse.temporary(spark)
     land(lake, Dataset(spark, data_dir).responses)
     return read_landed(lake)
@@ -125,5 +128,5 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Good and failed responses per pull and country."""
+    """Good and failed responses per pull and country, and the documents they brought: was the pull complete?"""
     return audit_responses(Dataset(spark, data_dir).responses)

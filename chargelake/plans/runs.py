@@ -19,7 +19,9 @@ from chargelake.sources.files import Folder
 from chargelake.sources.lakehouse import Lakehouse
 
 
-def load_tables(lake: Lakehouse, tree: Folder, polygons: DataFrame, run_time: datetime, open_schema: bool = False) -> None:
+def load_tables(
+    lake: Lakehouse, tree: Folder, polygons: DataFrame, run_time: datetime, open_schema: bool = False
+) -> None:
     """Replace bronze from a tree of landed files and merge it into the silver tables."""
     if not bronze_table(lake).has_load(load_id_of(run_time)):
         load_bronze(lake, tree, run_time, open_schema)

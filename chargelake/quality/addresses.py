@@ -7,7 +7,7 @@ decides: among the spellings of a name within a country, the one that most sites
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelake.functions.text import composed, single_spaced, words_only
+from chargelake.functions.text import composed, single_spaced, title_cased, words_only
 from chargelake.operators.hot_keys import look_up
 from chargelake.operators.staging import measure, stage
 from chargelake.quality.spellings import most_used
@@ -15,55 +15,56 @@ from chargelake.sources.dataset import Dataset
 
 # Short forms of street types and what they stand for.
 STREET_TYPES = {
-    "Av": "Avenue",
-    "Ave": "Avenue",
-    "Blvd": "Boulevard",
-    "Cir": "Circle",
-    "Ct": "Court",
-    "Dr": "Drive",
-    "Hwy": "Highway",
-    "Ln": "Lane",
-    "Pkwy": "Parkway",
-    "Pl": "Place",
-    "Rd": "Road",
-    "Sq": "Square",
-    "St": "Street",
-    "Ter": "Terrace",
+    "av": "Avenue",
+    "ave": "Avenue",
+    "blvd": "Boulevard",
+    "cir": "Circle",
+    "ct": "Court",
+    "dr": "Drive",
+    "hwy": "Highway",
+    "ln": "Lane",
+    "pkwy": "Parkway",
+    "pl": "Place",
+    "rd": "Road",
+    "sq": "Square",
+    "st": "Street",
+    "ter": "Terrace",
 }
 
+_SHORT_STREET_TYPE = rf"(?i)(?<= )({'|'.join(STREET_TYPES)})\.?\z"
 _STATE_CODE = r"^\p{L}{2,3}\z"
+_ZIP_PLUS_FOUR = r"^(\d{5}) ?-? ?(\d{4})\z"
+_CANADIAN_POSTCODE = r"^([A-Z]\d[A-Z])-?(\d[A-Z]\d)\z"
 
 
-def standard_street(street: Column) -> Column:
-    """A street line in title case with single spaces, and with a street type at its end written out."""
-    tidy = single_spaced(street)
-    # Mixed case is left alone: it may be meant, as in McAdam.
-    cased = F.when((tidy == F.upper(tidy)) | (tidy == F.lower(tidy)), F.initcap(tidy)).otherwise(tidy)
-    last_word = r"(?<= )(\p{L}+)\.?\z"
-    long_forms = F.create_map(*(F.lit(word) for pair in STREET_TYPES.items() for word in pair))
-    long_form = F.try_element_at(long_forms, F.initcap(F.regexp_extract(tidy, last_word, 1)))
-    return F.coalesce(F.regexp_replace(cased, F.lit(last_word), long_form), cased)
+def standard_street(street: str) -> Column:
+    """A single-spaced street line in title case, with a short street type at its end written out."""
+    long_forms = F.map_from_arrays(F.lit(list(STREET_TYPES)), F.lit(list(STREET_TYPES.values())))
+    long_form = F.try_element_at(long_forms, F.lower(F.regexp_extract(street, _SHORT_STREET_TYPE, 1)))
+    return F.regexp_replace(title_cased(street), F.lit(_SHORT_STREET_TYPE), F.coalesce(long_form, F.lit("")))
 
 
-def standard_postcode(postcode: Column) -> dict[str, Column]:
-    """`postal_code` in upper case, with the four extra digits of a ZIP+4 code split off as `postal_extension`."""
-    tidy, zip_plus_four = F.upper(single_spaced(postcode)), r"^(\d{5}) ?-? ?(\d{4})\z"
-    return {
-        "postal_code": F.regexp_replace(F.regexp_replace(tidy, zip_plus_four, "$1"), r"^([A-Z]\d[A-Z])-?(\d[A-Z]\d)\z", "$1 $2"),
-        "postal_extension": F.nullif(F.regexp_extract(tidy, zip_plus_four, 2), F.lit("")),
-    }
+def standard_postcode(postcode: str) -> Column:
+    """A single-spaced postcode in upper case: five digits in the US, two groups of three in Canada."""
+    return F.regexp_replace(F.regexp_replace(F.upper(postcode), _ZIP_PLUS_FOUR, "$1"), _CANADIAN_POSTCODE, "$1 $2")
 
 
 def standard_places(places: DataFrame) -> DataFrame:
     """Add `city` and `county` to distinct rows of `country`, `raw_city`, `raw_county` and their `sites`."""
-    tidy = {name: single_spaced(composed(f"raw_{name}")) for name in ("city", "county")}
-    places = stage(places.withColumns(tidy))
-    named = places
-    for name in tidy:
-        spellings = places.groupBy("country", name).agg(F.sum("sites").alias("sites"))
-        usual = spellings.groupBy("country", words_only(name).alias("key")).agg(most_used(name, "sites").alias(name))
-        named = look_up(named.withColumn("key", words_only(name)).drop(name), usual.where("key != ''"), ["country", "key"])
-    return _with_state_codes_written_out(stage(named.drop("key")))
+    tidy = stage(places.withColumns({name: single_spaced(composed(f"raw_{name}")) for name in ("city", "county")}))
+    named = tidy
+    for name in ("city", "county"):
+        keyed = named.withColumn("key", words_only(name)).drop(name)
+        named = look_up(keyed, _usual_spellings(tidy, name), ["country", "key"]).drop("key")
+    return _with_state_codes_written_out(stage(named))
+
+
+def _usual_spellings(places: DataFrame, name: str) -> DataFrame:
+    """Per country and `key`, which ignores case and punctuation, the spelling that most sites use."""
+    spellings = places.groupBy("country", name).agg(F.sum("sites").alias("sites"))
+    usual = spellings.groupBy("country", words_only(name).alias("key")).agg(most_used(name, "sites").alias(name))
+    cased = F.when(F.col(name).rlike(_STATE_CODE), F.col(name)).otherwise(title_cased(name))
+    return usual.where("key != ''").withColumn(name, cased)
 
 
 def _with_state_codes_written_out(places: DataFrame) -> DataFrame:
@@ -73,45 +74,44 @@ def _with_state_codes_written_out(places: DataFrame) -> DataFrame:
     such evidence an ambiguous code stays as it is.
     """
     is_code = F.col("county").rlike(_STATE_CODE)
-    initial = F.lower(F.substring("county", 1, 1)).alias("initial")
-    codes = places.where(is_code).select("country", initial, "county").distinct()
-    in_full = places.where(~is_code).select("country", initial, F.col("county").alias("state"), "city", "sites")
+    initial = "lower(left(county, 1)) AS initial"
+    codes = places.where(is_code).selectExpr("country", initial, "county").distinct()
+    in_full = places.where(~is_code).selectExpr("country", initial, "county AS state", "city", "sites")
     fitting = codes.join(in_full.select("country", "initial", "state").distinct(), ["country", "initial"])
     fitting = measure(fitting.where("lower(state) LIKE regexp_replace(lower(county), '(.)', '$1%')").drop("initial"))
 
     only_fit = fitting.rows.groupBy("country", "county").agg(F.expr("IF(count(*) = 1, min(state), NULL) AS only_fit"))
     evidence = in_full.join(fitting.for_join(), ["country", "state"]).groupBy("country", "county", "city")
-    resolved = look_up(places, evidence.agg(most_used("state", "sites").alias("by_city")), ["country", "county", "city"])
-    resolved = look_up(resolved, only_fit, ["country", "county"])
+    by_city = evidence.agg(most_used("state", "sites").alias("by_city"))
+    resolved = look_up(look_up(places, by_city, ["country", "county", "city"]), only_fit, ["country", "county"])
     return resolved.withColumn("county", F.coalesce("by_city", "only_fit", "county")).drop("by_city", "only_fit")
 
 
 def standardise_addresses(locations: DataFrame) -> DataFrame:
     """Each location row's country, state, city, street, second address line and postcode in standard form."""
     place = ["country", "raw_county", "raw_city"]
-    rows = locations.select(
-        "location_id",
-        "source_location_id",
-        "name",
-        "address",
-        "postal_code",
-        F.upper(single_spaced("country_code")).alias("country"),
-        F.col("county").alias("raw_county"),
-        F.col("city").alias("raw_city"),
-    ).fillna("", place)
+    rows = locations.withColumn("country", F.upper(single_spaced("country_code")))
+    rows = rows.withColumnsRenamed({"county": "raw_county", "city": "raw_city"}).fillna("", place)
     places = standard_places(rows.groupBy(*place).agg(F.count_distinct("source_location_id").alias("sites")))
     second_line = F.expr("IF(startswith(address, name), substring(address, length(name) + 1), NULL)")
-    return look_up(rows, places.drop("sites"), place).select(
+    tidy = {"street": composed("name"), "unit": second_line, "postal_code": "postal_code"}
+    placed = look_up(rows, places.drop("sites"), place)
+    return placed.withColumns({name: single_spaced(text) for name, text in tidy.items()}).select(
         "location_id",
+        "source_location_id",
         F.nullif("country", F.lit("")).alias("country_code"),
         "county",
         "city",
-        standard_street(composed("name")).alias("street"),
-        single_spaced(second_line).alias("unit"),
-        *(value.alias(name) for name, value in standard_postcode(F.col("postal_code")).items()),
+        standard_street("street").alias("street"),
+        "unit",
+        standard_postcode("postal_code").alias("postal_code"),
+        F.nullif(F.regexp_extract("postal_code", _ZIP_PLUS_FOUR, 2), F.lit("")).alias("postal_extension"),
     )
 
 
 def address_standardisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored addresses in standard spelling, so that reports do not split one place into several groups."""
+    """Stored addresses in standard spelling, so that reports do not split one place into several groups.
+
+    Case, spacing and Unicode form are evened out, and street types and state codes are written out.
+    """
     return standardise_addresses(Dataset(spark, data_dir).locations)

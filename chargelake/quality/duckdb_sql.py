@@ -23,7 +23,8 @@ def _profile(name: str, kind: str) -> str:
     text = f"count(*) FILTER ({name} = ''), max(length({name}))" if kind == "string" else "NULL, NULL"
     finite = f"({name}::DOUBLE) FILTER (isfinite({name}::DOUBLE))"
     numbers = f"min{finite}, max{finite}" if kind in ("bigint", "double") else "NULL, NULL"
-    return f"SELECT '{name}', count(*), count(*) - count({name}), count(DISTINCT {name}), {text}, {numbers} FROM bronze_poi"
+    counts = f"count(*), count(*) - count({name}), count(DISTINCT {name})"
+    return f"SELECT '{name}', {counts}, {text}, {numbers} FROM bronze_poi"
 
 
 _BRONZE_COLUMNS = {field.name: field.dataType.simpleString() for field in DECLARED_COLUMNS} | {

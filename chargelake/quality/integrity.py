@@ -15,7 +15,8 @@ from chargelake.sources.dataset import Dataset
 def _as_checks(totals: DataFrame, **checks: tuple[str, str]) -> DataFrame:
     """One row per check, from SQL for how many of a group's rows are checked and how many fail."""
     rows = (
-        f"struct('{name}' AS check_name, nvl(sum({checked}), 0) AS checked_rows, nvl(sum({failing}), 0) AS failing_rows)"
+        f"""struct('{name}' AS check_name,
+            coalesce(sum({checked}), 0) AS checked_rows, coalesce(sum({failing}), 0) AS failing_rows)"""
         for name, (checked, failing) in checks.items()
     )
     return totals.selectExpr(f"array({', '.join(rows)}) AS checks").selectExpr("inline(checks)")
@@ -25,7 +26,9 @@ def _link_checks(parent: str, parents: DataFrame, child: str, children: DataFram
     """Parents without children and children without parents, from one count per key instead of two joins."""
     key = f"{parent}_id"
     sides = parents.selectExpr(key, "true AS is_parent").union(children.selectExpr(key, "false"))
-    per_key = sides.groupBy(key).agg(F.expr("count_if(is_parent) AS parents"), F.expr("count_if(!is_parent) AS children"))
+    per_key = sides.groupBy(key).agg(
+        F.expr("count_if(is_parent) AS parents"), F.expr("count_if(NOT is_parent) AS children")
+    )
     checks = {
         f"{parent}_without_{child}": ("parents", "IF(children = 0, parents, 0)"),
         f"{child}_without_{parent}": ("children", "IF(parents = 0, children, 0)"),
@@ -37,7 +40,18 @@ def _repeat_check(name: str, rows: DataFrame, key: str) -> DataFrame:
     return _as_checks(rows.groupBy(key).count(), **{name: ("count", f"IF({key} IS NULL, 0, count - 1)")})
 
 
+def _connector_id_checks(connectors: DataFrame) -> DataFrame:
+    """Connectors without an id, and those whose id also has a row from a later load."""
+    loads = connectors.groupBy("connector_id", "processed").count().groupBy("connector_id")
+    return _as_checks(
+        loads.agg(F.sum("count").alias("copies"), F.max_by("count", "processed").alias("latest")),
+        connector_null_id=("copies", "IF(connector_id IS NULL, copies, 0)"),
+        connector_repeated_id=("copies", "IF(connector_id IS NULL, 0, copies - latest)"),
+    )
+
+
 def link_audit(network: Network) -> DataFrame:
+    """The four checks for a row without children or without its parent."""
     return _link_checks("location", network.locations, "evse", network.evses).union(
         _link_checks("evse", network.evses, "connector", network.connectors)
     )
@@ -45,17 +59,11 @@ def link_audit(network: Network) -> DataFrame:
 
 def integrity_audit(network: Network) -> DataFrame:
     """Per check of keys and links, the number of rows checked and the number that fail."""
-    per_load = network.connectors.groupBy("connector_id", "processed").count()
-    per_id = per_load.groupBy("connector_id").agg(F.sum("count").alias("copies"), F.max_by("count", "processed").alias("latest"))
     parts = (
         link_audit(network),
         _repeat_check("location_repeated_source", network.locations, "source_location_id"),
         _repeat_check("evse_repeated_source", network.evses, "source_evse_id"),
-        _as_checks(
-            per_id,
-            connector_null_id=("copies", "IF(connector_id IS NULL, copies, 0)"),
-            connector_repeated_id=("copies", "IF(connector_id IS NULL, 0, copies - latest)"),
-        ),
+        _connector_id_checks(network.connectors),
     )
     return reduce(DataFrame.union, parts)
 
@@ -69,18 +77,17 @@ def require_parents(network: Network) -> None:
 
 def compare_matches(network: Network) -> DataFrame:
     """Per state, the connectors that the gold views' direct id match puts there, against those really there."""
-    places = network.locations.select("location_id", F.struct("country_code", "county", "source_location_id").alias("place"))
+    places = network.locations.selectExpr("location_id", "struct(country_code, county, source_location_id) AS place")
     per_evse = network.connectors.groupBy("evse_id").agg(F.count("*").alias("connectors"))
     evses = network.evses.select("evse_id", "location_id")
     direct = per_evse.join(places.toDF("evse_id", "direct"), "evse_id", "left").join(evses, "evse_id", "left")
     with_evse = HotKeys.find(evses, ["location_id"]).look_up(direct.where("location_id IS NOT NULL"), places, "inner")
     same_site = "IF(place.source_location_id = direct.source_location_id, connectors, 0)"
-    counted = direct.where("direct IS NOT NULL").selectExpr(
-        "direct AS place", "connectors AS direct_count", "0L AS true_count", "0L AS same_site_count"
-    )
-    counted = counted.union(with_evse.selectExpr("place", "0L", "connectors", same_site))
-    sums = (F.sum(name).alias(name) for name in counted.columns[1:])
-    return counted.groupBy("place.country_code", "place.county").agg(*sums)
+    as_matched = direct.where("direct IS NOT NULL").selectExpr("direct AS place", "connectors AS direct_count")
+    as_linked = with_evse.selectExpr("place", "connectors AS true_count", f"{same_site} AS same_site_count")
+    states = as_matched.unionByName(as_linked, allowMissingColumns=True).groupBy("place.country_code", "place.county")
+    counts = ("direct_count", "true_count", "same_site_count")
+    return states.agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
 
 
 def preview_location_merge(bronze: DataFrame, locations: DataFrame, evses: DataFrame) -> DataFrame:

@@ -50,6 +50,7 @@ def path_changes(lines: DataFrame, text: str, month: Column) -> DataFrame:
     kinds = F.nullif(F.concat_ws(",", *names), F.lit(""))
     seen = measure(tallies.agg(kinds.alias("kinds")), months=F.collect_set(F.unix_date("month")))
 
+    # Each month's kinds are the new ones of that month and the old ones of the next.
     months = F.lit(sorted(seen.metrics["months"])).cast("array<int>")
     place = F.array_position(months, F.unix_date("month")).cast("int")
     as_new = seen.rows.where(place > 1).selectExpr("month", "path", "NULL AS old_kinds", "kinds AS new_kinds")
@@ -57,8 +58,13 @@ def path_changes(lines: DataFrame, text: str, month: Column) -> DataFrame:
     as_old = seen.rows.where(next_month.isNotNull()).select(next_month, "path", "kinds", F.lit(None))
     compared = as_new.union(as_old).groupBy("month", "path")
     compared = compared.agg(F.max("old_kinds").alias("old_kinds"), F.max("new_kinds").alias("new_kinds"))
-    change = "CASE WHEN old_kinds IS NULL THEN 'added' WHEN new_kinds IS NULL THEN 'removed' ELSE 'retyped' END AS change"
-    return compared.where("old_kinds IS DISTINCT FROM new_kinds").selectExpr("month", "path", change, "old_kinds", "new_kinds")
+    return compared.where("old_kinds IS DISTINCT FROM new_kinds").selectExpr(
+        "month",
+        "path",
+        "CASE WHEN old_kinds IS NULL THEN 'added' WHEN new_kinds IS NULL THEN 'removed' ELSE 'retyped' END AS change",
+        "old_kinds",
+        "new_kinds",
+    )
 
 
 def _json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +78,10 @@ def json_tree_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One schema across all landed files."""
+    """One schema across all landed files: every field path, its type and how often it is filled.
+
+    Every document counts, so a field that occurs once is found too.
+    """
     return infer_paths(_json_lines(spark, data_dir), "line_text")
 
 

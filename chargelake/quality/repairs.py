@@ -1,11 +1,8 @@
 """Repairs of coordinates and power ratings."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chargelake.functions.charging import THREE_PHASE
+from chargelake.functions.charging import THREE_PHASE, VOLTS_TIMES_AMPS_KW
 from chargelake.operators.hot_keys import look_up
 from chargelake.operators.reduce import exact_median
 from chargelake.operators.zones import NO_ZONE, ZoneIndex
@@ -18,10 +15,18 @@ _READINGS = {
     "sign_flipped": ("latitude", "-longitude"),
 }
 
+# Ways to find a connector's power, as SQL that is null where they do not apply, in the order they are tried.
+_POWER_SOURCES = {
+    "stated": "IF(power_kw > 0, double(power_kw), NULL)",
+    "electrical": f"{VOLTS_TIMES_AMPS_KW} * IF(power_type = '{THREE_PHASE}', sqrt(3), 1)",
+    "median": "median",
+}
+
 
 def repair_coordinates(locations: DataFrame, zones: ZoneIndex) -> DataFrame:
     """Take the first reading of each location's coordinates that lies in a zone; else it is 'unresolved'."""
-    rows = locations.selectExpr("location_id", "latitude", "longitude", "string(NULL) AS repair", "string(NULL) AS timezone")
+    undecided = ("string(NULL) AS repair", "string(NULL) AS timezone")
+    rows = locations.selectExpr("location_id", "latitude", "longitude", *undecided)
     for name, (latitude, longitude) in _READINGS.items():
         reading = rows.selectExpr("*", f"IF(repair IS NULL, {latitude}, NULL) AS north", f"{longitude} AS east")
         rows = zones.with_zone(reading, "north", "east").selectExpr(
@@ -36,16 +41,13 @@ def repair_coordinates(locations: DataFrame, zones: ZoneIndex) -> DataFrame:
 
 def fill_power(connectors: DataFrame) -> DataFrame:
     """Each connector's power and how it was found: 'stated', 'electrical', its plug's 'median', or 'none'."""
-    stated = F.col("power_kw") > 0
-    medians = exact_median(connectors.where(stated), ["connector_type"], "power_kw").drop("weight")
-    phases = F.when(F.col("power_type") == THREE_PHASE, math.sqrt(3)).otherwise(1.0)
-    electrical = F.expr("IF(voltage > 0 AND amperage > 0, double(voltage) * amperage / 1000, NULL)") * phases
-    method = F.when(stated, "stated").when(electrical.isNotNull(), "electrical").when(F.col("median").isNotNull(), "median")
-    return look_up(connectors, medians, ["connector_type"]).select(
+    medians = exact_median(connectors.where("power_kw > 0"), ["connector_type"], "power_kw").drop("weight")
+    first_that_applies = " ".join(f"WHEN {value} IS NOT NULL THEN '{name}'" for name, value in _POWER_SOURCES.items())
+    return look_up(connectors, medians, ["connector_type"]).selectExpr(
         "connector_id",
         "processed",
-        F.coalesce(F.when(stated, F.col("power_kw").cast("double")), electrical, "median").alias("filled_kw"),
-        method.otherwise("none").alias("method"),
+        f"coalesce({', '.join(_POWER_SOURCES.values())}) AS filled_kw",
+        f"CASE {first_that_applies} ELSE 'none' END AS method",
     )
 
 

@@ -27,7 +27,8 @@ def canonical_operators(locations: DataFrame) -> DataFrame:
     spellings = locations.where("operator IS NOT NULL").groupBy("operator")
     counted = spellings.agg(F.count_distinct("source_location_id").alias("sites"))
     keyed = stage(counted.withColumn("match_key", operator_match_key("operator")))
-    names = keyed.where("match_key != ''").groupBy("match_key").agg(most_used("operator", "sites").alias("canonical_name"))
+    alike = keyed.where("match_key != ''").groupBy("match_key")
+    names = alike.agg(most_used("operator", "sites").alias("canonical_name"))
     return look_up(keyed, names, ["match_key"]).select("operator", "match_key", "canonical_name", "sites")
 
 

@@ -35,7 +35,9 @@ FROM shares QUALIFY place <= 5"""
 
 CUMULATIVE_GROWTH = f"""
 WITH {SITES},
-opened AS (SELECT country_code, date_trunc('month', commissioned)::DATE AS since FROM sites WHERE commissioned IS NOT NULL),
+opened AS (
+    SELECT country_code, date_trunc('month', commissioned)::DATE AS since FROM sites WHERE commissioned IS NOT NULL
+),
 months AS (
     SELECT country_code, unnest(generate_series(min(since), max(since), INTERVAL 1 MONTH))::DATE AS month
     FROM opened GROUP BY country_code
@@ -60,7 +62,8 @@ offers AS (
     WHERE source_location_id IS NOT NULL AND connector_type IS NOT NULL
 ),
 weighed AS (
-    SELECT *, count(DISTINCT site) OVER () AS everyone, count(*) OVER (PARTITION BY plug) / everyone AS single FROM offers
+    SELECT *, count(DISTINCT site) OVER () AS everyone, count(*) OVER (PARTITION BY plug) / everyone AS single
+    FROM offers
 ),
 subsets AS (
     SELECT site, everyone, [plug] AS plugs, single AS by_chance FROM weighed
@@ -78,7 +81,8 @@ WITH notes AS (
 ),
 {zones_of("notes", "addressinfo_latitude", "addressinfo_longitude")}
 SELECT zone_name AS timezone,
-    hour(try_strptime(usercomments_datecreated, '%Y-%m-%dT%H:%M:%SZ') + to_minutes(utc_offset_minutes))::INT AS local_hour,
+    hour(try_strptime(usercomments_datecreated, '%Y-%m-%dT%H:%M:%SZ') + to_minutes(utc_offset_minutes))::INT
+        AS local_hour,
     count(*) AS comments, avg(usercomments_rating) AS average_rating
 FROM notes JOIN zones ON north = addressinfo_latitude AND east = addressinfo_longitude
 WHERE regexp_full_match(usercomments_datecreated, '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\dZ') AND local_hour IS NOT NULL

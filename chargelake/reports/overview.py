@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chargelake.functions.times import months_from
 from chargelake.network import CONNECTOR_COUNT, DC_COUNT, MAX_KW, TOTAL_KW, TOTAL_KW_TYPE, Network, sites
+from chargelake.operators.hot_keys import HotKeys
 from chargelake.operators.joins import join_null_safe
 from chargelake.sources.dataset import Dataset
 from chargelake.sources.lakehouse import Lakehouse
@@ -15,10 +16,10 @@ def summarise_sites(network: Network) -> DataFrame:
     """One row per site with its charge points, connectors and installed power."""
     totals = {"connector_count": CONNECTOR_COUNT, "dc_count": DC_COUNT, "total_kw": TOTAL_KW, "max_kw": MAX_KW}
     owners = network.locations.select("location_id", "source_location_id")
-    points = network.evses.select("location_id", "source_evse_id").join(owners, "location_id")
+    points = HotKeys.find(network.evses, ["location_id"]).look_up(network.evses, owners, "inner")
     points = points.groupBy("source_location_id").agg(F.count_distinct("source_evse_id").alias("evse_count"))
-    described = network.sites_with_totals(["country_code", "operator"], totals)
-    summary = described.join(points, "source_location_id", "left").fillna(0, ["evse_count", "connector_count", "dc_count"])
+    summary = network.sites_with_totals(["country_code", "operator"], totals).join(points, "source_location_id", "left")
+    summary = summary.fillna(0, ["evse_count", "connector_count", "dc_count"])
     columns = ("site_id", "source_location_id", "country_code", "operator", "evse_count", *totals)
     return summary.select(*columns).withColumn("total_kw", F.col("total_kw").cast(TOTAL_KW_TYPE))
 
@@ -30,7 +31,8 @@ def store_site_summary(lake: Lakehouse, network: Network) -> Table:
     is by the tidied code, and the exact one stays a column.
     """
     code = F.upper(F.trim("country_code"))
-    summary = summarise_sites(network).withColumn("country", F.when(code.rlike(r"^[A-Z]{2,3}\z"), code).otherwise("other"))
+    country = F.when(code.rlike(r"^[A-Z]{2,3}\z"), code).otherwise("other")
+    summary = summarise_sites(network).withColumn("country", country)
     return lake.table("gold", "site_summary", partition_by=["country"]).replace(summary)
 
 
@@ -98,5 +100,5 @@ def operator_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cumulative_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly growth of each country's network."""
+    """The monthly growth of each country's network, empty months included, with running total and yearly change."""
     return monthly_growth(Dataset(spark, data_dir).locations)

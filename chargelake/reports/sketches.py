@@ -42,7 +42,8 @@ def power_quantiles(connectors: DataFrame) -> DataFrame:
     """Per plug and current type: the connectors with a power, and its approximate median and upper quantiles."""
     groups = connectors.where("power_kw IS NOT NULL").groupBy("connector_type", "power_type")
     quantiles = F.percentile_approx("power_kw", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return groups.agg(F.count("*").alias("connectors"), *(quantiles[i].alias(name) for i, name in enumerate(_QUANTILES)))
+    named = (quantiles[place].alias(name) for place, name in enumerate(_QUANTILES))
+    return groups.agg(F.count("*").alias("connectors"), *named)
 
 
 def add_daily_sketches(lake: Lakehouse, deliveries: DataFrame) -> Table:

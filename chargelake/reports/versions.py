@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargelake.functions.charging import OPERATIONAL, PLANNED, point_count
-from chargelake.functions.times import MICROS_PER_HOUR, instant, leading_date, months_from, utc_date, utc_midnight, utc_month
+from chargelake.functions.times import (
+    MICROS_PER_HOUR,
+    instant,
+    leading_date,
+    months_from,
+    utc_date,
+    utc_midnight,
+    utc_month,
+)
 from chargelake.operators.hot_keys import HotKeys, look_up
 from chargelake.operators.reduce import first_per_key, last_per_key
 from chargelake.operators.staging import measure
@@ -26,15 +34,14 @@ _MONTH_END = record(country_code=STRING, status=STRING, sites=BIGINT, points=BIG
 
 def diff_at_cut_off(feed: DataFrame, cut_off: datetime) -> DataFrame:
     """Each site's last version before the cut-off against its last one since, field by field."""
-    sides = feed.select("id", *VERSION_ORDER, *_COMPARED_FIELDS, (F.col("fetched_at") < instant(cut_off)).alias("is_old"))
+    is_old = F.col("fetched_at") < instant(cut_off)
     version, place = F.struct("delivery_id", *_COMPARED_FIELDS), F.struct(*VERSION_ORDER)
-    pairs = sides.groupBy("id").agg(
-        F.max_by(version, F.when(F.col("is_old"), place)).alias("old"),
-        F.max_by(version, F.when(~F.col("is_old"), place)).alias("new"),
+    pairs = feed.groupBy("id").agg(
+        F.max_by(version, F.when(is_old, place)).alias("old"), F.max_by(version, F.when(~is_old, place)).alias("new")
     )
     differing = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in _COMPARED_FIELDS)
-    compared = pairs.selectExpr("*", f"IF(old IS NULL OR new IS NULL, '', concat_ws(',', {differing})) AS changed_fields")
-    return compared.selectExpr(
+    changed_fields = F.expr(f"IF(old IS NULL OR new IS NULL, '', concat_ws(',', {differing}))")
+    return pairs.withColumn("changed_fields", changed_fields).selectExpr(
         "id",
         "old.delivery_id AS old_delivery_id",
         "new.delivery_id AS new_delivery_id",
@@ -77,12 +84,14 @@ def month_end_states(feed: DataFrame) -> DataFrame:
     )
     # After this a site has at most one row per month, so the window is small for every site.
     states = last_per_key(versions, ["id", "since"], VERSION_ORDER)
-    spans = states.withColumn("until", F.add_months(F.lead("since").over(Window.partitionBy("id").orderBy("since")), -1))
-    spans = spans.groupBy("since", "until", "country_code", "status").agg(F.count("*").alias("sites"), F.sum("points").alias("points"))
+    next_state = F.lead("since").over(Window.partitionBy("id").orderBy("since"))
     last_month = feed.agg(utc_month(F.max("fetched_at"))).scalar()
-    closed = spans.withColumn("until", F.coalesce("until", last_month))
-    months = closed.withColumn("month", F.explode(months_from("since", "until")))
-    return months.groupBy("month", "country_code", "status").agg(F.sum("sites").alias("sites"), F.sum("points").alias("points"))
+    spans = states.withColumns({"until": F.coalesce(F.add_months(next_state, -1), last_month), "sites": F.lit(1)})
+    # Equal spans are added up before they are spread over their months.
+    sums = [F.sum(name).alias(name) for name in ("sites", "points")]
+    totals = spans.groupBy("since", "until", "country_code", "status").agg(*sums)
+    months = totals.withColumn("month", F.explode(months_from("since", "until")))
+    return months.groupBy("month", "country_code", "status").agg(*sums)
 
 
 def rebuild_month_ends(lake: Lakehouse, feed: DataFrame, months: Collection[date] | None = None) -> None:
@@ -91,7 +100,8 @@ def rebuild_month_ends(lake: Lakehouse, feed: DataFrame, months: Collection[date
     if months is not None:
         states = states.where(F.col("month").isin(list(months)))
     states.write.partitionBy("month").parquet(written.path)
-    names = {name for name in written.names() if name.startswith("month=")} | {f"month={month}" for month in months or ()}
+    names = {name for name in written.names() if name.startswith("month=")}
+    names |= {f"month={month}" for month in months or ()}
     lake.folder("gold", "month_end_network").replace_children({name: written / name for name in names})
 
 
@@ -115,7 +125,9 @@ def availability_per_operator(feed: DataFrame) -> DataFrame:
     end = F.least("until", utc_midnight(F.add_months("month", 1)))
     pieces = pieces.withColumn("micros", F.unix_micros(end) - F.unix_micros(start)).where("micros > 0")
     operational = F.when(F.col("status") == OPERATIONAL, F.col("micros")).otherwise(0)
-    per_site = pieces.groupBy("operator", "month", "id").agg(F.sum("micros").alias("observed"), F.sum(operational).alias("operational"))
+    per_site = pieces.groupBy("operator", "month", "id").agg(
+        F.sum("micros").alias("observed"), F.sum(operational).alias("operational")
+    )
     hours = (
         (F.sum(F.col(name).cast("decimal(20,0)")).cast("double") / MICROS_PER_HOUR).alias(f"{name}_hours")
         for name in ("observed", "operational")
@@ -142,12 +154,12 @@ def openings_of_planned_sites(feed: DataFrame) -> DataFrame:
 
 
 def site_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry as it stood on 1 April 2025 against its latest state."""
+    """The registry as it stood on 1 April 2025 against its latest state, with the fields that differ per site."""
     return diff_at_cut_off(Dataset(spark, data_dir).feed, _CUT_OFF)
 
 
 def connection_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A change feed of the connectors of every site."""
+    """A change feed of the connectors that were added, removed or altered from one version of a site to the next."""
     return connection_changes(Dataset(spark, data_dir).feed)
 
 
@@ -164,5 +176,5 @@ def operator_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def planned_site_openings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Planned sites followed until they open."""
+    """Planned sites followed until they open, with the delay against the planned date in days."""
     return openings_of_planned_sites(Dataset(spark, data_dir).feed)

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -13,6 +14,10 @@ def records(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def table_rows(folder: str, name: str) -> list[dict]:
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
 def duckdb_on(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()
@@ -23,6 +28,14 @@ def duckdb_on(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(folder: str, sql: str) -> list[tuple]:
+    return duckdb_on(folder).sql(sql).fetchall()
+
+
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     expected = duckdb_on(folder).sql(sql)
     assert frame.columns == list(expected.columns)
