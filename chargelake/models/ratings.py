@@ -9,7 +9,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +25,9 @@ log = logging.getLogger(__name__)
 # Power above this is taken for a mistake, such as watts entered as kilowatts.
 MOST_KW = 1000
 
-# Plugs beyond this many commonest ones share a category with unseen plugs.
+# Each of this many commonest plugs is an input of its own. To the model, rarer ones look like unseen plugs.
 _MOST_PLUGS = 64
-_TREE_SETTINGS = {"labelCol": "target", "weightCol": "count", "maxDepth": 9, "maxBins": 128, "seed": 0}
+_TREE_SETTINGS = {"labelCol": "target", "weightCol": "count", "maxDepth": 10, "maxBins": 128, "seed": 0}
 _MISSING = -1.0
 
 
@@ -74,10 +74,9 @@ class RatingModel(ABC):
         if not examples.count:
             return None
         commonest = examples.rows.groupBy("plug").sum("count").orderBy(F.desc("sum(count)"), "plug").limit(_MOST_PLUGS)
-        plugs = [row.plug for row in commonest.collect()]
         steps = [
-            StringIndexerModel.from_labels(plugs, "plug", "plug_number", handleInvalid="keep"),
-            VectorAssembler(inputCols=["plug_number", *self._inputs()], outputCol="features"),
+            CountVectorizerModel.from_vocabulary([row.plug[0] for row in commonest.collect()], "plug", "plug_flags"),
+            VectorAssembler(inputCols=["plug_flags", *self._inputs()], outputCol="features"),
             self.learner(),
         ]
         return Pipeline(stages=steps).fit(examples.rows)
@@ -109,7 +108,7 @@ class RatingModel(ABC):
         numbers = (F.coalesce(number.cast("double"), F.lit(_MISSING)) for number in self.numbers())
         known = {
             "held_out": F.expr("coalesce(connector_id % 5 = 0, false)"),
-            "plug": F.expr("concat_ws('=', 'plug', connector_type)"),
+            "plug": F.expr("array(concat_ws('=', 'plug', connector_type))"),
             self.label: self.label_value(),
         }
         return connectors.withColumns(known | dict(zip(self._inputs(), numbers)))

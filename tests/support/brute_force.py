@@ -157,7 +157,7 @@ def routes(dc_sites: list[Point]) -> list[tuple]:
     pairs = [(a, b, distance_km(centre_of(a, 0.5), centre_of(b, 0.5))) for a in sizes for b in sizes]
     hops = least_costs(origin, [(a, b, 1) for a, b, length in pairs if length <= 400])
     lengths = least_costs(origin, [(a, b, length) for a, b, length in pairs if length <= 400])
-    return [(*cell, size, hops.get(cell), float(lengths[cell]) if cell in hops else None) for cell, size in sizes.items()]
+    return [(*cell, size, hops.get(cell), lengths.get(cell)) for cell, size in sizes.items()]
 
 
 def placements(sites: list[Point], dc_sites: list[Point]) -> list[tuple]:
