@@ -8,6 +8,7 @@ from chargelake.geo.spots import SPOT, spots_of
 from chargelake.network import CONNECTOR_COUNT, TOTAL_KW, TOTAL_KW_TYPE, Network, located
 from chargelake.operators.graphs import shortest_paths
 from chargelake.operators.grid import grid_cell, join_in_reach, with_cell_centre
+from chargelake.operators.parallel import dealt_out
 from chargelake.operators.proximity import PointIndex
 from chargelake.operators.staging import measure, stage
 
@@ -46,13 +47,13 @@ def dc_routes(network: Network, range_km: float = 400.0) -> DataFrame:
     """Per half-degree cell with DC sites: the fewest hops and the least distance from the densest such cell."""
     dc_sites = network.located_sites_with_dc().where("has_dc")
     areas = dc_sites.groupBy(*grid_cell(_AREA_DEGREES)).agg(F.count("*").alias("dc_sites"))
-    areas = stage(areas.selectExpr("*", f"cell_y * {int(360 / _AREA_DEGREES) + 1}L + cell_x AS vertex"))
-    origin = areas.orderBy(F.desc("dc_sites"), "cell_y", "cell_x").limit(1)
-    centres = with_cell_centre(areas, _AREA_DEGREES).select("vertex", *SPOT)
-    hops = join_in_reach(centres, centres, range_km).selectExpr(
+    areas = measure(areas.selectExpr("*", f"cell_y * {int(360 / _AREA_DEGREES) + 1}L + cell_x AS vertex"))
+    origin = areas.rows.orderBy(F.desc("dc_sites"), "cell_y", "cell_x").limit(1)
+    centres = with_cell_centre(areas.rows, _AREA_DEGREES).select("vertex", *SPOT)
+    hops = join_in_reach(dealt_out(centres, "vertex", work=areas.count), centres, range_km).selectExpr(
         "vertex", "near.vertex AS neighbour", "1 AS hops", "distance_km AS route_km"
     )
-    return areas.join(shortest_paths(origin, hops, ["hops", "route_km"]), "vertex", "left").drop("vertex")
+    return areas.rows.join(shortest_paths(origin, hops, ["hops", "route_km"]), "vertex", "left").drop("vertex")
 
 
 def place_new_chargers(network: Network, picks: int = 10, kilometres: float = 25.0) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from chargelake.functions.sphere import AXES, chord, great_circle_km_sql, squared_chord_sql, unit_vector_sql
 from chargelake.operators.hot_keys import look_up
-from chargelake.settings import SHUFFLE_TASKS
 
 _GRID_LINES = {"cell_y": "latitude", "cell_x": "longitude"}
 
@@ -44,8 +43,7 @@ def join_in_reach(points: DataFrame, sparse: DataFrame, kilometres: float) -> Da
     offered = placed.selectExpr("*", f"explode(array({steps})) AS _step")
     offered = offered.selectExpr(*placed.columns, f"{_cube_sql('_near_', side, shift=-0.5)} + _step AS _cube")
 
-    dealt = points.repartition(SHUFFLE_TASKS.of(points.sparkSession), *points.columns)
-    probes = dealt.selectExpr("*", *unit_vector_sql("_own_")).selectExpr("*", f"{_cube_sql('_own_', side)} AS _cube")
+    probes = points.selectExpr("*", *unit_vector_sql("_own_")).selectExpr("*", f"{_cube_sql('_own_', side)} AS _cube")
     apart = squared_chord_sql("_own_", "_near_")
     pairs = look_up(probes, offered, ["_cube"], "inner").where(f"{apart} <= {chord(kilometres) ** 2!r}D")
     return pairs.selectExpr(*points.columns, "near", f"{great_circle_km_sql(apart)} AS distance_km")

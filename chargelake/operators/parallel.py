@@ -1,14 +1,28 @@
-"""Run independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
+"""Ways to keep all of the cluster's cores busy."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from chargelake.settings import RANGE_ROWS, SHUFFLE_TASKS
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Return the steps' results in order. All steps end before the first failure is raised."""
+    """Run independent Spark actions side by side and return their results. All end before a failure is raised."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def dealt_out(rows: DataFrame, key: Column | str, work: int | None = None) -> DataFrame:
+    """Shuffle rows whose work is out of proportion to their bytes, which adaptive execution would merge into few tasks.
+
+    If the `work` is known, as a number of rows, a small amount gets no more tasks than there are cores.
+    """
+    spark = rows.sparkSession
+    tasks = SHUFFLE_TASKS.of(spark)
+    if work is not None:
+        tasks = min(tasks, max(spark.sparkContext.defaultParallelism, work // RANGE_ROWS.of(spark)))
+    return rows.repartition(tasks, key)

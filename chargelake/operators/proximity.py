@@ -4,7 +4,8 @@ Points are numbered along a Hilbert curve. Each 32 in a row form a group, each 3
 group, and so on, so groups are equally full however unevenly the points lie (Kamel and Faloutsos,
 "On Packing R-trees", 1993). Each level is a DataFrame of bounding boxes. A search joins its probes
 to one level after another and keeps only the groups that can still matter. Levels that are
-measured to be small are broadcast; the others are joined by shuffle.
+measured to be small are broadcast. The others are joined by shuffle, where adaptive execution
+splits a group that very many probes reach.
 """
 
 import math
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from chargelake.functions.sphere import AXES, chord, great_circle_km_sql, squared_chord_sql, unit_vector_sql
 from chargelake.operators.curve import with_curve_position
 from chargelake.operators.numbering import number_rows
+from chargelake.operators.parallel import dealt_out
 from chargelake.operators.staging import Measured, measure
-from chargelake.settings import SHUFFLE_TASKS
 
 # Points and groups are numbered as in a heap: the root is node 1, and a node's parent is its number without
 # the last five bits. A row of any level is its parent's number, `node`, and its own facts in the struct `entry`.
@@ -75,7 +76,7 @@ class PointIndex:
 
     def pairs_within(self, probes: DataFrame, kilometres: float) -> DataFrame:
         """Each probe with every point in reach: the probe's columns, the struct `point` and `distance_km`."""
-        reach, search = _squared_reach(kilometres), _start(probes)
+        reach, search = _squared_reach(kilometres), self._start(probes)
         for level in self._levels:
             search = _descend(search, level.groups).where(f"{_TO_NEAREST} <= {reach}")
         return _as_pairs(_descend(search, self._leaves).where(f"{_TO_POINT} <= {reach}"), probes.columns)
@@ -92,7 +93,7 @@ class PointIndex:
         tighter = f"least(bound, nth_value(to_sample, {count}) IGNORE NULLS OVER ({samples})) AS bound"
         probe = ["id", *(f"probe_{axis}" for axis in AXES)]
 
-        search = self._with_first_bound(_start(probes), probe, count, _squared_reach(kilometres))
+        search = self._with_first_bound(self._start(probes), probe, count, _squared_reach(kilometres))
         for level in self._levels:
             groups = _descend(search, level.groups).where(f"{_TO_NEAREST} <= {in_bound}")
             to_sample = f"IF(entry.id = id, NULL, {_TO_POINT}) AS to_sample"
@@ -109,7 +110,7 @@ class PointIndex:
         A group wholly in reach adds its pre-aggregated totals and is not opened, so a probe in a
         crowd looks only at the points near the rim of its circle.
         """
-        reach, search, parts = _squared_reach(kilometres), _start(probes), []
+        reach, search, parts = _squared_reach(kilometres), self._start(probes), []
         for level in self._levels:
             search = _descend(search, level.groups).where(f"{_TO_NEAREST} <= {reach}")
             if level.narrowest <= 2 * chord(kilometres):
@@ -140,7 +141,7 @@ class PointIndex:
         anchor = F.expr(f"coalesce(anchor, IF({narrow}, entry.id, NULL))")
         linked = F.expr(f"anchor IS NOT NULL AND any({close}) OVER (PARTITION BY id, anchor)")
 
-        search, parts = _start(probes).selectExpr("*", "bigint(NULL) AS anchor"), []
+        search, parts = self._start(probes).selectExpr("*", "bigint(NULL) AS anchor"), []
         for level in self._levels:
             search = _descend(search, level.groups).where(may_hold)
             if level.narrowest <= chord(kilometres):
@@ -151,6 +152,10 @@ class PointIndex:
         parts.append(found.selectExpr("id AS a", "coalesce(anchor, entry.id) AS b"))
         return reduce(DataFrame.union, parts).where("a != b")
 
+    def _start(self, probes: DataFrame) -> DataFrame:
+        """The probes at the root, dealt evenly to the tasks so that those of a crowd are shared out."""
+        return _at_root(dealt_out(probes, "id", work=self._leaves.count).selectExpr("*", *unit_vector_sql("probe_")))
+
     def _with_first_bound(self, search: DataFrame, probe: Sequence[str], count: int, reach: str) -> DataFrame:
         """The probes, at the root, each with a `bound` from the group of points in which it would lie on the curve."""
         search = with_curve_position(search, "curve")
@@ -200,12 +205,6 @@ def _squared_reach(kilometres: float | None) -> str:
     return "double('inf')" if kilometres is None else f"{chord(kilometres) ** 2!r}D"
 
 
-def _start(probes: DataFrame) -> DataFrame:
-    """The probes at the root, dealt evenly to the tasks so that those of a crowd are shared out."""
-    dealt = probes.repartition(SHUFFLE_TASKS.of(probes.sparkSession), "id")
-    return _at_root(dealt.selectExpr("*", *unit_vector_sql("probe_")))
-
-
 def _at_root(probes: DataFrame) -> DataFrame:
     """With a literal here, Spark would plan a nested loop over the root's 32 entries instead of a hash join."""
     return probes.selectExpr("*", "id * 0L + 1 AS node")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelake.operators.hot_keys import look_up
+from chargelake.operators.parallel import dealt_out
 from chargelake.operators.staging import Measured, measure
 
 # The time zone of a point that lies in no polygon or has no usable coordinates.
@@ -79,7 +80,7 @@ def _pieces(edges: DataFrame) -> DataFrame:
     centre = (f"((grid_{line} + 0.5D) / {_CELLS_PER_DEGREE})" for line in ("row", "column"))
     reachable = f"IF({on_border}, filter(edges, edge -> edge.last_column >= grid_column), NULL)"
     return cells.where(f"{on_border} OR {_is_inside('edges', *centre)}").selectExpr(
-        f"{_cell('grid_row', 'grid_column')} AS _cell", f"struct(zone, {reachable} AS edges) AS piece"
+        "grid_row", "grid_column", f"struct(zone, {reachable} AS edges) AS piece"
     )
 
 
@@ -91,8 +92,10 @@ class ZoneIndex:
 
     @classmethod
     def build(cls, polygons: DataFrame) -> "ZoneIndex":
-        pieces = _pieces(_edges(polygons))
-        return cls(measure(pieces.groupBy("_cell").agg(F.expr("sort_array(collect_list(piece)) AS _pieces"))))
+        """Cut the polygons along the grid. One shuffle by grid row serves all steps."""
+        pieces = _pieces(dealt_out(_edges(polygons), "grid_row", work=_GRID_WIDTH))
+        cells = pieces.groupBy("grid_row", "grid_column").agg(F.expr("sort_array(collect_list(piece)) AS _pieces"))
+        return cls(measure(cells.selectExpr(f"{_cell('grid_row', 'grid_column')} AS _cell", "_pieces")))
 
     def with_zone(self, points: DataFrame, latitude: str, longitude: str, name: str = "zone") -> DataFrame:
         """Add the containing polygon's `zone_name`, `polygon_id` and `utc_offset_minutes` as a struct.

@@ -17,7 +17,7 @@ from chargelake.functions.ids import source_id
 from chargelake.functions.times import instant, iso_instant, leading_date
 from chargelake.operators.merge import conform
 from chargelake.operators.numbering import RunningTotal
-from chargelake.operators.parallel import in_parallel
+from chargelake.operators.parallel import dealt_out, in_parallel
 from chargelake.operators.reduce import first_per_key
 from chargelake.operators.staging import Measured, measure
 from chargelake.operators.zones import ZoneIndex
@@ -69,6 +69,8 @@ INPUTS = {
     "connector": ("last_evse_id", "uuid", "numberofpoints", *CONNECTOR_FIELDS.values(), "created"),
 }
 
+_POINTS_PER_RUN = 2_000
+
 
 def with_ids(rows: DataFrame | Measured, wanted: Sequence[str] = ("location_id", "last_evse_id")) -> DataFrame:
     """Add `location_id` and `last_evse_id`, or those of them that are wanted.
@@ -93,10 +95,15 @@ def numbered_bronze(bronze: DataFrame, entities: Sequence[str]) -> DataFrame:
 
 
 def with_points(numbered: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per charge point, with its `point_no`, `evse_id` and `source_evse_id`."""
+    """One row per charge point, with its `point_no`, `evse_id` and `source_evse_id`.
+
+    Tasks get equal runs of EVSE ids rather than equal numbers of rows, so a site with very many points is shared out.
+    """
     explode = "explode_outer" if keep_empty else "explode"
     counted = numbered.withColumn("points", point_count("numberofpoints"))
-    points = counted.selectExpr("*", f"{explode}(IF(points > 0, sequence(1L, points), NULL)) AS point_no")
+    runs = counted.selectExpr("*", f"{explode}(IF(points > 0, sequence(1L, points, {_POINTS_PER_RUN}), NULL)) AS run")
+    dealt = dealt_out(runs, F.expr(f"coalesce((last_evse_id - points + run) DIV {_POINTS_PER_RUN}, id)"))
+    points = dealt.selectExpr("*", f"{explode}(sequence(run, least(points, run + {_POINTS_PER_RUN - 1}))) AS point_no")
     ids = {"evse_id": F.expr("last_evse_id - points + point_no"), "source_evse_id": source_id("uuid", "point_no")}
     return points.withColumns(ids)
 

@@ -44,6 +44,9 @@ def _on_same_days(rows: DataFrame, deliveries: Measured) -> DataFrame:
 def _append_unseen(log: Journal, deliveries: Measured, batch_no: int) -> None:
     """Copies of a delivery share its fetch time, so only the log's rows of the same days need checking."""
     seen = _on_same_days(log.read(before=batch_no), deliveries).select("delivery_id")
+    if deliveries.is_small:
+        # Sifting the log through the batch first saves shuffling it.
+        seen = seen.join(deliveries.for_join(), "delivery_id", "left_semi")
     log.append(deliveries.rows.join(seen, "delivery_id", "left_anti"), batch_no)
 
 
