@@ -5,9 +5,9 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# 30 bits per axis resolve a few centimetres. They are taken five at a time, by table look-up.
+# 30 bits per axis resolve a few centimetres. They are taken three at a time, by table look-up.
 _BITS = 30
-_BITS_PER_STEP = 5
+_BITS_PER_STEP = 3
 
 # The curve for one bit per axis. The index is 4 * orientation + 2 * column bit + row bit;
 # the value is 4 * quadrant number + next orientation.
@@ -15,9 +15,9 @@ _QUADRANTS = (1, 4, 15, 8, 0, 14, 5, 9, 10, 13, 6, 3, 11, 7, 12, 2)
 
 
 def with_curve_position(points: DataFrame, name: str) -> DataFrame:
-    """Add the position of each row's `latitude` and `longitude`."""
+    """Add the position of each row's `latitude` and `longitude`. Its last two bits hold the curve's orientation."""
     side, last_cell = 2**_BITS_PER_STEP, 2**_BITS - 1
-    steps = F.from_json(F.lit(str(_step_table())), "array<int>")
+    steps = f"from_json('{_step_table()}', 'array<int>')"
     rows = points.selectExpr(
         "*",
         f"floor((longitude + 180) / 360 * {last_cell}) AS _column",
@@ -26,8 +26,9 @@ def with_curve_position(points: DataFrame, name: str) -> DataFrame:
     )
     for shift in reversed(range(0, _BITS, _BITS_PER_STEP)):
         column, row = (f"(shiftright({axis}, {shift}) & {side - 1})" for axis in ("_column", "_row"))
-        step = F.get(steps, F.expr(f"int((({name} & 3) * {side} + {column}) * {side} + {row})"))
-        rows = rows.withColumn(name, F.expr(f"shiftleft({name} & ~3L, {2 * _BITS_PER_STEP})") + step)
+        step = f"get({steps}, int((({name} & 3) * {side} + {column}) * {side} + {row}))"
+        # If the position could be null, joins would push a test for that, with all steps written out, into the scan.
+        rows = rows.withColumn(name, F.expr(f"coalesce(shiftleft({name} & ~3L, {2 * _BITS_PER_STEP}) + {step}, 0)"))
     return rows.drop("_column", "_row")
 
 

@@ -4,11 +4,12 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargelake.functions.text import quoted_name, sql_string
+from chargelake.operators.hot_keys import look_up
 from chargelake.sources.dataset import Dataset
 
 # The bronze columns that loads and reports group or join by.
@@ -94,14 +95,16 @@ def heavy_values(table: DataFrame, columns: Sequence[str], share: float) -> Data
     A first scan keeps a fixed number of candidates per column (Misra and Gries), which is sure to
     include every such value. A second scan counts only these, so distinct values are never shuffled.
     """
-    candidates = table.stat.freqItems(list(columns), share / 2).first()
+    cell = ["column_name", "key_value"]
 
-    def cell(name: str, values: list) -> Column:
-        is_candidate = F.col(name).isin([value for value in values if value is not None])
-        return F.struct(F.lit(name).alias("name"), F.when(is_candidate, F.col(name).cast("string")).alias("value"))
+    def unpivoted(rows: DataFrame, as_type: str) -> DataFrame:
+        pairs = ", ".join(f"{sql_string(name)}, CAST({quoted_name(name)} AS {as_type})" for name in columns)
+        return rows.selectExpr(f"stack({len(columns)}, {pairs})").toDF(*cell)
 
-    cells = table.select(F.inline(F.array(*map(cell, columns, candidates)))).toDF("column_name", "key_value")
-    counts = cells.where("key_value IS NOT NULL").groupBy(cells.columns).agg(F.count("*").alias("estimated_rows"))
+    shortlists = unpivoted(table.stat.freqItems(list(columns), share / 2).toDF(*columns), "ARRAY<STRING>")
+    candidates = shortlists.withColumn("key_value", F.explode("key_value"))
+    occurrences = look_up(unpivoted(table, "STRING"), candidates, cell, "left_semi")
+    counts = occurrences.groupBy(cell).agg(F.count("*").alias("estimated_rows"))
     return counts.where(f"estimated_rows / {max(table.count(), 1)} >= {share}D")
 
 
