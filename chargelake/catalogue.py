@@ -1,4 +1,4 @@
-"""The named queries: every job and report as a function of a session and a folder of exported tables."""
+"""The named queries: every job and report as a function of a session and a folder of tables."""
 
 import inspect
 import pkgutil

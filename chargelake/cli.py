@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from chargelake import schemas
 from chargelake.catalogue import named_queries
 from chargelake.operators.zones import ZoneIndex
-from chargelake.plans import bronze, gold, landing, maintenance, runs, silver
+from chargelake.plans import bronze, gold, landing, maintenance, runs, silver, stable_merges
+from chargelake.quality.bronze_checks import validate
 from chargelake.session import build_session
 from chargelake.sources.files import Folder
 from chargelake.sources.json_tree import stream_lines
@@ -73,11 +74,25 @@ def _bronze(options: Options) -> None:
     bronze.load_bronze(lake, _tree(lake, options), options.run_time, options.open_schema)
 
 
+def _validate(options: Options) -> None:
+    """Split the bronze table into valid and invalid rows, and log the failures per rule."""
+    lake = _lake(options)
+    validate(lake, bronze.bronze_table(lake).read())
+
+
 def _silver(options: Options) -> None:
     """Merge the bronze table into the silver tables."""
     silver.SilverLoad(_lake(options), options.run_time, _polygons(options)).run()
 
 
+def _merge_stable(options: Options) -> None:
+    """Merge the bronze table into the site and connector tables that are keyed by the source's own ids."""
+    lake = _lake(options)
+    rows = bronze.bronze_table(lake).read()
+    stable_merges.merge_sites(lake, rows, options.run_time)
+    stable_merges.merge_connectors(lake, rows, options.run_time)
+
+
 def _gold(options: Options) -> None:
     """Publish the gold views and show their sizes."""
     gold.GoldViews(_lake(options), options.country, options.through_evse).publish().sizes().show(truncate=False)
@@ -114,7 +129,7 @@ def _stream(options: Options) -> None:
 
 
 def _query(options: Options) -> None:
-    """Run a named query on a folder of exported tables."""
+    """Run a named query on a lakehouse or on a folder of exported tables."""
     queries = named_queries()
     if options.name not in queries:
         raise SystemExit(f"there is no query {options.name!r}; the command 'list' names them all")
@@ -152,7 +167,7 @@ _ARGUMENTS = {
     "--inbox": {"required": True, "help": "the folder to watch: JSON files for bronze_ingest, else Parquet deliveries"},
     "--every": {"help": "an interval such as '1 minute'; without it the job takes what is there and ends"},
     "name": {"help": "the query's name"},
-    "--data": {"required": True, "help": "a folder with one <table>.parquet per input table"},
+    "--data": {"required": True, "help": "a lakehouse's root, or a folder with one <table>.parquet per input table"},
     "--output": {"help": "a new folder for the result; without it the first rows are shown"},
 }
 
@@ -163,7 +178,9 @@ _COMMANDS = {
     "refresh": (_refresh, *_LOAD, "--tree", "--polygons", "--country", "--open-schema"),
     "land": (_land, *_LAKE, "--responses"),
     "bronze": (_bronze, *_LOAD, "--tree", "--open-schema"),
+    "validate": (_validate, *_LAKE),
     "silver": (_silver, *_LOAD, "--polygons"),
+    "merge-stable": (_merge_stable, *_LOAD),
     "gold": (_gold, *_LAKE, "--country", "--through-evse"),
     "close-missing": (_close_missing, *_LOAD),
     "compact": (_compact, *_LOAD),

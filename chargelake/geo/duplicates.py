@@ -48,7 +48,11 @@ def surviving_sites(locations: DataFrame, metres: float = SAME_PLACE_METRES) ->
 
 
 def duplicate_site_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings within 50 metres of each other, with the evidence needed to tell whether they are duplicates."""
+    """Listings within 50 metres of each other, with the evidence needed to tell whether they are duplicates.
+
+    Each pair comes once, with its distance, the edit distance of the names, and whether the operators are
+    equal.
+    """
     return close_pairs(Dataset(spark, data_dir).locations)
 
 

@@ -71,5 +71,9 @@ def _scores(combinations: DataFrame) -> DataFrame:
 
 
 def connector_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All connectors, ranked by how implausible their ratings are, as a work list for correcting them."""
+    """All connectors, ranked by how implausible their ratings are, as a work list for correcting them.
+
+    What is usual for a plug is learnt from the table itself. `reason` names the rating that stands out, if one
+    does.
+    """
     return rank_by_surprise(Dataset(spark, data_dir).connectors)

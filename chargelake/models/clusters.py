@@ -33,10 +33,16 @@ def segment_sites(network: Network, segments: int = 6) -> DataFrame:
 
 
 def service_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sites divided into 16 compact service regions, each with a centre."""
+    """All sites divided into 16 compact service regions, each with a centre.
+
+    Every located site belongs to the nearest centre. The same sites always give the same regions.
+    """
     return divide_into_regions(Dataset(spark, data_dir).locations)
 
 
 def site_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six kinds of site, learnt from size, power and share of DC connectors."""
+    """Six kinds of site, learnt from size, power and share of DC connectors.
+
+    Only connectors with a positive power count. The three features are scaled to weigh alike.
+    """
     return segment_sites(Network.read(spark, data_dir))

@@ -59,5 +59,8 @@ def _national_forecast(totals: Mapping[str, float]) -> list[float]:
 
 
 def forecast_commissioning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast for 2024 in each US state, beside what followed."""
+    """The monthly forecast of new sites for 2024 in each US state, beside what followed.
+
+    Only sites commissioned before 2024 are learnt from, so the comparison is a fair test.
+    """
     return forecast_year(Dataset(spark, data_dir).locations, 2024)

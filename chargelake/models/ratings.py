@@ -164,10 +164,18 @@ class PowerModel(RatingModel):
 
 
 def predict_power_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A current type for every connector, also for those that the gold views count as unknown."""
+    """A current type for every connector, also for those that the gold views count as unknown.
+
+    It is learnt from plug, voltage, amperage and power. Connectors marked `held_out` are not learnt from, and
+    the error on them is logged.
+    """
     return CurrentTypeModel().train_and_score(Lakehouse.temporary(spark), Dataset(spark, data_dir).connectors)
 
 
 def predict_power_kw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of every connector's power, also where the stated one is missing or implausible."""
+    """An estimate of every connector's power, also where the stated one is missing or implausible.
+
+    It is learnt from plug, current type, voltage and amperage. Connectors marked `held_out` are not learnt
+    from, and the error on them is logged.
+    """
     return PowerModel().train_and_score(Lakehouse.temporary(spark), Dataset(spark, data_dir).connectors)

@@ -3,7 +3,7 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake.functions.charging import SOURCE_NAME
@@ -72,7 +72,9 @@ def load_bronze(lake: Lakehouse, tree: Folder, run_time: datetime, open_schema:
     # Lines are parsed once and staged. An accepted one keeps only the form that is read again.
     unneeded = ("file_path", "document" if open_schema else "line")
     slimmed = {name: F.expr(f"IF(accepted, NULL, {name})") for name in unneeded}
-    parsed = stage(parse_lines(read_lines(tree)).withColumns(slimmed))
+    lines, counts = parse_lines(read_lines(tree)).withColumns(slimmed), Observation()
+    parsed = stage(lines.observe(counts, F.count("*").alias("lines"), F.count_if("accepted").alias("accepted")))
+    log.info("read %s: %s", tree.path, counts.get)
     accepted = parsed.where("accepted")
     documents = _with_undeclared_fields(accepted) if open_schema else accepted.select("document.*")
 
@@ -83,7 +85,7 @@ def load_bronze(lake: Lakehouse, tree: Folder, run_time: datetime, open_schema:
         lambda: quarantine.replace(rejected_lines(parsed), load_id),
     )
     table.publish(draft)
-    log.info("load %s has replaced %s from %s", load_id, table.name, tree.path)
+    log.info("load %s has replaced %s", load_id, table.name)
     return table
 
 
@@ -120,7 +122,11 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_load_open_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load bronze with the schema found from the files and describe the columns it got."""
+    """Load bronze with the schema found from the files and describe the columns it got.
+
+    Fields that the source adds reach the table without a change of code. Each row is a document column, with
+    its stored type and the number of rows that fill it.
+    """
     lake = Lakehouse.temporary(spark)
     tree = restored_tree(lake, Dataset(spark, data_dir))
     return column_fill(load_bronze(lake, tree, AS_OF, open_schema=True).read())

@@ -62,7 +62,11 @@ def export_sites(lake: Lakehouse, bronze: DataFrame) -> Table:
 
 
 def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed, in whatever schema it is stored, with no struct or array left."""
+    """The feed, in whatever schema it is stored, with no struct or array left.
+
+    Columns are named by their path. A delivery gives one row per combination of a connection, a comment and a
+    tag of that comment, and at least one.
+    """
     return flatten(Dataset(spark, data_dir).read("poi_feed"))
 
 
@@ -75,10 +79,16 @@ def flatten_chosen_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that each site of the feed would produce in a load."""
+    """The bronze and EVSE rows that each site of the feed would produce, told before a load runs.
+
+    Flattening multiplies a site's arrays, so a few sites can fill much of bronze. `flat_share` shows which.
+    """
     return fanout_per_site(Dataset(spark, data_dir).feed)
 
 
 def renest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export bronze as nested JSON documents and return them as read back."""
+    """Undo the flattening: export bronze as one nested JSON document per site, and return these as read back.
+
+    Connections and comments are listed once each, in order of id. Those without an id are left out.
+    """
     return export_sites(Lakehouse.temporary(spark), Dataset(spark, data_dir).bronze).read()

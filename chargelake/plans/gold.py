@@ -132,7 +132,11 @@ def _published(spark: SparkSession, data_dir: str, name: str, through_evse: bool
 
 
 def gold_count_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """US chargers per state, city and current type: 'AC', 'DC' or 'Unknown'."""
+    """US chargers per state, city and current type: 'AC', 'DC' or 'Unknown'.
+
+    As in all gold views, a charger is a connector row, texts are compared exactly, and null is a group of its
+    own.
+    """
     return _published(spark, data_dir, "gold_count_by_state")
 
 

@@ -128,5 +128,9 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Good and failed responses per pull and country, and the documents they brought: was the pull complete?"""
+    """Good and failed responses per pull and country, and the documents they brought: was the pull complete?
+
+    Every response counts as `bad_status`, `bad_body` or `accepted`. `repeated_bodies` shows retries that
+    brought the same text again, and `sites` the distinct ids among the documents.
+    """
     return audit_responses(Dataset(spark, data_dir).responses)

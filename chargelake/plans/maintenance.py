@@ -124,7 +124,10 @@ def decommission_missing_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse the location and EVSE copies that flattening left in silver, and describe the surviving EVSEs."""
+    """Collapse the location and EVSE copies that flattening left in silver, and describe the surviving EVSEs.
+
+    The lowest id of each site and charge point survives. Children move to it, and no connector row is lost.
+    """
     lake = lakehouse_from(Dataset(spark, data_dir), *ENTITIES)
     compact(lake, AS_OF)
     return compaction_report(lake)

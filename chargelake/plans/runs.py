@@ -69,14 +69,22 @@ def run_summary(views: GoldViews) -> DataFrame:
 
 
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a new lakehouse from the captured responses and return its chargers per state."""
+    """Build a new lakehouse from the captured responses and return its chargers per state.
+
+    Landing, bronze, silver and gold run in order. All pulls count, so a site gives rows each time it was
+    fetched.
+    """
     data = Dataset(spark, data_dir)
     views = run_from_responses(Lakehouse.temporary(spark), data.responses, data.polygons, AS_OF)
     return views.read("gold_count_by_state")
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh filled silver tables from landed files, with a stop and a restart before gold."""
+    """Refresh filled silver tables from landed files, with a stop and a restart before gold.
+
+    The restart finds all merges done and repeats none. The one row of the result holds the sizes of the tables
+    and the gold KPIs.
+    """
     data = Dataset(spark, data_dir)
     lake = lakehouse_from(data, *ENTITIES)
     tree = restored_tree(lake, data)

@@ -44,7 +44,11 @@ def apply_connector_changes(lake: Lakehouse, run_time: datetime, country: str =
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored counts per state before and after bronze is merged into the connectors."""
+    """The stored counts per state before and after bronze is merged into the connectors.
+
+    The counts are not computed again. Each connector row that the merge changed leaves its old group and enters
+    its new one.
+    """
     lake = lakehouse_from(Dataset(spark, data_dir), "bronze", "location", "connector")
     before = store_counts(lake).read().withColumnRenamed("charger_count", "count_before")
     SilverLoad(lake, AS_OF, targets=("connector",), record_changes=True).run()

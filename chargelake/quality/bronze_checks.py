@@ -115,10 +115,16 @@ def bronze_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def connector_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Connection ids whose bronze rows disagree, which keeping one row per id would hide."""
+    """Connection ids whose bronze rows disagree, which keeping one row per id would hide.
+
+    A variant is a distinct combination of site, plug, current type and ratings.
+    """
     return conflicting_connections(Dataset(spark, data_dir).bronze)
 
 
 def connector_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze reconciled with the connector load, per site."""
+    """Which of each site's connections reach the connector table, and why the others do not.
+
+    A connection is lost if its site has no charge points, or if a site with a lower id lists it too.
+    """
     return connection_losses(Dataset(spark, data_dir).bronze)

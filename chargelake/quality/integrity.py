@@ -109,16 +109,27 @@ def preview_location_merge(bronze: DataFrame, locations: DataFrame, evses: DataF
 
 
 def silver_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight checks of keys and links across the location, EVSE and connector tables."""
+    """Eight checks of keys and links across the location, EVSE and connector tables.
+
+    They count parents without children, children without parents, repeated source ids, and connector ids that
+    are null or superseded. A row may fail several.
+    """
     return integrity_audit(Network.read(spark, data_dir))
 
 
 def gold_join_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the gold views' direct id match departs from the hierarchy, per state."""
+    """How far the gold views' direct id match departs from the hierarchy, per state.
+
+    `direct_count` is what the views report, `true_count` follows each connector through its EVSE, and
+    `same_site_count` tells for how many connectors both ways lead to the same site.
+    """
     return compare_matches(Network.read(spark, data_dir))
 
 
 def location_id_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the location merge: which stored ids would pass to another site or go stale."""
+    """A dry run of the location merge: which stored ids would pass to another site or go stale.
+
+    `evse_rows` tells how many stored EVSEs point at each id. No table is changed.
+    """
     data = Dataset(spark, data_dir)
     return preview_location_merge(data.bronze, data.locations, data.evses)

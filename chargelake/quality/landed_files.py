@@ -72,7 +72,10 @@ def _json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_tree_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every JSON file of the archived landing tree with its counts of readable and corrupt lines."""
+    """Every JSON file of the archived landing tree with its counts of readable and corrupt lines.
+
+    A line is readable if it is one JSON object, whatever its fields hold. Blank lines are skipped.
+    """
     tree = restored_tree(Lakehouse.temporary(spark), Dataset(spark, data_dir))
     return count_lines_per_file(read_lines(tree).withColumn("file_path", archived_path("file_path")))
 
@@ -86,5 +89,8 @@ def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fields that appear, vanish or change kind from one month's landed files to the next."""
+    """Fields that appear, vanish or change kind from one month's landed files to the next.
+
+    It warns of changes at the source before they spoil a load. The kinds are boolean, number and string.
+    """
     return path_changes(_json_lines(spark, data_dir), "line_text", utc_month("landed_at"))

@@ -52,11 +52,19 @@ def fill_power(connectors: DataFrame) -> DataFrame:
 
 
 def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored coordinates with swaps and lost longitude signs put right."""
+    """Stored coordinates with swaps and lost longitude signs put right.
+
+    The first reading that lies in a known time zone wins: as stored, swapped, or with the longitude negated. If
+    none does, the coordinates stay as they are.
+    """
     data = Dataset(spark, data_dir)
     return repair_coordinates(data.locations, ZoneIndex.build(data.polygons))
 
 
 def power_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Connector power with gaps filled, so that unknown power is not counted as ultra-rapid."""
+    """Connector power with gaps filled, so that unknown power is not counted as ultra-rapid.
+
+    Power that is missing or not positive is worked out from voltage and current, or else is the median of the
+    connectors with the same plug.
+    """
     return fill_power(Dataset(spark, data_dir).connectors)

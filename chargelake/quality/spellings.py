@@ -33,5 +33,9 @@ def canonical_operators(locations: DataFrame) -> DataFrame:
 
 
 def operator_name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A map from operator spellings to one name each, so that operator counts are not inflated."""
+    """A map from operator spellings to one name each, so that operator counts are not inflated.
+
+    Spellings belong together if they differ only in case, spacing, punctuation, Unicode form or legal form. The
+    one that most sites use names them all.
+    """
     return canonical_operators(Dataset(spark, data_dir).locations)

@@ -24,6 +24,10 @@ def comments_per_local_hour(bronze: DataFrame, zones: ZoneIndex) -> DataFrame:
 
 
 def comments_by_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At which local hours people comment, and how they rate."""
+    """At which local hours people comment, and how they rate.
+
+    Each comment counts once, however often flattening repeated it. Those without a valid time or a time zone
+    are left out.
+    """
     data = Dataset(spark, data_dir)
     return comments_per_local_hour(data.bronze, ZoneIndex.build(data.polygons))

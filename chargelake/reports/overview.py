@@ -85,20 +85,35 @@ def monthly_growth(locations: DataFrame) -> DataFrame:
 
 
 def site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one row per real site, split by country, and return the table as read back."""
+    """One row per real site with its charge points, connectors and installed power.
+
+    The summary is stored as a table split by country, and returned as read back.
+    """
     return store_site_summary(Lakehouse.temporary(spark), Network.read(spark, data_dir)).read().drop("country")
 
 
 def network_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Connectors, sites and installed power, with subtotals by country, state and city."""
+    """Connectors, sites and installed power, with subtotals by country, state and city.
+
+    Unlike gold, it covers all countries and follows each connector through its EVSE. `level` tells a subtotal
+    from a group whose name is null.
+    """
     return roll_up(Network.read(spark, data_dir))
 
 
 def operator_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five largest operators of each state and the market's concentration."""
+    """The five largest operators of each state and the market's concentration.
+
+    Size is counted in sites; those without an operator are left out. `concentration` is the sum of all
+    operators' squared shares, which is 1 for a monopoly.
+    """
     return leading_operators(Dataset(spark, data_dir).locations)
 
 
 def cumulative_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly growth of each country's network, empty months included, with running total and yearly change."""
+    """The monthly growth of each country's network, empty months included, with running total and yearly change.
+
+    Sites count in the month of `commissioned`. `yearly_growth` is the last twelve months' new sites as a share
+    of the total before them.
+    """
     return monthly_growth(Dataset(spark, data_dir).locations)

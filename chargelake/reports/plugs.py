@@ -51,10 +51,17 @@ def frequent_plug_sets(network: Network, min_support: Fraction = Fraction(1, 100
 
 
 def plug_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the mix of plugs and their typical power change with the year of commissioning."""
+    """How the mix of plugs and their typical power change with the year of commissioning.
+
+    A connector's year is that of its EVSE's location. The typical power is the exact median.
+    """
     return plug_mix_per_year(Network.read(spark, data_dir))
 
 
 def plug_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of plugs that at least one site in a hundred offers together."""
+    """The sets of plugs that at least one site in a hundred offers together.
+
+    `support` is the share of sites that offer the whole set. A `lift` above 1 means that its plugs come
+    together more often than by chance.
+    """
     return frequent_plug_sets(Network.read(spark, data_dir))

@@ -69,15 +69,24 @@ def rolling_sites(sketches: DataFrame) -> DataFrame:
 
 
 def approx_state_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quick distinct counts per state, straight from bronze."""
+    """Quick distinct counts of sites, connectors and operators per state, straight from bronze.
+
+    They need no silver load, and have a standard error below one percent.
+    """
     return estimate_per_state(Dataset(spark, data_dir).bronze)
 
 
 def approx_power_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of connector power, which outliers do not distort as they do the mean."""
+    """Quantiles of connector power, which outliers do not distort as they do the mean.
+
+    There is one row per plug and current type. A quantile's rank is off by about one part in ten thousand.
+    """
     return power_quantiles(Dataset(spark, data_dir).connectors)
 
 
 def approx_rolling_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's coverage over rolling windows, answered from stored daily sketches alone."""
+    """The distinct sites that the feed showed in the last 1, 7 and 30 days, to notice when its coverage drops.
+
+    All windows are answered from one small stored sketch per day, with a standard error below one percent.
+    """
     return rolling_sites(add_daily_sketches(Lakehouse.temporary(spark), Dataset(spark, data_dir).feed).read())

@@ -154,27 +154,44 @@ def openings_of_planned_sites(feed: DataFrame) -> DataFrame:
 
 
 def site_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry as it stood on 1 April 2025 against its latest state, with the fields that differ per site."""
+    """The registry as it stood on 1 April 2025 against its latest state, with the fields that differ per site.
+
+    A site is 'new', 'not_seen' since that day, 'changed' or 'unchanged'.
+    """
     return diff_at_cut_off(Dataset(spark, data_dir).feed, _CUT_OFF)
 
 
 def connection_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A change feed of the connectors that were added, removed or altered from one version of a site to the next."""
+    """A change feed of the connectors that were added, removed or altered from one version of a site to the next.
+
+    Connections are matched by id, whatever their place in the array. All those of a site's first version are
+    added.
+    """
     return connection_changes(Dataset(spark, data_dir).feed)
 
 
 def month_end_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the month-end snapshots of the network and return them as read back."""
+    """Month-end snapshots of the network: sites and charge points by country and status.
+
+    A site counts with its last version so far, however old that is. Each month is stored in a folder of its
+    own, so that one can be rebuilt alone.
+    """
     lake = Lakehouse.temporary(spark)
     rebuild_month_ends(lake, Dataset(spark, data_dir).feed)
     return read_month_ends(lake)
 
 
 def operator_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time-weighted share of each operator's sites that were operational, per month."""
+    """The time-weighted share of each operator's sites that were operational, per month.
+
+    Time in which a site was only planned does not count; any other status but 'Operational' is downtime.
+    """
     return availability_per_operator(Dataset(spark, data_dir).feed)
 
 
 def planned_site_openings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Planned sites followed until they open, with the delay against the planned date in days."""
+    """Planned sites followed until they open, with the delay against the planned date in days.
+
+    A site opens with its first operational version after its first planned one. Until then the delay is null.
+    """
     return openings_of_planned_sites(Dataset(spark, data_dir).feed)

@@ -1,4 +1,4 @@
-"""A folder of exported registry tables, one `<name>.parquet` each: the input of every named query."""
+"""The input of every named query: a folder with one `<name>.parquet` per table, or the root of a lakehouse."""
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -7,10 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chargelake import schemas
+from chargelake.sources.files import Folder
+from chargelake.sources.tables import current_files
 
 # The run time that named queries stamp on what they load, so that their results are repeatable.
 AS_OF = datetime(2025, 7, 1, tzinfo=UTC)
 
+# The tables that a lakehouse keeps, and their layers.
+_LAYERS = {
+    "bronze_poi": "bronze",
+    "charger_location": "silver",
+    "charger_evse": "silver",
+    "charger_connector": "silver",
+}
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -18,7 +28,8 @@ class Dataset:
     folder: str
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        in_lakehouse = name in _LAYERS and current_files(Folder(self.spark, f"{self.folder}/{_LAYERS[name]}/{name}"))
+        return in_lakehouse or f"{self.folder}/{name}.parquet"
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a table. With a declared schema, columns that the files lack come as typed nulls."""

@@ -50,6 +50,12 @@ class _Version:
         return StructType.fromJson(json.loads(self.folder.read_text(_SCHEMA_FILE)))
 
 
+def current_files(table_folder: Folder) -> str | None:
+    """The folder that holds a table's present content, if any was published."""
+    versions = _Version.all_published(table_folder)
+    return versions[-1].folder.path if versions else None
+
+
 @dataclass(frozen=True)
 class Draft:
     """The next content of a table. It can be checked and added to before `Table.publish` shows it to readers."""

@@ -52,7 +52,11 @@ class BronzeIngest(StreamJob):
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the archived files land in waves, restart the ingest for each, and return the rows it appended."""
+    """Append landed files to bronze as they arrive, instead of rereading the whole tree.
+
+    The archived files land in waves, and the ingest is restarted for each. Its rows are those of the bronze
+    load, with their file instead of a position and load metadata.
+    """
     lake, lines = Lakehouse.temporary(spark), Dataset(spark, data_dir).landed_lines
     # A file lands whole, with its first line, below the folder of its wave.
     waves = lines.groupBy("file_path").agg(F.min(wave_of(lines, "landed_at")).alias("wave"))

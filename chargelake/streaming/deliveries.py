@@ -117,7 +117,10 @@ class DailyActivity(StreamJob):
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Play the feed into a log that holds each delivery once, and list the log."""
+    """Play the feed into a log that holds each delivery once, and list the log.
+
+    The feed may send a delivery again at any later time. Different deliveries with equal content all stay.
+    """
     log = replay_feed(Lakehouse.temporary(spark), Dataset(spark, data_dir).feed, DeliveryLog)
     return log.selectExpr("delivery_id", "id", "fetched_at", "received_at", "statustype.title AS status")
 

@@ -129,13 +129,20 @@ class PowerBands(StreamJob):
 
 
 def stream_site_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Play the feed into a table of each site's newest version."""
+    """Play the feed into a table of each site's newest version.
+
+    Newest is by fetch time and then by delivery id, so the order of arrival does not matter.
+    """
     feed = Dataset(spark, data_dir).feed.drop("generalcomments", "usercomments")
     return replay_feed(Lakehouse.temporary(spark), feed, NewestSites)
 
 
 def stream_new_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Play the feed into a table of the sites that silver does not know yet."""
+    """Play the feed into a table of the sites that silver does not know yet.
+
+    Each is announced as it was first fetched, with its time zone. A late delivery that was fetched earlier
+    replaces the announcement.
+    """
     data = Dataset(spark, data_dir)
     job = partial(NewSites, locations=data.locations, zones=ZoneIndex.build(data.polygons))
     return replay_feed(Lakehouse.temporary(spark), with_fields(data.feed, "uuid", "operatorinfo", "addressinfo"), job)

@@ -185,11 +185,18 @@ def site_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Play the feed into a table of when each site stopped being operational and when it recovered."""
+    """Play the feed into a table of when each site stopped being operational and when it recovered.
+
+    An outage that still lasts has no end. A late delivery takes its place in time, and may split or shift
+    outages.
+    """
     return replay_feed(Lakehouse.temporary(spark), with_fields(Dataset(spark, data_dir).feed, "statustype"), Outages)
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Play the feed into a table of bursts of activity, which show editing sprees and flapping sources."""
+    """Play the feed into a table of bursts of activity, which show editing sprees and flapping sources.
+
+    A gap of more than 30 minutes between a site's deliveries starts a new burst. A late delivery may join two.
+    """
     feed = with_fields(Dataset(spark, data_dir).feed, "statustype")
     return replay_feed(Lakehouse.temporary(spark), feed, EditSessions)

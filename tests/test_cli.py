@@ -7,6 +7,8 @@ import pytest
 from chargelake.cli import main
 from chargelake.plans.gold import GoldViews
 from chargelake.plans.runs import run_summary
+from chargelake.plans.stable_merges import site_table
+from chargelake.reports.overview import site_summary
 from chargelake.streaming.bronze_ingest import BronzeIngest
 from tests.support.compare import assert_rows
 from tests.support.rows import response, write_tables, write_tree
@@ -36,10 +38,14 @@ def test_a_run_repeats_nothing_under_the_same_run_time_and_loads_again_under_a_n
 
 def test_layers_and_upkeep_run_one_by_one(lake, command, inputs, capsys):
     responses, polygons = inputs
-    for step in (["land", *responses], ["bronze"], ["silver", *polygons], ["close-missing"], ["compact"]):
+    for step in (["land", *responses], ["bronze"], ["validate"], ["silver", *polygons], ["merge-stable"]):
         command(*step)
+    command("close-missing")
+    command("compact")
     command("gold", "--country", "CA", "--through-evse")
     assert_rows(GoldViews(lake).read("gold_kpis"), [(1, None, 0)])
+    assert_rows(site_table(lake).read().select("source_location_id", "location_id"), [("u", 1)])
+    assert_rows(site_summary(lake.spark, lake.root.path).select("evse_count", "connector_count"), [(1, 2)])
 
     capsys.readouterr()
     command("superseded")
