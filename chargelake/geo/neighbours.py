@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelake.geo.spots import SPOT, spots_of
+from chargelake.geo.spots import SPOT
 from chargelake.network import Network, located_sites
 from chargelake.operators.graphs import connected_components
 from chargelake.operators.grid import join_in_reach, with_cube
-from chargelake.operators.hot_keys import HotKeys
-from chargelake.operators.proximity import PointIndex
+from chargelake.operators.hot_keys import look_up
+from chargelake.operators.proximity import Cover, PointIndex
 from chargelake.operators.staging import measure, stage
 from chargelake.sources.dataset import Dataset
 
@@ -35,19 +35,40 @@ def nearest_dc(network: Network, count: int = 3) -> DataFrame:
 
 
 def competition(locations: DataFrame, kilometres: float = 1.0) -> DataFrame:
-    """Per located site: the other sites in reach, those of rival operators, and the number of these operators."""
-    alike = "struct(latitude, longitude, operator) AS alike"
-    sites = measure(located_sites(locations, "operator").selectExpr("site_id", alike))
-    index = PointIndex.build(spots_of(sites.rows.select("site_id", "alike.*"), by=["operator"]))
-    in_reach = index.totals_within(index.points.drop("sites"), kilometres, by="operator", weight="sites")
-    is_rival = "kind IS NOT NULL AND kind IS DISTINCT FROM operator"
-    around = in_reach.groupBy("id", *SPOT, "operator").agg(
-        F.expr("sum(total) - 1 AS neighbours"),
-        F.expr(f"sum(IF({is_rival}, total, 0)) AS rival_sites"),
-        F.expr(f"count_if({is_rival}) AS rival_operators"),
+    """Per located site: the other sites in reach, those of rival operators, and the number of these operators.
+
+    Operators are numbered, and a set of them is held as bits, 64 to a `word`. So the operators of a
+    whole group of sites can be merged into a site's set in a few steps. Word -1 stands for no operator.
+    """
+    sites = stage(located_sites(locations, "operator"))
+    numbers = measure(sites.select("operator").distinct().withColumn("operator_no", F.monotonically_increasing_id()))
+    numbered = look_up(sites, numbers, ["operator"]).fillna({"operator_no": -1})
+    index = PointIndex.build(numbered.selectExpr("site_id AS id", *SPOT, "operator_no"))
+
+    words = _operator_tallies(index.cover(index.points, kilometres)).groupBy("id", "word")
+    words = words.agg(F.bit_or("bits").alias("bits"), F.sum("sites").alias("sites"), F.sum("own").alias("own"))
+    return words.groupBy(F.col("id").alias("site_id")).agg(
+        F.expr("sum(sites) - 1 AS neighbours"),
+        F.expr("sum(IF(word < 0, 0, sites - own)) AS rival_sites"),
+        F.expr("sum(IF(word < 0, 0, bit_count(bits) - least(own, 1))) AS rival_operators"),
     )
-    counts = around.selectExpr(alike, "neighbours", "rival_sites", "rival_operators")
-    return HotKeys.find(sites, ["alike"]).look_up(sites.rows, counts).drop("alike")
+
+
+def _operator_tallies(cover: Cover) -> DataFrame:
+    """Parts to add up per site `id` and `word`: the operators' `bits`, their `sites`, and those of the site's `own`."""
+
+    def as_bit(number: str) -> tuple[str, str]:
+        return f"shiftright({number}, 6) AS word", f"shiftleft(1L, int({number} & 63)) AS bits"
+
+    per_operator = measure(cover.members.groupBy("node", "point.operator_no").count())
+    per_word = per_operator.rows.selectExpr("node", *as_bit("operator_no"), "count").groupBy("node", "word")
+    per_word = measure(per_word.agg(F.bit_or("bits").alias("bits"), F.sum("count").alias("sites")))
+
+    is_own = "IF(point.operator_no = operator_no, 1L, 0L) AS own"
+    single_sites = cover.others.selectExpr("id", *as_bit("point.operator_no"), "1L AS sites", is_own)
+    groups = cover.groups.join(per_word.for_join(), "node").selectExpr("id", "word", "bits", "sites", "0L")
+    own_in_groups = cover.groups.join(per_operator.for_join(), ["node", "operator_no"])
+    return single_sites.union(groups).union(own_in_groups.selectExpr("id", *as_bit("operator_no"), "0L", "count"))
 
 
 def hubs(locations: DataFrame, kilometres: float = 0.5, neighbours: int = 3) -> DataFrame:

@@ -1,13 +1,11 @@
 """Spots: the distinct coordinates of sites. Counting by spot, sites that share one cost nothing extra."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPOT = ("latitude", "longitude")
 
 
-def spots_of(sites: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per spot and further columns `by`, with its lowest site as `id` and its number of `sites`."""
-    return sites.groupBy(*SPOT, *by).agg(F.min("site_id").alias("id"), F.count("*").alias("sites"))
+def spots_of(sites: DataFrame) -> DataFrame:
+    """One row per spot, with its lowest site as `id` and its number of `sites`."""
+    return sites.groupBy(*SPOT).agg(F.min("site_id").alias("id"), F.count("*").alias("sites"))

@@ -52,6 +52,21 @@ class _Level:
     narrowest: float
 
 
+@dataclass(frozen=True)
+class Cover:
+    """Each probe's points in reach, every one exactly once: as a member of one of its groups, or by itself.
+
+    Attributes:
+        groups: the probes' columns with the `node` of each group that is wholly in reach.
+        members: each `node` with each `point` in it.
+        others: the probes' columns with each further `point` in reach.
+    """
+
+    groups: DataFrame
+    members: DataFrame
+    others: DataFrame
+
+
 @dataclass(frozen=True)
 class PointIndex:
     """Points to search among.
@@ -104,25 +119,24 @@ class PointIndex:
         place = f"row_number() OVER (PARTITION BY id ORDER BY rint(distance_km * 1e{_KM_DECIMALS}), point.id) AS place"
         return pairs.selectExpr("*", place).where(f"place <= {count}")
 
-    def totals_within(self, probes: DataFrame, kilometres: float, by: str, weight: str) -> DataFrame:
-        """Per probe and value of the points' column `by` (as `kind`), the `total` weight of the points in reach.
+    def cover(self, probes: DataFrame, kilometres: float) -> Cover:
+        """All that is in reach of each probe, with groups that are wholly in reach left unopened.
 
-        A group wholly in reach adds its pre-aggregated totals and is not opened, so a probe in a
-        crowd looks only at the points near the rim of its circle.
+        Totals per group can be taken once for all probes, so a probe in a crowd needs to look only
+        at the points near the rim of its circle.
         """
-        reach, search, parts = _squared_reach(kilometres), self._start(probes), []
+        reach, search = _squared_reach(kilometres), self._start(probes)
+        heights = [level.height for level in self._levels if level.narrowest <= chord(kilometres)]
+        covered = search.limit(0).select(*probes.columns, "node")
         for level in self._levels:
             search = _descend(search, level.groups).where(f"{_TO_NEAREST} <= {reach}")
-            if level.narrowest <= 2 * chord(kilometres):
-                group = F.expr(f"shiftright(entry.node, {_GROUP_BITS * level.height}) AS node")
-                totals = self._leaves.rows.groupBy(group, F.expr(f"entry.{by} AS kind"))
-                totals = measure(totals.agg(F.expr(f"sum(entry.{weight}) AS total")))
-                covered = search.where(f"{_TO_FARTHEST} <= {reach}").join(totals.for_join(), "node")
-                parts.append(covered.select(*probes.columns, "kind", "total"))
+            if level.height in heights:
+                covered = covered.union(search.where(f"{_TO_FARTHEST} <= {reach}").select(covered.columns))
                 search = search.where(f"{_TO_FARTHEST} > {reach}")
         on_rim = _descend(search, self._leaves).where(f"{_TO_POINT} <= {reach}")
-        parts.append(on_rim.selectExpr(*probes.columns, f"entry.{by} AS kind", f"entry.{weight} AS total"))
-        return reduce(DataFrame.union, parts).groupBy(*probes.columns, "kind").agg(F.sum("total").alias("total"))
+        ancestors = ", ".join(f"shiftright(entry.node, {_GROUP_BITS * height})" for height in heights)
+        members = self._leaves.rows.selectExpr(f"explode(array({ancestors})::ARRAY<BIGINT>) AS node", "entry AS point")
+        return Cover(covered, members, _as_pairs(on_rim, probes.columns))
 
     def links(self, probes: DataFrame, kilometres: float) -> DataFrame:
         """Edges (`a`, `b`) that connect just what all pairs in reach would connect, but far fewer.

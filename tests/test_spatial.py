@@ -1,13 +1,13 @@
 """Zone look-ups, distance searches and graph operators, against brute force."""
 
 import math
-from collections import Counter
 from itertools import pairwise
 from random import Random
 
 import pytest
 
 from chargelake import schemas
+from chargelake.geo.neighbours import competition
 from chargelake.operators.curve import with_curve_position
 from chargelake.operators.graphs import connected_components, shortest_paths
 from chargelake.operators.grid import join_in_reach
@@ -40,8 +40,7 @@ def distances(points) -> dict[tuple[int, int], float]:
 
 @pytest.fixture(scope="module", params=["spark", "strained"])
 def index(request, points) -> PointIndex:
-    rows = frame(request.getfixturevalue(request.param), POINT, points)
-    return PointIndex.build(rows.selectExpr("*", "nullif(pmod(id, 3), 0) AS owner", "2L AS weight"))
+    return PointIndex.build(frame(request.getfixturevalue(request.param), POINT, points))
 
 
 def test_pairs_within_a_distance(index, distances):
@@ -57,10 +56,27 @@ def test_nearest_points_however_far(index, points, distances):
     assert "NestedLoop" not in physical_plan(found) and "Cartesian" not in physical_plan(found)
 
 
-def test_totals_within_a_distance(index, distances):
-    counts = Counter((one, other % 3 or None) for (one, other), apart in distances.items() if apart <= REACH_KM)
-    found = index.totals_within(index.points, REACH_KM, by="owner", weight="weight")
-    assert_rows(found.select("id", "kind", "total"), [(*key, 2 * count) for key, count in counts.items()])
+def test_a_cover_holds_each_point_in_reach_once(index, distances):
+    cover = index.cover(index.points, REACH_KM)
+    in_groups = cover.groups.join(cover.members, "node").selectExpr("id", "point.id AS other")
+    assert not in_groups.isEmpty()
+    found = in_groups.union(cover.others.select("id", "point.id"))
+    assert_rows(found, [pair for pair, apart in distances.items() if apart <= REACH_KM])
+
+
+def test_rivals_in_a_crowd_with_hundreds_of_operators(any_session, points, distances):
+    operators = {number: [None, "big", f"small {number % 200}"][number % 3] for number, _, _ in points}
+    rows = [
+        {"location_id": number, "source_location_id": str(number), "operator": operators[number]}
+        | {"latitude": north, "longitude": east}
+        for number, north, east in points
+    ]
+    expected = []
+    for site, own in operators.items():
+        around = [operators[other] for other in operators if other != site and distances[site, other] <= REACH_KM]
+        rivals = [operator for operator in around if operator not in (None, own)]
+        expected.append((site, len(around), len(rivals), len(set(rivals))))
+    assert_rows(competition(frame(any_session, schemas.LOCATION, rows), REACH_KM), expected)
 
 
 def test_links_connect_what_all_close_pairs_would(index, distances):
