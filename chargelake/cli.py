@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from chargelake import schemas
 from chargelake.catalogue import named_queries
+from chargelake.functions.charging import DEFAULT_COUNTRY
 from chargelake.operators.zones import ZoneIndex
 from chargelake.plans import bronze, gold, landing, maintenance, runs, silver, stable_merges
 from chargelake.quality.bronze_checks import validate
@@ -110,12 +111,9 @@ def _compact(options: Options) -> None:
 
 
 def _superseded(options: Options) -> None:
-    """Print the folders of earlier bronze and silver versions, for a retention policy to expire."""
-    lake = _lake(options)
-    in_silver = (lake.table("silver", name) for name in (lake.root / "silver").names())
-    for table in (bronze.bronze_table(lake), bronze.quarantine_table(lake), *in_silver):
-        for folder in table.superseded_folders():
-            print(folder)
+    """Print the folders of old table versions, for a retention policy to expire."""
+    for folder in _lake(options).superseded_folders():
+        print(folder)
 
 
 def _stream(options: Options) -> None:
@@ -160,7 +158,7 @@ _ARGUMENTS = {
     "--responses": {"required": True, "help": "Parquet files of captured API responses"},
     "--polygons": {"help": "Parquet files of time-zone shapes"},
     "--tree": {"help": "a folder tree of JSON files, by default the lakehouse's landing folder"},
-    "--country": {"default": gold.DEFAULT_COUNTRY, "help": "the country of the gold views"},
+    "--country": {"default": DEFAULT_COUNTRY, "help": "the country of the gold views"},
     "--open-schema": {"action": "store_true", "help": "keep undeclared fields in bronze"},
     "--through-evse": {"action": "store_true", "help": "count each connector at the location of its EVSE"},
     "job": {"choices": list(_STREAM_JOBS)},

@@ -7,6 +7,9 @@ from chargelake.functions.text import sql_string
 
 SOURCE_NAME = "REGISTRY_API"
 
+# The country that reports cover unless they are given another.
+DEFAULT_COUNTRY = "US"
+
 # Status titles of the source.
 PLANNED = "Planned For Future Date"
 OPERATIONAL = "Operational"

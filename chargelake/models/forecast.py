@@ -11,9 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargelake.functions.charging import DEFAULT_COUNTRY
 from chargelake.network import sites
 from chargelake.operators.staging import measure
-from chargelake.plans.gold import DEFAULT_COUNTRY
 from chargelake.sources.dataset import Dataset
 
 _TREND_YEARS = 5

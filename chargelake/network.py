@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargelake.errors import IntegrityError
 from chargelake.functions.charging import DIRECT_CURRENT
 from chargelake.functions.sphere import is_located_sql
 from chargelake.sources.dataset import Dataset
@@ -51,6 +52,8 @@ def located_sites(locations: DataFrame, *columns: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Network:
+    """The three silver tables, with the ways to walk from connectors up to sites."""
+
     locations: DataFrame
     evses: DataFrame
     connectors: DataFrame
@@ -60,6 +63,13 @@ class Network:
         data = Dataset(spark, data_dir)
         return cls(data.locations, data.evses, data.connectors)
 
+    def require_parents(self) -> None:
+        """Raise IntegrityError unless every EVSE has its location and every connector its EVSE."""
+        links = {"location_id": (self.evses, self.locations), "evse_id": (self.connectors, self.evses)}
+        for key, (children, parents) in links.items():
+            if missing := children.select(key).distinct().join(parents, key, "left_anti").count():
+                raise IntegrityError(f"rows point at {missing} value(s) of {key} that do not exist")
+
     def with_connectors_where(self, condition: Column | str) -> "Network":
         return replace(self, connectors=self.connectors.where(condition))
 

@@ -1,41 +1,14 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
-import atexit
-import shutil
-import tempfile
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargelake.functions.text import quoted_name
 from chargelake.settings import BROADCAST_BYTES
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for intermediate data.
-
-    Only a local session that names none gets a temporary folder of its own.
-    """
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = _own_temporary_folder()
-    if in_use is None:
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def _own_temporary_folder() -> str:
-    made = tempfile.mkdtemp(prefix="chargelake-")
-    atexit.register(shutil.rmtree, made, ignore_errors=True)
-    return f"file://{made}"
+from chargelake.sources.shared import shared_folder
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargelake.functions.charging import CHARGER_TYPE_LABELS, POWER_BAND_LABELS, charger_type_sql, power_band_sql
+from chargelake.functions.charging import (
+    CHARGER_TYPE_LABELS,
+    DEFAULT_COUNTRY,
+    POWER_BAND_LABELS,
+    charger_type_sql,
+    power_band_sql,
+)
 from chargelake.functions.text import sql_string
 from chargelake.functions.times import SECONDS_PER_DAY
 from chargelake.operators.staging import stage
@@ -14,8 +20,6 @@ from chargelake.plans.silver import ENTITIES, SilverLoad, lakehouse_from, silver
 from chargelake.sources.dataset import AS_OF, Dataset
 from chargelake.sources.lakehouse import Lakehouse
 
-DEFAULT_COUNTRY = "US"
-
 # Each view, and the column that holds its main count.
 VIEWS = {
     "gold_count_by_state": "charger_count",

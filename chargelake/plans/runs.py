@@ -9,9 +9,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargelake.functions.charging import DEFAULT_COUNTRY
 from chargelake.functions.times import load_id_of
 from chargelake.plans.bronze import bronze_table, load_bronze, restored_tree
-from chargelake.plans.gold import DEFAULT_COUNTRY, GoldViews
+from chargelake.plans.gold import GoldViews
 from chargelake.plans.landing import document_tree, land
 from chargelake.plans.silver import ENTITIES, SilverLoad, lakehouse_from, stored_network
 from chargelake.sources.dataset import AS_OF, Dataset

@@ -16,7 +16,6 @@ from chargelake.operators.parallel import in_parallel
 from chargelake.operators.zones import ZoneIndex
 from chargelake.plans import entities
 from chargelake.plans.bronze import bronze_table
-from chargelake.quality.integrity import require_parents
 from chargelake.sources.dataset import AS_OF, Dataset
 from chargelake.sources.lakehouse import Lakehouse
 from chargelake.sources.tables import Table
@@ -199,5 +198,5 @@ def silver_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = lake.reopened()
     SilverLoad(restarted, AS_OF, data.polygons).run()
     network = stored_network(restarted)
-    require_parents(network)
+    network.require_parents()
     return children_per_location(network)

@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelake.functions.charging import charger_type_sql
+from chargelake.functions.charging import DEFAULT_COUNTRY, charger_type_sql
 from chargelake.functions.times import load_id_of
 from chargelake.operators.joins import join_null_safe
 from chargelake.operators.reduce import adjust_counts
-from chargelake.plans.gold import DEFAULT_COUNTRY, GoldViews
+from chargelake.plans.gold import GoldViews
 from chargelake.plans.silver import SilverLoad, changes_table, lakehouse_from, silver_table
 from chargelake.sources.dataset import AS_OF, Dataset
 from chargelake.sources.lakehouse import Lakehouse

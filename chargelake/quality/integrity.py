@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelake.errors import IntegrityError
 from chargelake.network import Network
 from chargelake.operators.hot_keys import HotKeys
 from chargelake.plans.entities import with_ids
@@ -50,17 +49,11 @@ def _connector_id_checks(connectors: DataFrame) -> DataFrame:
     )
 
 
-def link_audit(network: Network) -> DataFrame:
-    """The four checks for a row without children or without its parent."""
-    return _link_checks("location", network.locations, "evse", network.evses).union(
-        _link_checks("evse", network.evses, "connector", network.connectors)
-    )
-
-
 def integrity_audit(network: Network) -> DataFrame:
     """Per check of keys and links, the number of rows checked and the number that fail."""
     parts = (
-        link_audit(network),
+        _link_checks("location", network.locations, "evse", network.evses),
+        _link_checks("evse", network.evses, "connector", network.connectors),
         _repeat_check("location_repeated_source", network.locations, "source_location_id"),
         _repeat_check("evse_repeated_source", network.evses, "source_evse_id"),
         _connector_id_checks(network.connectors),
@@ -68,13 +61,6 @@ def integrity_audit(network: Network) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
-def require_parents(network: Network) -> None:
-    """Raise IntegrityError unless every EVSE has its location and every connector its EVSE."""
-    orphans = F.col("check_name").isin("evse_without_location", "connector_without_evse")
-    if failed := link_audit(network).where(orphans & (F.col("failing_rows") > 0)).collect():
-        raise IntegrityError("; ".join(f"{check.check_name}: {check.failing_rows} rows" for check in failed))
-
-
 def compare_matches(network: Network) -> DataFrame:
     """Per state, the connectors that the gold views' direct id match puts there, against those really there."""
     places = network.locations.selectExpr("location_id", "struct(country_code, county, source_location_id) AS place")

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chargelake.functions.text import sql_string
-from chargelake.operators.staging import shared_folder
 from chargelake.sources.files import Folder, unique_name
-from chargelake.sources.tables import Journal, Table
+from chargelake.sources.shared import shared_folder
+from chargelake.sources.tables import Journal, Table, superseded_files
+
+# The layers that hold tables. Beside them lie landed files, the progress of streams and unfinished work.
+_TABLE_LAYERS = ("bronze", "silver", "gold", "live", "models", "exports")
 
 
 class Lakehouse:
@@ -70,3 +73,8 @@ class Lakehouse:
 
     def view(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.name(layer, name))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no table needs any more, for a retention policy to expire."""
+        tables = (self.folder(layer, name) for layer in _TABLE_LAYERS for name in (self.root / layer).names())
+        return [folder for table in tables for folder in superseded_files(table)]

@@ -21,7 +21,9 @@ BATCH = "batch_no"
 
 _VERSION_NAME = re.compile(r"(?P<number>\d+)-[0-9a-f]+-(?P<label>\w*)")
 _SCHEMA_FILE = "_schema.json"
-_SNAPSHOT = "snapshot"
+
+# A journal's batch either adds to those before it or stands for them all.
+_ADDITION, _SNAPSHOT = "addition", "snapshot"
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,13 @@ def current_files(table_folder: Folder) -> str | None:
     return versions[-1].folder.path if versions else None
 
 
+def superseded_files(table_folder: Folder) -> list[str]:
+    """The folders that hold neither a table's present content nor the one before, which jobs may still be reading."""
+    earlier = _Version.all_published(table_folder)[:-1]
+    first_needed = max((place for place, version in enumerate(earlier) if version.label != _ADDITION), default=0)
+    return [version.folder.path for version in earlier[:first_needed]]
+
+
 @dataclass(frozen=True)
 class Draft:
     """The next content of a table. It can be checked and added to before `Table.publish` shows it to readers."""
@@ -133,10 +142,6 @@ class Table:
         self._point_at(draft.version.folder, draft.schema)
         return self
 
-    def superseded_folders(self) -> list[str]:
-        """Folders of earlier versions, oldest first, for a retention policy to expire."""
-        return [version.folder.path for version in self._versions[:-1]]
-
     def _point_at(self, folder: Folder, schema: StructType) -> None:
         if self.exists():
             # Dropping a managed table would take its files with it.
@@ -180,7 +185,7 @@ class Journal:
         """Add a batch. A snapshot stands for all batches before it, which are then no longer read."""
         if self.has_batch(batch_no):
             return
-        batch = _Version.new(self._folder, batch_no, _SNAPSHOT if snapshot else "")
+        batch = _Version.new(self._folder, batch_no, _SNAPSHOT if snapshot else _ADDITION)
         rows.select(self._schema.names).write.parquet(batch.folder.path)
         batch.publish(self._schema)
         self._batches.append(batch)

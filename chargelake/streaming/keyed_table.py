@@ -18,14 +18,18 @@ from chargelake.sources.tables import BATCH
 class KeyedTable:
     """Each batch appends only its changes, and the last change of a key is its row.
 
-    Every so many batches the changes are folded into a snapshot, which keeps reading cheap.
+    Every so many batches the changes are folded into a snapshot, which keeps reading cheap. SQL
+    users find the rows in a view of the table's name in the namespace `live`.
     """
 
     def __init__(self, lake: Lakehouse, name: str, schema: StructType, key: Sequence[str]):
+        self._lake = lake
+        self._name = name
         self._changes = lake.journal("live", f"{name}_changes", extended(schema, is_present=BOOLEAN))
         self._fold_after = COMPACTION_BATCHES.of(lake.spark)
         self._columns = schema.names
         self._key = list(key)
+        self._publish_view()
 
     def has_batch(self, batch_no: int) -> bool:
         return self._changes.has_batch(batch_no)
@@ -55,6 +59,8 @@ class KeyedTable:
             history = self._changes.read().unionByName(changes.withColumn(BATCH, F.lit(batch_no)))
             changes = last_per_key(history, self._key, [BATCH, "is_present"]).where("is_present")
         self._changes.append(changes, batch_no, snapshot=fold)
+        if fold:
+            self._publish_view()
 
     def merge(self, batch_no: int, candidates: DataFrame, order: Sequence[str], keep_last: bool) -> None:
         """Keep per key the last, or else the first, row in the order, whether it is stored or a candidate."""
@@ -68,3 +74,10 @@ class KeyedTable:
             wins = F.struct(*order) > F.col("stored") if keep_last else F.struct(*order) < F.col("stored")
             winners = offered.rows.join(stored, self._key, "left").where(F.col("stored").isNull() | wins)
         self.update(batch_no, winners)
+
+    def _publish_view(self) -> None:
+        last_changes = f"""
+            SELECT max_by(IF(is_present, struct({", ".join(self._columns)}), NULL), struct({BATCH}, is_present)) AS row
+            FROM {self._changes.name} WHERE {BATCH} >= {min(self._changes.live_batches(), default=0)}
+            GROUP BY {", ".join(self._key)}"""
+        self._lake.publish_view("live", self._name, f"SELECT row.* FROM ({last_changes}) WHERE row IS NOT NULL")

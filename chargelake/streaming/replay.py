@@ -44,7 +44,7 @@ def replay_feed(lake: Lakehouse, feed: DataFrame, new_job: NewJob, waves: int =
     """Play a table of deliveries through a job in waves of `received_at`, and return the job's result."""
     recording = lake.work_folder()
     feed.withColumn("wave", wave_of(feed, "received_at", waves)).write.partitionBy("wave").parquet(recording.path)
-    return replay(lake, recording, new_job, stream_deliveries)
+    return replay(lake, recording, new_job, lambda inbox: stream_deliveries(inbox).select(feed.columns))
 
 
 def with_fields(feed: DataFrame, *fields: str) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from chargelake.functions.charging import length_or_zero, location_status, power_band_sql
+from chargelake.functions.charging import DEFAULT_COUNTRY, length_or_zero, location_status, power_band_sql
 from chargelake.operators.hot_keys import look_up
 from chargelake.operators.reduce import adjust_counts, first_per_key
 from chargelake.operators.staging import measure
 from chargelake.operators.zones import ZoneIndex
-from chargelake.plans.gold import DEFAULT_COUNTRY
 from chargelake.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, VERSION_ORDER, record
 from chargelake.sources.dataset import Dataset
 from chargelake.sources.lakehouse import Lakehouse

@@ -54,11 +54,11 @@ class Timeline(StreamJob):
 
     @abstractmethod
     def derive(self, versions: DataFrame, sites: HotKeys) -> DataFrame:
-        """The spans of these versions. Their column `earlier_spans` counts the site's spans that stay as stored."""
+        """The spans of these versions. Their column `earlier_spans` counts those before the resume point's span."""
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        titles = {"status": F.col("statustype.title"), "operator": F.col("operatorinfo.title")}
-        return rows.withColumns(titles).select(self.version_schema.names)
+        titles = {"status": "statustype.title", "operator": "operatorinfo.title"}
+        return rows.selectExpr(*(f"{titles.get(name, name)} AS {name}" for name in self.version_schema.names))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         if self._spans.has_batch(batch_no):

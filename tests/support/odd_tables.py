@@ -51,7 +51,7 @@ BAD_LINES = [
 ]
 UNUSUAL_LINES = [
     ' {"ID":-5,"UUID":17,"AddressInfo":{"Postcode":12345,"Latitude":35,"Town":{"a":[1,true]}}}\r',
-    '{"ID":900,"Extra":{"Depth":[{"n":1},{"n":2.5},null]},"Mixed":1,"Never":null,"Hollow":[null,null]}',
+    '{"ID":900,\n"Extra":{"Depth":[{"n":1},{"n":2.5},null]},"Mixed":1,"Never":null,"Hollow":[null,null]}',
     '{"ID":901,"Mixed":{"a":1},"Flag":true,"a.b":"dotted","Grid":[[1,2],[]],"Big":123456789012345678901}',
     '{"ID":902,"Mixed":["x"],"Flag":"yes","Connections":[{"ID":3,"Quantity":2}],"UserComments":[{"Tags":[1,null]}]}',
 ]

@@ -50,7 +50,7 @@ def test_layers_and_upkeep_run_one_by_one(lake, command, inputs, capsys):
     capsys.readouterr()
     command("superseded")
     folders = [Path(line.removeprefix("file:")) for line in capsys.readouterr().out.splitlines()]
-    assert len(folders) == 5 and all(folder.is_dir() for folder in folders)
+    assert len(folders) == 2 and all(folder.is_dir() for folder in folders)
 
 
 def test_a_stream_takes_what_is_there_and_ends(spark, lake, command, tmp_path):

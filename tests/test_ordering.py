@@ -72,6 +72,16 @@ def test_copies_of_one_row_are_numbered_by_several_tasks(spark):
     assert largest_task_share(numbered) < 0.2
 
 
+def test_numbers_stay_the_same_when_all_shuffle_files_are_lost(strained):
+    rows = skewed(strained, 300)
+    with_ties = HotKeys.find(rows, ["key"]).in_order(rows.where("key IS NULL"), ["value"], totals={"in_key": "1"})
+    numbered = number_rows(measure(with_ties), ["place"], "in_all")
+    before = numbered.collect()
+    executor = strained._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_rows(numbered.collect(), before)
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_look_ups_with_hot_keys_equal_plain_joins(strained, how):
     rows, table = skewed(strained, 120), strained.range(1, 9).selectExpr("id AS key", "id * 10 AS found")

@@ -11,7 +11,6 @@ from chargelake.plans import entities, maintenance, silver, stable_merges, state
 from chargelake.plans.bronze import bronze_table
 from chargelake.plans.gold import GoldViews
 from chargelake.plans.silver import SilverLoad, silver_table, stored_network
-from chargelake.quality.integrity import require_parents
 from chargelake.sources.dataset import Dataset
 from tests.support.compare import assert_rows, physical_plan
 from tests.support.failures import stopping_before_publishing
@@ -69,8 +68,8 @@ def test_silver_rows_need_no_python_no_single_task_and_no_unused_column(spark, s
 
 def test_orphans_are_reported(spark, lake):
     fill(lake, evse=[{"evse_id": 1, "location_id": 5}])
-    with pytest.raises(IntegrityError, match="evse_without_location: 1"):
-        require_parents(stored_network(lake))
+    with pytest.raises(IntegrityError, match="1 value.* of location_id"):
+        stored_network(lake).require_parents()
 
 
 def test_views_take_a_country_and_push_it_to_the_scan(lake):
@@ -142,7 +141,7 @@ def test_a_stopped_compaction_leaves_no_orphans_and_resumes(lake):
     )
     with stopping_before_publishing("charger_location"):
         maintenance.compact(lake, RUN_TIME)
-    require_parents(stored_network(lake))
+    stored_network(lake).require_parents()
     maintenance.compact(lake.reopened(), RUN_TIME)
 
     network = stored_network(lake)

@@ -66,6 +66,7 @@ def test_a_late_version_joins_two_sessions(lake):
     first = [delivery(1, 1, 0), delivery(2, 1, 60), delivery(3, 1, 91)]
     sessions = apply_each_twice(EditSessions(lake), first, [delivery(4, 1, 30, "Removed")]).read()
     assert_rows(sessions, [(1, at(0), at(60), 3, 2), (1, at(91), at(91), 1, 1)])
+    assert_rows(lake.view("live", "edit_sessions").select(sessions.columns), sessions)
 
 
 def test_a_late_version_repairs_and_renumbers_stored_periods(lake):

@@ -7,9 +7,10 @@ import pytest
 
 from chargelake.errors import DuplicateKeyError
 from chargelake.operators.merge import upsert
-from chargelake.operators.staging import CHECKPOINT_SETTING, shared_folder, stage
+from chargelake.operators.staging import stage
 from chargelake.schemas import BIGINT, record
 from chargelake.sources.lakehouse import Lakehouse
+from chargelake.sources.shared import CHECKPOINT_SETTING, shared_folder
 from tests.support.compare import assert_rows
 from tests.support.failures import stopping_before_publishing
 from tests.support.rows import frame
@@ -26,7 +27,7 @@ def test_a_table_can_be_rewritten_from_itself_while_it_is_read(table):
     before = table.read()
     table.replace(before.where("key = 1"), "two")
     assert (before.count(), table.read().count()) == (4, 1)
-    assert table.has_load("one") and not table.holds_load("one") and len(table.superseded_folders()) == 1
+    assert table.has_load("one") and not table.holds_load("one")
 
 
 def test_a_stopped_write_leaves_the_old_table(spark, lake, table):
@@ -71,6 +72,16 @@ def test_a_journal_takes_each_batch_once_and_reads_from_its_last_snapshot(spark,
     assert_rows(lake.reopened().journal("live", "numbers", record(id=BIGINT)).read(), [(1, 1), (2, 2)])
 
 
+def test_only_folders_beyond_the_present_and_previous_content_are_superseded(spark, lake, table):
+    for load_id in ("two", "three"):
+        table.replace(table.read(), load_id)
+    journal = lake.journal("live", "numbers", record(id=BIGINT))
+    for batch_no in range(4):
+        journal.append(spark.range(1), batch_no, snapshot=batch_no in (1, 3))
+    names = [Path(folder).name.split("-") for folder in lake.superseded_folders()]
+    assert [(int(number), label) for number, _, label in names] == [(1, "one"), (0, "addition")]
+
+
 def test_intermediate_data_goes_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING)
     earlier = set(Path(shared).glob("*/rdd-*"))
