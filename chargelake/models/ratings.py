@@ -39,6 +39,7 @@ def _current_type_number(power_type: str) -> Column:
 class RatingModel(ABC):
     """What to learn about connectors. One in five, by id, is held out of training to measure the error."""
 
+    name: str
     label: str
     predicted: str
 
@@ -89,16 +90,17 @@ class RatingModel(ABC):
         return scored.select("connector_id", "processed", "held_out", self.label, prediction.alias(self.predicted))
 
     def train_and_score(self, lake: Lakehouse, connectors: DataFrame) -> DataFrame:
-        """Train, save the model, store the saved copy's predictions, and report the held-out error."""
+        """Train and save the model. Store the saved copy's predictions, and its error on the held-out rows."""
         model = self.train(connectors)
         if model:
-            path = (lake.folder("models", f"{self.predicted}_model") / unique_name()).path
+            path = (lake.folder("models", f"{self.name}_model") / unique_name()).path
             model.write().save(path)
             model = PipelineModel.load(path)
-        scores = lake.table("models", f"{self.predicted}_scores").replace(self.score(connectors, model)).read()
+        scores = lake.table("models", f"{self.name}_scores").replace(self.score(connectors, model)).read()
         tested = scores.where(f"held_out AND {self.label} IS NOT NULL")
-        rows, error = tested.agg(F.count("*"), F.avg(self.error().cast("double"))).first()
-        log.info("%s: mean error %s on %d held-out connectors", type(self).__name__, error, rows)
+        errors = tested.agg(F.count("*").alias("held_out_rows"), F.avg(self.error().cast("double")).alias("mean_error"))
+        report = lake.table("models", f"{self.name}_evaluation").replace(errors)
+        log.info("%s: %s", report.name, report.read().first().asDict())
         return scores
 
     def _inputs(self) -> list[str]:
@@ -117,7 +119,7 @@ class RatingModel(ABC):
 class CurrentTypeModel(RatingModel):
     """Tells the current type. Its error is the share of wrong answers."""
 
-    label, predicted = "label", "predicted"
+    name, label, predicted = "current_type", "label", "predicted"
 
     def label_value(self) -> Column:
         return F.when(F.col("power_type").isin(*CHARGER_TYPES), F.col("power_type"))
@@ -142,7 +144,7 @@ class CurrentTypeModel(RatingModel):
 class PowerModel(RatingModel):
     """Tells the power. It learns logarithms, so that slow and fast chargers matter alike; its error is in kW."""
 
-    label, predicted = "label_kw", "predicted_kw"
+    name, label, predicted = "power", "label_kw", "predicted_kw"
 
     def label_value(self) -> Column:
         return F.expr(f"IF(power_kw > 0 AND power_kw <= {MOST_KW}, power_kw, NULL)")
@@ -167,7 +169,7 @@ def predict_power_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """A current type for every connector, also for those that the gold views count as unknown.
 
     It is learnt from plug, voltage, amperage and power. Connectors marked `held_out` are not learnt from, and
-    the error on them is logged.
+    the error on them is stored and logged.
     """
     return CurrentTypeModel().train_and_score(Lakehouse.temporary(spark), Dataset(spark, data_dir).connectors)
 
@@ -176,6 +178,6 @@ def predict_power_kw(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of every connector's power, also where the stated one is missing or implausible.
 
     It is learnt from plug, current type, voltage and amperage. Connectors marked `held_out` are not learnt
-    from, and the error on them is logged.
+    from, and the error on them is stored and logged.
     """
     return PowerModel().train_and_score(Lakehouse.temporary(spark), Dataset(spark, data_dir).connectors)

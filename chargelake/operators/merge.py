@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from chargelake.errors import DuplicateKeyError
+from chargelake.operators.hot_keys import HotKeys
 from chargelake.operators.joins import join_null_safe
 from chargelake.sources.tables import Table
 
@@ -97,9 +98,7 @@ def _unmatched(stored: DataFrame, loaded: DataFrame, key: str, keys: KeyRange) -
     """The stored rows that stay. If the loaded keys have no gaps, as with row numbers, the scan finds them."""
     if keys.has_no_gaps:
         return stored.where(f"{key} IS NULL OR {key} < {keys.lowest} OR {key} > {keys.highest}")
-    # Null keys skip the shuffle; adaptive execution splits any other key that is stored very often.
-    keyed = stored.where(f"{key} IS NOT NULL").join(loaded.select(key), key, "left_anti")
-    return stored.where(f"{key} IS NULL").unionByName(keyed)
+    return HotKeys.find(stored, [key]).look_up(stored, loaded.select(key), "left_anti").select(stored.columns)
 
 
 def _further_copies(stored: DataFrame, loaded: DataFrame, key: str) -> DataFrame:

@@ -20,21 +20,32 @@ _GROUP = ("county", "city", "charger_type")
 
 
 def counts_table(lake: Lakehouse) -> Table:
+    """Each version is recorded under the id of the last connector load that it reflects."""
     return lake.table("gold", "stored_count_by_state")
 
 
+def _connector_loads(lake: Lakehouse) -> list[str]:
+    """The connector table's loads, after an empty id for its state before any."""
+    return ["", *silver_table(lake, "connector").loads()]
+
+
 def store_counts(lake: Lakehouse, country: str = DEFAULT_COUNTRY) -> Table:
     """Compute the counts afresh. This is needed at the start and whenever locations change."""
-    return counts_table(lake).replace(GoldViews(lake, country).publish([_VIEW]).read(_VIEW))
+    counts = GoldViews(lake, country).publish([_VIEW]).read(_VIEW)
+    return counts_table(lake).replace(counts, _connector_loads(lake)[-1])
 
 
 def apply_connector_changes(lake: Lakehouse, run_time: datetime, country: str = DEFAULT_COUNTRY) -> Table:
-    """Move the connectors that a run's merge changed between groups. Doing so twice has no effect."""
+    """Move the connectors that a run's merge changed between groups. Doing so twice has no effect.
+
+    Raises:
+        ValueError: unless that merge is the last, recorded its changes, and the counts are those from just before it.
+    """
     counts, changes, load_id = counts_table(lake), changes_table(lake, "connector"), load_id_of(run_time)
     if counts.has_load(load_id):
         return counts
-    if not changes.holds_load(load_id):
-        raise ValueError(f"the recorded connector changes are not those of load {load_id}")
+    if not changes.holds_load(load_id) or _connector_loads(lake)[-2:] != [*counts.loads()[-1:], load_id]:
+        raise ValueError(f"the changes of load {load_id} do not follow on the stored counts; store these afresh")
     charger_type = F.expr(charger_type_sql("power_type")).alias("charger_type")
     moves = changes.read().groupBy(F.col("evse_id").alias("location_id"), charger_type)
     net_moves = moves.agg(F.sum("change").alias("charger_count")).where("charger_count != 0")

@@ -117,13 +117,17 @@ class Table:
         """The rows as they are now. Later loads do not change the returned DataFrame."""
         return self._spark.table(self.name)
 
+    def loads(self) -> list[str]:
+        """The load ids of the published versions, oldest first."""
+        return [version.label for version in self._versions]
+
     def has_load(self, load_id: str) -> bool:
         """Whether the load was ever applied."""
-        return any(version.label == load_id for version in self._versions)
+        return load_id in self.loads()
 
     def holds_load(self, load_id: str) -> bool:
         """Whether the present content is what that load wrote."""
-        return bool(self._versions) and self._versions[-1].label == load_id
+        return self.loads()[-1:] == [load_id]
 
     def replace(self, rows: DataFrame, load_id: str = "") -> "Table":
         """Make these rows the table's content. They may be computed from the table itself."""

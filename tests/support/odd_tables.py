@@ -61,7 +61,9 @@ FILES = [
 ]
 
 
-class _Maker:
+class OddRows:
+    """Draws rows at random, the same ones every time."""
+
     def __init__(self):
         self.random = Random(7)
         self.pick = self.random.choice
@@ -212,7 +214,7 @@ class _Maker:
 
 
 def odd_tables() -> dict[str, list[dict]]:
-    make = _Maker()
+    make = OddRows()
     return {
         "api_responses": make.responses(),
         "landed_lines": make.lines(),

@@ -1,5 +1,6 @@
 """From API responses to files, and from files to the bronze table. Corrupt inputs are made up."""
 
+import json
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,12 +9,14 @@ import pytest
 from chargelake import schemas
 from chargelake.errors import ColumnCollisionError
 from chargelake.plans import landing
-from chargelake.plans.bronze import POSITION, load_bronze, quarantine_table
+from chargelake.plans.bronze import POSITION, load_bronze, parse_lines, quarantine_table
 from chargelake.plans.documents import export_sites
 from chargelake.sources.archive import archived_path, restore_tree
 from chargelake.sources.files import Folder
 from chargelake.sources.json_tree import read_lines
+from tests.support import brute_force
 from tests.support.compare import assert_rows
+from tests.support.odd_tables import OddRows
 from tests.support.rows import NEXT_RUN_TIME, RUN_TIME, START, frame, response, write_tree
 
 
@@ -60,6 +63,19 @@ def test_bronze_quarantines_bad_lines_and_a_rerun_adds_nothing(spark, lake, tmp_
     )
 
 
+def test_randomly_damaged_lines_are_accepted_just_when_a_strict_parser_accepts_them(spark):
+    make = OddRows()
+    splinters = ["", *'",:{}[]0-.\\\t\x00', "null", "NaN", "e5", "[]", "{}", '"ID":1,', "9" * 20]
+
+    def damaged(text: str) -> str:
+        place = make.random.randint(0, len(text))
+        return text[:place] + make.pick(splinters) + text[place + make.pick([0, 0, 1, 4]) :]
+
+    lines = [damaged(json.dumps(make.document())) for _ in range(3000)]
+    parsed = parse_lines(frame(spark, "line string", [(line,) for line in lines])).select("line", "accepted")
+    assert_rows(parsed, [(line, brute_force.is_site(brute_force.parsed(line))) for line in lines])
+
+
 def test_an_open_schema_adds_columns_and_loses_no_value(spark, lake, tmp_path):
     load_bronze(lake, write_tree(spark, tmp_path / "tree", {"1.json": [{"ID": 1}]}), RUN_TIME, open_schema=True)
     added = [{"ID": 2, "Cost": 2, "Serial": 2**60, "Note": [1]}, {"ID": 3, "Cost": 0.5, "Serial": 0.5, "Note": "x"}]

@@ -24,7 +24,8 @@ def test_held_out_labels_are_not_learnt_and_unseen_plugs_get_an_answer(spark, la
     held_out = [connector(5 * number, "Combo", "AC (Three-Phase)", 500, 100, 50) for number in range(9)]
     connectors = frame(spark, schemas.CONNECTOR, [*taught, *held_out, connector(2, "Unseen", None, 0, 0, 0)])
     assert_rows(CurrentTypeModel().train_and_score(lake, connectors).select("predicted"), [("DC",)] * 11)
-    assert lake.folder("models", "predicted_model").names()
+    assert lake.folder("models", "current_type_model").names()
+    assert_rows(lake.table("models", "current_type_evaluation").read(), [(9, 1.0)])
 
 
 def test_planted_mistakes_rank_first_with_their_reasons(spark):

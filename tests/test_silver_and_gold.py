@@ -90,10 +90,19 @@ def test_stored_counts_follow_connector_changes_once(lake):
         counts = state_counts.apply_connector_changes(lake.reopened(), RUN_TIME)
     assert_rows(counts.read(), [(None, "city 1", 1, "Unknown"), (None, "city 5", 1, "DC")])
     assert_rows(counts.read(), GoldViews(lake).read("gold_count_by_state"))
-    with pytest.raises(ValueError, match="not those of load"):
+    with pytest.raises(ValueError, match="do not follow"):
         state_counts.apply_connector_changes(lake, NEXT_RUN_TIME)
 
 
+def test_stored_counts_refuse_to_skip_a_load(lake):
+    fill(lake, BRONZE_ROWS, connector=[])
+    state_counts.store_counts(lake)
+    silver_table(lake, "connector").replace(silver_table(lake, "connector").read(), "skipped")
+    SilverLoad(lake, RUN_TIME, targets=("connector",), record_changes=True).run()
+    with pytest.raises(ValueError, match="do not follow"):
+        state_counts.apply_connector_changes(lake, RUN_TIME)
+
+
 def test_a_site_keeps_its_id_and_first_seen_time_when_others_come(spark, lake):
     stable_merges.merge_sites(lake, frame(spark, BRONZE, BRONZE_ROWS), RUN_TIME, ids_taken=100)
     for _ in range(2):
