@@ -32,7 +32,7 @@ _STREAM_JOBS = {job.name: job for job in (BronzeIngest, *_FEED_JOBS)}
 
 
 def _lake(options: Options) -> Lakehouse:
-    return Lakehouse(build_session(), options.root, options.prefix)
+    return Lakehouse(build_session(), options.root, options.prefix, dict(options.alias))
 
 
 def _responses(options: Options) -> DataFrame:
@@ -151,6 +151,13 @@ def _summary(function: Callable) -> str:
 _ARGUMENTS = {
     "--root": {"required": True, "help": "the lakehouse's root folder"},
     "--prefix": {"default": "", "help": "what goes before the names of its namespaces"},
+    "--alias": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("NAME", "ALIAS"),
+        "help": "another catalog name for a layer, table or view; may be repeated",
+    },
     "--run-time": {
         "type": datetime.fromisoformat,
         "help": "the ISO time that names the run, by default now; give the same one to resume a stopped run",
@@ -169,7 +176,7 @@ _ARGUMENTS = {
     "--output": {"help": "a new folder for the result; without it the first rows are shown"},
 }
 
-_LAKE = ("--root", "--prefix")
+_LAKE = ("--root", "--prefix", "--alias")
 _LOAD = (*_LAKE, "--run-time")
 _COMMANDS = {
     "run": (_run, *_LOAD, "--responses", "--polygons", "--country", "--open-schema"),

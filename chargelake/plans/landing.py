@@ -2,12 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from chargelake.functions.charging import length_or_zero
 from chargelake.functions.json_text import ANY_OBJECT, STRICT_OPTIONS, integer_id, with_parsed
+from chargelake.functions.text import sql_string
 from chargelake.functions.times import folder_stamp
 from chargelake.schemas import API_RESPONSE, BIGINT, STRING, extended, record
 from chargelake.sources.dataset import Dataset
@@ -20,25 +21,28 @@ log = logging.getLogger(__name__)
 DOCUMENTS = "documents"
 REJECTED = "rejected_responses"
 
+_SUCCEEDED = "status_code <=> 200"
+_ALL_OBJECTS = "forall(objects, element -> element IS NOT NULL)"
+
 
 def document_tree(lake: Lakehouse) -> Folder:
     """The folder that landing fills and the bronze job reads."""
     return lake.folder("landing", DOCUMENTS)
 
 
-def check_responses(responses: DataFrame) -> DataFrame:
-    """Add `reason`, null if the response is accepted, and `site_ids`, one per document of an accepted one.
+def _reason(is_array_of_objects: str) -> Column:
+    """Why a response is rejected. It is null if the status is 200 and the body one complete JSON array of objects."""
+    return F.expr(f"IF({_SUCCEEDED}, IF({is_array_of_objects}, NULL, 'bad_body'), 'bad_status')")
 
-    A response is accepted if its status is 200 and its body is one complete JSON array of objects.
-    """
-    succeeded = F.col("status_code").eqNullSafe(200)
-    parsed = with_parsed(responses, "objects", F.when(succeeded, F.col("body")), ArrayType(ANY_OBJECT))
-    accepted = F.forall("objects", lambda element: element.isNotNull())
-    verdict = {
-        "reason": F.when(~succeeded, "bad_status").when(accepted, None).otherwise("bad_body"),
-        "site_ids": F.when(accepted, F.transform("objects", integer_id)),
-    }
-    return parsed.withColumns(verdict).drop("objects")
+
+def split_responses(responses: DataFrame) -> DataFrame:
+    """Add `documents`, the elements of each body as JSON texts, and the `reason` for rejecting the response, if any."""
+    split = with_parsed(responses, "documents", F.expr(f"IF({_SUCCEEDED}, body, NULL)"), ArrayType(STRING))
+    # As text, an object looks like a string that holds one. Only a body that may have such a string is parsed again.
+    doubtful = " OR ".join(f"contains(body, {sql_string(start)})" for start in ('"{', r'"\u007'))
+    checked = with_parsed(split, "objects", F.expr(f"IF({doubtful}, body, NULL)"), ArrayType(ANY_OBJECT))
+    all_in_braces = "forall(documents, text -> startswith(text, '{'))"
+    return checked.withColumn("reason", _reason(f"IF({doubtful}, {_ALL_OBJECTS}, {all_in_braces})")).drop("objects")
 
 
 def land(lake: Lakehouse, responses: DataFrame) -> int:
@@ -48,12 +52,11 @@ def land(lake: Lakehouse, responses: DataFrame) -> int:
     rerun replaces the pulls it is given, and other pulls stay as they are.
     """
     accepted = F.col("reason").isNull()
-    documents = F.from_json("body", ArrayType(STRING), STRICT_OPTIONS)
     rejection = F.array(F.to_json(F.struct(*API_RESPONSE.names, "reason")))
-    lines = check_responses(responses).select(
+    lines = split_responses(responses).select(
         F.when(accepted, DOCUMENTS).otherwise(REJECTED).alias("tree"),
         F.concat(F.lit("data_"), folder_stamp("run_at")).alias("pull"),
-        F.explode(F.when(accepted, documents).otherwise(rejection)).alias("line"),
+        F.explode(F.when(accepted, F.col("documents")).otherwise(rejection)).alias("line"),
     )
     counts, written = Observation(), lake.work_folder()
     per_tree = (F.count_if(F.col("tree") == tree).alias(tree) for tree in (DOCUMENTS, REJECTED))
@@ -88,8 +91,10 @@ def read_rejected(lake: Lakehouse) -> DataFrame:
 
 def audit_responses(responses: DataFrame) -> DataFrame:
     """Per pull and country, count the responses by outcome, and the documents and sites they brought."""
-    accepted = F.col("reason").isNull()
-    checked = check_responses(responses).withColumn("digest", F.when(accepted, F.sha2("body", 256)))
+    parsed = with_parsed(responses, "objects", F.expr(f"IF({_SUCCEEDED}, body, NULL)"), ArrayType(ANY_OBJECT))
+    contents = {"site_ids": F.transform("objects", integer_id), "digest": F.sha2("body", 256)}
+    if_accepted = {name: F.when(F.isnull("reason"), value) for name, value in contents.items()}
+    checked = parsed.withColumn("reason", _reason(_ALL_OBJECTS)).withColumns(if_accepted)
     # The extra first row of each response carries its counts, so that bodies are parsed only once.
     rows = checked.selectExpr(
         "run_at",

@@ -1,7 +1,7 @@
 """A lakehouse: one root folder, with a catalog namespace and a subfolder per layer."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,12 +18,16 @@ _TABLE_LAYERS = ("bronze", "silver", "gold", "live", "models", "exports")
 class Lakehouse:
     """Hands out the tables, views and folders under a root.
 
-    The prefix goes before every namespace name, so that several lakehouses can share a catalog.
+    Args:
+        prefix: goes before every namespace name, so that several lakehouses can share a catalog.
+        aliases: other catalog names for layers, tables or views, so that existing SQL can keep its own.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
-        if not re.fullmatch(r"\w*", prefix, re.ASCII):
-            raise ValueError(f"a prefix may hold only letters, digits and underscores: {prefix!r}")
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", aliases: Mapping[str, str] | None = None):
+        self.aliases = dict(aliases or {})
+        for name in (prefix, *self.aliases.values()):
+            if not re.fullmatch(r"\w*", name, re.ASCII):
+                raise ValueError(f"a catalog name may hold only letters, digits and underscores: {name!r}")
         self.spark = spark
         self.root = Folder(spark, Folder(spark, root).qualified_path())
         self.prefix = prefix
@@ -38,7 +42,7 @@ class Lakehouse:
 
     def reopened(self) -> "Lakehouse":
         """The same lakehouse as a restarted job sees it: knowing only what storage holds."""
-        return Lakehouse(self.spark, self.root.path, self.prefix)
+        return Lakehouse(self.spark, self.root.path, self.prefix, self.aliases)
 
     def folder(self, layer: str, name: str) -> Folder:
         return self.root / layer / name
@@ -49,12 +53,12 @@ class Lakehouse:
 
     def name(self, layer: str, name: str) -> str:
         """The catalog name of a table or view. The layer's namespace is created if absent."""
-        namespace = self.prefix + layer
+        namespace = self.prefix + self.aliases.get(layer, layer)
         if layer not in self._layers:
             location = sql_string((self.root / layer).path)
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
             self._layers.add(layer)
-        return f"{namespace}.{name}"
+        return f"{namespace}.{self.aliases.get(name, name)}"
 
     def table(self, layer: str, name: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> Table:
         full_name = self.name(layer, name)

@@ -53,6 +53,11 @@ def test_layers_and_upkeep_run_one_by_one(lake, command, inputs, capsys):
     assert len(folders) == 2 and all(folder.is_dir() for folder in folders)
 
 
+def test_layers_and_views_can_take_other_catalog_names(spark, lake, command):
+    command("gold", "--alias", "gold", "curated", "--alias", "gold_kpis", "us_kpis")
+    assert_rows(spark.table(f"{lake.prefix}curated.us_kpis"), [(0, None, 0)])
+
+
 def test_a_stream_takes_what_is_there_and_ends(spark, lake, command, tmp_path):
     command("stream", "bronze_ingest", "--inbox", write_tree(spark, tmp_path / "in", {"1.json": [{"ID": 3}]}).path)
     assert_rows(BronzeIngest(lake).read().select("id"), [(3,)])
