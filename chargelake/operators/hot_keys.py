@@ -45,9 +45,8 @@ class HotKeys:
         keys = list(self.keys)
         if not self.hashes:
             return rows.join(table, keys, how)
-        ordinary, hot = self._split(rows)
-        _, partners = self._split(table)
-        return ordinary.join(table, keys, how).unionByName(hot.join(F.broadcast(partners), keys, how))
+        shuffled = self.ordinary(rows).join(table, keys, how)
+        return shuffled.unionByName(self.hot(rows).join(F.broadcast(self.hot(table)), keys, how))
 
     def in_order(
         self,
@@ -66,13 +65,17 @@ class HotKeys:
         columns = OrderedColumns(self.keys, order, previous or {}, following or {}, totals or {})
         if not self.hashes:
             return columns.over_whole_groups(rows)
-        ordinary, hot = self._split(rows)
-        return columns.over_whole_groups(ordinary).unionByName(columns.over_ranges(hot))
+        return columns.over_whole_groups(self.ordinary(rows)).unionByName(columns.over_ranges(self.hot(rows)))
 
-    def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of ordinary keys and those of hot keys."""
-        is_hot = f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{value}L' for value in self.hashes)})"
-        return rows.where(f"NOT {is_hot}"), rows.where(is_hot)
+    def hot(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._is_hot_sql())
+
+    def ordinary(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"NOT {self._is_hot_sql()}")
+
+    def _is_hot_sql(self) -> str:
+        hashes = ", ".join(f"{value}L" for value in self.hashes)
+        return f"xxhash64({', '.join(self.keys)}) IN ({hashes})" if hashes else "false"
 
 
 def look_up(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -57,7 +57,11 @@ def bronze_rows(documents: DataFrame, run_time: datetime, storage_path: str) ->
     flat = flatten(documents, lower_case=True)
     require_distinct_names((name,) for name in (*flat.columns, POSITION, *METADATA))
     order = ["connections_id", *(quoted_name(name) for name in flat.columns if name not in ("id", "connections_id"))]
-    numbered = HotKeys.find(flat, ["id"]).in_order(flat, order, totals={POSITION: "1"})
+    sites = HotKeys.find(flat, ["id"])
+    if sites.hashes:
+        # A hot site's rows may all come from one document, which no single task should have to expand.
+        flat = sites.ordinary(flat).union(sites.hot(flatten(documents, lower_case=True, spread=True)))
+    numbered = sites.in_order(flat, order, totals={POSITION: "1"})
     created = as_utc(run_time).strftime("%Y-%m-%dT%H:%M:%SZ")
     values = (F.lit(SOURCE_NAME), F.lit(created), instant(run_time), F.lit(storage_path))
     return numbered.withColumns(dict(zip(METADATA, values)))
