@@ -69,7 +69,7 @@ INPUTS = {
     "connector": ("last_evse_id", "uuid", "numberofpoints", *CONNECTOR_FIELDS.values(), "created"),
 }
 
-_POINTS_PER_RUN = 2_000
+_POINTS_PER_RUN = 10_000
 
 
 def with_ids(rows: DataFrame | Measured, wanted: Sequence[str] = ("location_id", "last_evse_id")) -> DataFrame:

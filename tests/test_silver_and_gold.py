@@ -66,6 +66,16 @@ def test_silver_rows_need_no_python_no_single_task_and_no_unused_column(spark, s
         assert not any(word in plan for word in ("Python", "SinglePartition", "NestedLoop", "generalcomments"))
 
 
+def test_a_site_with_very_many_points_is_expanded_by_several_tasks(spark):
+    bronze = frame(spark, BRONZE, [bronze_row(1), bronze_row(2, numberofpoints=60_001), bronze_row(3)])
+    evses = entities.evse_rows(entities.numbered_bronze(bronze, ["evse"]), RUN_TIME)
+    figures = evses.selectExpr("*", "spark_partition_id() AS task").selectExpr(
+        "count(*)", "count(DISTINCT evse_id)", "count(DISTINCT source_evse_id)", "max(evse_id)", "count(DISTINCT task)"
+    )
+    *sizes, tasks = figures.first()
+    assert sizes == [60_003] * 4 and tasks > 2
+
+
 def test_orphans_are_reported(spark, lake):
     fill(lake, evse=[{"evse_id": 1, "location_id": 5}])
     with pytest.raises(IntegrityError, match="1 value.* of location_id"):

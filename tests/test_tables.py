@@ -58,6 +58,12 @@ def test_upsert_overwrites_every_match_and_null_matches_nothing(spark, lake, tab
     assert_rows(changes.read(), [(2, "b", -1), (2, "c", -1), *((*row, 1) for row in entered)])
 
 
+def test_upsert_overwrites_a_key_that_is_stored_very_often(spark, table):
+    table.replace(spark.range(60_001).selectExpr("7L AS key", "string(id) AS value"))
+    upsert(table, frame(spark, ROW, [(7, "new"), (9, "other")]), "key")
+    assert_rows(table.read().groupBy("key", "value").count(), [(7, "new", 60_001), (9, "other", 1)])
+
+
 def test_upsert_refuses_a_repeated_key_and_changes_nothing(spark, table):
     with pytest.raises(DuplicateKeyError):
         upsert(table, frame(spark, ROW, [(-1, "x"), (63, "y"), (-1, "z")]), "key", "two")
