@@ -13,6 +13,9 @@ from chargelake.schemas import BOOLEAN, STRING, record
 
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# By default, Spark writes times to JSON with milliseconds only.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 # Every JSON object fits this type; of its content only the ID is kept.
 ANY_OBJECT = record(ID=T.VariantType())
 

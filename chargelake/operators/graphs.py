@@ -75,11 +75,11 @@ def _lowest_connected(edges: pa.Table) -> pa.RecordBatch:
 def shortest_paths(origins: DataFrame, edges: DataFrame, costs: Sequence[str]) -> DataFrame:
     """For each `vertex` that can be reached from the origins, the least total of each cost.
 
-    Edges go from `vertex` to `neighbour` and have no negative costs. Each cost is minimised by
-    itself, so different costs may follow different paths. This is Bellman-Ford: only vertices that
+    Edges go from an integer `vertex` to a `neighbour` and have no negative costs. Each cost is minimised
+    by itself, so different costs may follow different paths. This is Bellman-Ford: only vertices that
     improved in one step pass on their totals in the next, until none does.
     """
-    edges = measure(edges.select("vertex", F.struct("neighbour", *costs).alias("edge")))
+    edges = measure(edges.select(F.expr("2 * vertex + 1 AS slot"), F.struct("neighbour", *costs).alias("edge")))
     types = edges.rows.schema["edge"].dataType
     zeros = (F.lit(0).cast(types[cost].dataType).alias(cost) for cost in costs)
     best = origins.select("vertex", *zeros, F.lit(True).alias("improved"))
@@ -93,9 +93,13 @@ def shortest_paths(origins: DataFrame, edges: DataFrame, costs: Sequence[str]) -
 
 
 def _relax(best: DataFrame, edges: DataFrame, costs: Sequence[str]) -> DataFrame:
-    """One step. Each vertex offers its totals to itself and, if they are new, to its neighbours."""
-    sides = best.withColumn("start", F.expr("explode(IF(improved, array(NULL, vertex), array(NULL)))"))
-    offers = sides.join(edges.withColumnRenamed("vertex", "start"), "start", "left").selectExpr(
+    """One step. Each vertex offers its totals to itself and, if they are new, to its neighbours.
+
+    Edges lie in a vertex's odd slot, and its even slot matches none. So one join makes both kinds of
+    offer, and the plan does not double with every step as it would with a union.
+    """
+    slots = best.selectExpr("*", "explode(sequence(2 * vertex, 2 * vertex + int(improved))) AS slot")
+    offers = slots.join(edges, "slot", "left").selectExpr(
         "coalesce(edge.neighbour, vertex) AS vertex",
         "edge IS NULL AS own",
         *(f"{cost} + coalesce(edge.{cost}, 0) AS {cost}" for cost in costs),

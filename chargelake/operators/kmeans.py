@@ -5,6 +5,7 @@ comes from a histogram of all points with a fixed number of cells. Lloyd passes
 with exact integer sums, then settle the centres; from such a start they need only a few scans.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 _HISTOGRAM_CELLS = 2**16
 _STARTS = 8
 _MOST_PASSES = 300
@@ -51,7 +54,7 @@ def fit_kmeans(
     """Find non-empty clusters, fewer than asked for only if there are fewer distinct points.
 
     Each centre ends within `tolerance` of the mean of its points. The points are read several
-    times, so stage them first. With `standardise`, features are scaled to variance 1.
+    times, so stage them first. With `standardise`, features are scaled to about variance 1.
     """
     features = tuple(features)
     count, *extremes = points.agg(F.count("*"), F.array(*map(F.min, features)), F.array(*map(F.max, features))).first()
@@ -70,8 +73,9 @@ def fit_kmeans(
             means = np.vstack([means, stray])
         elif len(means) == len(model.centres):
             if np.linalg.norm((means - model.centres) / spreads, axis=1).max() <= tolerance:
-                break
+                return model
         model = Clustering(features, spreads, means)
+    log.warning("the centres are still moving after %d passes", _MOST_PASSES)
     return model
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from chargelake.functions.json_text import EXACT_TIMES
 from chargelake.settings import RANGE_ROWS, SHUFFLE_TASKS
 
 RANGE = "_range"
@@ -20,7 +21,6 @@ RANGE = "_range"
 _MOST_RANGES = 2**16
 _SAMPLES_PER_RANGE = 200
 _MOST_SAMPLES = 1_000_000
-_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class Ranges:
 
         def borders(step: int) -> Column:
             middles = (sample[len(sample) * odd // 2 ** (step + 1)] for odd in range(1, 2 ** (step + 1), 2))
-            return F.from_json(F.lit(f"[{','.join(middles)}]"), borders_type, _JSON_OPTIONS)
+            return F.from_json(F.lit(f"[{','.join(middles)}]"), borders_type, EXACT_TIMES)
 
         return cls(sort_key, tuple(map(borders, range(steps))))
 
@@ -67,4 +67,4 @@ class Ranges:
 def _sorted_sample(keys: DataFrame, row_count: int, size: int) -> list[str]:
     """About `size` of the keys, in order, as JSON."""
     drawn = keys.sample(min(size / max(row_count, 1), 1.0), seed=0).orderBy("key").limit(2 * size)
-    return [text for (text,) in drawn.select(F.to_json("key", _JSON_OPTIONS)).collect()] or ["{}"]
+    return [text for (text,) in drawn.select(F.to_json("key", EXACT_TIMES)).collect()] or ["{}"]

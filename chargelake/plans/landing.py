@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from chargelake.functions.charging import length_or_zero
-from chargelake.functions.json_text import ANY_OBJECT, STRICT_OPTIONS, integer_id, with_parsed
+from chargelake.functions.json_text import ANY_OBJECT, EXACT_TIMES, STRICT_OPTIONS, integer_id, with_parsed
 from chargelake.functions.text import sql_string
 from chargelake.functions.times import folder_stamp
 from chargelake.schemas import API_RESPONSE, BIGINT, STRING, extended, record
@@ -52,18 +52,18 @@ def land(lake: Lakehouse, responses: DataFrame) -> int:
     rerun replaces the pulls it is given, and other pulls stay as they are.
     """
     accepted = F.col("reason").isNull()
-    rejection = F.array(F.to_json(F.struct(*API_RESPONSE.names, "reason")))
+    pull_folder = F.concat(F.lit("data_"), folder_stamp("run_at"))
+    rejection = F.array(F.to_json(F.struct(*API_RESPONSE.names, "reason"), EXACT_TIMES))
     lines = split_responses(responses).select(
         F.when(accepted, DOCUMENTS).otherwise(REJECTED).alias("tree"),
-        F.concat(F.lit("data_"), folder_stamp("run_at")).alias("pull"),
+        pull_folder.alias("pull"),
         F.explode(F.when(accepted, F.col("documents")).otherwise(rejection)).alias("line"),
     )
     counts, written = Observation(), lake.work_folder()
     per_tree = (F.count_if(F.col("tree") == tree).alias(tree) for tree in (DOCUMENTS, REJECTED))
     write_lines(lines.observe(counts, *per_tree), written, ["tree", "pull"])
 
-    stamps = responses.select("run_at").distinct().select(folder_stamp("run_at")).collect()
-    pulls = sorted({f"data_{stamp}" for (stamp,) in stamps})
+    pulls = [name for (name,) in responses.select(pull_folder).distinct().collect()]
     for tree in (DOCUMENTS, REJECTED):
         lake.folder("landing", tree).replace_children({pull: written / f"tree={tree}/pull={pull}" for pull in pulls})
     log.info("landed %d documents and rejected %d responses", counts.get[DOCUMENTS], counts.get[REJECTED])
@@ -85,7 +85,7 @@ def read_landed(lake: Lakehouse) -> DataFrame:
 
 def read_rejected(lake: Lakehouse) -> DataFrame:
     """The quarantined responses, whole, each with its reason: 'bad_status' or 'bad_body'."""
-    response = F.from_json("line", extended(API_RESPONSE, reason=STRING))
+    response = F.from_json("line", extended(API_RESPONSE, reason=STRING), EXACT_TIMES)
     return read_lines(lake.folder("landing", REJECTED)).select(F.inline(F.array(response)))
 
 

@@ -137,7 +137,7 @@ class OddRows:
         unusual = f"[{','.join([*UNUSUAL_LINES, '{}', '''{"ID":"7","UUID":"u","Connections":{"ID":1}}'''])}]"
         nearly_objects = ["[null]", '["{}"]', r'[{}, "\u007B}"]', '[{"ID":3,"UUID":"{3}"}]', "[{}, null]", "[{}, [{}]]"]
         bodies = [*arrays, arrays[2], json.dumps(arrays[3], indent=2), unusual, None, *nearly_objects, *BAD_LINES]
-        pulls = [START, START + timedelta(days=7, seconds=7509)]
+        pulls = [START, START + timedelta(days=7, seconds=7509, microseconds=1)]
         good = [response(number, body, run_at=pulls[number % 2]) for number, body in enumerate(bodies)]
         return [*good, response(-1, arrays[1], status=500), response(-2, None, status=None, run_at=self.moment())]
 

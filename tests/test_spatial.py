@@ -128,8 +128,8 @@ def test_components_of_a_long_chain_and_a_star(any_session):
     assert_rows(found, brute_force.components(edges).items())
 
 
-def test_each_cost_follows_its_own_shortest_path(spark):
+def test_each_cost_follows_its_own_shortest_path(any_session):
     edges = [*((n, n + 1, 1, 1.0) for n in range(6)), (0, 6, 1, 50.0), (8, 0, 1, 1.0)]
-    graph = frame(spark, "vertex bigint, neighbour bigint, hops int, length double", edges)
-    found = shortest_paths(frame(spark, "vertex bigint", [(0,)]), graph, ["hops", "length"])
+    graph = frame(any_session, "vertex bigint, neighbour bigint, hops int, length double", edges)
+    found = shortest_paths(frame(any_session, "vertex bigint", [(0,)]), graph, ["hops", "length"])
     assert_rows(found, [*((n, n, float(n)) for n in range(6)), (6, 1, 6.0)])
