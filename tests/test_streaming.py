@@ -1,6 +1,7 @@
 """Streaming jobs under late rows, repeated batches and failures in the middle of a batch."""
 
 from datetime import timedelta
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,12 +9,13 @@ import pytest
 from chargelake.schemas import DELIVERY
 from chargelake.sources.files import Folder
 from chargelake.sources.json_tree import stream_lines
+from chargelake.streaming import duckdb_sql
 from chargelake.streaming.bronze_ingest import BronzeIngest
 from chargelake.streaming.deliveries import DailyActivity, DeliveryLog
 from chargelake.streaming.jobs import StreamJob, stream_deliveries
 from chargelake.streaming.sites import NewestSites, PowerBands
 from chargelake.streaming.timelines import EditSessions, Outages, SiteHistory
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows, table_rows
 from tests.support.failures import stopping_before_publishing
 from tests.support.rows import START, arrow_table, delivery, frame, write_tree
 
@@ -45,6 +47,27 @@ def apply_each_twice(job: StreamJob, *batches: list[dict]) -> StreamJob:
     return job
 
 
+def test_running_jobs_do_not_depend_on_the_order_of_arrival_or_on_batch_sizes(spark, lake, odd_dir, tmp_path):
+    expected = {
+        SiteHistory(lake): duckdb_sql.SITE_HISTORY,
+        Outages(lake): duckdb_sql.STREAM_OUTAGES,
+        EditSessions(lake): duckdb_sql.STREAM_EDIT_SESSIONS,
+        NewestSites(lake): duckdb_sql.STREAM_SITE_UPSERT,
+        PowerBands(lake): duckdb_sql.STREAM_POWER_BANDS,
+        DailyActivity(lake): duckdb_sql.STREAM_DAILY_ACTIVITY,
+    }
+    feed, inbox = table_rows(odd_dir, "poi_feed"), Folder(spark, str(tmp_path / "inbox")).create()
+    for start, end in pairwise([0, 1, 90, 130, 190, len(feed)]):
+        pq.write_table(arrow_table(DELIVERY, feed[start:end]), f"{inbox.path}/{start}.parquet")
+
+    running = [job.start(stream_deliveries(inbox, maxFilesPerTrigger="1"), every="1 second") for job in expected]
+    for query in running:
+        query.processAllAvailable()
+        query.stop()
+    for job, statement in expected.items():
+        assert_matches_sql(job.read(), odd_dir, statement)
+
+
 def test_the_log_drops_copies_however_many_batches_apart(lake):
     batches = ([delivery(1, 1, 0), delivery(1, 1, 0)], [delivery(2, 1, 90_000)], [], [delivery(1, 1, 0)])
     assert_rows(apply_each_twice(DeliveryLog(lake), *batches).read().select("delivery_id"), [(1,), (2,)])
