@@ -40,10 +40,13 @@ class _Version:
         return cls(number, label, parent / name)
 
     @classmethod
-    def all_published(cls, parent: Folder) -> list["_Version"]:
+    def all_begun(cls, parent: Folder) -> list["_Version"]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, parent.names()))
-        found = (cls(int(match["number"]), match["label"], parent / match[0]) for match in matches)
-        return [version for version in found if (version.folder / _SCHEMA_FILE).exists()]
+        return [cls(int(match["number"]), match["label"], parent / match[0]) for match in matches]
+
+    @classmethod
+    def all_published(cls, parent: Folder) -> list["_Version"]:
+        return [version for version in cls.all_begun(parent) if (version.folder / _SCHEMA_FILE).exists()]
 
     def publish(self, schema: StructType) -> None:
         self.folder.write_text(_SCHEMA_FILE, schema.json())
@@ -59,10 +62,17 @@ def current_files(table_folder: Folder) -> str | None:
 
 
 def superseded_files(table_folder: Folder) -> list[str]:
-    """The folders that hold neither a table's present content nor the one before, which jobs may still be reading."""
-    earlier = _Version.all_published(table_folder)[:-1]
-    first_needed = max((place for place, version in enumerate(earlier) if version.label != _ADDITION), default=0)
-    return [version.folder.path for version in earlier[:first_needed]]
+    """A table's folders of old versions, and those that stopped jobs left behind.
+
+    Neither the content before the present one, which jobs may still be reading, nor a write in progress is among them.
+    """
+    published = _Version.all_published(table_folder)
+    if not published:
+        return []
+    whole = (place for place, version in enumerate(published[:-1]) if version.label != _ADDITION)
+    needed = {version.folder.path for version in published[max(whole, default=0) :]}
+    settled = (version for version in _Version.all_begun(table_folder) if version.number <= published[-1].number)
+    return [version.folder.path for version in settled if version.folder.path not in needed]
 
 
 @dataclass(frozen=True)

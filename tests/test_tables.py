@@ -78,14 +78,16 @@ def test_a_journal_takes_each_batch_once_and_reads_from_its_last_snapshot(spark,
     assert_rows(lake.reopened().journal("live", "numbers", record(id=BIGINT)).read(), [(1, 1), (2, 2)])
 
 
-def test_only_folders_beyond_the_present_and_previous_content_are_superseded(spark, lake, table):
-    for load_id in ("two", "three"):
-        table.replace(table.read(), load_id)
+def test_only_old_versions_and_abandoned_drafts_are_superseded(spark, lake, table):
+    table.replace(table.read(), "previous")
+    table.draft(table.read(), "abandoned")
+    table.replace(table.read(), "present")
+    table.draft(table.read(), "in_progress")
     journal = lake.journal("live", "numbers", record(id=BIGINT))
     for batch_no in range(4):
         journal.append(spark.range(1), batch_no, snapshot=batch_no in (1, 3))
     names = [Path(folder).name.split("-") for folder in lake.superseded_folders()]
-    assert [(int(number), label) for number, _, label in names] == [(1, "one"), (0, "addition")]
+    assert [(int(number), label) for number, _, label in names] == [(1, "one"), (3, "abandoned"), (0, "addition")]
 
 
 def test_intermediate_data_goes_to_the_folder_that_the_session_names(spark):
