@@ -54,13 +54,14 @@ def _stars(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         held.append(batch)
         if sum(map(len, held)) > limit:
-            yield _lowest_connected(pa.Table.from_batches(held))
+            yield lowest_connected(pa.Table.from_batches(held))
             held = []
     if held:
-        yield _lowest_connected(pa.Table.from_batches(held))
+        yield lowest_connected(pa.Table.from_batches(held))
 
 
-def _lowest_connected(edges: pa.Table) -> pa.RecordBatch:
+def lowest_connected(edges: pa.Table) -> pa.RecordBatch:
+    """Inside a task, replace edges (`a`, `b`) by one from each vertex to the lowest vertex of its component."""
     ids, ends = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(ids))
     while ends.size:

@@ -1,5 +1,6 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -8,6 +9,7 @@ from pyspark.sql import types as T
 
 from chargelake.functions.text import quoted_name
 from chargelake.settings import BROADCAST_BYTES
+from chargelake.sources.files import Folder
 from chargelake.sources.shared import shared_folder
 
 
@@ -17,6 +19,14 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage_table(rows: DataFrame) -> DataFrame:
+    """Like `stage`, but as Parquet. That suits wide rows: they are compressed, and readers skip unused columns."""
+    spark = rows.sparkSession
+    path = (Folder(spark, shared_folder(spark)).create_temporary_child() / "rows").path
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Measured:
     """Staged rows whose size is known rather than estimated."""
@@ -41,9 +51,18 @@ class Measured:
 
 def measure(rows: DataFrame, **metrics: Column) -> Measured:
     """Stage the rows and, in the same pass, take their number, their size and further aggregates."""
+    return _measure(rows, stage, metrics)
+
+
+def measure_table(rows: DataFrame, **metrics: Column) -> Measured:
+    """Like `measure`, but staged as Parquet."""
+    return _measure(rows, stage_table, metrics)
+
+
+def _measure(rows: DataFrame, store: Callable[[DataFrame], DataFrame], metrics: dict[str, Column]) -> Measured:
     row_bytes = " + ".join(_bytes_sql(quoted_name(column.name), column.dataType) for column in rows.schema)
     observation = Observation()
-    staged = stage(
+    staged = store(
         rows.observe(
             observation,
             F.expr("count(*) AS _count"),
