@@ -3,11 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargelake.llm import pii, secret_scan
 from chargelake.llm.corpus import Corpus
+from chargelake.llm.decontamination import flag_contaminated
+from chargelake.llm.html_extraction import extract_main_text
 from chargelake.llm.mixing import cyclic_weights, plan_mix
 from chargelake.llm.quality import LikelihoodRatios, judge_quality, trusted_documents
 from chargelake.llm.simhash import near_duplicates
+from chargelake.llm.spans import span_report
 from chargelake.llm.suffix_dedup import remove_repeats
+from chargelake.llm.url_filter import Rule, filter_urls
+from chargelake.operators.hot_keys import look_up
+
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
 
 # The production mix: the weights that sources take in turn, its size against the corpus, and the most repeats.
 MIX_WEIGHTS = (3, 1, 2)
@@ -15,6 +29,43 @@ MIX_SHARE = 1.5
 MIX_EPOCHS = 2
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds a benchmark item, as it stands or with other numbers, names and units."""
+    corpus = Corpus(spark, data_dir)
+    return flag_contaminated(corpus.documents.select("doc_id", "text"), corpus.benchmark).drop("text")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the secrets that the rules and the formats learnt from the corpus find."""
+    docs = Corpus(spark, data_dir).documents.select("doc_id", "text")
+    return span_report(secret_scan.scan_secrets(docs, secret_scan.SecretModel.fit(docs)), secret_scan.RULE_KINDS)
+
+
+def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the personal data that the rules and the default model find."""
+    docs = Corpus(spark, data_dir).documents.select("doc_id", "text")
+    return span_report(pii.scan_pii(docs, pii.fit_pii_model()), pii.RULE_KINDS)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, whether its URL is allowed, by the production rules or else by its host's reputation.
+
+    A page shows the document whose id ends its path. It is bad if that is labelled toxic or of low quality.
+    """
+    corpus = Corpus(spark, data_dir)
+    pages = corpus.pages.select("page_id", "url")
+    shown = F.regexp_extract("url", r"\A[^?#]*/([0-9]+)(/|\.html?)?([?#]|\z)", 1).try_cast("bigint")
+    is_bad = F.expr("max(greatest(quality = 0, toxic = 1)) AS bad")
+    naming = pages.select("url", shown.alias("doc_id")).where("doc_id IS NOT NULL")
+    outcomes = look_up(naming, corpus.labels.groupBy("doc_id").agg(is_bad), ["doc_id"], "inner")
+    return filter_urls(pages, outcomes, URL_RULES)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without its host's template and other furniture."""
+    return extract_main_text(Corpus(spark, data_dir).pages.select("page_id", "url", "html"))
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what goes when every repeated string of 200 bytes is removed, and a digest of what stays."""
     return remove_repeats(Corpus(spark, data_dir).documents.select("doc_id", "text")).selectExpr(
