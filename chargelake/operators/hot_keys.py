@@ -18,6 +18,9 @@ from chargelake.settings import HOT_KEY_ROWS
 # A key that is not among this many largest holds less than this fraction of the rows: no straggler.
 MOST_HOT_KEYS = 4096
 
+# Where a hot key's partners are too large to broadcast, its rows go to this many tasks.
+_SALTS = 64
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -27,26 +30,33 @@ class HotKeys:
     hashes: tuple[int, ...]
 
     @classmethod
-    def find(cls, rows: DataFrame | Measured, keys: Sequence[str]) -> "HotKeys":
-        """Count the rows per key. The result also serves every subset of these rows."""
+    def find(cls, rows: DataFrame | Measured, keys: Sequence[str], weight: str | None = None) -> "HotKeys":
+        """Count the rows per key, or sum a weight given as SQL. The result also serves every subset of these rows."""
         frame = rows.rows if isinstance(rows, Measured) else rows
         limit = HOT_KEY_ROWS.of(frame.sparkSession)
-        if isinstance(rows, Measured) and rows.count <= limit:
+        if isinstance(rows, Measured) and rows.count <= limit and weight is None:
             return cls(tuple(keys), ())
-        sizes = frame.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+        sizes = frame.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.expr(f"sum({weight or 1}) AS count"))
         largest = sizes.where(f"count > {limit}").orderBy(F.desc("count")).limit(MOST_HOT_KEYS)
         return cls(tuple(keys), tuple(row.key_hash for row in largest.collect()))
 
     def look_up(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
         """Join the rows to a table with at most a few rows per key, whose key columns have the same types.
 
-        Rows of hot keys are not shuffled; their partners, a few per hot key, are broadcast to them.
+        Rows of hot keys are not shuffled if their partners are measured to be small enough to broadcast.
+        Otherwise they are salted, and their partners copied to every salt.
         """
         keys = list(self.keys)
         if not self.hashes:
             return rows.join(table, keys, how)
-        shuffled = self.ordinary(rows).join(table, keys, how)
-        return shuffled.unionByName(self.hot(rows).join(F.broadcast(self.hot(table)), keys, how))
+        partners = measure(self.hot(table))
+        if partners.is_small:
+            spread = self.hot(rows).join(partners.for_join(), keys, how)
+        else:
+            salted = self.hot(rows).selectExpr("*", f"int(pmod(xxhash64(string(struct(*))), {_SALTS})) AS _salt")
+            copies = partners.for_join().selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+            spread = salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        return self.ordinary(rows).join(table, keys, how).unionByName(spread)
 
     def in_order(
         self,
@@ -84,3 +94,11 @@ def look_up(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], h
     if table.is_small:
         return rows.join(table.for_join(), list(keys), how)
     return HotKeys.find(rows, keys).look_up(rows, table.for_join(), how)
+
+
+def look_up_once(rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like `look_up`, for rows that are costly to compute: they are staged if hot keys have to be searched in them."""
+    if table.is_small:
+        return look_up(rows, table, keys, how)
+    staged = measure(rows)
+    return HotKeys.find(staged, keys).look_up(staged.rows, table.for_join(), how)
