@@ -14,8 +14,12 @@ class DuplicateKeyError(DataError):
 
 
 class SchemaMismatchError(DataError):
-    """A table lacks a needed column, has it with another type, or has too many columns."""
+    """A table lacks a needed column, or has it with another type."""
 
 
 class IntegrityError(DataError):
     """Rows were lost, or point at parents that do not exist."""
+
+
+class UnreadableFilesError(DataError):
+    """A job would pass over files that hold data."""

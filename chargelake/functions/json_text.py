@@ -1,15 +1,21 @@
-"""Strict JSON parsing with Spark's own parser.
+"""Strict JSON parsing with Spark's own parser, without changing any number.
 
 `from_json` stops reading after the first value, so by itself it accepts `{"a":1} junk` and two
-documents on one line. Here the text is put inside an envelope whose end is reached only if the
-text is exactly one value. A single pass then tells both whether it is and what it holds.
+documents on one line. Here the text is put inside an envelope whose last key is reached only if the
+text is exactly one value. The envelope's keys are random, so no text can imitate them.
+
+Where `from_json` hands back part of a document as text, it writes fractions as the nearest double.
+Such numbers are therefore put in quotes, behind a mark, for the time of the parse.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chargelake.schemas import BOOLEAN, STRING, record
+from chargelake.functions.text import quoted_name
+from chargelake.schemas import STRING, record
 
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -19,23 +25,79 @@ EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # Every JSON object fits this type; of its content only the ID is kept.
 ANY_OBJECT = record(ID=T.VariantType())
 
+# Patterns for what stands between a string's quotes, and for a stretch of JSON that holds no number.
+STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+NO_NUMBER = rf'[^"0-9-]++|"{STRING_CONTENT}"'
+
+_MARK = f"m{secrets.token_hex(8)}"
+_INTEGER = r"-?(?:0|[1-9][0-9]*+)"
+_ENDS_VALUE = r"(?=\s*+[,\]}])"
+
+# A double is written just like this again: no padding zero, no need of an exponent, and at most 15 digits.
+_PLAIN_FRACTION = r"-?(?![0-9.]{17}|0\.000)[0-9]{1,7}+\.(?:0|[0-9]++(?<!0))"
+
 
 def with_parsed(rows: DataFrame, name: str, text: Column | str, value_type: T.DataType) -> DataFrame:
     """Add the parsed text as a column: null unless it is one complete JSON value of that type."""
     envelope = F.from_json(
-        F.concat(F.lit('{"enveloped":['), text, F.lit(',null],"envelope_closed":true}')),
-        record(enveloped=T.ArrayType(value_type), envelope_closed=BOOLEAN, envelope_error=STRING),
+        F.concat(F.lit(f'{{"{_MARK}":{{"value":'), text, F.lit(f',"{_MARK}":null}}}}')),
+        record(**{_MARK: T.MapType(STRING, value_type)}, envelope_error=STRING),
         {**STRICT_OPTIONS, "columnNameOfCorruptRecord": "envelope_error"},
     )
-    parsed = F.col(name)
-    complete = parsed["envelope_closed"] & parsed["envelope_error"].isNull() & (F.size(parsed["enveloped"]) == 2)
+    complete = f"{name}.envelope_error IS NULL AND map_keys({name}.{_MARK}) = array('value', '{_MARK}')"
     # Coming out of a generator, the parse is not copied into every filter and column that uses it.
-    return rows.withColumn(name, F.explode(F.array(envelope))).withColumn(
-        name, F.when(complete, F.get(parsed["enveloped"], 0))
-    )
+    parsed = rows.withColumn(name, F.explode(F.array(envelope)))
+    return parsed.withColumn(name, F.expr(f"IF({complete}, {name}.{_MARK}['value'], NULL)"))
+
+
+def with_elements(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
+    """Add the elements of a JSON array as texts in which all numbers stay as written; null for any other text."""
+    split = with_parsed(rows, name, _marked(text, spared=f"{_PLAIN_FRACTION}|{_INTEGER}"), T.ArrayType(STRING))
+    return split.withColumn(name, F.explode(F.array(F.transform(name, _unmarked))))
+
+
+def with_source_numbers(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Correct a struct that was parsed from a text, so that numbers in its string fields read as they were written.
+
+    Only rows that may have such a number are parsed again.
+    """
+    value_type = rows.schema[name].dataType
+    loosely = F.from_json(_marked(text, spared=_INTEGER), _strings_or_variants(value_type), STRICT_OPTIONS)
+    corrected = F.from_json(_unmarked(F.to_json(loosely)), value_type)
+    return rows.withColumn(name, F.when(F.expr(_may_be_rewritten(name, value_type)), corrected).otherwise(F.col(name)))
 
 
 def integer_id(any_object: Column) -> Column:
     """The ID of an object parsed as ANY_OBJECT, if it is written as a 64-bit integer."""
     value = any_object["ID"]
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+
+
+def _marked(text: Column | str, spared: str) -> Column:
+    """The text with each number, unless it is of the spared form, as an object that holds it in quotes."""
+    number = rf"{_INTEGER}(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+    pattern = rf"\G((?:{NO_NUMBER}|(?:{spared}){_ENDS_VALUE})*+)({number}){_ENDS_VALUE}"
+    return F.regexp_replace(text, pattern, f'$1{{"{_MARK}":"$2"}}')
+
+
+def _unmarked(text: Column) -> Column:
+    restored = F.regexp_replace(text, rf'\{{\\?"{_MARK}\\?":\\?"([^"\\]++)\\?"\}}', "$1")
+    return F.when(text.contains(_MARK), restored).otherwise(text)
+
+
+def _strings_or_variants(data_type: T.DataType) -> T.DataType:
+    if isinstance(data_type, T.StructType):
+        return T.StructType([T.StructField(child.name, _strings_or_variants(child.dataType)) for child in data_type])
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_strings_or_variants(data_type.elementType))
+    return STRING if data_type == STRING else T.VariantType()
+
+
+def _may_be_rewritten(value: str, data_type: T.DataType) -> str:
+    """SQL for whether a string within the value starts like a fraction, an object, an array or a quoted infinity."""
+    if isinstance(data_type, T.StructType):
+        tests = [_may_be_rewritten(f"{value}.{quoted_name(child.name)}", child.dataType) for child in data_type]
+        return f"greatest(false, {', '.join(tests or ['false'])})"
+    if isinstance(data_type, T.ArrayType):
+        return f"exists({value}, item -> {_may_be_rewritten('item', data_type.elementType)})"
+    return rf"""left({value}, 10) RLIKE r'\A(-?[0-9]+\.[0-9]|[\[{{"])'""" if data_type == STRING else "false"

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake.functions.charging import SOURCE_NAME
-from chargelake.functions.json_text import ANY_OBJECT, STRICT_OPTIONS, with_parsed
-from chargelake.functions.text import quoted_name, sql_string
+from chargelake.functions.json_text import ANY_OBJECT, STRICT_OPTIONS, with_parsed, with_source_numbers
+from chargelake.functions.text import has_content, quoted_name, sql_string
 from chargelake.functions.times import as_utc, instant, load_id_of
-from chargelake.operators.flatten import flat_schema, flatten, require_distinct_names
+from chargelake.operators.flatten import flat_schema, flat_size_sql, flatten, require_distinct_names
 from chargelake.operators.hot_keys import HotKeys
 from chargelake.operators.open_schema import widened_schema
 from chargelake.operators.parallel import in_parallel
-from chargelake.operators.staging import stage
+from chargelake.operators.staging import stage, stage_table
 from chargelake.schemas import SITE_DOCUMENT
-from chargelake.sources.archive import archived_path, restore_tree
+from chargelake.sources.archive import restore_tree
 from chargelake.sources.dataset import AS_OF, Dataset
 from chargelake.sources.files import Folder
 from chargelake.sources.json_tree import read_lines
@@ -42,7 +42,7 @@ def quarantine_table(lake: Lakehouse) -> Table:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `document`, in the declared schema, and whether the line is `accepted`."""
     parsed = with_parsed(lines, "document", "line", SITE_DOCUMENT)
-    return parsed.withColumn("accepted", F.col("document.ID").isNotNull())
+    return with_source_numbers(parsed.withColumn("accepted", F.col("document.ID").isNotNull()), "document", "line")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -52,15 +52,21 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return rejected.select("file_path", reason.otherwise("not_an_object").alias("reason"), "line")
 
 
-def bronze_rows(documents: DataFrame, run_time: datetime, storage_path: str) -> DataFrame:
-    """Flatten site documents, number each site's rows in a repeatable order, and add the load metadata."""
+def flat_sites(documents: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """The flat rows of site documents, and the sites that have too many for one task."""
     flat = flatten(documents, lower_case=True)
-    require_distinct_names((name,) for name in (*flat.columns, POSITION, *METADATA))
-    order = ["connections_id", *(quoted_name(name) for name in flat.columns if name not in ("id", "connections_id"))]
-    sites = HotKeys.find(flat, ["id"])
+    sites = HotKeys.find(documents, ["id"], weight=flat_size_sql(documents.schema))
     if sites.hashes:
         # A hot site's rows may all come from one document, which no single task should have to expand.
         flat = sites.ordinary(flat).union(sites.hot(flatten(documents, lower_case=True, spread=True)))
+    return flat, sites
+
+
+def bronze_rows(documents: DataFrame, run_time: datetime, storage_path: str) -> DataFrame:
+    """Flatten site documents, number each site's rows in a repeatable order, and add the load metadata."""
+    flat, sites = flat_sites(documents)
+    require_distinct_names((name,) for name in (*flat.columns, POSITION, *METADATA))
+    order = ["connections_id", *(quoted_name(name) for name in flat.columns if name not in ("id", "connections_id"))]
     numbered = sites.in_order(flat, order, totals={POSITION: "1"})
     created = as_utc(run_time).strftime("%Y-%m-%dT%H:%M:%SZ")
     values = (F.lit(SOURCE_NAME), F.lit(created), instant(run_time), F.lit(storage_path))
@@ -77,7 +83,7 @@ def load_bronze(lake: Lakehouse, tree: Folder, run_time: datetime, open_schema:
     unneeded = ("file_path", "document" if open_schema else "line")
     slimmed = {name: F.expr(f"IF(accepted, NULL, {name})") for name in unneeded}
     lines, counts = parse_lines(read_lines(tree)).withColumns(slimmed), Observation()
-    parsed = stage(lines.observe(counts, F.count("*").alias("lines"), F.count_if("accepted").alias("accepted")))
+    parsed = stage_table(lines.observe(counts, F.count("*").alias("lines"), F.count_if("accepted").alias("accepted")))
     log.info("read %s: %s", tree.path, counts.get)
     accepted = parsed.where("accepted")
     documents = _with_undeclared_fields(accepted) if open_schema else accepted.select("document.*")
@@ -95,7 +101,9 @@ def load_bronze(lake: Lakehouse, tree: Folder, run_time: datetime, open_schema:
 
 def _with_undeclared_fields(lines: DataFrame) -> DataFrame:
     schema = widened_schema(lines, "line", SITE_DOCUMENT)
-    return lines.select(F.inline(F.array(F.from_json("line", schema, STRICT_OPTIONS))))
+    log.info("the open schema gives %d columns", len(flat_schema(schema)))
+    parsed = lines.select("line", F.explode(F.array(F.from_json("line", schema, STRICT_OPTIONS))).alias("document"))
+    return stage(with_source_numbers(parsed, "document", "line").select("document.*"))
 
 
 def column_fill(bronze: DataFrame) -> DataFrame:
@@ -137,8 +145,7 @@ def bronze_load_open_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load bronze and count the lines it set aside per file and reason, to show which files need attention."""
-    lake = Lakehouse.temporary(spark)
-    load_bronze(lake, restored_tree(lake, Dataset(spark, data_dir)), AS_OF)
-    by_file = quarantine_table(lake).read().groupBy(archived_path("file_path").alias("file_path"), "reason")
-    return by_file.agg(F.count("*").alias("lines"))
+    """The lines that the bronze load sets aside, counted per file and reason, to show which files need attention."""
+    lines = Dataset(spark, data_dir).json_lines.selectExpr("file_path", "line_text AS line")
+    rejected = rejected_lines(parse_lines(lines.where(has_content(F.col("line")))))
+    return rejected.groupBy("file_path", "reason").agg(F.count("*").alias("lines"))

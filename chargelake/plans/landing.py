@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from chargelake.functions.charging import length_or_zero
-from chargelake.functions.json_text import ANY_OBJECT, EXACT_TIMES, STRICT_OPTIONS, integer_id, with_parsed
+from chargelake.functions.json_text import (
+    ANY_OBJECT,
+    EXACT_TIMES,
+    STRICT_OPTIONS,
+    integer_id,
+    with_elements,
+    with_parsed,
+)
 from chargelake.functions.text import sql_string
 from chargelake.functions.times import folder_stamp
 from chargelake.schemas import API_RESPONSE, BIGINT, STRING, extended, record
@@ -37,7 +44,7 @@ def _reason(is_array_of_objects: str) -> Column:
 
 def split_responses(responses: DataFrame) -> DataFrame:
     """Add `documents`, the elements of each body as JSON texts, and the `reason` for rejecting the response, if any."""
-    split = with_parsed(responses, "documents", F.expr(f"IF({_SUCCEEDED}, body, NULL)"), ArrayType(STRING))
+    split = with_elements(responses, "documents", F.expr(f"IF({_SUCCEEDED}, body, NULL)"))
     # As text, an object looks like a string that holds one. Only a body that may have such a string is parsed again.
     doubtful = " OR ".join(f"contains(body, {sql_string(start)})" for start in ('"{', r'"\u007'))
     checked = with_parsed(split, "objects", F.expr(f"IF({doubtful}, body, NULL)"), ArrayType(ANY_OBJECT))
@@ -52,18 +59,23 @@ def land(lake: Lakehouse, responses: DataFrame) -> int:
     rerun replaces the pulls it is given, and other pulls stay as they are.
     """
     accepted = F.col("reason").isNull()
-    pull_folder = F.concat(F.lit("data_"), folder_stamp("run_at"))
     rejection = F.array(F.to_json(F.struct(*API_RESPONSE.names, "reason"), EXACT_TIMES))
-    lines = split_responses(responses).select(
+    counts, written = Observation(), lake.work_folder()
+    checked = split_responses(responses).withColumn("pull", F.concat(F.lit("data_"), folder_stamp("run_at")))
+    checked = checked.observe(
+        counts,
+        F.expr(f"coalesce(sum(IF(reason IS NULL, size(documents), 0)), 0) AS {DOCUMENTS}"),
+        F.count("reason").alias(REJECTED),
+        F.collect_set("pull").alias("pulls"),
+    )
+    lines = checked.select(
         F.when(accepted, DOCUMENTS).otherwise(REJECTED).alias("tree"),
-        pull_folder.alias("pull"),
+        "pull",
         F.explode(F.when(accepted, F.col("documents")).otherwise(rejection)).alias("line"),
     )
-    counts, written = Observation(), lake.work_folder()
-    per_tree = (F.count_if(F.col("tree") == tree).alias(tree) for tree in (DOCUMENTS, REJECTED))
-    write_lines(lines.observe(counts, *per_tree), written, ["tree", "pull"])
+    write_lines(lines, written, ["tree", "pull"])
 
-    pulls = [name for (name,) in responses.select(pull_folder).distinct().collect()]
+    pulls = counts.get["pulls"]
     for tree in (DOCUMENTS, REJECTED):
         lake.folder("landing", tree).replace_children({pull: written / f"tree={tree}/pull={pull}" for pull in pulls})
     log.info("landed %d documents and rejected %d responses", counts.get[DOCUMENTS], counts.get[REJECTED])
@@ -126,10 +138,9 @@ def land_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the captured responses and list those that were set aside, so that they can be fetched again."""
-    lake = Lakehouse.temporary(spark)
-    land(lake, Dataset(spark, data_dir).responses)
-    return read_rejected(lake).withColumn("body_length", F.length("body")).drop("body")
+    """The captured responses that landing sets aside, with the reason, so that they can be fetched again."""
+    checked = split_responses(Dataset(spark, data_dir).responses).where("reason IS NOT NULL")
+    return checked.withColumn("body_length", F.length("body")).drop("body", "documents")
 
 
 def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from chargelake.functions.times import utc_month
 from chargelake.operators.json_paths import Kind, field_tallies
 from chargelake.operators.staging import measure
 from chargelake.plans.bronze import restored_tree
-from chargelake.sources.archive import archived_path
 from chargelake.sources.dataset import Dataset
 from chargelake.sources.json_tree import read_lines
 from chargelake.sources.lakehouse import Lakehouse
@@ -29,7 +28,7 @@ def count_lines_per_file(lines: DataFrame) -> DataFrame:
 
 def infer_paths(lines: DataFrame, text: str) -> DataFrame:
     """Every path to a plain value, with the narrowest type for its values and how often it is filled."""
-    paths = field_tallies(lines, text).where("value_count > 0").groupBy("path")
+    paths = field_tallies(lines, text).where("value_count + document_count > 0").groupBy("path")
     kinds = F.bit_or("kinds").bitwiseAND(Kind.PLAIN)
 
     def all_are(allowed: int) -> Column:
@@ -67,17 +66,13 @@ def path_changes(lines: DataFrame, text: str, month: Column) -> DataFrame:
     )
 
 
-def _json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir).landed_lines.where(F.col("file_path").endswith(".json"))
-
-
 def json_tree_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON file of the archived landing tree with its counts of readable and corrupt lines.
 
     A line is readable if it is one JSON object, whatever its fields hold. Blank lines are skipped.
     """
     tree = restored_tree(Lakehouse.temporary(spark), Dataset(spark, data_dir))
-    return count_lines_per_file(read_lines(tree).withColumn("file_path", archived_path("file_path")))
+    return count_lines_per_file(read_lines(tree))
 
 
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +80,7 @@ def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every document counts, so a field that occurs once is found too.
     """
-    return infer_paths(_json_lines(spark, data_dir), "line_text")
+    return infer_paths(Dataset(spark, data_dir).json_lines, "line_text")
 
 
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +88,4 @@ def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It warns of changes at the source before they spoil a load. The kinds are boolean, number and string.
     """
-    return path_changes(_json_lines(spark, data_dir), "line_text", utc_month("landed_at"))
+    return path_changes(Dataset(spark, data_dir).json_lines, "line_text", utc_month("landed_at"))

@@ -45,6 +45,11 @@ class Dataset:
         """An archived landing tree, one row per line of a file."""
         return self.read("landed_lines", schemas.LANDED_LINE)
 
+    @property
+    def json_lines(self) -> DataFrame:
+        """The archived lines of the files that the loads read."""
+        return self.landed_lines.where("endswith(file_path, '.json')")
+
     @property
     def feed(self) -> DataFrame:
         """Deliveries of nested site documents; each is a whole version of its site."""

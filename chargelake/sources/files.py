@@ -1,10 +1,12 @@
 """Folder operations through Hadoop, so that they work wherever Spark can write."""
 
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import closing
 from functools import cached_property
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +14,13 @@ def unique_name() -> str:
     return uuid.uuid4().hex[:16]
 
 
+def task_file_system(qualified_path: str) -> tuple[fs.FileSystem, str]:
+    """The storage and the path on it, for Python code inside a task, which cannot call Hadoop."""
+    if qualified_path.startswith("file:"):
+        return fs.LocalFileSystem(), qualified_path.removeprefix("file:")
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", qualified_path))
+
+
 class Folder:
     """A folder on the cluster's storage. It need not exist yet."""
 
@@ -57,6 +66,26 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._storage.listStatus(self._location))
 
+    def hidden_files(self, suffix: str) -> list[str]:
+        """The relative paths of the files with a suffix that Spark's readers skip: a name in them starts with _ or ."""
+        found = set()
+        for path, is_folder in self._entries_below("[_.]*"):
+            if is_folder:
+                inside = (self / path)._entries_below(f"*{suffix}")
+                found.update(f"{path}/{name}" for name, is_subfolder in inside if not is_subfolder)
+            elif path.endswith(suffix):
+                found.add(path)
+        return sorted(found)
+
+    def _entries_below(self, pattern: str) -> Iterator[tuple[str, bool]]:
+        """The entries at any depth whose name fits a pattern: their relative path, and whether they are folders."""
+        root = self.absolute_path().rstrip("/")
+        level = Folder(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.qualified_path()))
+        while len(self._storage.globStatus((level / "*")._location) or ()):
+            for status in self._storage.globStatus((level / pattern)._location):
+                yield status.getPath().toUri().getPath()[len(root) + 1 :], status.isDirectory()
+            level /= "*"
+
     def write_text(self, name: str, text: str) -> None:
         """Add a small file, which appears whole or not at all."""
         unfinished = self / f".{unique_name()}"

@@ -15,10 +15,10 @@ from tests.support.rows import RUN_TIME
 Point = tuple[float, float]
 
 
-def parsed(text: str | None):
+def parsed(text: str | None, fraction: type = float):
     """The text's JSON value, or None if it is not strict JSON."""
     try:
-        return json.loads(text or "", parse_constant=int)
+        return json.loads(text or "", parse_constant=int, parse_float=fraction)
     except ValueError:
         return None
 
@@ -52,6 +52,24 @@ def is_site(document) -> bool:
         return False
 
 
+def is_site_line(line: str) -> bool:
+    """Whether a line is a site document in which every value fits, also one whose key comes again later."""
+
+    def fits(value, data_type: T.DataType) -> bool:
+        match data_type, value:
+            case T.StructType(), tuple():
+                return all(fits(inner, data_type[key].dataType) for key, inner in value if key in data_type.names)
+            case T.ArrayType(), list():
+                return all(fits(element, data_type.elementType) for element in value)
+        try:
+            typed(value, data_type)
+        except ValueError:
+            return False
+        return True
+
+    return is_site(parsed(line)) and fits(json.loads(line, object_pairs_hook=tuple), SITE_DOCUMENT)
+
+
 def flat_rows(value, data_type: T.DataType = SITE_DOCUMENT, path: tuple[str, ...] = ()) -> list[dict]:
     if isinstance(data_type, T.ArrayType):
         return [row for element in value or [None] for row in flat_rows(element, data_type.elementType, path)]

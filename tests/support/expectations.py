@@ -7,6 +7,7 @@ import math
 import statistics
 from collections import Counter, defaultdict
 from datetime import UTC, timedelta
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -43,10 +44,10 @@ def _typed_sites(values) -> list[dict]:
     return [brute_force.typed(value, SITE_DOCUMENT) for value in values if brute_force.is_site(value)]
 
 
-def _fetched_documents(folder: str) -> list[tuple[str, dict]]:
+def _fetched_documents(folder: str, fraction: type = float) -> list[tuple[str, dict]]:
     found = []
     for response in table_rows(folder, "api_responses"):
-        body = brute_force.parsed(response["body"])
+        body = brute_force.parsed(response["body"], fraction)
         if response["status_code"] == 200 and isinstance(body, list) and all(isinstance(item, dict) for item in body):
             found += [(f"data_{response['run_at'].astimezone(UTC):%Y-%m-%dT%H_%M_%SZ}", item) for item in body]
     return found
@@ -71,9 +72,10 @@ def land_api_responses(result: DataFrame, folder: str) -> None:
         connections = document.get("Connections")
         return brute_force.as_bigint(document.get("ID")), uuid, len(connections) if type(connections) is list else 0
 
+    fetched = zip(_fetched_documents(folder), _fetched_documents(folder, Fraction))
     assert_rows(
-        [row | {"document": repr(brute_force.parsed(row["document"]))} for row in records(result)],
-        [(batch, *outline(document), repr(document)) for batch, document in _fetched_documents(folder)],
+        [row | {"document": repr(brute_force.parsed(row["document"], Fraction))} for row in records(result)],
+        [(batch, *outline(document), repr(exact)) for (batch, document), (_, exact) in fetched],
     )
 
 

@@ -2,22 +2,25 @@
 
 import json
 from datetime import timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from chargelake import schemas
-from chargelake.errors import ColumnCollisionError
+from chargelake.errors import ColumnCollisionError, UnreadableFilesError
 from chargelake.plans import landing
 from chargelake.plans.bronze import POSITION, load_bronze, parse_lines, quarantine_table
 from chargelake.plans.documents import export_sites
-from chargelake.sources.archive import archived_path, restore_tree
+from chargelake.quality.landed_files import infer_paths
+from chargelake.sources.archive import restore_tree
 from chargelake.sources.files import Folder
-from chargelake.sources.json_tree import read_lines
+from chargelake.sources.json_tree import read_lines, stream_lines
+from chargelake.sources.lakehouse import Lakehouse
 from tests.support import brute_force
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, physical_plan
 from tests.support.odd_tables import OddRows
-from tests.support.rows import NEXT_RUN_TIME, RUN_TIME, START, frame, response, write_tree
+from tests.support.rows import BRONZE, NEXT_RUN_TIME, RUN_TIME, START, frame, response, write_tree
 
 
 def test_a_rerun_replaces_its_pull_and_leaves_other_pulls(spark, lake):
@@ -42,7 +45,7 @@ def test_a_restored_tree_holds_the_archived_lines_and_no_path_leaves_it(strained
     tree = restore_tree(frame(strained, schemas.LANDED_LINE, lines), Folder(strained, str(tmp_path / "tree")))
     assert [child.name for child in tmp_path.iterdir()] == ["tree"]
     assert (tmp_path / "tree/plain/a b.json").read_text().startswith("line 1\nline 2\n")
-    assert_rows(read_lines(tree).select(archived_path("file_path"), "line"), [(line[0], line[3]) for line in lines])
+    assert_rows(read_lines(tree), [(line[0], line[3]) for line in lines])
 
 
 def test_bronze_quarantines_bad_lines_and_a_rerun_adds_nothing(spark, lake, tmp_path):
@@ -63,17 +66,89 @@ def test_bronze_quarantines_bad_lines_and_a_rerun_adds_nothing(spark, lake, tmp_
     )
 
 
-def test_randomly_damaged_lines_are_accepted_just_when_a_strict_parser_accepts_them(spark):
-    make = OddRows()
+def test_the_stored_quarantine_names_the_archived_file_of_a_line_in_a_later_piece(strained, tmp_path):
+    lake = Lakehouse.temporary(strained)
+    lines = [("10:30/big.json", number, START, '{"ID": 1}' if number < 25 else "{cut") for number in range(1, 26)]
+    tree = restore_tree(frame(strained, schemas.LANDED_LINE, lines), Folder(strained, str(tmp_path)))
+    load_bronze(lake, tree, RUN_TIME)
+    assert_rows(quarantine_table(lake).read(), [("10:30/big.json", "not_an_object", "{cut")])
+
+
+def test_files_that_spark_hides_are_loaded_and_a_stream_names_them(spark, lake, tmp_path):
+    paths = ["a.json", "_c.json", "x/.d.json", "_late/b.json", "x/y/_late/z/_e.json"]
+    files = {path: [{"ID": number}, "", "{cut"] for number, path in enumerate([*paths, "_f.txt"])}
+    tree = write_tree(spark, tmp_path / "tree", files)
+    assert_rows(load_bronze(lake, tree, RUN_TIME).read().select("id"), [(number,) for number in range(5)])
+    assert_rows(quarantine_table(lake).read(), [(path, "not_an_object", "{cut") for path in paths])
+    with pytest.raises(UnreadableFilesError, match="_c.json, _late/b.json, x/.d.json"):
+        stream_lines(tree)
+
+
+def damaged_texts(make: OddRows, whole) -> list[str]:
+    """JSON texts with a splinter in them, without their head or tail, or spliced with another."""
     splinters = ["", *'",:{}[]0-.\\\t\x00', "null", "NaN", "e5", "[]", "{}", '"ID":1,', "9" * 20]
 
-    def damaged(text: str) -> str:
-        place = make.random.randint(0, len(text))
-        return text[:place] + make.pick(splinters) + text[place + make.pick([0, 0, 1, 4]) :]
+    def place_in(text: str) -> int:
+        return make.pick([at for at, sign in enumerate(text) if sign in "{[,]}"] + [len(text)])
+
+    texts = []
+    for _ in range(3000):
+        one, other = json.dumps(whole()), json.dumps(whole())
+        place = make.random.randint(0, len(one))
+        texts.append(one[:place] + make.pick(splinters) + one[place + make.pick([0, 0, 1, 4]) :])
+        texts.append(make.pick([one[place_in(one) : place_in(one)], one[: place_in(one)] + other[place_in(other) :]]))
+    return texts
 
-    lines = [damaged(json.dumps(make.document())) for _ in range(3000)]
+
+def test_randomly_damaged_lines_are_accepted_just_when_a_strict_parser_accepts_them(spark):
+    make = OddRows()
+    lines = [*damaged_texts(make, make.document), '{"ID":5},{"ID":6}],"UserComments":[{"ID":7}', '{"ID":5},"value":{}']
     parsed = parse_lines(frame(spark, "line string", [(line,) for line in lines])).select("line", "accepted")
-    assert_rows(parsed, [(line, brute_force.is_site(brute_force.parsed(line))) for line in lines])
+    assert_rows(parsed, [(line, brute_force.is_site_line(line)) for line in lines])
+
+
+def test_randomly_damaged_bodies_are_accepted_just_when_a_strict_parser_accepts_them(spark):
+    def is_array_of_objects(value) -> bool:
+        return isinstance(value, list) and all(isinstance(element, dict) for element in value)
+
+    make = OddRows()
+    bodies = [*damaged_texts(make, lambda: [make.document(), make.document()]), '[{"ID":8}],[{"ID":9}]],"x":[1']
+    checked = landing.split_responses(frame(spark, schemas.API_RESPONSE, [response(1, body) for body in bodies]))
+    expected = [(body, is_array_of_objects(brute_force.parsed(body))) for body in bodies]
+    assert_rows(checked.selectExpr("body", "reason IS NULL"), expected)
+
+
+def test_numbers_land_and_load_unchanged(spark, lake):
+    document = """{"ID": 1, "Long": 12345678901234567.89, "Huge": 1e400, "Plain": 0.30000000000000004, "Note": "1.50",
+        "AddressInfo": {"Postcode": 12345678.50, "Town": [1.10, {"a": -2E-400}], "Latitude": 1.5e1}}"""
+    landing.land(lake, frame(spark, schemas.API_RESPONSE, [response(1, f"[{document}]")]))
+    landed = landing.read_landed(lake).first().document
+    assert json.loads(landed, parse_float=Decimal) == json.loads(document, parse_float=Decimal)
+
+    address = {"postcode": "12345678.50", "town": '[1.10,{"a":-2E-400}]', "latitude": 15.0}
+    declared = {f"addressinfo_{name}": value for name, value in address.items()}
+    found = {"long": "12345678901234567.89", "huge": "1e400", "plain": 0.30000000000000004, "note": "1.50"}
+    for open_schema, expected in ((False, declared), (True, declared | found)):
+        table = load_bronze(lake, landing.document_tree(lake), RUN_TIME, open_schema)
+        assert_rows(table.read().select(*expected), [expected])
+
+
+def test_any_number_of_keys_may_lie_within_a_text_column(spark, lake, tmp_path):
+    keys = {f"key{number}": number for number in range(5001)}
+    sites = [{"ID": 1, "Meta": "x"}, {"ID": 2, "Meta": keys, "UUID": keys}]
+    tree = write_tree(spark, tmp_path / "tree", {"1.json": sites})
+    bronze, text = load_bronze(lake, tree, RUN_TIME, open_schema=True).read(), json.dumps(keys, separators=(",", ":"))
+    assert len(bronze.columns) == len(BRONZE) + 1
+    assert_rows(bronze.select("meta", "uuid"), [("x", None), (text, text)])
+
+
+def test_paths_are_found_at_any_depth_without_python(spark):
+    deep = '{"a":[' * 150 + "true" + "]}" * 150
+    lines = [deep, '{"n": "x", "n": -9223372036854775808, "b.c": "{", "b": {"c": 1}}', '{"e": [1e2, 2, null, [], {}]}']
+    paths = infer_paths(frame(spark, "line string", [(line,) for line in [*lines, lines[2], "[1]"]]), "line")
+    expected = [("n", "bigint", 1, 1), ("b.c", "string", 2, 1), ("e[]", "double", 4, 2)]
+    assert_rows(paths, [(".".join(["a[]"] * 150), "boolean", 1, 1), *expected])
+    assert not any(node in physical_plan(paths) for node in ("Python", "InArrow", "InPandas"))
 
 
 def test_an_open_schema_adds_columns_and_loses_no_value(spark, lake, tmp_path):
