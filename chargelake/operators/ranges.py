@@ -36,7 +36,7 @@ class Ranges:
         spark = rows.sparkSession
         wanted = min(SHUFFLE_TASKS.of(spark), row_count // RANGE_ROWS.of(spark), _MOST_RANGES)
         steps = (max(wanted, 2) - 1).bit_length()
-        sort_key = f"struct({', '.join(f'{value} AS key_{place}' for place, value in enumerate(order))})"
+        sort_key = _sort_key(order)
         keys = rows.selectExpr(f"{sort_key} AS key")
         sample = _sorted_sample(keys, row_count, min(_SAMPLES_PER_RANGE * 2**steps, _MOST_SAMPLES))
         borders_type = ArrayType(keys.schema["key"].dataType)
@@ -64,6 +64,20 @@ class Ranges:
         return self.assign(rows).repartitionById(self.count, RANGE)
 
 
+def part_in_order(rows: DataFrame, order: Sequence[str], parts: int) -> Column:
+    """The number, from 0, of the part that a row falls into if the order is cut into a few of like size."""
+    keys = rows.selectExpr(f"{_sort_key(order)} AS key")
+    drawn = keys.orderBy(F.xxhash64("key")).limit(_SAMPLES_PER_RANGE * parts).orderBy("key")
+    sample = [text for (text,) in drawn.select(F.to_json("key", EXACT_TIMES)).collect()] or ["{}"]
+    borders = (F.lit(sample[len(sample) * part // parts]) for part in range(1, parts))
+    passed = (F.expr(_sort_key(order)) >= F.from_json(one, keys.schema["key"].dataType, EXACT_TIMES) for one in borders)
+    return sum((is_past.cast("int") for is_past in passed), F.lit(0))
+
+
+def _sort_key(order: Sequence[str]) -> str:
+    return f"struct({', '.join(f'{value} AS key_{place}' for place, value in enumerate(order))})"
+
+
 def _sorted_sample(keys: DataFrame, row_count: int, size: int) -> list[str]:
     """About `size` of the keys, in order, as JSON."""
     drawn = keys.sample(min(size / max(row_count, 1), 1.0), seed=0).orderBy("key").limit(2 * size)

@@ -1,4 +1,4 @@
-"""Size limits that choose between execution strategies. None of them changes a result."""
+"""Size limits that choose between execution strategies. They change how rows are spread and stored, not the rows."""
 
 from dataclasses import dataclass
 
@@ -34,5 +34,5 @@ TASK_GRAPH_EDGES = Limit("spark.chargelake.taskGraphEdges", 500_000)
 # An archived file with more lines than this is restored in pieces, by several tasks.
 PIECE_LINES = Limit("spark.chargelake.pieceLines", 100_000)
 
-# A table kept by a stream folds its changes into one snapshot after this many batches.
+# A table kept by a stream folds this many folders of like age into one.
 COMPACTION_BATCHES = Limit("spark.chargelake.compactionBatches", 32)

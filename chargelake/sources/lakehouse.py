@@ -66,10 +66,10 @@ class Lakehouse:
             self._tables[full_name] = Table(full_name, self.folder(layer, name), file_format, partition_by)
         return self._tables[full_name]
 
-    def journal(self, layer: str, name: str, schema: StructType) -> Journal:
+    def journal(self, layer: str, name: str, schema: StructType, **options) -> Journal:
         full_name = self.name(layer, name)
         if full_name not in self._tables:
-            self._tables[full_name] = Journal(full_name, self.folder(layer, name), schema)
+            self._tables[full_name] = Journal(full_name, self.folder(layer, name), schema, **options)
         return self._tables[full_name]
 
     def publish_view(self, layer: str, name: str, query: str) -> None:

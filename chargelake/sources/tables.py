@@ -8,13 +8,17 @@ Nothing is ever deleted. Each table expects one writer at a time.
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chargelake.functions.text import quoted_name, sql_string
+from chargelake.schemas import BIGINT, extended
+from chargelake.settings import COMPACTION_BATCHES
+from chargelake.sources.clustering import CLUSTER, SMALL_PAGES, Clustering
 from chargelake.sources.files import Folder, unique_name
 
 BATCH = "batch_no"
@@ -22,8 +26,8 @@ BATCH = "batch_no"
 _VERSION_NAME = re.compile(r"(?P<number>\d+)-[0-9a-f]+-(?P<label>\w*)")
 _SCHEMA_FILE = "_schema.json"
 
-# A journal's batch either adds to those before it or stands for them all.
-_ADDITION, _SNAPSHOT = "addition", "snapshot"
+# A journal's version holds one batch, or all batches since the one that its label names.
+_ADDITION, _FOLDED = "addition", "folded_since_"
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,17 @@ class _Version:
 
     @classmethod
     def all_published(cls, parent: Folder) -> list["_Version"]:
-        return [version for version in cls.all_begun(parent) if (version.folder / _SCHEMA_FILE).exists()]
+        return [version for version in cls.all_begun(parent) if version.is_published()]
+
+    @property
+    def first(self) -> int:
+        """The lowest number that this version stands for. A table's version stands for all before it."""
+        if self.label == _ADDITION:
+            return self.number
+        return int(self.label.removeprefix(_FOLDED)) if self.label.startswith(_FOLDED) else 0
+
+    def is_published(self) -> bool:
+        return (self.folder / _SCHEMA_FILE).exists()
 
     def publish(self, schema: StructType) -> None:
         self.folder.write_text(_SCHEMA_FILE, schema.json())
@@ -55,9 +69,24 @@ class _Version:
         return StructType.fromJson(json.loads(self.folder.read_text(_SCHEMA_FILE)))
 
 
+def _live(versions: Iterable[_Version]) -> list[_Version]:
+    """In order, the published versions that no later one stands for. Storage is not asked about the others."""
+    live: list[_Version] = []
+    for version in sorted(versions, key=lambda version: (-version.number, version.first)):
+        if (not live or version.number < live[-1].first) and version.is_published():
+            live.append(version)
+    return live[::-1]
+
+
+def _require_external(spark: SparkSession, name: str) -> None:
+    """Dropping a managed table would take its files with it."""
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} exists and does not belong to this lakehouse")
+
+
 def current_files(table_folder: Folder) -> str | None:
     """The folder that holds a table's present content, if any was published."""
-    versions = _Version.all_published(table_folder)
+    versions = _live(_Version.all_begun(table_folder))
     return versions[-1].folder.path if versions else None
 
 
@@ -66,13 +95,11 @@ def superseded_files(table_folder: Folder) -> list[str]:
 
     Neither the content before the present one, which jobs may still be reading, nor a write in progress is among them.
     """
-    published = _Version.all_published(table_folder)
-    if not published:
-        return []
-    whole = (place for place, version in enumerate(published[:-1]) if version.label != _ADDITION)
-    needed = {version.folder.path for version in published[max(whole, default=0) :]}
-    settled = (version for version in _Version.all_begun(table_folder) if version.number <= published[-1].number)
-    return [version.folder.path for version in settled if version.folder.path not in needed]
+    begun = _Version.all_begun(table_folder)
+    live = _live(begun)
+    last_rewrite = [version for version in live if version.label != _ADDITION][-1:]
+    needed = {*live, *_live(version for version in begun if version not in last_rewrite)}
+    return [one.folder.path for one in begun if live and one.number <= live[-1].number and one not in needed]
 
 
 @dataclass(frozen=True)
@@ -158,9 +185,7 @@ class Table:
 
     def _point_at(self, folder: Folder, schema: StructType) -> None:
         if self.exists():
-            # Dropping a managed table would take its files with it.
-            if self._spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name} exists and does not belong to this lakehouse")
+            _require_external(self._spark, self.name)
             if not self._partition_by and self.read().schema.simpleString() == schema.simpleString():
                 self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(folder.path)}")
                 return
@@ -178,47 +203,93 @@ class Table:
 
 
 class Journal:
-    """A table that grows by one partition per batch. Adding the same batch again does nothing."""
+    """A table that grows by batches with rising numbers. Adding the same batch again does nothing.
+
+    Whenever enough folders of like age have gathered they are folded into one, as digits carry in counting.
+    So the folders in use, and the times that a row is rewritten, grow only with the logarithm of the batches.
+
+    Args:
+        clustering: how rows are ordered in the files, for readers that need only some.
+        reduce: drops those of the rows being folded that later ones among them have made needless.
+    """
 
-    def __init__(self, name: str, folder: Folder, schema: StructType):
+    def __init__(
+        self,
+        name: str,
+        folder: Folder,
+        schema: StructType,
+        clustering: Clustering | None = None,
+        reduce: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self.name = name
         self._spark = folder.spark
         self._folder = folder.create()
         self._schema = schema
-        self._batches = _Version.all_published(folder)
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}, {BATCH} BIGINT) "
-            f"USING parquet PARTITIONED BY ({BATCH}) LOCATION {sql_string(folder.path)}"
-        )
-        self._register(self._batches)
+        self._clustering = clustering
+        self._reduce = reduce
+        self._versions = _live(_Version.all_begun(folder))
+        self._register_all()
+
+    def is_new(self) -> bool:
+        return not self._versions
 
     def has_batch(self, batch_no: int) -> bool:
-        return any(batch.number == batch_no for batch in self._batches)
+        return bool(self._holding(batch_no))
 
-    def append(self, rows: DataFrame, batch_no: int, snapshot: bool = False) -> None:
-        """Add a batch. A snapshot stands for all batches before it, which are then no longer read."""
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        """Add a batch. Only batches before it are folded, so the state before it can still be read."""
         if self.has_batch(batch_no):
             return
-        batch = _Version.new(self._folder, batch_no, _SNAPSHOT if snapshot else _ADDITION)
-        rows.select(self._schema.names).write.parquet(batch.folder.path)
-        batch.publish(self._schema)
-        self._batches.append(batch)
-        self._register([batch])
-
-    def live_batches(self, before: int | None = None) -> list[int]:
-        """The batches from the last snapshot on, now or as they stood before a given batch."""
-        batches = [batch for batch in self._batches if before is None or batch.number < before]
-        first = max((batch.number for batch in batches if batch.label == _SNAPSHOT), default=0)
-        return [batch.number for batch in batches if batch.number >= first]
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of the live batches, each with its batch number."""
-        live = self.live_batches(before)
-        return self._spark.table(self.name).where(f"{BATCH} BETWEEN {min(live)} AND {max(live)}" if live else "false")
-
-    def _register(self, batches: list[_Version]) -> None:
-        partitions = [
-            f"PARTITION ({BATCH} = {batch.number}) LOCATION {sql_string(batch.folder.path)}" for batch in batches
-        ]
+        self._fold()
+        self._versions.append(self._write(rows.withColumn(BATCH, F.lit(batch_no).cast(BIGINT)), batch_no, _ADDITION))
+        self._register(self._versions[-1:])
+
+    def read(self, before: int | None = None, clusters: str = "true") -> DataFrame:
+        """The rows with their batch numbers, now or before the last batch; if asked, only those of some clusters."""
+        if before is None:
+            return self._scan(self._versions, clusters)
+        return self._scan([one for one in self._versions if one.first < before], f"{BATCH} < {before} AND {clusters}")
+
+    def added_by(self, batch_no: int) -> DataFrame:
+        return self._scan(self._holding(batch_no), f"{BATCH} = {batch_no}")
+
+    def _holding(self, batch_no: int) -> list[_Version]:
+        return [version for version in self._versions if version.first <= batch_no <= version.number]
+
+    def _scan(self, versions: Sequence[_Version], condition: str) -> DataFrame:
+        reader = self._spark.read.schema(extended(self._schema, **{BATCH: BIGINT, CLUSTER: BIGINT}))
+        return reader.parquet(*(version.folder.path for version in versions)).where(condition).drop(CLUSTER)
+
+    def _write(self, rows: DataFrame, number: int, label: str) -> _Version:
+        version, rows = _Version.new(self._folder, number, label), rows.select(*self._schema.names, BATCH)
+        writer = self._clustering.arranged(rows).write.options(**SMALL_PAGES) if self._clustering else rows.write
+        writer.parquet(version.folder.path)
+        version.publish(self._schema)
+        return version
+
+    def _fold(self) -> None:
+        count = max(COMPACTION_BATCHES.of(self._spark), 2)
+        while len(parts := self._versions[-count:]) == count:
+            oldest, newest = (part.number - part.first + 1 for part in (parts[0], parts[-1]))
+            if oldest >= count * newest:
+                break
+            rows = self._scan(parts, "true")
+            rows = self._reduce(rows) if self._reduce else rows.hint("rebalance")
+            self._versions[-count:] = [self._write(rows, parts[-1].number, f"{_FOLDED}{parts[0].first}")]
+            self._register_all()
+
+    def _register_all(self) -> None:
+        """Show the live versions to SQL users, as one partition each. After a fold the old partitions must go."""
+        if any(version.label != _ADDITION for version in self._versions) and self._spark.catalog.tableExists(self.name):
+            _require_external(self._spark, self.name)
+            self._spark.sql(f"DROP TABLE {self.name}")
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema.toDDL()}, {BATCH} BIGINT) "
+            f"USING parquet PARTITIONED BY ({BATCH}) LOCATION {sql_string(self._folder.path)}"
+        )
+        self._register(self._versions)
+
+    def _register(self, versions: Sequence[_Version]) -> None:
+        partitions = [f"PARTITION ({BATCH} = {one.number}) LOCATION {sql_string(one.folder.path)}" for one in versions]
         if partitions:
             self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(partitions)}")

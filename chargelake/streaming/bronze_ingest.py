@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chargelake.operators.flatten import flatten
 from chargelake.operators.hot_keys import look_up
 from chargelake.operators.parallel import in_parallel
+from chargelake.operators.ranges import part_in_order
 from chargelake.operators.staging import stage
-from chargelake.plans.bronze import DECLARED_COLUMNS, parse_lines, rejected_lines
+from chargelake.plans.bronze import DECLARED_COLUMNS, flat_sites, parse_lines, rejected_lines
 from chargelake.schemas import STRING, record
-from chargelake.sources.archive import archived_path, restore_tree
+from chargelake.sources.archive import restore_tree
 from chargelake.sources.dataset import Dataset
-from chargelake.sources.json_tree import stream_lines
+from chargelake.sources.files import Folder
+from chargelake.sources.json_tree import archived_path, stream_lines
 from chargelake.sources.lakehouse import Lakehouse
 from chargelake.sources.tables import BATCH
 from chargelake.streaming.jobs import StreamJob
-from chargelake.streaming.replay import WAVE_PREFIX, replay, wave_of
+from chargelake.streaming.replay import WAVE_PREFIX, WAVES, replay
 
 _ROW = StructType([*record(file_path=STRING), *DECLARED_COLUMNS])
 _BAD_LINE = record(file_path=STRING, reason=STRING, line=STRING)
@@ -40,7 +41,7 @@ class BronzeIngest(StreamJob):
         documents = parsed.where("accepted").select("file_path", "document.*")
         in_parallel(
             batch.sparkSession,
-            lambda: self._rows.append(flatten(documents, lower_case=True), batch_no),
+            lambda: self._rows.append(flat_sites(documents)[0], batch_no),
             lambda: self._quarantine.append(rejected_lines(parsed), batch_no),
         )
 
@@ -59,8 +60,13 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake, lines = Lakehouse.temporary(spark), Dataset(spark, data_dir).landed_lines
     # A file lands whole, with its first line, below the folder of its wave.
-    waves = lines.groupBy("file_path").agg(F.min(wave_of(lines, "landed_at")).alias("wave"))
+    files = stage(lines.groupBy("file_path").agg(F.min("landed_at").alias("landed_at")))
+    waves = files.select("file_path", part_in_order(files, ["landed_at", "file_path"], WAVES).alias("wave"))
     in_wave = F.expr(f"concat('{WAVE_PREFIX}', wave, '/', file_path)")
     recording = restore_tree(look_up(lines, waves, ["file_path"]).withColumn("file_path", in_wave), lake.work_folder())
-    rows = replay(lake, recording, BronzeIngest, stream_lines)
-    return rows.withColumn("file_path", archived_path(F.regexp_replace("file_path", "^[^/]*/", "")))
+    return replay(lake, recording, BronzeIngest, _archived_lines)
+
+
+def _archived_lines(inbox: Folder) -> DataFrame:
+    """The replayed lines under their paths in the archive, without their wave's folder."""
+    return stream_lines(inbox).withColumn("file_path", archived_path(F.regexp_replace("file_path", "^[^/]*/", "")))

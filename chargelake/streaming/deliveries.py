@@ -7,6 +7,7 @@ from chargelake.functions.charging import PLANNED
 from chargelake.functions.times import MICROS_PER_HOUR, SECONDS_PER_DAY, utc_date
 from chargelake.operators.staging import Measured, measure
 from chargelake.schemas import BIGINT, BOOLEAN, DATE, DELIVERY, STRING, TIMESTAMP, record
+from chargelake.sources.clustering import Clustering
 from chargelake.sources.dataset import Dataset
 from chargelake.sources.lakehouse import Lakehouse
 from chargelake.sources.tables import BATCH, Journal
@@ -25,6 +26,7 @@ _ACTIVITY = record(
     is_late=BOOLEAN,
 )
 _DAILY = record(day=DATE, country_code=STRING, on_time=BIGINT, late=BIGINT, sites=BIGINT, planned=BIGINT)
+_BY_DAY = Clustering(moment="fetched_at")
 
 
 def _distinct_deliveries(batch: DataFrame) -> Measured:
@@ -32,10 +34,11 @@ def _distinct_deliveries(batch: DataFrame) -> Measured:
     return measure(batch.dropDuplicates(["delivery_id"]), first_day=F.min(day), last_day=F.max(day))
 
 
-def _on_same_days(rows: DataFrame, deliveries: Measured) -> DataFrame:
-    """The rows fetched within the deliveries' span of days. Parquet statistics let a scan skip all others."""
+def _on_same_days(log: Journal, deliveries: Measured, before: int | None = None) -> DataFrame:
+    """The logged rows fetched within the deliveries' span of days. The scan skips all others."""
+    rows = log.read(before, _BY_DAY.clusters_of(deliveries.rows, since="fetched_at", until="fetched_at"))
     if not deliveries.count:
-        return rows.limit(0)
+        return rows
     start = deliveries.metrics["first_day"] * SECONDS_PER_DAY
     end = (deliveries.metrics["last_day"] + 1) * SECONDS_PER_DAY
     return rows.where(f"fetched_at >= timestamp_seconds({start}L) AND fetched_at < timestamp_seconds({end}L)")
@@ -43,7 +46,7 @@ def _on_same_days(rows: DataFrame, deliveries: Measured) -> DataFrame:
 
 def _append_unseen(log: Journal, deliveries: Measured, batch_no: int) -> None:
     """Copies of a delivery share its fetch time, so only the log's rows of the same days need checking."""
-    seen = _on_same_days(log.read(before=batch_no), deliveries).select("delivery_id")
+    seen = _on_same_days(log, deliveries, before=batch_no).select("delivery_id")
     if deliveries.is_small:
         # Sifting the log through the batch first saves shuffling it.
         seen = seen.join(deliveries.for_join(), "delivery_id", "left_semi")
@@ -57,7 +60,7 @@ class DeliveryLog(StreamJob):
 
     def __init__(self, lake: Lakehouse):
         super().__init__(lake)
-        self._log = lake.journal("live", self.name, DELIVERY)
+        self._log = lake.journal("live", self.name, DELIVERY, clustering=_BY_DAY)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         if not self._log.has_batch(batch_no):
@@ -74,7 +77,7 @@ class DailyActivity(StreamJob):
 
     def __init__(self, lake: Lakehouse):
         super().__init__(lake)
-        self._log = lake.journal("live", "activity_log", _ACTIVITY)
+        self._log = lake.journal("live", "activity_log", _ACTIVITY, clustering=_BY_DAY)
         self._late = lake.journal("live", "late_deliveries", _ACTIVITY)
         self._counts = lake.table("live", self.name).create(_DAILY)
 
@@ -94,10 +97,10 @@ class DailyActivity(StreamJob):
             return
         deliveries = _distinct_deliveries(batch)
         _append_unseen(self._log, deliveries, batch_no)
-        self._late.append(self._log.read().where(f"is_late AND {BATCH} = {batch_no}"), batch_no)
+        self._late.append(self._log.added_by(batch_no).where("is_late"), batch_no)
 
         # Distinct sites cannot be added up from batch to batch, so the batch's days are counted anew.
-        days = _on_same_days(self._log.read(), deliveries).groupBy(utc_date("fetched_at").alias("day"), "country_code")
+        days = _on_same_days(self._log, deliveries).groupBy(utc_date("fetched_at").alias("day"), "country_code")
         recounted = days.agg(
             F.expr("count_if(NOT is_late) AS on_time"),
             F.expr("count_if(is_late) AS late"),

@@ -10,7 +10,7 @@ from chargelake.operators.hot_keys import look_up
 from chargelake.operators.reduce import first_per_key, last_per_key
 from chargelake.operators.staging import Measured, measure
 from chargelake.schemas import BOOLEAN, extended
-from chargelake.settings import COMPACTION_BATCHES
+from chargelake.sources.clustering import Clustering
 from chargelake.sources.lakehouse import Lakehouse
 from chargelake.sources.tables import BATCH
 
@@ -18,35 +18,39 @@ from chargelake.sources.tables import BATCH
 class KeyedTable:
     """Each batch appends only its changes, and the last change of a key is its row.
 
-    Every so many batches the changes are folded into a snapshot, which keeps reading cheap. SQL
-    users find the rows in a view of the table's name in the namespace `live`.
+    Changes are clustered by the first key column, so a batch reads little more than the keys it touches.
+    SQL users find the rows in a view of the table's name in the namespace `live`.
     """
 
     def __init__(self, lake: Lakehouse, name: str, schema: StructType, key: Sequence[str]):
-        self._lake = lake
-        self._name = name
-        self._changes = lake.journal("live", f"{name}_changes", extended(schema, is_present=BOOLEAN))
-        self._fold_after = COMPACTION_BATCHES.of(lake.spark)
         self._columns = schema.names
         self._key = list(key)
-        self._publish_view()
+        self._clustering = Clustering(key[0])
+        options = {"clustering": self._clustering, "reduce": self._last_changes}
+        self._changes = lake.journal("live", f"{name}_changes", extended(schema, is_present=BOOLEAN), **options)
+        last_changes = f"""
+            SELECT max_by(IF(is_present, struct({", ".join(self._columns)}), NULL), struct({BATCH}, is_present)) AS row
+            FROM {self._changes.name} GROUP BY {", ".join(self._key)}"""
+        lake.publish_view("live", name, f"SELECT row.* FROM ({last_changes}) WHERE row IS NOT NULL")
 
     def has_batch(self, batch_no: int) -> bool:
         return self._changes.has_batch(batch_no)
 
     def is_new(self) -> bool:
-        return not self._changes.live_batches()
+        return self._changes.is_new()
 
     def read(self, among: Measured | None = None, before: int | None = None) -> DataFrame:
-        """The rows, now or before a batch; if asked, only those whose first key column occurs in `among`."""
-        changes = self._changes.read(before)
-        if among is not None:
-            changes = look_up(changes, among, self._key[:1], "left_semi")
-        return last_per_key(changes, self._key, [BATCH, "is_present"]).where("is_present").select(self._columns)
+        """The rows, now or before the last batch; if asked, only those whose first key column occurs in `among`."""
+        if among is None:
+            changes = self._changes.read(before)
+        else:
+            nearby = self._changes.read(before, self._clustering.clusters_of(among.rows))
+            changes = look_up(nearby, among, self._key[:1], "left_semi")
+        return self._last_changes(changes).where("is_present").select(self._columns)
 
     def written_by(self, batch_no: int) -> DataFrame:
-        """The rows that a batch wrote, which may include some that it did not change."""
-        return self._changes.read(batch_no + 1).where(f"is_present AND {BATCH} = {batch_no}").select(self._columns)
+        """The rows that the last batch wrote."""
+        return self._changes.added_by(batch_no).where("is_present").select(self._columns)
 
     def update(self, batch_no: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Remove some keys and then write rows, all at once. A batch that is in the table already is ignored."""
@@ -54,13 +58,7 @@ class KeyedTable:
         if removed is not None:
             gone = removed.selectExpr(*self._key, "false AS is_present")
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        fold = len(self._changes.live_batches()) >= self._fold_after
-        if fold:
-            history = self._changes.read().unionByName(changes.withColumn(BATCH, F.lit(batch_no)))
-            changes = last_per_key(history, self._key, [BATCH, "is_present"]).where("is_present")
-        self._changes.append(changes, batch_no, snapshot=fold)
-        if fold:
-            self._publish_view()
+        self._changes.append(changes, batch_no)
 
     def merge(self, batch_no: int, candidates: DataFrame, order: Sequence[str], keep_last: bool) -> None:
         """Keep per key the last, or else the first, row in the order, whether it is stored or a candidate."""
@@ -75,9 +73,5 @@ class KeyedTable:
             winners = offered.rows.join(stored, self._key, "left").where(F.col("stored").isNull() | wins)
         self.update(batch_no, winners)
 
-    def _publish_view(self) -> None:
-        last_changes = f"""
-            SELECT max_by(IF(is_present, struct({", ".join(self._columns)}), NULL), struct({BATCH}, is_present)) AS row
-            FROM {self._changes.name} WHERE {BATCH} >= {min(self._changes.live_batches(), default=0)}
-            GROUP BY {", ".join(self._key)}"""
-        self._lake.publish_view("live", self._name, f"SELECT row.* FROM ({last_changes}) WHERE row IS NOT NULL")
+    def _last_changes(self, changes: DataFrame) -> DataFrame:
+        return last_per_key(changes, self._key, [BATCH, "is_present"])

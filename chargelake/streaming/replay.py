@@ -3,8 +3,8 @@
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from chargelake.operators.ranges import part_in_order
 from chargelake.schemas import VERSION_ORDER
 from chargelake.sources.files import Folder
 from chargelake.sources.lakehouse import Lakehouse
@@ -18,11 +18,9 @@ WAVE_PREFIX = "wave="
 NewJob = Callable[[Lakehouse], StreamJob]
 
 
-def wave_of(rows: DataFrame, arrival: str, waves: int = WAVES) -> Column:
-    """The number, from 0, of the equal stretch of the recording's time in which a row arrived."""
-    second = f"unix_seconds({arrival})"
-    first, last = rows.selectExpr(f"coalesce(min({second}), 0)", f"coalesce(max({second}), 0)").first()
-    return F.expr(f"({second} - {first}L) * {waves} DIV {last - first + 1}")
+def wave_of(feed: DataFrame, waves: int = WAVES) -> Column:
+    """A delivery's wave, from 0. Waves hold like numbers of deliveries, however their times of arrival lie."""
+    return part_in_order(feed, ["received_at", "delivery_id"], waves)
 
 
 def replay(lake: Lakehouse, recording: Folder, new_job: NewJob, source: Callable[[Folder], DataFrame]) -> DataFrame:
@@ -43,7 +41,7 @@ def replay(lake: Lakehouse, recording: Folder, new_job: NewJob, source: Callable
 def replay_feed(lake: Lakehouse, feed: DataFrame, new_job: NewJob, waves: int = WAVES) -> DataFrame:
     """Play a table of deliveries through a job in waves of `received_at`, and return the job's result."""
     recording = lake.work_folder()
-    feed.withColumn("wave", wave_of(feed, "received_at", waves)).write.partitionBy("wave").parquet(recording.path)
+    feed.withColumn("wave", wave_of(feed, waves)).write.partitionBy("wave").parquet(recording.path)
     return replay(lake, recording, new_job, lambda inbox: stream_deliveries(inbox).select(feed.columns))
 
 

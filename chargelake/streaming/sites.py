@@ -1,6 +1,7 @@
 """Jobs that follow one version of each site: its newest, or the first that was seen."""
 
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from chargelake.operators.reduce import adjust_counts, first_per_key
 from chargelake.operators.staging import measure
 from chargelake.operators.zones import ZoneIndex
 from chargelake.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, VERSION_ORDER, record
+from chargelake.sources.clustering import Clustering
 from chargelake.sources.dataset import Dataset
+from chargelake.sources.files import unique_name
 from chargelake.sources.lakehouse import Lakehouse
 from chargelake.streaming.jobs import StreamJob
 from chargelake.streaming.keyed_table import KeyedTable
@@ -38,6 +41,7 @@ _ANNOUNCEMENT = record(
 )
 _CONTRIBUTION = record(id=BIGINT, fetched_at=TIMESTAMP, delivery_id=BIGINT, county=STRING, bands=ArrayType(STRING))
 _BAND_COUNT = record(county=STRING, power_category=STRING, charger_count=BIGINT)
+_BY_UUID = Clustering("uuid")
 
 
 class NewestSites(StreamJob):
@@ -76,7 +80,7 @@ class NewSites(StreamJob):
 
     def __init__(self, lake: Lakehouse, locations: DataFrame, zones: ZoneIndex):
         super().__init__(lake)
-        self._known = locations.selectExpr("source_location_id AS uuid")
+        self._known = _known_uuids(lake, locations)
         self._zones = zones
         self._sites = KeyedTable(lake, self.name, _ANNOUNCEMENT, ["uuid"])
 
@@ -88,7 +92,7 @@ class NewSites(StreamJob):
         if self._sites.has_batch(batch_no):
             return
         seen = measure(first_per_key(batch, ["uuid"], VERSION_ORDER))
-        known = look_up(self._known, seen, ["uuid"], "left_semi").distinct()
+        known = look_up(self._known.where(_BY_UUID.clusters_of(seen.rows)), seen, ["uuid"], "left_semi")
         unknown = self._zones.with_timezone(seen.rows.join(known, "uuid", "left_anti"), "latitude", "longitude")
         self._sites.merge(batch_no, unknown, VERSION_ORDER, keep_last=False)
 
@@ -96,6 +100,16 @@ class NewSites(StreamJob):
         return self._sites.read().withColumnRenamed("fetched_at", "first_seen_at").drop("delivery_id")
 
 
+def _known_uuids(lake: Lakehouse, locations: DataFrame) -> DataFrame:
+    """The locations' distinct UUIDs as a clustered table, which is kept for as long as their files stay the same."""
+    files = sorted(locations.inputFiles())
+    load_id = sha256(repr((files, locations.count())).encode()).hexdigest()[:16] if files else unique_name()
+    table = lake.table("live", "known_uuids")
+    if not table.holds_load(load_id):
+        table.replace(_BY_UUID.arranged(locations.selectExpr("source_location_id AS uuid").distinct()), load_id)
+    return table.read()
+
+
 class PowerBands(StreamJob):
     """A country's connectors per state and power band, counting the newest version of each site."""
 

@@ -2,7 +2,8 @@
 
 Spans depend on the order of a site's versions, and a late version can split, join or shift them.
 So versions are logged, and each batch derives a touched site's spans again, starting from the last
-point before its earliest new version at which nothing earlier matters.
+point before its earliest new version at which nothing earlier matters. The log is clustered by site
+and day, so a batch reads little more than those versions.
 """
 
 from abc import abstractmethod
@@ -17,6 +18,7 @@ from chargelake.operators.hot_keys import HotKeys, look_up
 from chargelake.operators.reduce import last_per_key
 from chargelake.operators.staging import Measured, measure, stage
 from chargelake.schemas import BIGINT, STRING, TIMESTAMP, VERSION_ORDER, extended, record
+from chargelake.sources.clustering import Clustering
 from chargelake.sources.dataset import Dataset
 from chargelake.sources.lakehouse import Lakehouse
 from chargelake.sources.tables import BATCH
@@ -29,6 +31,7 @@ SESSION_GAP_MINUTES = 30
 _VERSION = record(id=BIGINT, fetched_at=TIMESTAMP, delivery_id=BIGINT, status=STRING)
 _SPAN = record(id=BIGINT, started_at=TIMESTAMP, start_delivery_id=BIGINT)
 _START = ("started_at", "start_delivery_id")
+_BY_SITE_AND_DAY = Clustering("id", "fetched_at")
 
 
 def _place(moment: str, delivery: str) -> str:
@@ -42,10 +45,13 @@ class Timeline(StreamJob):
     span_schema: StructType
     # The columns of a span that name a version from which later spans can be derived afresh.
     resume_point = _START
+    # From when a touched site's versions are needed. A first version starts a span, so without a resume point
+    # none is older than the new ones.
+    needed_since = "coalesce(resume.moment, earliest)"
 
     def __init__(self, lake: Lakehouse):
         super().__init__(lake)
-        self._versions = lake.journal("live", f"{self.name}_versions", self.version_schema)
+        self._versions = lake.journal("live", f"{self.name}_versions", self.version_schema, clustering=_BY_SITE_AND_DAY)
         self._spans = KeyedTable(lake, self.name, self.span_schema, ["id", "start_delivery_id"])
 
     def counting(self, deliveries: DataFrame) -> DataFrame:
@@ -56,6 +62,10 @@ class Timeline(StreamJob):
     def derive(self, versions: DataFrame, sites: HotKeys) -> DataFrame:
         """The spans of these versions. Their column `earlier_spans` counts those before the resume point's span."""
 
+    def later_resume_points(self, logged: DataFrame, resumes: Measured) -> Measured:
+        """The resume points, moved on where the logged versions show a later one than the spans do."""
+        return resumes
+
     def prepare(self, rows: DataFrame) -> DataFrame:
         titles = {"status": "statustype.title", "operator": "operatorinfo.title"}
         return rows.selectExpr(*(f"{titles.get(name, name)} AS {name}" for name in self.version_schema.names))
@@ -64,16 +74,17 @@ class Timeline(StreamJob):
         if self._spans.has_batch(batch_no):
             return
         self._versions.append(batch, batch_no)
-        logged = self._versions.read()
+        arrived = self._versions.added_by(batch_no)
         if self._spans.is_new():
-            deliveries, stale = logged.selectExpr("*", "0L AS earlier_spans"), None
+            deliveries, stale = arrived.selectExpr("*", "0L AS earlier_spans"), None
         else:
-            arrived = logged.where(f"{BATCH} = {batch_no}")
             touched = measure(arrived.groupBy("id").agg(F.min("fetched_at").alias("earliest")))
             stored = stage(look_up(self._spans.read(among=touched), touched, ["id"]))
             resumes = self._resume_points(stored, touched)
+            logged = self._versions.read(clusters=_BY_SITE_AND_DAY.clusters_of(resumes.rows, self.needed_since))
+            resumes = self.later_resume_points(logged, resumes)
             deliveries = _from_resume_point(logged, VERSION_ORDER, resumes)
-            stale = _from_resume_point(stored, _START, resumes)
+            stale = _from_resume_point(stored.drop("earliest"), _START, resumes)
         versions = measure(self.counting(deliveries.drop(BATCH)))
         self._spans.update(batch_no, self.derive(versions.rows, HotKeys.find(versions, ["id"])), removed=stale)
 
@@ -81,14 +92,14 @@ class Timeline(StreamJob):
         """Per touched site, its last resume point before anything new; null to start from its first version."""
         usable = stored.where(f"{self.resume_point[0]} < earliest")
         points = usable.selectExpr("id", f"{_place(*self.resume_point)} AS resume")
-        sites = points.unionByName(touched.rows.select("id"), allowMissingColumns=True).groupBy("id")
+        sites = points.unionByName(touched.rows, allowMissingColumns=True).groupBy("id")
         earlier_spans = F.expr("greatest(count(resume) - 1, 0) AS earlier_spans")
-        return measure(sites.agg(F.max("resume").alias("resume"), earlier_spans))
+        return measure(sites.agg(F.max("resume").alias("resume"), F.max("earliest").alias("earliest"), earlier_spans))
 
 
 def _from_resume_point(rows: DataFrame, place: tuple[str, str], resumes: Measured) -> DataFrame:
     joined = look_up(rows, resumes, ["id"], "inner")
-    return joined.where(f"resume IS NULL OR {_place(*place)} >= resume").drop("resume")
+    return joined.where(f"resume IS NULL OR {_place(*place)} >= resume").drop("resume", "earliest")
 
 
 class SiteHistory(Timeline):
@@ -126,6 +137,14 @@ class Outages(Timeline):
     name = "outages"
     span_schema = extended(_SPAN, ended_at=TIMESTAMP, end_delivery_id=BIGINT, first_status=STRING, down_versions=BIGINT)
     resume_point = ("ended_at", "end_delivery_id")
+    needed_since = "resume.moment"
+
+    def later_resume_points(self, logged: DataFrame, resumes: Measured) -> Measured:
+        """Nothing before an operational version matters, whether or not it ends an outage."""
+        ups = look_up(logged.where(F.col("status") == OPERATIONAL), resumes, ["id"], "inner")
+        points = ups.where("fetched_at < earliest").withColumn("resume", F.expr(_place(*VERSION_ORDER)))
+        sites = resumes.rows.unionByName(points.select(resumes.rows.columns)).groupBy("id")
+        return measure(sites.agg(*(F.max(name).alias(name) for name in resumes.rows.columns[1:])))
 
     def derive(self, versions: DataFrame, sites: HotKeys) -> DataFrame:
         flagged = versions.selectExpr("*", f"IF(status = '{OPERATIONAL}', 1, 0) AS up")
@@ -178,7 +197,7 @@ def site_history(spark: SparkSession, data_dir: str) -> DataFrame:
     The table is built in several batch loads, in order of arrival; late versions repair stored periods.
     """
     feed, history = Dataset(spark, data_dir).feed, SiteHistory(Lakehouse.temporary(spark))
-    load_of_row = wave_of(feed, "received_at")
+    load_of_row = wave_of(feed)
     for load in range(WAVES):
         history.apply(history.prepare(feed.where(load_of_row == load)), load)
     return history.read()

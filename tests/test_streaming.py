@@ -1,23 +1,29 @@
 """Streaming jobs under late rows, repeated batches and failures in the middle of a batch."""
 
 from datetime import timedelta
+from functools import partial
 from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from chargelake.schemas import DELIVERY
+from chargelake.operators.zones import ZoneIndex
+from chargelake.schemas import DELIVERY, LOCATION, ZONE_POLYGON
 from chargelake.sources.files import Folder
 from chargelake.sources.json_tree import stream_lines
 from chargelake.streaming import duckdb_sql
 from chargelake.streaming.bronze_ingest import BronzeIngest
 from chargelake.streaming.deliveries import DailyActivity, DeliveryLog
 from chargelake.streaming.jobs import StreamJob, stream_deliveries
-from chargelake.streaming.sites import NewestSites, PowerBands
+from chargelake.streaming.replay import wave_of
+from chargelake.streaming.sites import NewestSites, NewSites, PowerBands
 from chargelake.streaming.timelines import EditSessions, Outages, SiteHistory
 from tests.support.compare import assert_matches_sql, assert_rows, table_rows
 from tests.support.failures import stopping_before_publishing
+from tests.support.odd_tables import POLYGONS
 from tests.support.rows import START, arrow_table, delivery, frame, write_tree
+from tests.support.work import rows_read
 
 
 def at(minute: int):
@@ -68,6 +74,39 @@ def test_running_jobs_do_not_depend_on_the_order_of_arrival_or_on_batch_sizes(sp
         assert_matches_sql(job.read(), odd_dir, statement)
 
 
+@pytest.mark.parametrize("job_class", [SiteHistory, Outages, PowerBands, DeliveryLog])
+def test_a_one_row_batch_reads_a_small_part_of_a_long_history(spark, lake, job_class):
+    fields = {
+        "id": "number % 200000",
+        "delivery_id": "number",
+        "fetched_at": "timestamp_seconds(unix_seconds(fetched_at) - 100 * number)",
+    }
+    first = frame(spark, DELIVERY, [delivery(0, 0, 0)]).selectExpr("*", "explode(sequence(1L, 400000)) AS number")
+    job = job_class(lake)
+    job.apply(job.prepare(first.withColumns({name: F.expr(value) for name, value in fields.items()})), 0)
+    with rows_read(spark) as counts:
+        job.apply(job.prepare(frame(spark, DELIVERY, [delivery(0, 7, -1, "Degraded")])), 1)
+    assert 0 < sum(counts) < 40_000
+
+
+@pytest.mark.parametrize("last_arrival", [0, 10**7])
+def test_waves_are_even_however_the_times_of_arrival_lie(spark, last_arrival):
+    rows = [delivery(number, 1, 0) | {"received_at": at(last_arrival * (number == 29))} for number in range(30)]
+    feed = frame(spark, DELIVERY, rows)
+    assert_rows(feed.select("delivery_id", wave_of(feed)), [(number, number // 10) for number in range(30)])
+
+
+def test_new_sites_are_announced_once_despite_a_failure_and_a_repeated_batch(spark, deliver):
+    known = frame(spark, LOCATION, [{"source_location_id": "known"}] * 2)
+    new_job = partial(NewSites, locations=known, zones=ZoneIndex.build(frame(spark, ZONE_POLYGON, POLYGONS)))
+    deliver(new_job, delivery(1, 1, 10, uuid="known"), delivery(2, 2, 10, uuid="new"))
+    with stopping_before_publishing("new_sites_changes"):
+        deliver(new_job, delivery(3, 3, 5, uuid="new"), delivery(4, 4, 20, uuid="newer"))
+    job = deliver(new_job)
+    job.apply(job.prepare(frame(spark, DELIVERY, [delivery(5, 5, 0, uuid="of a batch that is done")])), 1)
+    assert_rows(job.read().select("uuid", "id", "first_seen_at"), [("new", 3, at(5)), ("newer", 4, at(20))])
+
+
 def test_the_log_drops_copies_however_many_batches_apart(lake):
     batches = ([delivery(1, 1, 0), delivery(1, 1, 0)], [delivery(2, 1, 90_000)], [], [delivery(1, 1, 0)])
     assert_rows(apply_each_twice(DeliveryLog(lake), *batches).read().select("delivery_id"), [(1,), (2,)])

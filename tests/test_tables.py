@@ -70,24 +70,41 @@ def test_upsert_refuses_a_repeated_key_and_changes_nothing(spark, table):
     assert table.read().count() == 4 and not table.has_load("two")
 
 
-def test_a_journal_takes_each_batch_once_and_reads_from_its_last_snapshot(spark, lake):
-    journal = lake.journal("live", "numbers", record(id=BIGINT))
-    for batch_no, snapshot in ((0, False), (0, False), (1, True), (2, False)):
-        journal.append(spark.range(batch_no, batch_no + 1), batch_no, snapshot)
+def test_a_journal_takes_each_batch_once_and_folds_batches_of_like_age(strained):
+    lake = Lakehouse.temporary(strained)
+    for batch_no in (0, 0, 1, 2, 3, 1, 4, 5, 6):
+        journal = lake.reopened().journal("live", "numbers", record(id=BIGINT))
+        journal.append(strained.range(batch_no, batch_no + 1), batch_no)
     assert_rows(journal.read(before=1), [(0, 0)])
-    assert_rows(lake.reopened().journal("live", "numbers", record(id=BIGINT)).read(), [(1, 1), (2, 2)])
+    assert_rows(journal.read(), [(number, number) for number in range(7)])
+    assert_rows(strained.table(journal.name).select("id"), strained.range(7))
+    labels = {Path(file).parent.name.split("-")[-1] for file in journal.read().inputFiles()}
+    assert labels == {"folded_since_0", "folded_since_4", "addition"}
+
 
+def test_a_stopped_fold_loses_and_repeats_nothing(strained):
+    lake = Lakehouse.temporary(strained)
+    journal = lake.journal("live", "numbers", record(id=BIGINT))
+    for batch_no in range(2):
+        journal.append(strained.range(1), batch_no)
+    with stopping_before_publishing("numbers"):
+        journal.append(strained.range(1), 2)
+    restarted = lake.reopened().journal("live", "numbers", record(id=BIGINT))
+    restarted.append(strained.range(1), 2)
+    assert_rows(restarted.read(), [(0, 0), (0, 1), (0, 2)])
 
-def test_only_old_versions_and_abandoned_drafts_are_superseded(spark, lake, table):
+
+def test_only_old_versions_and_abandoned_drafts_are_superseded(strained, lake, table):
     table.replace(table.read(), "previous")
     table.draft(table.read(), "abandoned")
     table.replace(table.read(), "present")
     table.draft(table.read(), "in_progress")
-    journal = lake.journal("live", "numbers", record(id=BIGINT))
-    for batch_no in range(4):
-        journal.append(spark.range(1), batch_no, snapshot=batch_no in (1, 3))
+    journal = Lakehouse(strained, lake.root.path, lake.prefix).journal("live", "numbers", record(id=BIGINT))
+    for batch_no in range(5):
+        journal.append(strained.range(1), batch_no)
     names = [Path(folder).name.split("-") for folder in lake.superseded_folders()]
-    assert [(int(number), label) for number, _, label in names] == [(1, "one"), (3, "abandoned"), (0, "addition")]
+    twice_folded = [(number, "addition") for number in range(4)]
+    assert [(int(number), label) for number, _, label in names] == [(1, "one"), (3, "abandoned"), *twice_folded]
 
 
 def test_intermediate_data_goes_to_the_folder_that_the_session_names(spark):
