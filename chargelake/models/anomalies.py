@@ -4,14 +4,15 @@ For each plug, a histogram is learnt of every trait: current type, voltage, ampe
 power against voltage times amperage. A trait's surprise is the logarithm of how much rarer its bin
 is than the plug's commonest, and a connector's score is the sum (Goldstein and Dengel,
 "Histogram-based Outlier Score", 2012). Histograms cope with plugs that have several usual
-ratings, and the outliers that they are to find do not distort them.
+ratings, and the outliers that they are to find do not distort them. A plug with few connectors
+says little about itself, so its surprises are blended with those among the connectors of all plugs.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chargelake.functions.charging import CHARGER_TYPES
-from chargelake.functions.text import sql_string
+from chargelake.functions.text import sql_string, words_only
 from chargelake.operators.hot_keys import look_up
 from chargelake.operators.numbering import number_rows
 from chargelake.operators.staging import measure, stage
@@ -19,6 +20,10 @@ from chargelake.sources.dataset import Dataset
 
 # A trait is given as the reason if its bin is at least this many times rarer than the commonest.
 _RARE = 50
+
+# A plug with this many connectors is judged half by its own histograms.
+_HALF_TRUSTED = 10
+
 _RATINGS = ("connector_type", "power_type", "voltage", "amperage", "power_kw")
 
 
@@ -52,24 +57,37 @@ def rank_by_surprise(connectors: DataFrame) -> DataFrame:
 def _scores(combinations: DataFrame) -> DataFrame:
     """Learn from and score each distinct combination of `ratings`, weighted by its `count`."""
     bins = ", ".join(f"concat('{name}:', {value})" for name, value in _TRAITS.items())
-    binned = combinations.select("*", "ratings.*").selectExpr(
-        "ratings", "count", "struct(connector_type) AS plug", f"array_compact(array({bins})) AS bins"
-    )
+    plug = F.coalesce(words_only("connector_type"), F.lit("")).alias("plug")
+    binned = combinations.select("*", "ratings.*")
+    binned = binned.select("ratings", "count", plug, F.expr(f"array_compact(array({bins})) AS bins"))
     # A plug has at most a few hundred bins, whatever the number of its connectors.
     histograms = binned.withColumn("bin", F.explode("bins")).groupBy("plug", "bin").agg(F.sum("count").alias("count"))
-    commonest = F.max("count").over(Window.partitionBy("plug", F.substring_index("bin", ":", 1)))
-    surprises = histograms.withColumn("surprise", F.log(commonest / F.col("count")))
+    overall = histograms.groupBy("bin").agg(F.sum("count").alias("count")).select("bin", _surprise().alias("overall"))
+    rated = F.sum("count").over(_per_trait("plug"))
+    blended = (rated * _surprise("plug") + _HALF_TRUSTED * F.col("overall")) / (rated + _HALF_TRUSTED)
+    surprises = look_up(histograms, overall, ["bin"]).withColumn("surprise", blended)
     model = surprises.groupBy("plug").agg(F.expr("map_from_entries(collect_list(struct(bin, surprise))) AS surprises"))
 
     traits = "transform(bins, bin -> struct(surprises[bin] AS surprise, substring_index(bin, ':', 1) AS name))"
     judged = look_up(binned, model, ["plug"]).withColumn("traits", F.expr(traits))
+    # A wrong rating also upsets the balance, so that is named only if no rating stands out by itself.
+    striking = f"filter(traits, trait -> trait.surprise >= ln({_RARE}))"
+    reasons = f"transform({striking}, one -> struct(one.name != 'power_balance', one.surprise, one.name AS name))"
     return judged.selectExpr(
         "ratings",
         "aggregate(traits, 0D, (total, trait) -> total + trait.surprise) AS score",
-        f"IF(array_max(traits).surprise >= ln({_RARE}), array_max(traits).name, NULL) AS reason",
+        f"array_max({reasons}).name AS reason",
     )
 
 
+def _per_trait(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys, F.substring_index("bin", ":", 1))
+
+
+def _surprise(*keys: str) -> Column:
+    return F.log(F.max("count").over(_per_trait(*keys)) / F.col("count"))
+
+
 def connector_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """All connectors, ranked by how implausible their ratings are, as a work list for correcting them.
 

@@ -1,23 +1,26 @@
 """Decision trees that tell a connector's current type or power from its other ratings.
 
 Trees need no scaling and shrug off extreme inputs. Ratings repeat a great deal, so training runs
-on the distinct combinations, weighted by their counts, rather than on every connector.
+on the distinct combinations, weighted by their counts, rather than on every connector. A plug
+enters as the average answer among its training rows, so there may be any number of plugs.
 """
 
 import logging
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake.functions.charging import CHARGER_TYPES, VOLTS_TIMES_AMPS_KW
-from chargelake.operators.staging import measure
+from chargelake.operators.hot_keys import look_up
+from chargelake.operators.staging import measure, stage
 from chargelake.sources.dataset import Dataset
-from chargelake.sources.files import unique_name
+from chargelake.sources.files import Folder, unique_name
 from chargelake.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
@@ -25,8 +28,6 @@ log = logging.getLogger(__name__)
 # Power above this is taken for a mistake, such as watts entered as kilowatts.
 MOST_KW = 1000
 
-# Each of this many commonest plugs is an input of its own. To the model, rarer ones look like unseen plugs.
-_MOST_PLUGS = 64
 _TREE_SETTINGS = {"labelCol": "target", "weightCol": "count", "maxDepth": 10, "maxBins": 128, "seed": 0}
 _MISSING = -1.0
 
@@ -36,6 +37,31 @@ def _current_type_number(power_type: str) -> Column:
     return F.array_position(F.lit(list(CHARGER_TYPES)), F.col(power_type)) - 1
 
 
+def _with_plug_traits(rows: DataFrame, plugs: DataFrame) -> DataFrame:
+    """Add what is known of each row's plug. An unseen plug gets the averages of all, which stand under null."""
+    overall = plugs.where("plug IS NULL").drop("plug").first()
+    return look_up(rows, plugs, ["plug"]).fillna(overall.asDict())
+
+
+@dataclass(frozen=True)
+class Trained:
+    """A fitted tree, and the table of plug traits that feeds it."""
+
+    plugs: DataFrame
+    tree: PipelineModel
+
+    @classmethod
+    def load(cls, folder: Folder) -> "Trained":
+        return cls(folder.spark.read.parquet((folder / "plugs").path), PipelineModel.load((folder / "tree").path))
+
+    def save(self, folder: Folder) -> None:
+        self.plugs.write.parquet((folder / "plugs").path)
+        self.tree.write().save((folder / "tree").path)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return self.tree.transform(_with_plug_traits(rows, self.plugs))
+
+
 class RatingModel(ABC):
     """What to learn about connectors. One in five, by id, is held out of training to measure the error."""
 
@@ -51,6 +77,10 @@ class RatingModel(ABC):
     def numbers(self) -> list[Column]:
         """The inputs besides the plug."""
 
+    @abstractmethod
+    def plug_traits(self) -> list[str]:
+        """SQL over the encoded label, `target`, whose averages describe a plug."""
+
     @abstractmethod
     def learner(self) -> Estimator:
         """The tree to fit."""
@@ -67,22 +97,20 @@ class RatingModel(ABC):
     def error(self) -> Column:
         """How wrong the prediction for a labelled row is."""
 
-    def train(self, connectors: DataFrame) -> PipelineModel | None:
+    def train(self, connectors: DataFrame) -> Trained | None:
         """Learn from the labelled rows that are not held out; None if there are none."""
         labelled = self._prepared(connectors).where(f"NOT held_out AND {self.label} IS NOT NULL")
         target = self.encoded().cast("double").alias("target")
         examples = measure(labelled.groupBy("plug", *self._inputs(), target).count())
         if not examples.count:
             return None
-        commonest = examples.rows.groupBy("plug").sum("count").orderBy(F.desc("sum(count)"), "plug").limit(_MOST_PLUGS)
-        steps = [
-            CountVectorizerModel.from_vocabulary([row.plug[0] for row in commonest.collect()], "plug", "plug_flags"),
-            VectorAssembler(inputCols=["plug_flags", *self._inputs()], outputCol="features"),
-            self.learner(),
-        ]
-        return Pipeline(stages=steps).fit(examples.rows)
-
-    def score(self, connectors: DataFrame, model: PipelineModel | None) -> DataFrame:
+        averages = (f"round(sum(count * {trait}) / sum(count), 6)" for trait in self.plug_traits())
+        traits = {f"trait_{place}": F.expr(average) for place, average in enumerate(averages)}
+        plugs = stage(examples.rows.rollup("plug").agg(*(value.alias(name) for name, value in traits.items())))
+        steps = [VectorAssembler(inputCols=[*traits, *self._inputs()], outputCol="features"), self.learner()]
+        return Trained(plugs, Pipeline(stages=steps).fit(_with_plug_traits(examples.rows, plugs)))
+
+    def score(self, connectors: DataFrame, model: Trained | None) -> DataFrame:
         """Every connector with its label and the model's prediction."""
         prepared = self._prepared(connectors)
         scored = model.transform(prepared) if model else prepared.withColumn("prediction", F.lit(None).cast("double"))
@@ -93,9 +121,9 @@ class RatingModel(ABC):
         """Train and save the model. Store the saved copy's predictions, and its error on the held-out rows."""
         model = self.train(connectors)
         if model:
-            path = (lake.folder("models", f"{self.name}_model") / unique_name()).path
-            model.write().save(path)
-            model = PipelineModel.load(path)
+            folder = lake.folder("models", f"{self.name}_model") / unique_name()
+            model.save(folder)
+            model = Trained.load(folder)
         scores = lake.table("models", f"{self.name}_scores").replace(self.score(connectors, model)).read()
         tested = scores.where(f"held_out AND {self.label} IS NOT NULL")
         errors = tested.agg(F.count("*").alias("held_out_rows"), F.avg(self.error().cast("double")).alias("mean_error"))
@@ -110,7 +138,7 @@ class RatingModel(ABC):
         numbers = (F.coalesce(number.cast("double"), F.lit(_MISSING)) for number in self.numbers())
         known = {
             "held_out": F.expr("coalesce(connector_id % 5 = 0, false)"),
-            "plug": F.expr("array(concat_ws('=', 'plug', connector_type))"),
+            "plug": F.expr("concat_ws('=', 'plug', connector_type)"),
             self.label: self.label_value(),
         }
         return connectors.withColumns(known | dict(zip(self._inputs(), numbers)))
@@ -128,6 +156,9 @@ class CurrentTypeModel(RatingModel):
         phases = F.expr(f"round(power_kw / {VOLTS_TIMES_AMPS_KW}, 1)")
         return [F.col("voltage"), F.col("amperage"), F.col("power_kw"), phases]
 
+    def plug_traits(self) -> list[str]:
+        return [f"int(target = {number})" for number in range(len(CHARGER_TYPES))]
+
     def learner(self) -> Estimator:
         return DecisionTreeClassifier(**_TREE_SETTINGS)
 
@@ -152,6 +183,9 @@ class PowerModel(RatingModel):
     def numbers(self) -> list[Column]:
         return [F.col("voltage"), F.col("amperage"), F.expr(VOLTS_TIMES_AMPS_KW), _current_type_number("power_type")]
 
+    def plug_traits(self) -> list[str]:
+        return ["target"]
+
     def learner(self) -> Estimator:
         return DecisionTreeRegressor(**_TREE_SETTINGS)
 

@@ -5,7 +5,6 @@ comes from a histogram of all points with a fixed number of cells. Lloyd passes
 with exact integer sums, then settle the centres; from such a start they need only a few scans.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,11 +12,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from chargelake.errors import DataError
 
 _HISTOGRAM_CELLS = 2**16
 _STARTS = 8
-_MOST_PASSES = 300
 
 
 @dataclass(frozen=True)
@@ -54,19 +52,24 @@ def fit_kmeans(
     """Find non-empty clusters, fewer than asked for only if there are fewer distinct points.
 
     Each centre ends within `tolerance` of the mean of its points. The points are read several
-    times, so stage them first. With `standardise`, features are scaled to about variance 1.
+    times, so stage them first. With `standardise`, features are scaled to variance 1.
+
+    Raises:
+        DataError: if points lie so close that rounding makes the passes go round in a circle.
     """
     features = tuple(features)
-    count, *extremes = points.agg(F.count("*"), F.array(*map(F.min, features)), F.array(*map(F.max, features))).first()
+    variances = (F.expr(f"{_exact_mean(f'pow({name}, 2)')} - pow({_exact_mean(name)}, 2)") for name in features)
+    facts = (F.array(*values) for values in (map(F.min, features), map(F.max, features), variances))
+    count, *per_feature = points.agg(F.count("*"), *facts).first()
     if not count:
         return Clustering(features, np.ones(len(features)), np.zeros((1, len(features))))
-    low, high = map(np.array, extremes)
+    low, high, variance = map(np.array, per_feature)
     cells, weights = _histogram(points, features, low, high)
-    variance = np.average((cells - np.average(cells, axis=0, weights=weights)) ** 2, axis=0, weights=weights)
     spreads = np.sqrt(np.where(standardise & (high > low) & (variance > 0), variance, 1.0))
 
-    model = Clustering(features, spreads, _best_start(cells / spreads, weights, clusters) * spreads)
-    for _ in range(_MOST_PASSES):
+    model, tried = Clustering(features, spreads, _best_start(cells / spreads, weights, clusters) * spreads), set()
+    while model.centres.tobytes() not in tried:
+        tried.add(model.centres.tobytes())
         assigned = model.assign(points, "cluster")
         means = np.array([row[1] for row in sorted(_means_by(assigned, ["cluster"], features).collect())])
         if len(means) < clusters and (stray := _stray_point(assigned, features)):
@@ -75,8 +78,7 @@ def fit_kmeans(
             if np.linalg.norm((means - model.centres) / spreads, axis=1).max() <= tolerance:
                 return model
         model = Clustering(features, spreads, means)
-    log.warning("the centres are still moving after %d passes", _MOST_PASSES)
-    return model
+    raise DataError("the points lie too close together for their centres to settle")
 
 
 def _exact_mean(value: str) -> str:

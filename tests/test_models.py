@@ -6,9 +6,10 @@ from decimal import Decimal
 import pytest
 
 from chargelake import schemas
+from chargelake.functions.charging import CHARGER_TYPES
 from chargelake.models.anomalies import rank_by_surprise
 from chargelake.models.forecast import forecast_year
-from chargelake.models.ratings import CurrentTypeModel
+from chargelake.models.ratings import CurrentTypeModel, PowerModel
 from chargelake.operators.kmeans import fit_kmeans
 from tests.support.compare import assert_rows
 from tests.support.rows import START, frame
@@ -28,6 +29,26 @@ def test_held_out_labels_are_not_learnt_and_unseen_plugs_get_an_answer(spark, la
     assert_rows(lake.table("models", "current_type_evaluation").read(), [(9, 1.0)])
 
 
+@pytest.mark.parametrize("model", [CurrentTypeModel(), PowerModel()], ids=lambda model: model.name)
+def test_every_one_of_many_plugs_is_told_apart(spark, lake, model):
+    def of_plug(number: int, plug: int) -> dict:
+        if model.name == "power":
+            return connector(number, f"plug {plug}", None, 230, 32, 3 + 7 * plug % 11)
+        return connector(number, f"plug {plug}", list(CHARGER_TYPES)[plug % 3], 230, 32, 7)
+
+    rows = [of_plug(number, number // 10) for number in range(2000)]
+    model.train_and_score(lake, frame(spark, schemas.CONNECTOR, rows))
+    assert_rows(lake.table("models", f"{model.name}_evaluation").read(), [(400, 0.0)])
+
+
+def test_a_mistake_on_a_misspelt_or_rare_plug_ranks_first(spark):
+    mistakes = [(plug, "AC (Three-Phase)", -230, 32, 99_999) for plug in ("type 2 ", "Unheard of")]
+    usual = [(plug, "AC (Three-Phase)", 400, 32, 22) for plug in ["Type 2"] * 200 + ["Rare but right"]]
+    rows = [connector(number, *ratings) for number, ratings in enumerate([*mistakes, *usual])]
+    flagged = rank_by_surprise(frame(spark, schemas.CONNECTOR, rows)).where("reason IS NOT NULL")
+    assert_rows(flagged.select("connector_id", "rank"), [(0, 1), (1, 2)])
+
+
 def test_planted_mistakes_rank_first_with_their_reasons(spark):
     slow, fast = ("Type 1", "AC (Single-Phase)"), ("Combo", "DC")
     usual = [(*slow, 240, 30, 7), (*fast, 500, 100, 50), (*fast, 920, 380, 350)] * 100
@@ -59,6 +80,14 @@ def test_clusters_do_not_depend_on_partitioning(spark):
     assert one.centres.tolist() == other.centres.tolist()
 
 
+def test_centres_are_settled_and_features_scaled_by_the_variance_of_all_points(spark):
+    points = spark.range(40).selectExpr("IF(id = 0, 1e4D, pow(id, 2) / 1e4) AS x")
+    model = fit_kmeans(points, ["x"], 3, tolerance=1e-12, standardise=True)
+    assert model.spreads.tolist() == pytest.approx(points.selectExpr("stddev_pop(x)").first(), rel=1e-12)
+    means = model.assign(points, "cluster").groupBy("cluster").avg("x")
+    assert_rows(means, [(number, centre) for number, (centre,) in enumerate(model.centres.tolist())])
+
+
 @pytest.mark.parametrize("distinct, clusters", [(1, 1), (3, 3), (6, 4)])
 def test_all_clusters_are_used_if_there_are_enough_distinct_points(spark, distinct, clusters):
     values = [(100.0,), *((number / 1e6,) for number in range(distinct - 1))] * 3
