@@ -4,12 +4,14 @@ Streets and postcodes follow rules. For place names there is no list to go by, s
 decides: among the spellings of a name within a country, the one that most sites use wins.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake.functions.text import composed, single_spaced, title_cased, words_only
 from chargelake.operators.hot_keys import look_up
-from chargelake.operators.staging import measure, stage
+from chargelake.operators.staging import stage
 from chargelake.quality.spellings import most_used
 from chargelake.sources.dataset import Dataset
 
@@ -31,17 +33,47 @@ STREET_TYPES = {
     "ter": "Terrace",
 }
 
-_SHORT_STREET_TYPE = rf"(?i)(?<= )({'|'.join(STREET_TYPES)})\.?\z"
-_STATE_CODE = r"^\p{L}{2,3}\z"
+# Short forms of compass directions, and of the other words that place names start with.
+DIRECTIONS = {
+    "n": "North",
+    "e": "East",
+    "s": "South",
+    "w": "West",
+    "ne": "Northeast",
+    "nw": "Northwest",
+    "se": "Southeast",
+    "sw": "Southwest",
+}
+NAME_PREFIXES = {"ft": "Fort", "mt": "Mount", "st": "Saint", "ste": "Sainte"}
+
+# Each pattern has one group, the short form. A street's name ends with the line or before a unit.
+_ANY_TYPE = "|".join((*STREET_TYPES, *STREET_TYPES.values()))
+_ANY_DIRECTION = "|".join((*DIRECTIONS, *DIRECTIONS.values()))
+_NAME_END = r"(?:\z|,| #| (?:apt|bldg|fl|floor|ste|suite|unit)\b)"
+_SHORT_STREET_TYPE = rf"(?i)(?<=[^0-9] )({'|'.join(STREET_TYPES)})\.?(?=(?: (?:{_ANY_DIRECTION})\.?)?{_NAME_END})"
+_LEADING_DIRECTION = rf"(?i)(?<=\A|[0-9] )({'|'.join(DIRECTIONS)})\.?(?= (?!(?:{_ANY_TYPE})\b))"
+_TRAILING_DIRECTION = rf"(?i)(?<=[^0-9] (?:{_ANY_TYPE}) )({'|'.join(DIRECTIONS)})\.?(?={_NAME_END})"
+_NAME_PREFIX = rf"\b({'|'.join(NAME_PREFIXES | DIRECTIONS)})(?= \p{{L}}{{3}})"
+
+_STATE_CODE = r"^(\p{L}{2,3}|(\p{L}{1,5}\. ?)+)\z"
 _ZIP_PLUS_FOUR = r"^(\d{5}) ?-? ?(\d{4})\z"
 _CANADIAN_POSTCODE = r"^([A-Z]\d[A-Z])-?(\d[A-Z]\d)\z"
 
 
-def standard_street(street: str) -> Column:
-    """A single-spaced street line in title case, with a short street type at its end written out."""
-    long_forms = F.map_from_arrays(F.lit(list(STREET_TYPES)), F.lit(list(STREET_TYPES.values())))
-    long_form = F.try_element_at(long_forms, F.lower(F.regexp_extract(street, _SHORT_STREET_TYPE, 1)))
-    return F.regexp_replace(title_cased(street), F.lit(_SHORT_STREET_TYPE), F.coalesce(long_form, F.lit("")))
+def with_standard_street(rows: DataFrame, street: str) -> DataFrame:
+    """Put a single-spaced street line in title case, with its street type and directions written out."""
+    rows = rows.withColumn(street, title_cased(street))
+    rows = rows.withColumn(street, _written_out(F.col(street), _SHORT_STREET_TYPE, STREET_TYPES))
+    for pattern in (_LEADING_DIRECTION, _TRAILING_DIRECTION):
+        rows = rows.withColumn(street, _written_out(F.col(street), pattern, DIRECTIONS))
+    return rows
+
+
+def _written_out(text: Column, pattern: str, long_forms: Mapping[str, str]) -> Column:
+    """The text with the first short form that the pattern finds replaced by its long form."""
+    table = F.map_from_arrays(F.lit(list(long_forms)), F.lit(list(long_forms.values())))
+    long_form = F.try_element_at(table, F.lower(F.regexp_extract(text, pattern, 1)))
+    return F.coalesce(F.call_function("concat_ws", long_form, F.split(text, pattern, 2)), text)
 
 
 def standard_postcode(postcode: str) -> Column:
@@ -54,15 +86,19 @@ def standard_places(places: DataFrame) -> DataFrame:
     tidy = stage(places.withColumns({name: single_spaced(composed(f"raw_{name}")) for name in ("city", "county")}))
     named = tidy
     for name in ("city", "county"):
-        keyed = named.withColumn("key", words_only(name)).drop(name)
+        keyed = named.withColumn("key", _name_key(name)).drop(name)
         named = look_up(keyed, _usual_spellings(tidy, name), ["country", "key"]).drop("key")
     return _with_state_codes_written_out(stage(named))
 
 
+def _name_key(name: str) -> Column:
+    return F.lower(_written_out(words_only(name), _NAME_PREFIX, NAME_PREFIXES | DIRECTIONS))
+
+
 def _usual_spellings(places: DataFrame, name: str) -> DataFrame:
-    """Per country and `key`, which ignores case and punctuation, the spelling that most sites use."""
+    """Per country and `key`, which ignores case, punctuation and short forms, the spelling that most sites use."""
     spellings = places.groupBy("country", name).agg(F.sum("sites").alias("sites"))
-    usual = spellings.groupBy("country", words_only(name).alias("key")).agg(most_used(name, "sites").alias(name))
+    usual = spellings.groupBy("country", _name_key(name).alias("key")).agg(most_used(name, "sites").alias(name))
     cased = F.when(F.col(name).rlike(_STATE_CODE), F.col(name)).otherwise(title_cased(name))
     return usual.where("key != ''").withColumn(name, cased)
 
@@ -70,21 +106,22 @@ def _usual_spellings(places: DataFrame, name: str) -> DataFrame:
 def _with_state_codes_written_out(places: DataFrame) -> DataFrame:
     """Replace a short code by a state of its country that starts with its first letter and has the others in order.
 
-    If several states fit, the one with most sites in a city of the same name is taken. Without
-    such evidence an ambiguous code stays as it is.
+    Fitting letters are not enough: most of the code's sites must be in cities that the state has too. Where
+    several states qualify, the one with most such sites is taken. Without such evidence a code stays as it is.
     """
     is_code = F.col("county").rlike(_STATE_CODE)
-    initial = "lower(left(county, 1)) AS initial"
-    codes = places.where(is_code).selectExpr("country", initial, "county").distinct()
-    in_full = places.where(~is_code).selectExpr("country", initial, "county AS state", "city", "sites")
-    fitting = codes.join(in_full.select("country", "initial", "state").distinct(), ["country", "initial"])
-    fitting = measure(fitting.where("lower(state) LIKE regexp_replace(lower(county), '(.)', '$1%')").drop("initial"))
+    in_city = places.where("city IS NOT NULL").withColumn("initial", F.expr("lower(left(county, 1))"))
+    codes = in_city.where(is_code).groupBy("country", "initial", "city", "county").agg(F.sum("sites").alias("sites"))
+    in_full = in_city.where(~is_code).selectExpr("country", "initial", "city", "county AS state").distinct()
+    letters_fit = F.expr(r"lower(state) LIKE regexp_replace(lower(county), r'(\p{L})\P{L}*', '$1%')")
+    shared = codes.join(in_full, ["country", "initial", "city"]).where(letters_fit)
+    support = shared.groupBy("country", "county", "state").agg(F.sum("sites").alias("sites"))
 
-    only_fit = fitting.rows.groupBy("country", "county").agg(F.expr("IF(count(*) = 1, min(state), NULL) AS only_fit"))
-    evidence = in_full.join(fitting.for_join(), ["country", "state"]).groupBy("country", "county", "city")
-    by_city = evidence.agg(most_used("state", "sites").alias("by_city"))
-    resolved = look_up(look_up(places, by_city, ["country", "county", "city"]), only_fit, ["country", "county"])
-    return resolved.withColumn("county", F.coalesce("by_city", "only_fit", "county")).drop("by_city", "only_fit")
+    totals = codes.groupBy("country", "county").agg(F.sum("sites").alias("all_sites"))
+    qualified = support.join(totals, ["country", "county"]).where("2 * sites > all_sites")
+    states = qualified.groupBy("country", "county").agg(most_used("state", "sites").alias("state"))
+    resolved = look_up(places, states, ["country", "county"])
+    return resolved.withColumn("county", F.coalesce("state", "county")).drop("state")
 
 
 def standardise_addresses(locations: DataFrame) -> DataFrame:
@@ -94,15 +131,18 @@ def standardise_addresses(locations: DataFrame) -> DataFrame:
     rows = rows.withColumnsRenamed({"county": "raw_county", "city": "raw_city"}).fillna("", place)
     places = standard_places(rows.groupBy(*place).agg(F.count_distinct("source_location_id").alias("sites")))
     second_line = F.expr("IF(startswith(address, name), substring(address, length(name) + 1), NULL)")
-    tidy = {"street": composed("name"), "unit": second_line, "postal_code": "postal_code"}
+    non_ascii = locations.select("name").where("octet_length(name) > length(name)").distinct()
     placed = look_up(rows, places.drop("sites"), place)
-    return placed.withColumns({name: single_spaced(text) for name, text in tidy.items()}).select(
+    placed = look_up(placed, non_ascii.withColumn("composed", composed("name")), ["name"])
+    tidy = {"street": F.coalesce("composed", "name"), "unit": second_line, "postal_code": "postal_code"}
+    spaced = placed.withColumns({name: single_spaced(text) for name, text in tidy.items()})
+    return with_standard_street(spaced, "street").select(
         "location_id",
         "source_location_id",
         F.nullif("country", F.lit("")).alias("country_code"),
         "county",
         "city",
-        standard_street("street").alias("street"),
+        "street",
         "unit",
         standard_postcode("postal_code").alias("postal_code"),
         F.nullif(F.regexp_extract("postal_code", _ZIP_PLUS_FOUR, 2), F.lit("")).alias("postal_extension"),
@@ -112,6 +152,6 @@ def standardise_addresses(locations: DataFrame) -> DataFrame:
 def address_standardisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored addresses in standard spelling, so that reports do not split one place into several groups.
 
-    Case, spacing and Unicode form are evened out, and street types and state codes are written out.
+    Case, spacing and Unicode form are evened out, and street types, directions and state codes are written out.
     """
     return standardise_addresses(Dataset(spark, data_dir).locations)

@@ -7,10 +7,11 @@ import pytest
 
 from chargelake import schemas
 from chargelake.errors import SchemaMismatchError
+from chargelake.network import Network
 from chargelake.quality.addresses import standardise_addresses
 from chargelake.quality.bronze_checks import validate
 from chargelake.quality.profile import heavy_values
-from chargelake.reports import sketches, versions
+from chargelake.reports import overview, sketches, versions
 from tests.support.compare import assert_rows
 from tests.support.rows import BRONZE, bronze_row, delivery, frame
 
@@ -45,8 +46,12 @@ def test_addresses_get_standard_spellings(spark):
         (" NORTHDELL", "ÉSTOW ", "3  ST JOHN ST", "k1a0b1"): ("Northdell", "Éstow", "3 St John Street", "K1A 0B1"),
         ("Newhall", "kelby", "", None): ("Newhall", "Kelby", None, None),
         ("NLL", "Kelby", None, " "): ("Newhall", "Kelby", None, None),
-        ("NLL", None, "St", None): ("NLL", None, "St", None),
-        ("ND", "-", None, None): ("Northdell", None, None, None),
+        ("NLL", None, "St", None): ("Newhall", None, "St", None),
+        ("ND", "-", None, None): ("ND", None, None, None),
+        ("CO", "Denver", "1 N Main St", None): ("CO", "Denver", "1 North Main Street", None),
+        ("California", "Saint Helena", "2 E St NW", None): ("California", "Saint Helena", "2 E Street Northwest", None),
+        ("California", "Saint Helena", "3 Oak Dr #5", None): ("California", "Saint Helena", "3 Oak Drive #5", None),
+        ("Calif.", "St. Helena", "4 Elm Rd. Apt 2", None): ("California", "Saint Helena", "4 Elm Road Apt 2", None),
     }
     rows = [
         {"location_id": number, "source_location_id": str(number), "country_code": "us", **dict(zip(columns, raw))}
@@ -59,6 +64,13 @@ def test_addresses_get_standard_spellings(spark):
     )
 
 
+def test_the_site_summary_is_stored_in_a_folder_per_country(spark, lake, sample_dir):
+    stored = overview.store_site_summary(lake, Network.read(spark, sample_dir)).read()
+    placed = stored.selectExpr("country_code", "regexp_extract(input_file_name(), '/country=([^/]*)/')")
+    folders = placed.where("country_code RLIKE '^[A-Z]+$'").distinct().collect()
+    assert len(folders) > 1 and all(code == folder for code, folder in folders)
+
+
 def test_heavy_values_are_found_among_many_rare_ones(spark):
     table = spark.range(0, 100_000, 1, 8).selectExpr("IF(id % 200 = 0, -1, IF(id < 400, -2, id)) AS n")
     assert_rows(heavy_values(table, ["n"], share=0.005), [("n", "-1", 500)])
