@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelake.geo.spots import SPOT
+from chargelake.geo.spots import SPOT, spots_of
 from chargelake.network import Network, located_sites
 from chargelake.operators.graphs import connected_components
 from chargelake.operators.grid import join_in_reach, with_cube
-from chargelake.operators.hot_keys import look_up
+from chargelake.operators.hot_keys import look_up, look_up_once
 from chargelake.operators.proximity import Cover, PointIndex
 from chargelake.operators.staging import measure, stage
 from chargelake.sources.dataset import Dataset
@@ -30,8 +30,14 @@ def nearest_dc(network: Network, count: int = 3) -> DataFrame:
     sites = stage(network.located_sites_with_dc())
     # Ties go to the lowest ids, so no later site at the same coordinates can be among anyone's nearest.
     index = PointIndex.build(_as_points(_lowest_sites(sites.where("has_dc"), SPOT, count + 1)))
-    found = index.nearest(_as_points(sites), count)
-    return found.selectExpr("id AS site_id", "place", "point.id AS dc_site_id", "distance_km")
+    # Sites on one spot search together, for one more than they need, since each may find itself.
+    spots = stage(spots_of(sites).drop("sites"))
+    found = index.nearest(spots, count + 1, own=True)
+    ranked = F.expr("sort_array(collect_list(struct(place, point.id AS dc_site_id, distance_km))) AS nearest")
+    per_spot = spots.join(found.groupBy("id").agg(ranked), "id").select(*SPOT, "nearest")
+    others = f"posexplode(slice(filter(nearest, one -> one.dc_site_id != site_id), 1, {count})) AS (before, one)"
+    listed = look_up(sites, per_spot, SPOT, "inner").selectExpr("site_id", others)
+    return listed.selectExpr("site_id", "before + 1 AS place", "one.dc_site_id", "one.distance_km")
 
 
 def competition(locations: DataFrame, kilometres: float = 1.0) -> DataFrame:
@@ -39,19 +45,22 @@ def competition(locations: DataFrame, kilometres: float = 1.0) -> DataFrame:
 
     Operators are numbered, and a set of them is held as bits, 64 to a `word`. So the operators of a
     whole group of sites can be merged into a site's set in a few steps. Word -1 stands for no operator.
+    An operator's sites on one spot are a single weighted point.
     """
     sites = stage(located_sites(locations, "operator"))
     numbers = measure(sites.select("operator").distinct().withColumn("operator_no", F.monotonically_increasing_id()))
     numbered = look_up(sites, numbers, ["operator"]).fillna({"operator_no": -1})
-    index = PointIndex.build(numbered.selectExpr("site_id AS id", *SPOT, "operator_no"))
+    alike = [*SPOT, "operator_no"]
+    index = PointIndex.build(numbered.groupBy(alike).agg(F.min("site_id").alias("id"), F.count("*").alias("weight")))
 
-    words = _operator_tallies(index.cover(index.points, kilometres)).groupBy("id", "word")
+    words = _operator_tallies(index.cover(index.points.drop("weight"), kilometres)).groupBy("id", "word")
     words = words.agg(F.bit_or("bits").alias("bits"), F.sum("sites").alias("sites"), F.sum("own").alias("own"))
-    return words.groupBy(F.col("id").alias("site_id")).agg(
+    totals = words.groupBy("id").agg(
         F.expr("sum(sites) - 1 AS neighbours"),
         F.expr("sum(IF(word < 0, 0, sites - own)) AS rival_sites"),
         F.expr("sum(IF(word < 0, 0, bit_count(bits) - least(own, 1))) AS rival_operators"),
     )
+    return look_up(numbered, index.points.join(totals, "id"), alike, "inner").select("site_id", *totals.columns[1:])
 
 
 def _operator_tallies(cover: Cover) -> DataFrame:
@@ -60,14 +69,14 @@ def _operator_tallies(cover: Cover) -> DataFrame:
     def as_bit(number: str) -> tuple[str, str]:
         return f"shiftright({number}, 6) AS word", f"shiftleft(1L, int({number} & 63)) AS bits"
 
-    per_operator = measure(cover.members.groupBy("node", "point.operator_no").count())
+    per_operator = measure(cover.members.groupBy("node", "point.operator_no").agg(F.sum("point.weight").alias("count")))
     per_word = per_operator.rows.selectExpr("node", *as_bit("operator_no"), "count").groupBy("node", "word")
     per_word = measure(per_word.agg(F.bit_or("bits").alias("bits"), F.sum("count").alias("sites")))
 
-    is_own = "IF(point.operator_no = operator_no, 1L, 0L) AS own"
-    single_sites = cover.others.selectExpr("id", *as_bit("point.operator_no"), "1L AS sites", is_own)
-    groups = cover.groups.join(per_word.for_join(), "node").selectExpr("id", "word", "bits", "sites", "0L")
-    own_in_groups = cover.groups.join(per_operator.for_join(), ["node", "operator_no"])
+    is_own = "IF(point.operator_no = operator_no, point.weight, 0L) AS own"
+    single_sites = cover.others.selectExpr("id", *as_bit("point.operator_no"), "point.weight AS sites", is_own)
+    groups = look_up_once(cover.groups, per_word, ["node"]).selectExpr("id", "word", "bits", "sites", "0L")
+    own_in_groups = look_up_once(cover.groups, per_operator, ["node", "operator_no"])
     return single_sites.union(groups).union(own_in_groups.selectExpr("id", *as_bit("operator_no"), "0L", "count"))
 
 

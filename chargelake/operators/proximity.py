@@ -4,8 +4,8 @@ Points are numbered along a Hilbert curve. Each 32 in a row form a group, each 3
 group, and so on, so groups are equally full however unevenly the points lie (Kamel and Faloutsos,
 "On Packing R-trees", 1993). Each level is a DataFrame of bounding boxes. A search joins its probes
 to one level after another and keeps only the groups that can still matter. Levels that are
-measured to be small are broadcast. The others are joined by shuffle, where adaptive execution
-splits a group that very many probes reach.
+measured to be small are broadcast. The others are joined by shuffle, except for the groups that
+very many probes reach: those are counted first, and their probes stay spread over the tasks.
 """
 
 import math
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from chargelake.functions.sphere import AXES, chord, great_circle_km_sql, squared_chord_sql, unit_vector_sql
 from chargelake.operators.curve import with_curve_position
+from chargelake.operators.hot_keys import look_up_once
 from chargelake.operators.numbering import number_rows
 from chargelake.operators.parallel import dealt_out
 from chargelake.operators.staging import Measured, measure
@@ -96,25 +97,26 @@ class PointIndex:
             search = _descend(search, level.groups).where(f"{_TO_NEAREST} <= {reach}")
         return _as_pairs(_descend(search, self._leaves).where(f"{_TO_POINT} <= {reach}"), probes.columns)
 
-    def nearest(self, probes: DataFrame, count: int, kilometres: float | None = None) -> DataFrame:
-        """Each probe's `id` with its nearest points of another id: `point`, `distance_km` and `place`, from 1.
+    def nearest(self, probes: DataFrame, count: int, kilometres: float | None = None, own: bool = False) -> DataFrame:
+        """Each probe's `id` with its nearest points: `point`, `distance_km` and `place`, from 1.
 
-        Equal distances go to the lower point id. Probe ids must be unique, and only a few points may
-        share their coordinates. Every group has a real point as its sample, so on each level the
-        `count`-th nearest sample bounds how far to look.
+        The point with the probe's id counts only with `own`. Equal distances go to the lower point id.
+        Probe ids must be unique, and only a few points may share their coordinates. Every group has a real
+        point as its sample, so on each level the `count`-th nearest sample bounds how far to look.
         """
+        counts = "true" if own else "entry.id != id"
         in_bound = f"pow(sqrt(bound) + {_CHORD_NOISE}, 2)"
         samples = "PARTITION BY id ORDER BY to_sample ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
         tighter = f"least(bound, nth_value(to_sample, {count}) IGNORE NULLS OVER ({samples})) AS bound"
         probe = ["id", *(f"probe_{axis}" for axis in AXES)]
 
-        search = self._with_first_bound(self._start(probes), probe, count, _squared_reach(kilometres))
+        search = self._with_first_bound(self._start(probes), probe, count, counts, _squared_reach(kilometres))
         for level in self._levels:
             groups = _descend(search, level.groups).where(f"{_TO_NEAREST} <= {in_bound}")
-            to_sample = f"IF(entry.id = id, NULL, {_TO_POINT}) AS to_sample"
+            to_sample = f"IF({counts}, {_TO_POINT}, NULL) AS to_sample"
             measured = groups.selectExpr(*probe, "node", "bound", f"{_TO_NEAREST} AS gap", to_sample)
             search = measured.selectExpr(*probe, "node", "gap", tighter).where(f"gap <= {in_bound}")
-        close = f"entry.id != id AND {_TO_POINT} <= least({in_bound}, {_squared_reach(kilometres)})"
+        close = f"{counts} AND {_TO_POINT} <= least({in_bound}, {_squared_reach(kilometres)})"
         pairs = _as_pairs(_descend(search, self._leaves).where(close), ["id"])
         place = f"row_number() OVER (PARTITION BY id ORDER BY rint(distance_km * 1e{_KM_DECIMALS}), point.id) AS place"
         return pairs.selectExpr("*", place).where(f"place <= {count}")
@@ -170,15 +172,17 @@ class PointIndex:
         """The probes at the root, dealt evenly to the tasks so that those of a crowd are shared out."""
         return _at_root(dealt_out(probes, "id", work=self._leaves.count).selectExpr("*", *unit_vector_sql("probe_")))
 
-    def _with_first_bound(self, search: DataFrame, probe: Sequence[str], count: int, reach: str) -> DataFrame:
+    def _with_first_bound(
+        self, search: DataFrame, probe: Sequence[str], count: int, counts: str, reach: str
+    ) -> DataFrame:
         """The probes, at the root, each with a `bound` from the group of points in which it would lie on the curve."""
         search = with_curve_position(search, "curve")
         for level in self._levels:
             search = _descend(search, level.groups).where("entry.curve_from <= curve AND curve < entry.curve_until")
-        neighbours = search.drop("entry").join(self._leaves.for_join(), "node")
+        neighbours = look_up_once(search.drop("entry"), self._leaves, ["node"])
         # The nearest point of each of `count` disjoint classes: that many points lie within the farthest of them.
         nearest_of_class = (
-            f"coalesce(min(IF(entry.node % {count} = {number} AND entry.id != id, {_TO_POINT}, NULL)), {reach})"
+            f"coalesce(min(IF(entry.node % {count} = {number} AND {counts}, {_TO_POINT}, NULL)), {reach})"
             for number in range(count)
         )
         bound = F.expr(f"least(greatest(0D, {', '.join(nearest_of_class)}), {reach}) AS bound")
@@ -226,7 +230,7 @@ def _at_root(probes: DataFrame) -> DataFrame:
 
 def _descend(search: DataFrame, level: Measured) -> DataFrame:
     """Replace each probe's node by the entries below it."""
-    return search.drop("entry").join(level.for_join(), "node").withColumn("node", F.expr("entry.node"))
+    return look_up_once(search.drop("entry"), level, ["node"]).withColumn("node", F.expr("entry.node"))
 
 
 def _as_pairs(found: DataFrame, columns: Sequence[str]) -> DataFrame:

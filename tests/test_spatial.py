@@ -1,6 +1,7 @@
 """Zone look-ups, distance searches and graph operators, against brute force."""
 
 import math
+from collections import Counter
 from itertools import pairwise
 from random import Random
 
@@ -43,6 +44,17 @@ def index(request, points) -> PointIndex:
     return PointIndex.build(frame(request.getfixturevalue(request.param), POINT, points))
 
 
+def test_the_probes_of_a_crowd_stay_spread_over_tasks_when_no_level_is_broadcast(strained, points):
+    session = strained.newSession()
+    for key, value in {**strained.conf.getAll, "spark.sql.adaptive.coalescePartitions.enabled": "false"}.items():
+        if key.startswith("spark.chargelake") or session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    crowd = frame(session, POINT, [(number, *points[-1][1:]) for number in range(600)])
+    found = PointIndex.build(frame(session, POINT, points[-76:])).pairs_within(crowd, REACH_KM)
+    per_task = Counter(found.selectExpr("spark_partition_id()").collect()).values()
+    assert sum(per_task) == 600 and max(per_task) < 300
+
+
 def test_pairs_within_a_distance(index, distances):
     found = index.pairs_within(index.points, 0.2).selectExpr("id", "point.id AS other", "distance_km")
     assert_rows(found, [(*pair, apart) for pair, apart in distances.items() if apart <= 0.2])
