@@ -99,6 +99,11 @@ def _gold(options: Options) -> None:
     gold.GoldViews(_lake(options), options.country, options.through_evse).publish().sizes().show(truncate=False)
 
 
+def _show(options: Options) -> None:
+    """Read a gold view as it was last published."""
+    _deliver(gold.GoldViews.as_published(_lake(options)).read(options.view), options)
+
+
 def _close_missing(options: Options) -> None:
     """Decommission the sites that the bronze table no longer lists."""
     lake = _lake(options)
@@ -131,7 +136,10 @@ def _query(options: Options) -> None:
     queries = named_queries()
     if options.name not in queries:
         raise SystemExit(f"there is no query {options.name!r}; the command 'list' names them all")
-    result = queries[options.name](build_session(), options.data)
+    _deliver(queries[options.name](build_session(), options.data), options)
+
+
+def _deliver(result: DataFrame, options: Options) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -168,6 +176,7 @@ _ARGUMENTS = {
     "--country": {"default": DEFAULT_COUNTRY, "help": "the country of the gold views"},
     "--open-schema": {"action": "store_true", "help": "keep undeclared fields in bronze"},
     "--through-evse": {"action": "store_true", "help": "count each connector at the location of its EVSE"},
+    "view": {"choices": list(gold.VIEWS)},
     "job": {"choices": list(_STREAM_JOBS)},
     "--inbox": {"required": True, "help": "the folder to watch: JSON files for bronze_ingest, else Parquet deliveries"},
     "--every": {"help": "an interval such as '1 minute'; without it the job takes what is there and ends"},
@@ -187,6 +196,7 @@ _COMMANDS = {
     "silver": (_silver, *_LOAD, "--polygons"),
     "merge-stable": (_merge_stable, *_LOAD),
     "gold": (_gold, *_LAKE, "--country", "--through-evse"),
+    "show": (_show, "view", *_LAKE, "--output"),
     "close-missing": (_close_missing, *_LOAD),
     "compact": (_compact, *_LOAD),
     "superseded": (_superseded, *_LAKE),

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructField, StructType
 from chargelake.errors import DuplicateKeyError
 from chargelake.operators.hot_keys import HotKeys
 from chargelake.operators.joins import join_null_safe
+from chargelake.operators.staging import Measured, measure
+from chargelake.settings import HOT_KEY_ROWS
 from chargelake.sources.tables import Table
 
 _COPIES_PER_CHUNK = 10_000
@@ -66,9 +68,10 @@ def upsert(
     loaded = entering = draft.read()
     keys = require_unique(loaded, key)
     if not stored.isEmpty():
-        rest = _unmatched(stored, loaded, key, keys)
-        if not table_is_unique:
-            copies = _further_copies(stored, loaded, key)
+        repeated = None if table_is_unique else _repeated_keys(stored, key)
+        rest = _unmatched(stored, loaded, key, keys, repeated)
+        if repeated and repeated.metrics["keys"]:
+            copies = _further_copies(repeated.rows, loaded, key)
             rest, entering = rest.unionByName(copies), loaded.unionByName(copies)
         draft.append(rest)
     if changes is not None:
@@ -94,16 +97,24 @@ def require_unique(rows: DataFrame, key: str) -> KeyRange:
     return KeyRange(*summary)
 
 
-def _unmatched(stored: DataFrame, loaded: DataFrame, key: str, keys: KeyRange) -> DataFrame:
+def _repeated_keys(stored: DataFrame, key: str) -> Measured:
+    """The keys, null included, that are stored more than once, each with the number of its `_further` rows."""
+    repeated = stored.groupBy(key).agg(F.expr("count(*) - 1 AS _further")).where("_further > 0")
+    return measure(repeated, keys=F.count(key), most=F.max("_further"))
+
+
+def _unmatched(stored: DataFrame, loaded: DataFrame, key: str, keys: KeyRange, repeated: Measured | None) -> DataFrame:
     """The stored rows that stay. If the loaded keys have no gaps, as with row numbers, the scan finds them."""
     if keys.has_no_gaps:
         return stored.where(f"{key} IS NULL OR {key} < {keys.lowest} OR {key} > {keys.highest}")
-    return HotKeys.find(stored, [key]).look_up(stored, loaded.select(key), "left_anti").select(stored.columns)
+    hot = HotKeys((key,), ())
+    if repeated and (repeated.metrics["most"] or 0) > HOT_KEY_ROWS.of(stored.sparkSession):
+        hot = HotKeys.find(repeated, [key], weight="_further")
+    return hot.look_up(stored, loaded.select(key), "left_anti").select(stored.columns)
 
 
-def _further_copies(stored: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
+def _further_copies(repeated: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
     """For a key that is stored n times, n - 1 more copies of its loaded row, made in chunks by several tasks."""
-    repeated = stored.groupBy(key).agg(F.expr("count(*) - 1 AS _further")).where("_further > 0")
     chunks = repeated.selectExpr("*", f"explode(sequence(1L, _further, {_COPIES_PER_CHUNK})) AS _first")
     spread = loaded.join(chunks, key).repartition(key, "_first")
     copies = f"explode(sequence(_first, least(_further, _first + {_COPIES_PER_CHUNK - 1})))"

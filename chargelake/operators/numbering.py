@@ -31,6 +31,13 @@ class RunningTotal:
     ) -> "RunningTotal":
         """Prepare the total for these rows. Without a weight it numbers them, from `initial` + 1."""
         rows, count = (rows.rows, rows.count) if isinstance(rows, Measured) else (rows, rows.count())
+        return cls.over_counted(rows, count, order, weight, initial)
+
+    @classmethod
+    def over_counted(
+        cls, rows: DataFrame, count: int, order: Sequence[str], weight: Column | None = None, initial: int = 0
+    ) -> "RunningTotal":
+        """Like `over`, for rows whose number is known, as when several totals are taken of them."""
         weight = F.lit(1) if weight is None else weight
         ranges = Ranges.cut(rows, order, count)
         totals = dict(ranges.assign(rows).groupBy(RANGE).agg(F.sum(weight)).collect())

@@ -90,9 +90,10 @@ SILVER_EVSE_LOAD = f"WITH {NUMBERED}, {_EVSES} SELECT * FROM merged_evse"
 SILVER_CONNECTOR_LOAD = f"WITH {NUMBERED}, {_CONNECTORS} SELECT * FROM merged_connector"
 
 UNFIT_CONNECTOR_RATINGS = " UNION ALL ".join(
-    f"""SELECT connections_id AS connector_id, '{name}' AS column_name, {source}::DOUBLE AS value,
-        count(*) AS bronze_rows
-    FROM bronze_poi WHERE {source} IS NOT NULL AND TRY_CAST({source}::VARCHAR AS {stored}) IS NULL GROUP BY ALL"""
+    f"""SELECT connections_id AS connector_id, '{name}' AS column_name, {source}::DOUBLE AS value
+    FROM bronze_poi WHERE coalesce(numberofpoints, 1) > 0
+    QUALIFY row_number() OVER (PARTITION BY connections_id ORDER BY id, connections_num_of_points) = 1
+        AND {source} IS NOT NULL AND TRY_CAST({source}::VARCHAR AS {stored}) IS NULL"""
     for name, source, stored in (
         ("voltage", "connections_voltage", "INT"),
         ("amperage", "connections_amps", "INT"),

@@ -77,10 +77,10 @@ def with_ids(rows: DataFrame | Measured, wanted: Sequence[str] = ("location_id",
 
     The latter is a running total of charge points, so all EVSEs are numbered before any row is expanded into them.
     """
-    frame = rows.rows if isinstance(rows, Measured) else rows
+    frame, count = (rows.rows, rows.count) if isinstance(rows, Measured) else (rows, rows.count())
     numberings = {
-        "location_id": partial(RunningTotal.over, rows, LOCATION_ORDER),
-        "last_evse_id": partial(RunningTotal.over, rows, ROW_KEY, point_count("numberofpoints")),
+        "location_id": partial(RunningTotal.over_counted, frame, count, LOCATION_ORDER),
+        "last_evse_id": partial(RunningTotal.over_counted, frame, count, ROW_KEY, point_count("numberofpoints")),
     }
     names = [name for name in numberings if name in wanted]
     for name, numbering in zip(names, in_parallel(frame.sparkSession, *map(numberings.get, names))):
@@ -135,9 +135,8 @@ def evse_rows(numbered: DataFrame, run_time: datetime) -> DataFrame:
     return conform(with_points(numbered), schemas.EVSE, ids | COORDINATES | _load_stamps(run_time))
 
 
-def connector_rows(numbered: DataFrame, run_time: datetime) -> DataFrame:
-    """One connector per connection id. Numbers that do not fit their column become null."""
-    connections = first_connections(numbered.select(*ROW_KEY, *INPUTS["connector"]))
+def connector_rows(connections: DataFrame, run_time: datetime) -> DataFrame:
+    """One connector for each of the numbered rows' `first_connections`. Numbers that do not fit become null."""
     ids = {
         "evse_id": F.expr("last_evse_id + 1") - point_count("numberofpoints"),
         "source_connector_id": source_id("uuid", POSITION),
@@ -145,12 +144,12 @@ def connector_rows(numbered: DataFrame, run_time: datetime) -> DataFrame:
     return conform(connections, schemas.CONNECTOR, CONNECTOR_FIELDS | ids | _load_stamps(run_time))
 
 
-def unfit_ratings(bronze: DataFrame) -> DataFrame:
-    """The numbers in bronze that no connector can hold: `connector_id`, `column_name`, `value` and `bronze_rows`."""
-    unfit = bronze.where(" OR ".join(OVERFLOWS.values()))
+def unfit_ratings(connections: DataFrame) -> DataFrame:
+    """The numbers of `first_connections` that their connector cannot hold: `connector_id`, `column_name`, `value`."""
+    unfit = connections.where(" OR ".join(OVERFLOWS.values()))
     values = ", ".join(f"'{name}', IF({OVERFLOWS[name]}, double({source}), NULL)" for name, source in RATINGS.items())
     cells = unfit.selectExpr("connections_id AS connector_id", f"stack({len(RATINGS)}, {values}) (column_name, value)")
-    return cells.where("value IS NOT NULL").groupBy(cells.columns).agg(F.count("*").alias("bronze_rows"))
+    return cells.where("value IS NOT NULL")
 
 
 def _load_stamps(run_time: datetime) -> dict[str, Column | str]:

@@ -1,11 +1,13 @@
 """Gold: lasting SQL views over the silver tables, which follow every later merge."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargelake.errors import DataError
 from chargelake.functions.charging import (
     CHARGER_TYPE_LABELS,
     DEFAULT_COUNTRY,
@@ -18,6 +20,7 @@ from chargelake.functions.times import SECONDS_PER_DAY
 from chargelake.operators.staging import stage
 from chargelake.plans.silver import ENTITIES, SilverLoad, lakehouse_from, silver_table
 from chargelake.sources.dataset import AS_OF, Dataset
+from chargelake.sources.files import Folder
 from chargelake.sources.lakehouse import Lakehouse
 
 # Each view, and the column that holds its main count.
@@ -29,6 +32,12 @@ VIEWS = {
     "gold_kpis": "total_charging_stations",
 }
 
+_PUBLICATIONS = "publications"
+
+
+def _finished(records: Folder) -> list[str]:
+    return [name for name in records.names() if name.endswith(".json")]
+
 
 @dataclass(frozen=True)
 class GoldViews:
@@ -43,8 +52,23 @@ class GoldViews:
     country: str = DEFAULT_COUNTRY
     through_evse: bool = False
 
-    def publish(self, names: Sequence[str] = tuple(VIEWS)) -> "GoldViews":
-        """Create or replace the views."""
+    @classmethod
+    def as_published(cls, lake: Lakehouse) -> "GoldViews":
+        """The views as they were last published, also in a session whose catalog has never seen them."""
+        records = lake.folder("gold", _PUBLICATIONS)
+        if not (names := _finished(records)):
+            raise DataError(f"no gold views were published in {lake.root.path}")
+        return cls(lake, **json.loads(records.read_text(names[-1]))).define()
+
+    def publish(self) -> "GoldViews":
+        """Create or replace all views, and record how in the lakehouse."""
+        records = self.define().lake.folder("gold", _PUBLICATIONS)
+        choices = {"country": self.country, "through_evse": self.through_evse}
+        records.write_text(f"{len(_finished(records)):010d}.json", json.dumps(choices))
+        return self
+
+    def define(self, names: Sequence[str] = tuple(VIEWS)) -> "GoldViews":
+        """Create or replace the views in the catalog."""
         definitions: Mapping[str, Callable[[], str]] = {
             "gold_count_by_state": self._count_by_state,
             "gold_count_by_power_details": self._count_by_power_details,
@@ -132,7 +156,7 @@ class GoldViews:
 
 def _published(spark: SparkSession, data_dir: str, name: str, through_evse: bool = False) -> DataFrame:
     lake = lakehouse_from(Dataset(spark, data_dir), *ENTITIES)
-    return GoldViews(lake, through_evse=through_evse).publish([name]).read(name)
+    return GoldViews(lake, through_evse=through_evse).define([name]).read(name)
 
 
 def gold_count_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

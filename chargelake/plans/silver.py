@@ -3,16 +3,18 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake import schemas
+from chargelake.functions.ids import register_id_functions
 from chargelake.functions.times import load_id_of
 from chargelake.network import Network
 from chargelake.operators.merge import upsert
 from chargelake.operators.parallel import in_parallel
+from chargelake.operators.staging import stage
 from chargelake.operators.zones import ZoneIndex
 from chargelake.plans import entities
 from chargelake.plans.bronze import bronze_table
@@ -74,8 +76,11 @@ class SilverLoad:
         return load_id_of(self.run_time)
 
     def run(self) -> None:
-        """Merge all targets."""
+        """Merge all targets, and offer the job's id builders and time-zone look-up to the session's SQL."""
         self.merge(*self.targets)
+        register_id_functions(self.lake.spark)
+        if self.polygons is not None:
+            self._zones.register_function("get_timezone")
 
     def merge(self, *targets: str) -> None:
         """Merge these of the targets, side by side, unless this load has done so already."""
@@ -84,13 +89,14 @@ class SilverLoad:
         if not pending:
             return
         bronze = bronze_table(self.lake).read()
-        numbered, zones, _ = in_parallel(
-            self.lake.spark,
-            partial(self._numbered, bronze),
-            lambda: ZoneIndex.build(self.polygons) if "location" in pending else None,
-            partial(self._report_unfit_ratings, bronze),
+        numbered, _ = in_parallel(
+            self.lake.spark, partial(self._numbered, bronze), lambda: "location" in pending and self._zones
         )
-        in_parallel(self.lake.spark, *(partial(self._merge, entity, numbered, zones) for entity in pending))
+        in_parallel(self.lake.spark, *(partial(self._merge, entity, numbered) for entity in pending))
+
+    @cached_property
+    def _zones(self) -> ZoneIndex:
+        return ZoneIndex.build(self.polygons)
 
     def _numbered(self, bronze: DataFrame) -> DataFrame:
         """Several merges share a stored numbering, which holds even if bronze is replaced before a restart."""
@@ -101,17 +107,16 @@ class SilverLoad:
             table.replace(entities.numbered_bronze(bronze, self.targets), load_id)
         return table.read()
 
-    def _report_unfit_ratings(self, bronze: DataFrame) -> None:
-        if "connector" in self.targets and not unfit_ratings_table(self.lake).has_load(self.load_id):
-            unfit_ratings_table(self.lake).replace(entities.unfit_ratings(bronze), self.load_id)
-
-    def _merge(self, entity: str, numbered: DataFrame, zones: ZoneIndex | None) -> None:
+    def _merge(self, entity: str, numbered: DataFrame) -> None:
         if entity == "location":
-            source = entities.location_rows(numbered, zones, self.run_time)
+            source = entities.location_rows(numbered, self._zones, self.run_time)
         elif entity == "evse":
             source = entities.evse_rows(numbered, self.run_time)
         else:
-            source = entities.connector_rows(numbered, self.run_time)
+            needed = numbered.select(*entities.ROW_KEY, *entities.INPUTS[entity])
+            connections = stage(entities.first_connections(needed))
+            unfit_ratings_table(self.lake).replace(entities.unfit_ratings(connections), self.load_id)
+            source = entities.connector_rows(connections, self.run_time)
         upsert(
             silver_table(self.lake, entity),
             source,
@@ -154,7 +159,7 @@ def children_per_location(network: Network) -> DataFrame:
 
 def _after_load(data: Dataset, entity: str) -> Lakehouse:
     lake = lakehouse_from(data, "bronze", entity)
-    SilverLoad(lake, AS_OF, data.polygons if entity == "location" else None, targets=(entity,)).run()
+    SilverLoad(lake, AS_OF, data.polygons if entity == "location" else None, targets=(entity,)).merge(entity)
     return lake
 
 
@@ -183,8 +188,9 @@ def silver_connector_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unfit_connector_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the connectors and list the voltages, currents and powers that were too large to store."""
-    return unfit_ratings_table(_after_load(Dataset(spark, data_dir), "connector")).read()
+    """The voltages, currents and powers that the connector load stores as null because they are too large."""
+    columns = (*entities.ROW_KEY, "numberofpoints", "connections_id", *entities.RATINGS.values())
+    return entities.unfit_ratings(entities.first_connections(Dataset(spark, data_dir).bronze.select(*columns)))
 
 
 def silver_first_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from chargelake.operators.numbering import number_rows
 from chargelake.operators.reduce import first_per_key, last_per_key
 from chargelake.operators.staging import measure, stage
 from chargelake.plans.entities import CONNECTOR_FIELDS, LOCATION_FIELDS, ROW_KEY, first_connections
+from chargelake.plans.silver import lakehouse_from, silver_table
 from chargelake.sources.dataset import AS_OF, Dataset
 from chargelake.sources.lakehouse import Lakehouse
 from chargelake.sources.tables import Table
@@ -38,17 +39,18 @@ def current_connector_table(lake: Lakehouse) -> Table:
     return lake.table("silver", "current_connector").create(CURRENT_CONNECTOR)
 
 
-def seed_sites(lake: Lakehouse, locations: DataFrame) -> int:
-    """Start the site table from each site's first location row. Returns the highest location id in use."""
-    known = locations.where("source_location_id IS NOT NULL").select(SITE.names)
-    site_table(lake).replace(first_per_key(known, ["source_location_id"], ["location_id"]))
-    return locations.agg(F.max("location_id")).first()[0] or 0
+def _stored_sites(lake: Lakehouse) -> DataFrame:
+    """The site table or, before its first merge, each site's first row in the location table."""
+    if site_table(lake).loads():
+        return site_table(lake).read()
+    known = silver_table(lake, "location").read().where("source_location_id IS NOT NULL")
+    return first_per_key(known.select(SITE.names), ["source_location_id"], ["location_id"])
 
 
 def merge_sites(lake: Lakehouse, bronze: DataFrame, run_time: datetime, ids_taken: int = 0) -> DataFrame:
     """Merge bronze into the site table by UUID and return its rows, each with the `action` taken.
 
-    New sites are numbered in order of UUID, after the table's highest id and after `ids_taken`.
+    New sites are numbered in order of UUID, after the highest id of a site or location, and after `ids_taken`.
     """
     table, load_id = site_table(lake), load_id_of(run_time)
     rows_without_uuid_table(lake).replace(bronze.where("uuid IS NULL"), load_id)
@@ -59,7 +61,8 @@ def merge_sites(lake: Lakehouse, bronze: DataFrame, run_time: datetime, ids_take
     derived = {"status": location_status("statustype_title"), **_times(run_time)}
     loaded = conform(first_per_key(listed, ["uuid"], ROW_KEY), SITE, copied | derived)
 
-    merged = reconcile(table.read(), loaded, "source_location_id", keep=["location_id", "created"])
+    ids_taken = max(ids_taken, silver_table(lake, "location").read().agg(F.max("location_id")).first()[0] or 0)
+    merged = reconcile(_stored_sites(lake), loaded, "source_location_id", keep=["location_id", "created"])
     is_new, highest = "action = 'inserted'", F.greatest(F.max("location_id"), F.lit(ids_taken))
     merged = measure(merged, highest=highest, new_sites=F.expr(f"count_if({is_new})"))
     new_sites = merged.part(is_new, merged.metrics["new_sites"])
@@ -69,10 +72,12 @@ def merge_sites(lake: Lakehouse, bronze: DataFrame, run_time: datetime, ids_take
     return result
 
 
-def seed_connectors(lake: Lakehouse, connectors: DataFrame) -> None:
-    """Start the current connectors from the most recently processed row of each id."""
-    latest = last_per_key(connectors.select(*CURRENT_CONNECTOR.names, "processed"), ["connector_id"], ["processed"])
-    current_connector_table(lake).replace(latest.drop("processed"))
+def _stored_connectors(lake: Lakehouse) -> DataFrame:
+    """The current connectors or, before their first merge, each id's last processed row in the connector table."""
+    if current_connector_table(lake).loads():
+        return current_connector_table(lake).read()
+    known = silver_table(lake, "connector").read().select(*CURRENT_CONNECTOR.names, "processed")
+    return last_per_key(known, ["connector_id"], ["processed"]).drop("processed")
 
 
 def merge_connectors(lake: Lakehouse, bronze: DataFrame, run_time: datetime) -> DataFrame:
@@ -81,7 +86,7 @@ def merge_connectors(lake: Lakehouse, bronze: DataFrame, run_time: datetime) ->
     connections = first_connections(bronze.select(*ROW_KEY, "numberofpoints", *CONNECTOR_FIELDS.values()))
     loaded = conform(connections, CURRENT_CONNECTOR, CONNECTOR_FIELDS | _times(run_time))
     compared = [name for name in CONNECTOR_FIELDS if name != "connector_id"]
-    result = stage(reconcile(table.read(), loaded, "connector_id", keep=["created"], compare=compared))
+    result = stage(reconcile(_stored_connectors(lake), loaded, "connector_id", keep=["created"], compare=compared))
     table.replace(result.drop("action"), load_id_of(run_time))
     return result
 
@@ -95,8 +100,8 @@ def location_upsert_by_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unlike a row number, a UUID does not shift between loads, so a site keeps its id and first-seen time.
     """
-    data, lake = Dataset(spark, data_dir), Lakehouse.temporary(spark)
-    return merge_sites(lake, data.bronze, AS_OF, ids_taken=seed_sites(lake, data.locations))
+    data = Dataset(spark, data_dir)
+    return merge_sites(lakehouse_from(data, "location"), data.bronze, AS_OF)
 
 
 def connector_upsert_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +109,5 @@ def connector_upsert_idempotent(spark: SparkSession, data_dir: str) -> DataFrame
 
     Null ids match each other here, so a second run inserts and updates nothing.
     """
-    data, lake = Dataset(spark, data_dir), Lakehouse.temporary(spark)
-    seed_connectors(lake, data.connectors)
-    return merge_connectors(lake, data.bronze, AS_OF)
+    data = Dataset(spark, data_dir)
+    return merge_connectors(lakehouse_from(data, "connector"), data.bronze, AS_OF)

@@ -31,7 +31,7 @@ def _connector_loads(lake: Lakehouse) -> list[str]:
 
 def store_counts(lake: Lakehouse, country: str = DEFAULT_COUNTRY) -> Table:
     """Compute the counts afresh. This is needed at the start and whenever locations change."""
-    counts = GoldViews(lake, country).publish([_VIEW]).read(_VIEW)
+    counts = GoldViews(lake, country).define([_VIEW]).read(_VIEW)
     return counts_table(lake).replace(counts, _connector_loads(lake)[-1])
 
 

@@ -3,15 +3,17 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from chargelake.cli import main
 from chargelake.plans.gold import GoldViews
 from chargelake.plans.runs import run_summary
-from chargelake.plans.stable_merges import site_table
+from chargelake.plans.silver import silver_table
+from chargelake.plans.stable_merges import current_connector_table, site_table
 from chargelake.reports.overview import site_summary
 from chargelake.streaming.bronze_ingest import BronzeIngest
 from tests.support.compare import assert_rows
-from tests.support.rows import response, write_tables, write_tree
+from tests.support.rows import NEXT_RUN_TIME, RUN_TIME, response, write_tables, write_tree
 
 
 @pytest.fixture
@@ -53,6 +55,23 @@ def test_layers_and_upkeep_run_one_by_one(lake, command, inputs, capsys):
     assert len(folders) == 2 and all(folder.is_dir() for folder in folders)
 
 
+def test_a_first_stable_merge_keeps_the_ids_and_first_seen_times_of_filled_silver(lake, command, inputs):
+    command("run", *inputs[0], *inputs[1], "--run-time", "2025-07-01T00:00:00Z")
+    locations = silver_table(lake, "location")
+    locations.replace(locations.read().withColumn("location_id", F.col("location_id") + 40))
+    command("merge-stable", "--run-time", "2025-07-08T00:00:00Z")
+    assert_rows(site_table(lake).read().select("location_id", "created", "modified"), [(41, RUN_TIME, NEXT_RUN_TIME)])
+    connectors = current_connector_table(lake).read()
+    assert_rows(connectors.select("connector_id", "created"), [(5, RUN_TIME), (None, RUN_TIME)])
+
+
+def test_a_new_catalog_shows_a_view_for_the_country_that_was_published(spark, lake, command, inputs, tmp_path):
+    command("run", *inputs[0], *inputs[1], "--country", "CA")
+    output = str(tmp_path / "kpis")
+    main(["show", "gold_kpis", "--root", lake.root.path, "--prefix", f"new_{lake.prefix}", "--output", output])
+    assert_rows(spark.read.parquet(output), [(2, None, 0)])
+
+
 def test_layers_and_views_can_take_other_catalog_names(spark, lake, command):
     command("gold", "--alias", "gold", "curated", "--alias", "gold_kpis", "us_kpis")
     assert_rows(spark.table(f"{lake.prefix}curated.us_kpis"), [(0, None, 0)])

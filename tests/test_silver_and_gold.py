@@ -9,9 +9,10 @@ from chargelake.errors import IntegrityError
 from chargelake.operators.zones import ZoneIndex
 from chargelake.plans import entities, maintenance, silver, stable_merges, state_counts
 from chargelake.plans.bronze import bronze_table
-from chargelake.plans.gold import GoldViews
+from chargelake.plans.gold import GoldViews, gold_commissioned_over_time
 from chargelake.plans.silver import SilverLoad, silver_table, stored_network
 from chargelake.sources.dataset import Dataset
+from chargelake.sources.lakehouse import Lakehouse
 from tests.support.compare import assert_rows, physical_plan
 from tests.support.failures import stopping_before_publishing
 from tests.support.rows import BRONZE, NEXT_RUN_TIME, RUN_TIME, START, bronze_row, frame, one_zone
@@ -54,14 +55,29 @@ def test_a_stopped_load_resumes_with_its_own_numbering_and_merges_nothing_twice(
         network.connectors.select("connector_id", "evse_id", "source_connector_id", "voltage", "power_kw"),
         [(10, 1, "site-1-1", None, Decimal("7.01")), (11, 3, "site-1-2", None, None), (None, 5, "None-1", None, None)],
     )
-    assert_rows(silver.unfit_ratings_table(lake).read(), [(11, "voltage", float(2**31), 1)])
+    assert_rows(silver.unfit_ratings_table(lake).read(), [(11, "voltage", float(2**31))])
+
+
+def test_the_silver_job_offers_its_functions_to_sql(spark):
+    session = spark.newSession()
+    lake = Lakehouse.temporary(session)
+    bronze_table(lake).replace(frame(session, BRONZE, []))
+    SilverLoad(lake, RUN_TIME, one_zone(session), targets=("evse",)).run()
+    calls = "create_source_evse_ids('u', 2), create_source_connector_ids('u', 3), get_timezone(0, 0)"
+    assert_rows(session.sql(f"SELECT {calls}"), [(["u-1", "u-2"], ["u-3"], "None")])
+
+
+def test_commissioning_months_come_in_ascending_order(spark, sample_dir):
+    months = [row.month for row in gold_commissioned_over_time(spark, sample_dir).collect()]
+    assert len(months) > 10 and months == sorted(set(months))
 
 
 def test_silver_rows_need_no_python_no_single_task_and_no_unused_column(spark, sample_dir):
     data = Dataset(spark, sample_dir)
     numbered = entities.numbered_bronze(data.bronze, silver.ENTITIES)
     locations = entities.location_rows(numbered, ZoneIndex.build(data.polygons), RUN_TIME)
-    for rows in (locations, entities.evse_rows(numbered, RUN_TIME), entities.connector_rows(numbered, RUN_TIME)):
+    connectors = entities.connector_rows(entities.first_connections(numbered), RUN_TIME)
+    for rows in (locations, entities.evse_rows(numbered, RUN_TIME), connectors):
         plan = physical_plan(rows)
         assert not any(word in plan for word in ("Python", "SinglePartition", "NestedLoop", "generalcomments"))
 
