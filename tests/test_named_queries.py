@@ -1,11 +1,14 @@
 """Every named query on three sets of tables, against its DuckDB SQL or else its expectation in plain Python."""
 
+import tomllib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from chargelake.catalogue import named_queries
 from chargelake.geo import duckdb_sql as geo_sql
@@ -17,6 +20,7 @@ from tests.support import expectations
 from tests.support.compare import assert_matches_sql
 
 QUERIES = named_queries()
+COLUMNS = tomllib.loads((Path(__file__).parent / "support/result_columns.toml").read_text())
 
 # Per set of tables, the fixtures of its session and its folder.
 CASES = {"sample": ("spark", "sample_dir"), "odd": ("strained", "odd_dir"), "empty": ("spark", "empty_dir")}
@@ -30,7 +34,9 @@ def check_for(name: str) -> Callable[[DataFrame, str], None]:
 
 
 def run_and_check(name: str, spark: SparkSession, folder: str) -> None:
-    check_for(name)(QUERIES[name](spark, folder), folder)
+    result = QUERIES[name](spark, folder)
+    assert result.schema.simpleString() == StructType.fromDDL(COLUMNS[name]).simpleString()
+    check_for(name)(result, folder)
 
 
 @pytest.fixture(scope="module")
