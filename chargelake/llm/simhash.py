@@ -60,7 +60,8 @@ def near_duplicates(
     rows = stage_table(docs.select(carried(docs, carry), printed.alias("fingerprint"), rank.alias("rank")))
 
     distinct = stage_table(rows.groupBy("fingerprint").agg(F.min("rank").alias("first"), F.count("*").alias("copies")))
-    components = connected_components(_links(distinct.select("fingerprint"), max_distance, bucket_rows))
+    # Stored in between, the links and their contraction do not need two Python workers per task.
+    components = connected_components(stage_table(_links(distinct.select("fingerprint"), max_distance, bucket_rows)))
     labelled = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
     grouped = labelled.where("copies > 1 OR component IS NOT NULL")
     grouped = stage_table(grouped.withColumn("component", F.coalesce("component", "fingerprint")))
