@@ -51,15 +51,14 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant", part
 def parse_turns(text: Column) -> Column:
     """The turns (`role`, `text`) that a whole formatted conversation was made from."""
 
-    def turns(message: Column) -> Column:
-        def of_role(header_and_body: Column) -> Column:
-            role = F.replace(F.substr(header_and_body[0], F.lit(len(MESSAGE_START) + 1)), F.lit(_ROLE_BREAK), F.lit("\n"))
-            texts = F.split(header_and_body[1], re.escape(TURN_BREAK))
-            return F.transform(texts, lambda said: F.struct(unescaped(role).alias("role"), unescaped(said).alias("text")))
-
-        return let(F.split(message, "\n", 2), of_role)
-
-    return F.flatten(F.transform(F.array_remove(F.split(text, re.escape(MESSAGE_END)), ""), turns))
+    def turns(header_and_body: Column) -> Column:
+        written = F.substr(header_and_body[0], F.lit(len(MESSAGE_START) + 1))
+        role = unescaped(F.replace(written, F.lit(_ROLE_BREAK), F.lit("\n"))).alias("role")
+        texts = F.split(header_and_body[1], re.escape(TURN_BREAK))
+        return F.transform(texts, lambda said: F.struct(role, unescaped(said).alias("text")))
+
+    messages = F.array_remove(F.split(text, re.escape(MESSAGE_END)), "")
+    return F.flatten(F.transform(messages, lambda message: let(F.split(message, "\n", 2), turns)))
 
 
 def masked_text(text: Column, loss_spans: Column) -> Column:

@@ -56,7 +56,8 @@ def induce_wrappers(pages: DataFrame, min_pages: int, constant_share: float) ->
     The reference is the shape with the most different labels; of several, the shortest, then the first.
     """
     outlines = pages.where("host != ''").select("host", per_row(_outline, _OUTLINE_TYPE, "html").alias("outline"))
-    outlines = stage_table(first_per_key(outlines.select("host", "outline.*"), ["host", "content"], ["shape", "blocks"]))
+    outlines = outlines.select("host", "outline.*")
+    outlines = stage_table(first_per_key(outlines, ["host", "content"], ["shape", "blocks"]))
     hosts = outlines.groupBy("host").agg(
         F.expr("min(struct(-labels, length(shape), shape)).shape AS reference"), F.count("*").alias("host_pages")
     )

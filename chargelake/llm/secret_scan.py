@@ -149,7 +149,8 @@ def _sampled_examples(tokens: DataFrame, credentials: DataFrame | None, most: in
     """Examples by format and alphabet. Found values without both letters and digits are too like words to teach."""
     fits = F.array(*(F.col("value").rlike(f"^[{alphabet}]+$") for alphabet in _ALPHABETS))
     found = tokens.where("kind IS NOT NULL AND value RLIKE '[0-9]' AND value RLIKE '[A-Za-z]'")
-    labelled = found.select(F.expr("kind || '_like' AS format"), F.array_position(fits, True).alias("alphabet"), "value")
+    first_fitting = F.array_position(fits, True).alias("alphabet")
+    labelled = found.select(F.expr("kind || '_like' AS format"), first_fitting, "value")
     if credentials is not None:
         labelled = labelled.union(credentials.where("format IS NOT NULL").select("format", F.lit(-1), "value"))
 

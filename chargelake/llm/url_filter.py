@@ -64,8 +64,8 @@ def filter_urls(
 
     by_reputation = F.when(F.col("bad_share_bound") > max_bad_share, "block").otherwise("allow")
     judged = look_up(located, reputations, ["host"]).withColumn("fitting", _longest_rule(rules))
-    judged = judged.withColumns({"rule": F.col("fitting.rule"), "verdict": F.coalesce("fitting.verdict", by_reputation)})
-    return unpack(judged, "host", "path", "rule", "verdict", "bad_share", "bad_share_bound")
+    decided = {"rule": F.col("fitting.rule"), "verdict": F.coalesce("fitting.verdict", by_reputation)}
+    return unpack(judged.withColumns(decided), "host", "path", "rule", "verdict", "bad_share", "bad_share_bound")
 
 
 def url_host() -> Column:

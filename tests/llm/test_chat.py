@@ -32,10 +32,8 @@ def test_hostile_and_odd_turns_come_back_exactly(spark):
     def pick(*options):
         return draw.choice(options)
 
-    turns = [
-        (pick(None, *range(40)), pick(None, *range(6)), pick("user", "assistant", None, junk()), pick(None, junk(), junk()))
-        for _ in range(400)
-    ]
+    places = [(pick(None, *range(40)), pick(None, *range(6))) for _ in range(400)]
+    turns = [(*place, pick("user", "assistant", None, junk()), pick(None, junk(), junk())) for place in places]
     turns += [*turns[:20], (50, 0, "assistant", prose(0, 30_000))]
     expected = {}
     for conv_id, _, role, text in sorted(turns, key=lambda one: (one[1] is None, one[1], one[2] or "", one[3] or "")):

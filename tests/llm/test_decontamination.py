@@ -23,7 +23,8 @@ def benchmark(spark, items):
 
 
 def test_tokens_ignore_case_and_punctuation_but_keep_numbers_whole():
-    one, other = (hashed_tokens(text)[0].tolist() for text in ("Große Éclair: 1,200.5$ 東京", "GROSSE éclair 1,200.5 $ 東 京."))
+    spellings = ("Große Éclair: 1,200.5$ 東京", "GROSSE éclair 1,200.5 $ 東 京.")
+    one, other = (hashed_tokens(text)[0].tolist() for text in spellings)
     assert one == other and len(set(one)) == 6
 
 

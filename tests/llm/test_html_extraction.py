@@ -41,7 +41,8 @@ def test_constant_and_rotating_nodes_are_template_and_copies_do_not_make_content
 
 
 def test_single_pages_with_declared_furniture_and_broken_markup(spark):
-    furnished = f"""<html><head><title>T</title><script>"</p>"</script><style>p{{}}</style></head><body class="has-sidebar">
+    furnished = f"""<html><head><title>T</title><script>"</p>"</script><style>p{{}}</style></head>
+        <body class="has-sidebar">
         <header><h1>Site</h1></header><nav><a href=/>Home</a></nav><div id="cookie-notice">Accept</div>
         <main><article><header><h1>Fish &amp; chips</h1></header><p title="a>b">One\n  <b>tw</b>o<br>three&#33;
         <div class="ad">Buy</div><!-- <p>no</p> --><ul><li>First<li><a href=x>Second</a></ul><p hidden>No</p>

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from chargelake.llm import queries
-from chargelake.llm.pii import fit_pii_model, scan_pii
+from chargelake.llm.pii import RULE_KINDS, fit_pii_model, scan_pii
 from chargelake.llm.semi_markov import SegmentModel
 from tests.llm.support import checked_records, documents, prose, with_clashes
 from tests.support.compare import assert_rows, records, table_rows
@@ -46,7 +46,8 @@ def rule_spans(text: str | None) -> list[tuple]:
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     }
     matches = ((kind, match) for kind, rule in rules.items() for match in re.finditer(rule[0], text or ""))
-    return sorted(((kind, *match.span()) for kind, match in matches if rules[kind][1](match[0])), key=lambda one: one[1])
+    valid = [(kind, *match.span()) for kind, match in matches if rules[kind][1](match[0])]
+    return sorted(valid, key=lambda span: span[1])
 
 
 @pytest.fixture(scope="module")
@@ -109,6 +110,6 @@ def test_the_query_reports_the_rules_spans_and_leaves_plain_prose_alone(spark, s
         spans = rule_spans(texts[row["doc_id"]])
         listed = [":".join(map(str, span)) for span in spans]
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone"))
+        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in RULE_KINDS)
         assert set(listed) <= set(row["spans"].split(","))
         assert not row["spans"] or re.search("[0-9]{3}|@|[0-9][.][0-9]+[.]", texts[row["doc_id"]])

@@ -25,7 +25,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path)
         (1004, f"{fresh[2]} password: made-up-0123"),
         (None, " ".join(dict.fromkeys(plain))),
     ]
-    docs = frame(spark, DOCUMENT, [*(tuple(row.values()) for row in sample), *((*row, None, None, None) for row in added)])
+    docs = frame(spark, DOCUMENT, [*sample, *added])
 
     outputs = []
     for name, stage in corpus_pipeline.STAGES:

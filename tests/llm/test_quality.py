@@ -28,7 +28,8 @@ def brute_force(doc_id: int | None, text: str | None) -> tuple:
 
 def test_rule_counts_on_odd_rows(spark):
     texts = [
-        *(None, "", " \n\t\n ", "a a a a", "a b", "🙂\xa0é\x0bx <|>\r\nsame\nsame\n \n \nsame\r", prose(0, 49), prose(0, 50)),
+        *(None, "", " \n\t\n ", "a a a a", "a b", "🙂\xa0é\x0bx <|>\r\nsame\nsame\n \n \nsame\r"),
+        *(prose(0, 49), prose(0, 50)),
         f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}",
         f"{prose(1, 25)} {prose(2, 49)} {prose(1, 25)}",
         f"{prose(3, 30_000)} {'again and ' * 10_000}",
@@ -52,7 +53,8 @@ def test_the_score_is_the_mean_log_ratio_of_smoothed_counts(spark):
 
 def test_held_out_labels_are_matched(spark, sample_dir):
     corpus = Corpus(spark, sample_dir)
-    ratios = LikelihoodRatios.fit(corpus.documents, trusted_documents(corpus.documents, corpus.labels.where("doc_id % 3 > 0")))
+    trusted = trusted_documents(corpus.documents, corpus.labels.where("doc_id % 3 > 0"))
+    ratios = LikelihoodRatios.fit(corpus.documents, trusted)
     judged = judge_quality(corpus.documents, ratios).where("NOT base_failed")
     held_out = records(judged.join(corpus.labels.where("doc_id % 3 = 0"), "doc_id").select("quality", "kept"))
     for quality, least in ((0, 0.85), (1, 0.95)):

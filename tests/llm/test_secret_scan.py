@@ -62,7 +62,8 @@ def test_formats_are_learnt_from_the_corpus_and_from_labels_and_found_in_held_ou
 def test_rules_and_redaction_on_odd_rows(spark):
     digest = hashlib.sha1(b"made up").hexdigest()
     cases = [
-        *((1, None, None), (None, "", ""), (2, "token=short", "token=short"), (3, "ſecret=abcdefgh", "ſecret=abcdefgh")),
+        *((1, None, None), (None, "", ""), (2, "token=short", "token=short")),
+        (3, "ſecret=abcdefgh", "ſecret=abcdefgh"),
         *[(4, f'🔑 "TOKEN" = "{digest}"', '🔑 "TOKEN" = "[ASSIGN]"')] * 2,
         (5, f"xAKIA{'B2' * 6} AKIA{'B2' * 5} {digest[:31]}", f"x[ACCESS] AKIA{'B2' * 5} {digest[:31]}"),
         (6, f"{prose(0, 30_000)} {'0' * 300_000}", f"{prose(0, 30_000)} [HEX]"),

@@ -43,8 +43,8 @@ def assert_exact(spark, rows: list[tuple], distance: int, **options) -> None:
 
 def test_odd_rows(spark):
     long_text = prose(0, 40_000)
-    rows = [(5, None), (4, ""), (None, " \n"), (None, "alone"), *[(6, "One  two")] * 2, (7, "one\ttwo"), (8, "É"), (9, "é")]
-    assert_exact(spark, [*rows, (11, long_text), (10, f"{long_text} more")], 3)
+    rows = [(5, None), (4, ""), (None, " \n"), (None, "alone"), *[(6, "One  two")] * 2, (7, "one\ttwo")]
+    assert_exact(spark, [*rows, (8, "É"), (9, "é"), (11, long_text), (10, f"{long_text} more")], 3)
 
 
 @pytest.mark.parametrize("distance, bucket_rows", [(3, 30), (6, 4096), (0, 4096)])

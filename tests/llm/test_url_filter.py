@@ -33,7 +33,8 @@ def test_thin_hosts_follow_their_domain_and_well_known_hosts_speak_for_themselve
     counts = {f"{sub}.good{number}.co.uk": (1, 19) for number in range(12) for sub in "ab"}
     counts |= {f"{sub}.spam.co.uk": (19, 1) for sub in "abcdef"}
     counts |= {"once.good0.co.uk": (1, 0), "taken.good1.co.uk": (180, 10), "once.spam.co.uk": (1, 0)}
-    outcomes = [(f"http://{host}/", bad) for host, (a, b) in counts.items() for bad in [True] * a + [False] * b + [None]]
+    labels = {host: [True] * bad + [False] * good + [None] for host, (bad, good) in counts.items()}
+    outcomes = [(f"http://{host}/", label) for host in labels for label in labels[host]]
     expected = {
         "once.good0.co.uk": "allow",
         "new.good2.co.uk": "allow",
