@@ -31,6 +31,7 @@ _OWNER = ("owner_high", "owner_low")
 _RUN_SCHEMA = "owner_high bigint, owner_low bigint, start int, end int"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WINDOWS_AT_ONCE = 2**18
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,18 +63,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, block_bytes: int = 2**
     while True:
         pieces = _store(_count(_cut(stretches, min_bytes, choices, with_data=True), "anchor", "data"))
         loads = pieces.groupBy("anchor").agg(F.sum(F.expr(f"end - start + {min_bytes}")).alias("load"))
-        crowded = measure(loads.where(F.col("load") > max(block_bytes, min_bytes + 1)))
+        # With one choice left, an anchor is a whole window and has only a few distinct pieces.
+        crowded = measure(loads.where(F.lit(choices > 1) & (F.col("load") > block_bytes)))
         pieces = look_up(pieces, crowded, ["anchor"])
         proofs.append(_store(_as_proofs(_index(pieces.where("load IS NULL"), min_bytes, block_bytes))))
         if not crowded.count:
             break
-        # Longer anchors tell more windows apart. With one choice left, an anchor is a whole window.
+        # Fewer choices mean longer anchors, which tell more windows apart.
         stretches = pieces.where("load IS NOT NULL").select(*_OWNER, "start", "copies", "data")
         choices = max(choices // 5, 1)
 
     all_proofs = reduce(DataFrame.union, proofs).groupBy(*_OWNER).agg(F.flatten(F.collect_list("once")).alias("once"))
     repeats = _unproven(texts, all_proofs, min_bytes).withColumn("removed", let(F.col("unproven"), _merged))
-    results = {"n_bytes": F.length("data").cast("bigint"), "kept": let(F.col("removed"), _remaining_bytes)}
+    results = {"n_bytes": F.length("data").cast("bigint"), "kept": let(F.col("data"), _remaining_bytes)}
     return unpack(repeats.withColumns(results), "n_bytes", "removed", "kept")
 
 
@@ -125,9 +127,8 @@ def _merged(ranges: Column) -> Column:
     return F.zip_with(opening, closing, lambda first, last: first.withField("end", last.end))
 
 
-def _remaining_bytes(removed: Column) -> Column:
-    data = F.col("data")
-    gaps = _between(F.flatten(F.transform(removed, lambda run: F.array(run.start, run.end))), F.length(data))
+def _remaining_bytes(data: Column) -> Column:
+    gaps = _between(F.flatten(F.transform("removed", lambda run: F.array(run.start, run.end))), F.length(data))
     parts = F.transform(gaps, lambda gap: F.substring(data, gap.start + 1, gap.end - gap.start).cast("string"))
     return F.array_join(parts, "").cast("binary")
 
@@ -135,8 +136,11 @@ def _remaining_bytes(removed: Column) -> Column:
 def _cut(stretches: DataFrame, min_bytes: int, choices: int, with_data: bool) -> DataFrame:
     """Cut stretches of text into pieces: runs of windows, from `start` to `end`, that share an `anchor`."""
     schema = f"{_RUN_SCHEMA}, anchor bigint, copies int" + (", data binary" if with_data else "")
-    long_enough = stretches.where(F.length("data") >= min_bytes)
-    return long_enough.mapInArrow(partial(_cut_batches, min_bytes, choices, with_data), schema)
+    offsets = f"explode(sequence(0, length(data) - {min_bytes}, {_WINDOWS_AT_ONCE})) AS offset"
+    sections = stretches.where(F.length("data") >= min_bytes).selectExpr("*", offsets)
+    section = f"substring(data, offset + 1, {_WINDOWS_AT_ONCE + min_bytes - 1}) AS data"
+    sections = sections.selectExpr(*_OWNER, "start + offset AS start", "copies", section)
+    return sections.mapInArrow(partial(_cut_batches, min_bytes, choices, with_data), schema)
 
 
 def _cut_batches(

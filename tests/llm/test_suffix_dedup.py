@@ -59,7 +59,7 @@ def test_odd_rows_periodic_texts_and_passages_at_the_threshold(spark):
         (7, f"|{passage[201:400]}|"),
         *((8, halves), (9, halves[:140]), (10, halves[140:])),
         *((11, "a" * 200), (12, "b" * 201), (13, "é€" * 900), (14, prose(5, 3) * 12 + "end")),
-        (15, f"{prose(6, 20_000)} {prose(7, 35)} {prose(8, 20_000)} {prose(7, 35)}"),
+        (15, f"{prose(6, 40_000)[: 2**18 - 20]} {prose(7, 35)} {prose(8, 2_000)} {prose(7, 35)}"),
     ]
     assert_exact(spark, rows, 200)
 
