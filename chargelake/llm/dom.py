@@ -30,6 +30,7 @@ _FURNITURE_WORDS = frozenset(
     cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
     related replies share sharing sidebar social sponsor sponsored subscribe""".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 # Deeper elements are read as parts of the one at this depth, as browsers do. Their text stays.
 _MAX_DEPTH = 128
@@ -192,10 +193,12 @@ class _Reader:
 
     def _enter(self, tag: str, named: dict[str, str], is_hidden: bool) -> None:
         names = " ".join(named[name] for name in ("class", "id", "role") if name in named).lower() if named else ""
-        hints = _FURNITURE_TAGS & {tag} | _FURNITURE_WORDS.intersection(re.findall("[a-z]+", names) if names else ())
-        in_article = "article" in self.open_blocks
+        words = set(re.findall("[a-z]+", names)) if names else set()
+        hints = _FURNITURE_TAGS & {tag} | _FURNITURE_WORDS & words
         # An article's own header holds its headline, and an article inside another is a comment on it.
-        is_furniture = bool(hints - {"header"} or tag == "article") if in_article else bool(hints)
+        if "header" in hints and (_ARTICLE_WORDS & words or {"article", "main"} & set(self.open_blocks)):
+            hints -= {"header"}
+        is_furniture = bool(hints) or tag == "article" and tag in self.open_blocks
         label = f"{tag}.{re.sub('[0-9]+', '', names.split()[0])}" if names.strip() else tag
         self.element = Element(tag, label, self.element, is_furniture or is_hidden)
         self.element.parent.children.append(self.element)
