@@ -61,7 +61,7 @@ def fit_pii_model(labelled: DataFrame | None = None, max_examples: int = 2000) -
 
 
 def scan_pii(docs: DataFrame, model: SegmentModel) -> DataFrame:
-    """Add `spans`, the personal data of each `text`, and `redacted`, the text without it.
+    """Add `spans`, the personal data of each `text`, and `redacted`, the text with `[KIND]` in their place.
 
     The rules find `email`, `ip` (version 4), `card` (12 to 19 digits with a valid check digit) and `phone`
     (international form). The default model adds spelled-out addresses and local numbers of these kinds,
@@ -71,7 +71,7 @@ def scan_pii(docs: DataFrame, model: SegmentModel) -> DataFrame:
     is scanned by itself, so null ids and repeated rows need no care. Spans with the same start come in the
     order of the kinds above. Other columns pass through unless a result has their name. No rows give no rows.
     """
-    return with_findings(docs, partial(_find, model))
+    return with_findings(docs, partial(_find, model), lambda kind, _: f"[{kind.upper()}]")
 
 
 def _find(model: SegmentModel, text: str) -> tuple[list[Span], list[Span]]:

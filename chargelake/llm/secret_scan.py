@@ -26,10 +26,11 @@ from chargelake.operators.staging import stage_table
 RULE_KINDS = ("assign", "access", "hex")
 
 _ASSIGNMENT = re.compile(
-    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(?P<value>[A-Za-z0-9+/_.=-]+)""",
+    re.ASCII | re.IGNORECASE,
 )
 _SHORTEST_ASSIGNED = 8
-_BARE_KEYS = {"access": re.compile(r"AKIA[A-Z0-9]{12,}"), "hex": re.compile(r"[0-9a-f]{32,}")}
+_BARE_KEYS = {"access": re.compile(r"(?P<value>AKIA[A-Z0-9]{12,})"), "hex": re.compile(r"(?P<value>[0-9a-f]{32,})")}
 
 # Candidates are long tokens and, since these may be paths or dotted names, also their long parts.
 _LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{16,}={0,2}")
@@ -99,39 +100,46 @@ class SecretModel:
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel, min_bits: float = 8) -> DataFrame:
-    """Add `spans`, the secrets of each `text`, and `redacted`, the text without them.
+    """Add `spans`, the secrets of each `text`, and `redacted`, the text with `[SECRET]` in their place.
 
-    The rules find `assign` (a value of eight or more characters given to a name such as `password`; the
-    span is the value), `access` (cloud access keys) and `hex` (32 or more hex digits). The model adds each
-    candidate that a format explains at least `min_bits` better than the background, under the format's name.
+    The rules find `assign` (a name such as `password` with the value of eight or more characters that it is
+    given; only the value is redacted), `access` (cloud access keys) and `hex` (32 or more hex digits). The
+    model adds each candidate that a format explains at least `min_bits` better than the background does,
+    under the format's name.
 
     A null or empty text has no spans and stays as it is. Texts of any length are scanned whole. Each row
     is scanned by itself, so null ids and repeated rows need no care. Spans with the same start come in the
     order of the kinds above. Other columns pass through unless a result has their name. No rows give no rows.
     """
-    return with_findings(docs, partial(_find, model, min_bits))
+    return with_findings(docs, partial(_find, model, min_bits), _placeholder)
 
 
 def _find(model: SecretModel, min_bits: float, text: str) -> tuple[list[Span], list[Span]]:
-    by_rule, candidates = _search(text)
+    matches, candidates = _search(text)
     scored = ((*model.best_format(text[start:end]), start, end) for start, end in candidates)
-    return by_rule, [(name, start, end) for bits, name, start, end in scored if bits >= min_bits]
+    by_model = [(name, start, end) for bits, name, start, end in scored if bits >= min_bits]
+    return [(kind, *match.span()) for kind, match in matches], by_model
+
+
+def _placeholder(kind: str, found: str) -> str:
+    assignment = _ASSIGNMENT.fullmatch(found) if kind == "assign" else None
+    return f"{found[: assignment.start('value') if assignment else 0]}[SECRET]"
 
 
 def _labelled_tokens(text: str) -> list[tuple[str | None, str]]:
-    by_rule, candidates = _search(text)
-    return [(kind, text[start:end]) for kind, start, end in (*by_rule, *((None, *place) for place in candidates))]
+    matches, candidates = _search(text)
+    return [(kind, match["value"]) for kind, match in matches] + [(None, text[start:end]) for start, end in candidates]
 
 
-def _search(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
-    """The rules' spans, and the places of all other candidates. Bare keys can only lie inside long tokens."""
+def _search(text: str) -> tuple[list[tuple[str, re.Match]], list[tuple[int, int]]]:
+    """The rules' matches, and the places of all other candidates. Bare keys can only lie inside long tokens."""
     tokens = list(_LONG_TOKEN.finditer(text))
     assignments = _ASSIGNMENT.finditer(text) if "=" in text or ":" in text else ()
-    spans = [("assign", *match.span(2)) for match in assignments if len(match[2]) >= _SHORTEST_ASSIGNED]
+    matches = [("assign", match) for match in assignments if len(match["value"]) >= _SHORTEST_ASSIGNED]
     for kind, pattern in _BARE_KEYS.items():
-        spans += [(kind, *match.span()) for token in tokens for match in pattern.finditer(text, *token.span())]
-    found = {span[1:] for span in spans}
-    return spans, [place for token in tokens for place in dict.fromkeys(_candidates(token)) if place not in found]
+        matches += [(kind, match) for token in tokens for match in pattern.finditer(text, *token.span())]
+    found = {match.span("value") for _, match in matches}
+    return matches, [place for token in tokens for place in dict.fromkeys(_candidates(token)) if place not in found]
 
 
 def _candidates(token: re.Match) -> Iterator[tuple[int, int]]:

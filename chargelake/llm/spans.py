@@ -15,12 +15,15 @@ Span = tuple[str, int, int]
 # Gives a text's spans by fixed rules, kind after kind, and its spans by a model.
 Finder = Callable[[str], tuple[list[Span], list[Span]]]
 
+# Gives what replaces a span, from its kind and its text.
+Placeholder = Callable[[str, str], str]
+
 _FINDINGS_TYPE = "spans array<struct<kind: string, start: int, end: int, by_rule: boolean>>, redacted string"
 
 
-def with_findings(docs: DataFrame, finder: Finder) -> DataFrame:
-    """Add `spans`, ordered by start, and `redacted`: the text with `[KIND]` in place of each span."""
-    found = per_row(partial(_findings, finder), _FINDINGS_TYPE, F.make_valid_utf8(or_empty("text")))
+def with_findings(docs: DataFrame, finder: Finder, placeholder: Placeholder) -> DataFrame:
+    """Add `spans`, ordered by start, and `redacted`: the text with a placeholder for each span."""
+    found = per_row(partial(_findings, finder, placeholder), _FINDINGS_TYPE, F.make_valid_utf8(or_empty("text")))
     scanned = docs.select(carried(docs), "text", found.alias("found"))
     results = {"spans": F.col("found.spans"), "redacted": F.coalesce("found.redacted", "text")}
     return unpack(scanned.withColumns(results), *results)
@@ -40,7 +43,7 @@ def span_report(scanned: DataFrame, kinds: Sequence[str]) -> DataFrame:
     return scanned.select("doc_id", *map(count, kinds), digest, listed(F.col("spans")).alias("spans"))
 
 
-def _findings(finder: Finder, text: str) -> tuple[list[tuple], str | None]:
+def _findings(finder: Finder, placeholder: Placeholder, text: str) -> tuple[list[tuple], str | None]:
     """All spans of the rules stay. A model's span is added if it covers anything new."""
     by_rule, by_model = finder(text)
     if not (by_rule or by_model):
@@ -52,14 +55,14 @@ def _findings(finder: Finder, text: str) -> tuple[list[tuple], str | None]:
                 spans.append((kind, start, end, is_rule))
                 covered[start:end] = b"\1" * (end - start)
     spans.sort(key=lambda span: span[1])
-    return spans, _redact(text, spans)
+    return spans, _redact(text, spans, placeholder)
 
 
-def _redact(text: str, spans: Iterable[tuple]) -> str:
-    """Spans that overlap become one placeholder, named after the first."""
+def _redact(text: str, spans: Iterable[tuple], placeholder: Placeholder) -> str:
+    """Spans that overlap share the placeholder of the first."""
     parts, done = [], 0
     for kind, start, end, _ in spans:
         if start >= done:
-            parts += text[done:start], f"[{kind.upper()}]"
+            parts += text[done:start], placeholder(kind, text[start:end])
         done = max(done, end)
     return "".join(parts) + text[done:]

@@ -39,7 +39,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path)
     assert left[1] == {1001: 1, 1003: 1, 1004: 1, None: 1}
     assert left[2] == left[3] == {1001: 1, 1004: 1, None: 1}
     redacted = next(row for row in outputs[3] if row["doc_id"] == 1004)
-    assert redacted["text"] == f"{fresh[2]} password: [ASSIGN]" and redacted["n_chars"] == len(redacted["text"])
+    assert redacted["text"] == f"{fresh[2]} password: [SECRET]" and redacted["n_chars"] == len(redacted["text"])
     before, after = (sum(len(row["text"].split()) for row in rows) for rows in outputs[3:])
     assert abs(after - 1.5 * before) <= len({row["source"] for row in outputs[3]})
 

@@ -22,7 +22,7 @@ RULES = {
 
 def rule_spans(text: str | None) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -45,18 +45,18 @@ def test_state_merging_keeps_a_prefix_and_folds_a_random_body():
 def test_formats_are_learnt_from_the_corpus_and_from_labels_and_found_in_held_out_text(spark):
     teaching = [(seed, f"{prose(seed, 5)} api_key: {token('zq_', 30, seed)}") for seed in range(60)]
     labelled = frame(spark, "format string, value string", [("own", token("k9-", 22, seed)) for seed in range(60)])
-    bare = {"zq_": (30, "ASSIGN_LIKE"), "k9-": (22, "OWN"), "ghp_": (36, "GITHUB_TOKEN")}
+    bare = {"zq_": (30, "assign_like"), "k9-": (22, "own"), "ghp_": (36, "github_token")}
     held_out = {
-        f"see /files/{token(prefix, length, seed)}. Then": f"see /files/[{name}]. Then"
+        f"see /files/{token(prefix, length, seed)}. Then": ([name], "see /files/[SECRET]. Then")
         for prefix, (length, name) in bare.items()
         for seed in range(100, 120)
     }
     harmless = ["internationalisationsbeauftragter", "some_long_variable_name_number_01", "1234567890123456789012345"]
     docs = documents(spark, [*teaching, *((-1, text) for text in (*held_out, *harmless))])
     result = records(scan_secrets(docs.where("doc_id < 0"), SecretModel.fit(docs, labelled)))
-    redacted = {row["text"]: row["redacted"] for row in result}
-    assert sum(redacted[text] == wanted for text, wanted in held_out.items()) >= 0.95 * len(held_out)
-    assert all(redacted[text] == text for text in harmless)
+    found = {row["text"]: ([span["kind"] for span in row["spans"]], row["redacted"]) for row in result}
+    assert sum(found[text] == wanted for text, wanted in held_out.items()) >= 0.95 * len(held_out)
+    assert all(found[text] == ([], text) for text in harmless)
 
 
 def test_rules_and_redaction_on_odd_rows(spark):
@@ -64,9 +64,9 @@ def test_rules_and_redaction_on_odd_rows(spark):
     cases = [
         *((1, None, None), (None, "", ""), (2, "token=short", "token=short")),
         (3, "ſecret=abcdefgh", "ſecret=abcdefgh"),
-        *[(4, f'🔑 "TOKEN" = "{digest}"', '🔑 "TOKEN" = "[ASSIGN]"')] * 2,
-        (5, f"xAKIA{'B2' * 6} AKIA{'B2' * 5} {digest[:31]}", f"x[ACCESS] AKIA{'B2' * 5} {digest[:31]}"),
-        (6, f"{prose(0, 30_000)} {'0' * 300_000}", f"{prose(0, 30_000)} [HEX]"),
+        *[(4, f'🔑 "TOKEN" = "{digest}"', '🔑 "TOKEN" = "[SECRET]"')] * 2,
+        (5, f"xAKIA{'B2' * 6} AKIA{'B2' * 5} {digest[:31]}", f"x[SECRET] AKIA{'B2' * 5} {digest[:31]}"),
+        (6, f"{prose(0, 30_000)} {'0' * 300_000}", f"{prose(0, 30_000)} [SECRET]"),
     ]
     docs = with_clashes(documents(spark, [case[:2] for case in cases]), "spans")
     result = checked_records(scan_secrets(docs, SecretModel.fit(docs)))
