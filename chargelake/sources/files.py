@@ -2,13 +2,15 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from contextlib import closing
 from functools import cached_property
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_LISTED_ENTRY = re.compile(r"\{path=(.*?); isDirectory=(true|false);", re.DOTALL)
+
 
 def unique_name() -> str:
     return uuid.uuid4().hex[:16]
@@ -62,29 +64,26 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if the folder is absent."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._storage.listStatus(self._location))
+        return sorted(path.rpartition("/")[2] for path, _ in self._entries())
 
     def hidden_files(self, suffix: str) -> list[str]:
         """The relative paths of the files with a suffix that Spark's readers skip: a name in them starts with _ or ."""
-        found = set()
-        for path, is_folder in self._entries_below("[_.]*"):
-            if is_folder:
-                inside = (self / path)._entries_below(f"*{suffix}")
-                found.update(f"{path}/{name}" for name, is_subfolder in inside if not is_subfolder)
-            elif path.endswith(suffix):
-                found.add(path)
+        root, pending, found = self.qualified_path().rstrip("/"), [self], []
+        while pending:
+            for path, is_folder in pending.pop()._entries():
+                if is_folder:
+                    pending.append(Folder(self.spark, path))
+                elif path.endswith(suffix) and re.search("/[_.]", path[len(root) :]):
+                    found.append(path[len(root) + 1 :])
         return sorted(found)
 
-    def _entries_below(self, pattern: str) -> Iterator[tuple[str, bool]]:
-        """The entries at any depth whose name fits a pattern: their relative path, and whether they are folders."""
-        root = self.absolute_path().rstrip("/")
-        level = Folder(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.qualified_path()))
-        while len(self._storage.globStatus((level / "*")._location) or ()):
-            for status in self._storage.globStatus((level / pattern)._location):
-                yield status.getPath().toUri().getPath()[len(root) + 1 :], status.isDirectory()
-            level /= "*"
+    def _entries(self) -> list[tuple[str, bool]]:
+        """Each entry's full path and whether it is a folder. As one text, any number of them costs one JVM call."""
+        if not self.exists():
+            return []
+        arrays = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils")
+        listing = arrays.toString(self._storage.listStatus(self._location))
+        return [(path, flag == "true") for path, flag in _LISTED_ENTRY.findall(listing)]
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small file, which appears whole or not at all."""

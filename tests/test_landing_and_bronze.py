@@ -75,7 +75,7 @@ def test_the_stored_quarantine_names_the_archived_file_of_a_line_in_a_later_piec
 
 
 def test_files_that_spark_hides_are_loaded_and_a_stream_names_them(spark, lake, tmp_path):
-    paths = ["a.json", "_c.json", "x/.d.json", "_late/b.json", "x/y/_late/z/_e.json"]
+    paths = ["[at] 10:30/a.json", "_c.json", "x/.d.json", "_late/b.json", "x/y/_late/z/_e.json"]
     files = {path: [{"ID": number}, "", "{cut"] for number, path in enumerate([*paths, "_f.txt"])}
     tree = write_tree(spark, tmp_path / "tree", files)
     assert_rows(load_bronze(lake, tree, RUN_TIME).read().select("id"), [(number,) for number in range(5)])
