@@ -1,15 +1,16 @@
 """MERGE for tables in plain files."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from chargelake.errors import DuplicateKeyError
 from chargelake.operators.hot_keys import HotKeys
 from chargelake.operators.joins import join_null_safe
+from chargelake.operators.parallel import in_parallel
 from chargelake.operators.staging import Measured, measure
 from chargelake.settings import HOT_KEY_ROWS
 from chargelake.sources.tables import Table
@@ -18,7 +19,7 @@ _COPIES_PER_CHUNK = 10_000
 
 
 class KeyRange(NamedTuple):
-    """The number of distinct non-null keys, and the least and greatest of them."""
+    """The number of non-null keys, and the least and greatest of them."""
 
     count: int
     lowest: int | None
@@ -48,6 +49,7 @@ def upsert(
     load_id: str = "",
     table_is_unique: bool = False,
     changes: Table | None = None,
+    meanwhile: Sequence[Callable[[], object]] = (),
 ) -> Table:
     """Let each source row overwrite every table row with its integer key, or be added. Null keys never match.
 
@@ -59,42 +61,42 @@ def upsert(
         load_id: the name under which the table records this merge.
         table_is_unique: the table holds no key twice, so it need not be searched for such.
         changes: a table for the rows that leave (`change` -1) and those that enter (+1).
+        meanwhile: steps that run beside the merge and must succeed before it is published.
 
     Raises:
         DuplicateKeyError: if the source holds a key twice, which would make the merge ambiguous.
     """
-    stored = table.read()
-    draft = table.draft(source.select(stored.columns), load_id)
+    stored, written, spark = table.read(), Observation(), source.sparkSession
+    summary = F.struct(F.count(key), F.min(key), F.max(key)).alias("keys")
+    draft, is_empty, repeated, *_ = in_parallel(
+        spark,
+        lambda: table.draft(source.select(stored.columns).observe(written, summary), load_id),
+        stored.isEmpty,
+        lambda: None if table_is_unique else _repeated_keys(stored, key),
+        *meanwhile,
+    )
     loaded = entering = draft.read()
-    keys = require_unique(loaded, key)
-    if not stored.isEmpty():
-        repeated = None if table_is_unique else _repeated_keys(stored, key)
-        rest = _unmatched(stored, loaded, key, keys, repeated)
-        if repeated and repeated.metrics["keys"]:
-            copies = _further_copies(repeated.rows, loaded, key)
-            rest, entering = rest.unionByName(copies), loaded.unionByName(copies)
-        draft.append(rest)
+    rest = _unmatched(stored, loaded, key, KeyRange(*written.get["keys"]), repeated)
+    if repeated and repeated.metrics["keys"]:
+        copies = _further_copies(repeated.rows, loaded, key)
+        rest, entering = rest.unionByName(copies), loaded.unionByName(copies)
+    in_parallel(spark, lambda: require_unique(loaded, key), lambda: is_empty or draft.append(rest))
     if changes is not None:
         leaving = stored.join(loaded.select(key), key, "left_semi").selectExpr("*", "-1 AS change")
         changes.replace(entering.selectExpr("*", "1 AS change").unionByName(leaving), load_id)
     return table.publish(draft)
 
 
-def require_unique(rows: DataFrame, key: str) -> KeyRange:
+def require_unique(rows: DataFrame, key: str) -> None:
     """Raise DuplicateKeyError if a non-null integer key comes twice. Keys are shuffled as bits, 64 to a row."""
     words = rows.where(f"{key} IS NOT NULL").groupBy(F.expr(f"shiftright(bigint({key}), 6)"))
     words = words.agg(
-        F.expr("count(*) AS keys"),
         F.expr(f"count(*) - bit_count(bit_or(shiftleft(1L, int({key} & 63)))) AS repeats"),
         F.expr(f"min({key}) AS lowest"),
-        F.expr(f"max({key}) AS highest"),
     )
-    repeats, near, *summary = words.selectExpr(
-        "sum(repeats)", "min(IF(repeats > 0, lowest, NULL))", "coalesce(sum(keys), 0)", "min(lowest)", "max(highest)"
-    ).first()
+    repeats, near = words.where("repeats > 0").selectExpr("sum(repeats)", "min(lowest)").first()
     if repeats:
         raise DuplicateKeyError(f"{repeats} row(s) repeat a {key}, the first at or just above {near}")
-    return KeyRange(*summary)
 
 
 def _repeated_keys(stored: DataFrame, key: str) -> Measured:

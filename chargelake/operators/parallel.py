@@ -26,3 +26,9 @@ def dealt_out(rows: DataFrame, key: Column | str, work: int | None = None) -> Da
     if work is not None:
         tasks = min(tasks, max(spark.sparkContext.defaultParallelism, work // RANGE_ROWS.of(spark)))
     return rows.repartition(tasks, key)
+
+
+def on_all_cores(rows: DataFrame, *order: str) -> DataFrame:
+    """Cut rows that are costly to process into ranges, if they are stored in too few splits to occupy the cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(cores, *order) if 0 < 2 * rows.rdd.getNumPartitions() <= cores else rows

@@ -17,6 +17,7 @@ from chargelake.functions.json_text import (
 )
 from chargelake.functions.text import sql_string
 from chargelake.functions.times import folder_stamp
+from chargelake.operators.parallel import on_all_cores
 from chargelake.schemas import API_RESPONSE, BIGINT, STRING, extended, record
 from chargelake.sources.dataset import Dataset
 from chargelake.sources.files import Folder
@@ -55,14 +56,14 @@ def split_responses(responses: DataFrame) -> DataFrame:
 def land(lake: Lakehouse, responses: DataFrame) -> int:
     """Land the documents of accepted responses, quarantine the other responses, and count the documents.
 
-    One pass without a shuffle writes both. Each pull's folders are then moved into place whole: a
+    One pass over the bodies writes both. Each pull's folders are then moved into place whole: a
     rerun replaces the pulls it is given, and other pulls stay as they are.
     """
     accepted = F.col("reason").isNull()
     rejection = F.array(F.to_json(F.struct(*API_RESPONSE.names, "reason"), EXACT_TIMES))
     counts, written = Observation(), lake.work_folder()
-    checked = split_responses(responses).withColumn("pull", F.concat(F.lit("data_"), folder_stamp("run_at")))
-    checked = checked.observe(
+    checked = split_responses(on_all_cores(responses, "run_at", "response_id"))
+    checked = checked.withColumn("pull", F.concat(F.lit("data_"), folder_stamp("run_at"))).observe(
         counts,
         F.expr(f"coalesce(sum(IF(reason IS NULL, size(documents), 0)), 0) AS {DOCUMENTS}"),
         F.count("reason").alias(REJECTED),

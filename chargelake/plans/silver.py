@@ -1,6 +1,7 @@
 """Silver: bronze is merged into typed tables of locations, EVSEs and connectors."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, partial
@@ -77,29 +78,31 @@ class SilverLoad:
 
     def run(self) -> None:
         """Merge all targets, and offer the job's id builders and time-zone look-up to the session's SQL."""
-        self.merge(*self.targets)
-        register_id_functions(self.lake.spark)
-        if self.polygons is not None:
-            self._zones.register_function("get_timezone")
+        self._merge_pending(self.targets, prepare=self._register_functions)
 
     def merge(self, *targets: str) -> None:
         """Merge these of the targets, side by side, unless this load has done so already."""
+        self._merge_pending(targets, prepare=lambda: "location" in targets and self._zones)
+
+    def _merge_pending(self, targets: Sequence[str], prepare: Callable[[], object]) -> None:
+        """The preparation, which builds the zone index, runs while bronze is numbered."""
         pending = [entity for entity in targets if not silver_table(self.lake, entity).has_load(self.load_id)]
         log.info("load %s has to merge: %s", self.load_id, ", ".join(pending) or "nothing")
-        if not pending:
-            return
-        bronze = bronze_table(self.lake).read()
-        numbered, _ = in_parallel(
-            self.lake.spark, partial(self._numbered, bronze), lambda: "location" in pending and self._zones
-        )
+        numbered, _ = in_parallel(self.lake.spark, lambda: pending and self._numbered(), prepare)
         in_parallel(self.lake.spark, *(partial(self._merge, entity, numbered) for entity in pending))
 
+    def _register_functions(self) -> None:
+        register_id_functions(self.lake.spark)
+        if self.polygons is not None:
+            self._zones.register_function("get_timezone")
+
     @cached_property
     def _zones(self) -> ZoneIndex:
         return ZoneIndex.build(self.polygons)
 
-    def _numbered(self, bronze: DataFrame) -> DataFrame:
+    def _numbered(self) -> DataFrame:
         """Several merges share a stored numbering, which holds even if bronze is replaced before a restart."""
+        bronze = bronze_table(self.lake).read()
         if len(self.targets) == 1:
             return entities.numbered_bronze(bronze, self.targets)
         table, load_id = self.lake.table("silver", "numbered_bronze"), "_".join((self.load_id, *self.targets))
@@ -108,6 +111,7 @@ class SilverLoad:
         return table.read()
 
     def _merge(self, entity: str, numbered: DataFrame) -> None:
+        reports = []
         if entity == "location":
             source = entities.location_rows(numbered, self._zones, self.run_time)
         elif entity == "evse":
@@ -115,7 +119,8 @@ class SilverLoad:
         else:
             needed = numbered.select(*entities.ROW_KEY, *entities.INPUTS[entity])
             connections = stage(entities.first_connections(needed))
-            unfit_ratings_table(self.lake).replace(entities.unfit_ratings(connections), self.load_id)
+            unfit = entities.unfit_ratings(connections)
+            reports.append(partial(unfit_ratings_table(self.lake).replace, unfit, self.load_id))
             source = entities.connector_rows(connections, self.run_time)
         upsert(
             silver_table(self.lake, entity),
@@ -125,6 +130,7 @@ class SilverLoad:
             # Connector ids come from the source and may repeat in the table; the others are row numbers.
             table_is_unique=entity != "connector",
             changes=changes_table(self.lake, entity) if self.record_changes else None,
+            meanwhile=reports,
         )
         log.info("load %s has merged: %s", self.load_id, entity)
 
