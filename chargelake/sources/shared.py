@@ -1,15 +1,12 @@
 """The folder for intermediate data, which every executor must be able to reach."""
 
 import atexit
-import logging
 import shutil
 import tempfile
-from functools import cache
+import warnings
 
 from pyspark.sql import SparkSession
 
-log = logging.getLogger(__name__)
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,17 +23,12 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = _own_temporary_folder()
     elif folder.startswith("file:") and not context.master.startswith("local"):
-        _warn_of_local_path(folder)
+        warnings.warn(f"{folder} is a local path; jobs fail unless every executor has it mounted", stacklevel=1)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
 
 
-@cache
-def _warn_of_local_path(folder: str) -> None:
-    log.warning("%s is a local path; results are wrong unless every executor has it mounted", folder)
-
-
 def _own_temporary_folder() -> str:
     made = tempfile.mkdtemp(prefix="chargelake-")
     atexit.register(shutil.rmtree, made, ignore_errors=True)
