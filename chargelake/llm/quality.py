@@ -6,7 +6,6 @@ expression; no Python runs on the executors.
 """
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chargelake.llm.columns import WORD, carried, let, or_empty, total, unpack, words
 from chargelake.operators.hot_keys import look_up
+from chargelake.operators.staging import measure
 
 RULE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -34,7 +34,7 @@ class LikelihoodRatios:
 
     @classmethod
     def fit(cls, raw: DataFrame, target: DataFrame, buckets: int = 2**16, smoothing: float = 10) -> "LikelihoodRatios":
-        """Count the n-grams of every `text` of both corpora. At most `buckets` rows reach the Spark driver.
+        """Count the n-grams of every `text` of both corpora. Only the result, of `buckets` numbers, is collected.
 
         The target gets `smoothing` extra counts per bucket and the raw corpus as many in proportion to its
         size, so a bucket without evidence is neutral. If either corpus has no words, all are.
@@ -42,14 +42,13 @@ class LikelihoodRatios:
         texts = raw.select("text", F.lit(0).alias("trusted")).union(target.select("text", F.lit(1)))
         features = let(words(or_empty("text")), lambda found: _ngram_buckets(found, buckets))
         grams = texts.select("trusted", F.explode(features).alias("bucket"))
-        counts = grams.groupBy("bucket").agg(F.sum("trusted"), F.sum(1 - F.col("trusted"))).collect()
-
-        target_size, raw_size = (sum(row[place] for row in counts) for place in (1, 2))
-        ratios = [0] * buckets
-        for bucket, in_target, in_raw in counts if raw_size else ():
-            expected = in_raw * target_size / raw_size
-            ratios[bucket] = round(math.log((in_target + smoothing) / (expected + smoothing)) / _UNIT)
-        return cls(ratios)
+        counts = grams.groupBy("bucket").agg(F.expr("sum(trusted) AS in_target"), F.expr("sum(1 - trusted) AS in_raw"))
+        counts = measure(counts, size_ratio=F.expr("try_divide(sum(in_target), sum(in_raw))"))
+
+        expected = F.col("in_raw") * counts.metrics["size_ratio"]
+        ratio = F.ln((F.col("in_target") + smoothing) / (expected + smoothing))
+        ratios = dict(counts.rows.select("bucket", F.rint(ratio / _UNIT).cast("int")).collect())
+        return cls([ratios.get(bucket) or 0 for bucket in range(buckets)])
 
     def score(self, found: Column) -> Column:
         """The mean log ratio of the n-grams of an array of words, in nats; 0 without words."""
