@@ -4,7 +4,8 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
-from itertools import groupby
+from itertools import groupby, pairwise, takewhile
+from operator import eq
 
 # A label and the shapes of the children. Equal neighbours count once, so a list has one shape at any length.
 Shape = tuple[str, tuple]
@@ -89,8 +90,8 @@ def parse(html: str) -> tuple[Shape, list[Block]]:
     return reader.root.shape, reader.blocks
 
 
-def slot_paths(shape: Shape, reference: Shape) -> list[str]:
-    """Per place of a shape, the path of the reference's node that simple tree matching (Yang, 1991) aligns it with.
+def slot_paths(shape: Shape, exemplar: Shape) -> list[str]:
+    """Per place of a shape, the path of the exemplar's node that simple tree matching (Yang, 1991) aligns it with.
 
     A node without a partner is named by its label, below its parent's path.
     """
@@ -101,26 +102,35 @@ def slot_paths(shape: Shape, reference: Shape) -> list[str]:
         if one[0] != other[0]:
             return 0, {}
         if (one, other) not in known:
-            best = [(0, None)] * (len(other[1]) + 1)
-            for mine, child in enumerate(one[1]):
-                above, best = best, [best[0]]
-                for theirs, partner in enumerate(other[1]):
-                    skipped = max(best[-1], above[theirs + 1], key=lambda option: option[0])
-                    paired = above[theirs][0] + match(child, partner)[0]
-                    best.append((paired, (mine, theirs, above[theirs][1])) if paired > skipped[0] else skipped)
-            (size, chain), pairs = best[-1], {}
-            while chain:
-                pairs[chain[0]], chain = chain[1:]
-            known[one, other] = size + 1, pairs
+            known[one, other] = align(one[1], other[1])
         return known[one, other]
 
+    def align(children: tuple, partners: tuple) -> tuple[int, dict[int, int]]:
+        """Equal leading children are best paired with each other; dynamic programming settles the rest."""
+        same = sum(1 for _ in takewhile(bool, map(eq, children, partners)))
+        best = [(sum(map(_node_count, children[:same])), None)] * (len(partners) - same + 1)
+        for mine in range(same, len(children)):
+            above, best = best, [best[0]]
+            for theirs, (diagonal, upper) in enumerate(pairwise(above), same):
+                skipped = upper if upper[0] > best[-1][0] else best[-1]
+                paired = diagonal[0] + match(children[mine], partners[theirs])[0]
+                best.append((paired, (mine, theirs, diagonal[1])) if paired > skipped[0] else skipped)
+        (size, chain), pairs = best[-1], dict(enumerate(range(same)))
+        while chain:
+            pairs[chain[0]], chain = chain[1:]
+        return size + 1, pairs
+
     def walk(node: Shape, partner: Shape | None, path: str) -> Iterator[str]:
         yield path
-        pairs = dict(enumerate(range(len(node[1])))) if node == partner else match(node, partner)[1] if partner else {}
+        pairs = match(node, partner)[1] if partner and node[1] else {}
         for at, child in enumerate(node[1]):
             yield from walk(child, partner[1][pairs[at]] if at in pairs else None, f"{path}/{pairs.get(at, child[0])}")
 
-    return list(walk(shape, reference, ""))
+    return list(walk(shape, exemplar, ""))
+
+
+def _node_count(shape: Shape) -> int:
+    return 1 + sum(map(_node_count, shape[1]))
 
 
 def _find_shape(element: Element) -> Shape:

@@ -1,6 +1,6 @@
 """The main text of web pages, by a wrapper induced for each host.
 
-Every distinct page of a host is aligned with the host's reference tree, which puts each block of text
+Every distinct page of a host is aligned with the host's exemplar tree, which puts each block of text
 into a slot. Spark counts the texts per slot over all these pages. Slots and texts that recur are the
 host's template; slots that vary are content. Adverts and reader comments vary too, so of the content
 only what markup does not declare as furniture, and what belongs with the headline, is kept.
@@ -45,26 +45,26 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, constant_share: floa
     html = F.make_valid_utf8(or_empty("html")).alias("html")
     located = pages.select(carried(pages.drop("html")), url_host().alias("host"), html)
     wrapped = look_up(located, induce_wrappers(located, min_pages, constant_share), ["host"])
-    text = per_row(_main_text, "string", "html", "reference", "template_slots", "template_texts")
+    text = per_row(_main_text, "string", "html", "exemplar", "template_slots", "template_texts")
     extracted = wrapped.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))
     return unpack(extracted, "text", "n_chars")
 
 
 def induce_wrappers(pages: DataFrame, min_pages: int, constant_share: float) -> DataFrame:
-    """Per `host` of pages (`host`, `html`): its `reference` shape, `template_slots` and `template_texts`.
+    """Per `host` of pages (`host`, `html`): its `exemplar` shape, `template_slots` and `template_texts`.
 
-    The reference is the shape with the most different labels; of several, the shortest, then the first.
+    The exemplar is the shape with the most different labels; of several, the shortest, then the first.
     """
     outlines = pages.where("host != ''").select("host", per_row(_outline, _OUTLINE_TYPE, "html").alias("outline"))
     outlines = outlines.select("host", "outline.*")
     outlines = stage_table(first_per_key(outlines, ["host", "content"], ["shape", "blocks"]))
     hosts = outlines.groupBy("host").agg(
-        F.expr("min(struct(-labels, length(shape), shape)).shape AS reference"), F.count("*").alias("host_pages")
+        F.expr("min(struct(-labels, length(shape), shape)).shape AS exemplar"), F.count("*").alias("host_pages")
     )
     hosts = measure(hosts.where(F.col("host_pages") >= min_pages))
 
     aligned = look_up(outlines, hosts, ["host"], "inner")
-    aligned = aligned.withColumn("slots", per_row(_slots_of_outline, "array<bigint>", "shape", "reference"))
+    aligned = aligned.withColumn("slots", per_row(_slots_of_outline, "array<bigint>", "shape", "exemplar"))
     filled = aligned.selectExpr(
         "host", "host_pages", "inline(transform(blocks, block -> struct(slots[block.place] AS slot, block.text_hash)))"
     )
@@ -102,19 +102,19 @@ def _as_shape(nested: list) -> Shape:
     return nested[0], tuple(map(_as_shape, nested[1]))
 
 
-def _slots(shape: Shape, reference: str) -> list[int]:
-    return list(map(_hash, slot_paths(shape, _as_shape(json.loads(reference)))))
+def _slots(shape: Shape, exemplar: str) -> list[int]:
+    return list(map(_hash, slot_paths(shape, _as_shape(json.loads(exemplar)))))
 
 
-def _slots_of_outline(shape: str, reference: str) -> list[int]:
-    return _slots(_as_shape(json.loads(shape)), reference)
+def _slots_of_outline(shape: str, exemplar: str) -> list[int]:
+    return _slots(_as_shape(json.loads(shape)), exemplar)
 
 
-def _main_text(html: str, reference: str | None, template_slots: list | None, template_texts: list | None) -> str:
+def _main_text(html: str, exemplar: str | None, template_slots: list | None, template_texts: list | None) -> str:
     shape, blocks = parse(html)
     blocks = _without_furniture(blocks)
-    if reference is not None:
-        blocks = _varying(blocks, _slots(shape, reference), set(template_slots), set(template_texts)) or blocks
+    if exemplar is not None:
+        blocks = _varying(blocks, _slots(shape, exemplar), set(template_slots), set(template_texts)) or blocks
     return "\n\n".join(block.text for block in _article(blocks))
 
 

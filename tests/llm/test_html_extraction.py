@@ -24,9 +24,9 @@ def unmarked_page(number: int, paragraphs: list[str]) -> str:
 
 
 def test_tree_matching_aligns_around_inserted_and_repeated_nodes():
-    reference, _ = parse("<div><ul><li>a</ul></div><div><h2>b</h2><p>c</div>")
+    exemplar, _ = parse("<div><ul><li>a</ul></div><div><h2>b</h2><p>c</div>")
     shape, blocks = parse("<section>new</section><div><h2>b</h2><p>c<p>d</div>")
-    paths = slot_paths(shape, reference)
+    paths = slot_paths(shape, exemplar)
     assert [paths[block.element.place] for block in blocks] == ["/section", "/1/0", "/1/1", "/1/1"]
 
 
