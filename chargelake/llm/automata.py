@@ -17,6 +17,7 @@ CLASSES = (string.digits, "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNO
 START, END = "^", "$"
 
 _CLASS_OF = {character: members for members in (*CLASSES, START, END) for character in members}
+_LITERAL_VISITS = 8
 
 
 @dataclass(frozen=True)
@@ -41,15 +42,22 @@ class _State:
     successors: dict = field(default_factory=dict)
 
     def probabilities(self) -> dict[str, float]:
-        """Classes by their frequency. Within one, a sole character is literal; otherwise all are possible."""
+        """A sole, frequent character is literal. Other states allow whole classes, and rarely any letter or digit."""
         shares, visits = {}, self.counts.total()
+        if len(self.counts) == 1 and visits >= _LITERAL_VISITS:
+            return dict.fromkeys(self.counts, 1.0)
         for members in {_CLASS_OF[character] for character in self.counts}:
-            seen = [character for character in members if self.counts[character]]
-            in_class = sum(self.counts[character] for character in seen)
-            allowed = seen if len(seen) == 1 < in_class else members
-            for character in allowed:
-                shares[character] = in_class / visits * (self.counts[character] + 1) / (in_class + len(allowed))
-        return shares
+            in_class = sum(self.counts[character] for character in members)
+            for character in members:
+                shares[character] = in_class * (self.counts[character] + 1) / (in_class + len(members))
+        unseen = [character for character in _CLASS_OF if character.isalnum() and character not in shares]
+        shares |= {character: 1 / len(unseen) for character in unseen}
+        return {character: share / (visits + bool(unseen)) for character, share in shares.items()}
+
+    def after(self, character: str) -> "_State":
+        """The next state. A class that was never seen here is taken like the most frequent one."""
+        usual = (_CLASS_OF[seen] for seen, _ in self.counts.most_common())
+        return next((self.successors[key] for key in (_CLASS_OF[character], *usual) if key in self.successors), self)
 
 
 def infer_automaton(examples: Iterable[str], significance: float = 0.01) -> Automaton:
@@ -68,7 +76,7 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.01) -> Auto
 
     def steps(state: _State) -> dict[str, tuple[float, int]]:
         return {
-            character: (math.log2(share), kept.index(state.successors.get(_CLASS_OF[character], state)))
+            character: (math.log2(share), kept.index(state.after(character)))
             for character, share in state.probabilities().items()
         }
 
