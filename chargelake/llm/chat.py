@@ -18,6 +18,9 @@ MESSAGE_START, TURN_BREAK, MESSAGE_END = "<|im_start|>", "<|im_sep|>", "<|im_end
 # Stands for a line break inside a role, which would otherwise end the message's header.
 _ROLE_BREAK = "<|newline|>"
 
+# Ties need no whole texts, which keeps the keys small by which an overlong conversation is cut into ranges.
+_TURN_ORDER = ("turn IS NULL", "turn", "role", "left(text, 64)", "xxhash64(text)")
+
 
 def format_conversations(turns: DataFrame, trained_role: str = "assistant", part_turns: int = 512) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `text` and `loss_spans`.
@@ -27,13 +30,13 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant", part
     code points (`start`, `end`) of the part's text that the trained role said, without control strings.
 
     A null role or text is empty, and no text is cut. Rows with a null `conv_id` are one conversation. Turns
-    go by `turn` with nulls last, then by role and text; repeated rows are turns of their own. Other
-    columns are ignored. No rows give no rows.
+    go by `turn` with nulls last, then by role, the start of the text and its hash; repeated rows are turns
+    of their own. Other columns are ignored. No rows give no rows.
     """
     rows = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     placed = HotKeys.find(rows, ["conv_id"]).in_order(
         rows,
-        ["turn IS NULL", "turn", "role", "text"],
+        _TURN_ORDER,
         previous={"role_before": "role"},
         following={"role_after": "role"},
         totals={"place": "1"},
