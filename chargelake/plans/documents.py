@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake.functions.charging import point_count
-from chargelake.operators.flatten import flatten
+from chargelake.operators.flatten import flatten, flatten_evenly
 from chargelake.operators.staging import measure
 from chargelake.plans.bronze import POSITION
 from chargelake.sources.dataset import Dataset
@@ -67,7 +67,7 @@ def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns are named by their path. A delivery gives one row per combination of a connection, a comment and a
     tag of that comment, and at least one.
     """
-    return flatten(Dataset(spark, data_dir).read("poi_feed"))
+    return flatten_evenly(Dataset(spark, data_dir).read("poi_feed"))
 
 
 def flatten_chosen_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
