@@ -1,7 +1,7 @@
 """Personal data in texts: four fixed rules, and a semi-Markov conditional random field for the rest.
 
-Candidate segments lie near an anchor, such as a digit or a title, and hold no ordinary lower-case word.
-Text without candidates can only be labelled outside, so the model runs on the stretches around anchors.
+Candidate segments lie near an anchor, such as a digit or a title, and hold no ordinary lower-case word
+or sign. Text without candidates can only be outside, so the model runs on the stretches around anchors.
 """
 
 import re
@@ -40,6 +40,7 @@ _ANCHOR = re.compile(
 )
 
 _SPELLED_SIGNS = ("at", "dot")
+_INNER_SIGNS = ".,/-_+@()[]'"
 _WORD_CLASSES = {
     word: symbol
     for symbol, members in {"G": GIVEN_NAMES, "M": MONTHS, "S": STREET_TYPES, "T": TITLES}.items()
@@ -138,6 +139,8 @@ def _lattice(tokens: Sequence[re.Match]) -> Lattice:
     gaps = [" ", *(" " * (one.end() < other.start()) for one, other in zip(tokens, tokens[1:])), " "]
 
     def is_ordinary(at: int) -> bool:
+        if not tokens[at][0].isalnum():
+            return words[at] not in _INNER_SIGNS
         loose = gaps[at] and (gaps[at + 1] or words[at + 1] in ".,;:!?" and gaps[at + 2])
         return bool(loose) and shapes[at] in ("a", *_SPELLED_SIGNS) and "dot" not in words[max(at - 2, 0) : at + 7]
 
@@ -152,7 +155,7 @@ def _lattice(tokens: Sequence[re.Match]) -> Lattice:
         signs = "".join(sorted({part for part in shapes[first:end] if part in _SPELLED_SIGNS or not part.isalnum()}))
         cues = ["", "", *(words[at] for at in range(first - 3, first) if words[at].isalpha())]
         return [
-            "segment",
+            f"numeric {bool(digits)}",
             f"shape {shape}",
             f"outline {outline}",
             f"signs {signs}",
