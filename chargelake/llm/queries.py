@@ -13,7 +13,7 @@ from chargelake.llm.simhash import near_duplicates
 from chargelake.llm.spans import span_report
 from chargelake.llm.suffix_dedup import remove_repeats
 from chargelake.llm.url_filter import Rule, filter_urls
-from chargelake.operators.hot_keys import look_up
+from chargelake.operators.hot_keys import HotKeys
 
 URL_RULES = (
     Rule("allow", "org", "/"),
@@ -57,7 +57,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = F.regexp_extract("url", r"\A[^?#]*/([0-9]+)(/|\.html?)?([?#]|\z)", 1).try_cast("bigint")
     is_bad = F.expr("max(greatest(quality = 0, toxic = 1)) AS bad")
     naming = pages.select("url", shown.alias("doc_id")).where("doc_id IS NOT NULL")
-    outcomes = look_up(naming, corpus.labels.groupBy("doc_id").agg(is_bad), ["doc_id"], "inner")
+    outcomes = HotKeys.find(naming, ["doc_id"]).look_up(naming, corpus.labels.groupBy("doc_id").agg(is_bad), "inner")
     return filter_urls(pages, outcomes, URL_RULES)
 
 
