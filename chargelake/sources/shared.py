@@ -4,6 +4,7 @@ import atexit
 import shutil
 import tempfile
 import warnings
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = _own_temporary_folder()
     elif folder.startswith("file:") and not context.master.startswith("local"):
         warnings.warn(f"{folder} is a local path; jobs fail unless every executor has it mounted", stacklevel=1)
-    if in_use is None:
+    if in_use is None or urlsplit(folder).path.rstrip("/") not in in_use:
         context.setCheckpointDir(folder)
     return folder
 
