@@ -68,10 +68,9 @@ def upsert(
     """
     stored, written, spark = table.read(), Observation(), source.sparkSession
     summary = F.struct(F.count(key), F.min(key), F.max(key)).alias("keys")
-    draft, is_empty, repeated, *_ = in_parallel(
+    draft, repeated, *_ = in_parallel(
         spark,
         lambda: table.draft(source.select(stored.columns).observe(written, summary), load_id),
-        stored.isEmpty,
         lambda: None if table_is_unique else _repeated_keys(stored, key),
         *meanwhile,
     )
@@ -80,7 +79,7 @@ def upsert(
     if repeated and repeated.metrics["keys"]:
         copies = _further_copies(repeated.rows, loaded, key)
         rest, entering = rest.unionByName(copies), loaded.unionByName(copies)
-    in_parallel(spark, lambda: require_unique(loaded, key), lambda: is_empty or draft.append(rest))
+    in_parallel(spark, lambda: require_unique(loaded, key), lambda: stored.inputFiles() and draft.append(rest))
     if changes is not None:
         leaving = stored.join(loaded.select(key), key, "left_semi").selectExpr("*", "-1 AS change")
         changes.replace(entering.selectExpr("*", "1 AS change").unionByName(leaving), load_id)

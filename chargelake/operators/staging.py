@@ -1,5 +1,6 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -51,22 +52,31 @@ class Measured:
 
 def measure(rows: DataFrame, **metrics: Column) -> Measured:
     """Stage the rows and, in the same pass, take their number, their size and further aggregates."""
-    return _measure(rows, stage, metrics)
+    return _measure(rows, stage, metrics, _size_sql(rows))
 
 
 def measure_table(rows: DataFrame, **metrics: Column) -> Measured:
     """Like `measure`, but staged as Parquet."""
-    return _measure(rows, stage_table, metrics)
+    return _measure(rows, stage_table, metrics, _size_sql(rows))
 
 
-def _measure(rows: DataFrame, store: Callable[[DataFrame], DataFrame], metrics: dict[str, Column]) -> Measured:
+def count_while_staging(rows: DataFrame, **metrics: Column) -> Measured:
+    """Like `measure`, for rows that are never a join side. Their size is not taken, and counts as too large."""
+    return _measure(rows, stage, metrics, f"{sys.maxsize}L")
+
+
+def _size_sql(rows: DataFrame) -> str:
     row_bytes = " + ".join(_bytes_sql(quoted_name(column.name), column.dataType) for column in rows.schema)
+    return f"coalesce(sum(16L + {row_bytes}), 0)"
+
+
+def _measure(rows: DataFrame, store: Callable[[DataFrame], DataFrame], metrics: dict, size: str) -> Measured:
     observation = Observation()
     staged = store(
         rows.observe(
             observation,
             F.expr("count(*) AS _count"),
-            F.expr(f"coalesce(sum(16L + {row_bytes}), 0) AS _bytes"),
+            F.expr(f"{size} AS _bytes"),
             *(metric.alias(name) for name, metric in metrics.items()),
         )
     )

@@ -3,7 +3,7 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake.functions.charging import SOURCE_NAME
@@ -14,8 +14,9 @@ from chargelake.operators.flatten import flat_schema, flat_size_sql, flatten, re
 from chargelake.operators.hot_keys import HotKeys
 from chargelake.operators.open_schema import widened_schema
 from chargelake.operators.parallel import in_parallel
-from chargelake.operators.staging import stage, stage_table
+from chargelake.operators.staging import Measured, count_while_staging
 from chargelake.schemas import SITE_DOCUMENT
+from chargelake.settings import HOT_KEY_ROWS
 from chargelake.sources.archive import restore_tree
 from chargelake.sources.dataset import AS_OF, Dataset
 from chargelake.sources.files import Folder
@@ -52,19 +53,27 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return rejected.select("file_path", reason.otherwise("not_an_object").alias("reason"), "line")
 
 
-def flat_sites(documents: DataFrame) -> tuple[DataFrame, HotKeys]:
-    """The flat rows of site documents, and the sites that have too many for one task."""
-    flat = flatten(documents, lower_case=True)
-    sites = HotKeys.find(documents, ["id"], weight=flat_size_sql(documents.schema))
+def stage_parsed(parsed: DataFrame) -> Measured:
+    """Stage parsed lines, counting the `accepted` ones and the `flat_rows` that they will give."""
+    flat_rows = f"sum(IF(accepted, {flat_size_sql(parsed.schema['document'].dataType, 'document')}, 0))"
+    return count_while_staging(parsed, accepted=F.count_if("accepted"), flat_rows=F.expr(f"coalesce({flat_rows}, 0)"))
+
+
+def flat_sites(parsed: Measured, *kept: str) -> tuple[DataFrame, HotKeys]:
+    """The flat rows of the accepted lines, after their kept columns, and the sites that have too many for one task."""
+    documents = parsed.rows.where("accepted").select(*kept, "document.*")
+    flat, sites = flatten(documents, lower_case=True), HotKeys(("id",), ())
+    if parsed.metrics["flat_rows"] > HOT_KEY_ROWS.of(flat.sparkSession):
+        sites = HotKeys.find(documents, ["id"], weight=flat_size_sql(documents.schema))
     if sites.hashes:
         # A hot site's rows may all come from one document, which no single task should have to expand.
         flat = sites.ordinary(flat).union(sites.hot(flatten(documents, lower_case=True, spread=True)))
     return flat, sites
 
 
-def bronze_rows(documents: DataFrame, run_time: datetime, storage_path: str) -> DataFrame:
+def bronze_rows(parsed: Measured, run_time: datetime, storage_path: str) -> DataFrame:
     """Flatten site documents, number each site's rows in a repeatable order, and add the load metadata."""
-    flat, sites = flat_sites(documents)
+    flat, sites = flat_sites(parsed)
     require_distinct_names((name,) for name in (*flat.columns, POSITION, *METADATA))
     order = ["connections_id", *(quoted_name(name) for name in flat.columns if name not in ("id", "connections_id"))]
     numbered = sites.in_order(flat, order, totals={POSITION: "1"})
@@ -82,28 +91,26 @@ def load_bronze(lake: Lakehouse, tree: Folder, run_time: datetime, open_schema:
     # Lines are parsed once and staged. An accepted one keeps only the form that is read again.
     unneeded = ("file_path", "document" if open_schema else "line")
     slimmed = {name: F.expr(f"IF(accepted, NULL, {name})") for name in unneeded}
-    lines, counts = parse_lines(read_lines(tree)).withColumns(slimmed), Observation()
-    parsed = stage_table(lines.observe(counts, F.count("*").alias("lines"), F.count_if("accepted").alias("accepted")))
-    log.info("read %s: %s", tree.path, counts.get)
-    accepted = parsed.where("accepted")
-    documents = _with_undeclared_fields(accepted) if open_schema else accepted.select("document.*")
+    parsed = stage_parsed(parse_lines(read_lines(tree)).withColumns(slimmed))
+    log.info("read %s: %d of %d lines accepted", tree.path, parsed.metrics["accepted"], parsed.count)
+    documents = _with_undeclared_fields(parsed.rows.where("accepted")) if open_schema else parsed
 
     table, quarantine, load_id = bronze_table(lake), quarantine_table(lake), load_id_of(run_time)
     draft, _ = in_parallel(
         lake.spark,
         lambda: table.draft(bronze_rows(documents, run_time, tree.path), load_id),
-        lambda: quarantine.replace(rejected_lines(parsed), load_id),
+        lambda: quarantine.replace(rejected_lines(parsed.rows), load_id),
     )
     table.publish(draft)
     log.info("load %s has replaced %s", load_id, table.name)
     return table
 
 
-def _with_undeclared_fields(lines: DataFrame) -> DataFrame:
+def _with_undeclared_fields(lines: DataFrame) -> Measured:
     schema = widened_schema(lines, "line", SITE_DOCUMENT)
     log.info("the open schema gives %d columns", len(flat_schema(schema)))
-    parsed = lines.select("line", F.explode(F.array(F.from_json("line", schema, STRICT_OPTIONS))).alias("document"))
-    return stage(with_source_numbers(parsed, "document", "line").select("document.*"))
+    parsed = lines.withColumn("document", F.explode(F.array(F.from_json("line", schema, STRICT_OPTIONS))))
+    return stage_parsed(with_source_numbers(parsed, "document", "line").select("accepted", "document"))
 
 
 def column_fill(bronze: DataFrame) -> DataFrame:

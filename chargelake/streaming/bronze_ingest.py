@@ -8,7 +8,7 @@ from chargelake.operators.hot_keys import look_up
 from chargelake.operators.parallel import in_parallel
 from chargelake.operators.ranges import part_in_order
 from chargelake.operators.staging import stage
-from chargelake.plans.bronze import DECLARED_COLUMNS, flat_sites, parse_lines, rejected_lines
+from chargelake.plans.bronze import DECLARED_COLUMNS, flat_sites, parse_lines, rejected_lines, stage_parsed
 from chargelake.schemas import STRING, record
 from chargelake.sources.archive import restore_tree
 from chargelake.sources.dataset import Dataset
@@ -37,12 +37,11 @@ class BronzeIngest(StreamJob):
         return parse_lines(rows).withColumn("line", F.expr("IF(accepted, NULL, line)"))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        parsed = stage(batch)
-        documents = parsed.where("accepted").select("file_path", "document.*")
+        parsed = stage_parsed(batch)
         in_parallel(
             batch.sparkSession,
-            lambda: self._rows.append(flat_sites(documents)[0], batch_no),
-            lambda: self._quarantine.append(rejected_lines(parsed), batch_no),
+            lambda: self._rows.append(flat_sites(parsed, "file_path")[0], batch_no),
+            lambda: self._quarantine.append(rejected_lines(parsed.rows), batch_no),
         )
 
     def read(self) -> DataFrame:
