@@ -39,10 +39,8 @@ class LikelihoodRatios:
         The target gets `smoothing` extra counts per bucket and the raw corpus as many in proportion to its
         size, so a bucket without evidence is neutral. If either corpus has no words, all are.
         """
-        texts = raw.select("text", F.lit(0).alias("trusted")).union(target.select("text", F.lit(1)))
-        features = let(words(or_empty("text")), lambda found: _ngram_buckets(found, buckets))
-        grams = texts.select("trusted", F.explode(features).alias("bucket"))
-        counts = grams.groupBy("bucket").agg(F.expr("sum(trusted) AS in_target"), F.expr("sum(1 - trusted) AS in_raw"))
+        counts = _bucket_counts(raw, buckets).toDF("bucket", "in_raw")
+        counts = counts.join(_bucket_counts(target, buckets).toDF("bucket", "in_target"), "bucket", "full").fillna(0)
         counts = measure(counts, size_ratio=F.expr("try_divide(sum(in_target), sum(in_raw))"))
 
         expected = F.col("in_raw") * counts.metrics["size_ratio"]
@@ -53,11 +51,12 @@ class LikelihoodRatios:
     def score(self, found: Column) -> Column:
         """The mean log ratio of the n-grams of an array of words, in nats; 0 without words."""
         table = F.from_json(F.lit(json.dumps(self.per_bucket, separators=(",", ":"))), "array<int>")
-        summed = F.aggregate(
-            _ngram_buckets(found, len(self.per_bucket)),
-            F.lit(0).cast("bigint"),
-            lambda so_far, bucket: so_far + F.get(table, bucket),
-        )
+
+        def both_ratios(word: Column, following: Column) -> Column:
+            single, pair = _ngram_buckets(word, following, len(self.per_bucket))
+            return F.get(table, single) + F.get(table, pair)
+
+        summed = total(F.zip_with(found, _following(found), both_ratios))
         return summed * _UNIT / F.greatest(2 * F.size(found), F.lit(1))
 
 
@@ -107,11 +106,21 @@ def judge_quality(
     return unpack(judged, *RULE_COLUMNS, "base_failed", "kept", "score")
 
 
-def _ngram_buckets(found: Column, buckets: int) -> Column:
-    """The bucket of each word, and of each word with the next one or the end of the text."""
-    singles = F.transform(found, lambda word: F.pmod(F.hash(word), buckets))
-    pairs = F.transform(found, lambda word, at: F.pmod(F.hash(F.lit(2), word, F.get(found, at + 1)), buckets))
-    return F.concat(singles, pairs)
+def _ngram_buckets(word: Column, following: Column, buckets: int) -> tuple[Column, Column]:
+    """The bucket of a word, and that of the word with the next one, which is null at the end of a text."""
+    return F.pmod(F.hash(word), buckets), F.pmod(F.hash(F.lit(2), word, following), buckets)
+
+
+def _following(found: Column) -> Column:
+    return F.slice(found, 2, F.size(found))
+
+
+def _bucket_counts(docs: DataFrame, buckets: int) -> DataFrame:
+    """With generators rather than lambdas, the whole count runs as compiled code."""
+    found = docs.select(F.explode(F.array(words(or_empty("text")))).alias("word"))
+    pairs = found.select(F.inline(F.arrays_zip("word", _following(F.col("word")).alias("following"))))
+    grams = pairs.select(F.stack(F.lit(2), *_ngram_buckets(F.col("word"), F.col("following"), buckets)).alias("bucket"))
+    return grams.groupBy("bucket").count()
 
 
 def _surplus(values: Column) -> Column:
