@@ -14,13 +14,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelake.llm.automata import END, START, Automaton, class_chain, infer_automaton
 from chargelake.llm.batches import per_row
 from chargelake.llm.columns import or_empty
 from chargelake.llm.spans import Span, with_findings
+from chargelake.operators.hot_keys import look_up
 from chargelake.operators.staging import stage_table
 
 RULE_KINDS = ("assign", "access", "hex")
@@ -162,9 +163,11 @@ def _sampled_examples(tokens: DataFrame, credentials: DataFrame | None, most: in
     if credentials is not None:
         labelled = labelled.union(credentials.where("format IS NOT NULL").select("format", F.lit(-1), "value"))
 
-    place = F.row_number().over(Window.partitionBy("format", "alphabet").orderBy(F.xxhash64("value"), "value"))
-    numbered = labelled.where(F.col("value").rlike(_EXAMPLE)).distinct().withColumn("place", place)
+    usable = labelled.where(F.col("value").rlike(_EXAMPLE)).distinct()
+    counted = look_up(usable, usable.groupBy("format", "alphabet").count(), ["format", "alphabet"])
+    # About twice the wanted number have a hash this low, so a frequent format is thinned where it lies.
+    drawn = counted.withColumn("lot", F.xxhash64("value") / 2.0**64 + 0.5).where(f"lot * count <= {2 * most}")
     examples = defaultdict(list)
-    for name, alphabet, value, _ in sorted(numbered.where(F.col("place") <= most).collect()):
+    for name, alphabet, _, value in sorted(drawn.select("format", "alphabet", "lot", "value").collect()):
         examples[name, alphabet].append(value)
-    return examples
+    return {key: values[:most] for key, values in examples.items()}
