@@ -30,6 +30,7 @@ STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 NO_NUMBER = rf'[^"0-9-]++|"{STRING_CONTENT}"'
 
 _MARK = f"m{secrets.token_hex(8)}"
+_STRING_MARK = f"s{secrets.token_hex(8)}"
 _INTEGER = r"-?(?:0|[1-9][0-9]*+)"
 _ENDS_VALUE = r"(?=\s*+[,\]}])"
 
@@ -67,6 +68,17 @@ def with_source_numbers(rows: DataFrame, name: str, text: str) -> DataFrame:
     return rows.withColumn(name, F.when(F.expr(_may_be_rewritten(name, value_type)), corrected).otherwise(F.col(name)))
 
 
+def fitting_parts(text: Column | str, value_type: T.DataType) -> Column:
+    """Well-formed JSON as the given type, with null for just those values and elements that do not fit theirs.
+
+    The text is taken apart level by level, each part again as text. Strings are marked beforehand, so that
+    none passes for the number, object or array that it spells.
+    """
+    next_string_value = rf'\G((?:[^"]++|"{STRING_CONTENT}"\s*+:)*+)"({STRING_CONTENT})"'
+    marked = F.regexp_replace(text, next_string_value, f'$1"{_STRING_MARK}$2"')
+    return _fitted(_marked(marked, spared=_INTEGER), value_type)
+
+
 def integer_id(any_object: Column) -> Column:
     """The ID of an object parsed as ANY_OBJECT, if it is written as a 64-bit integer."""
     value = any_object["ID"]
@@ -85,6 +97,23 @@ def _unmarked(text: Column) -> Column:
     return F.when(text.contains(_MARK), restored).otherwise(text)
 
 
+def _fitted(part: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.StructType):
+        texts = F.from_json(part, record(**dict.fromkeys(data_type.names, STRING)))
+
+        def fields(found: Column) -> Column:
+            return F.struct(*(_fitted(found[child.name], child.dataType).alias(child.name) for child in data_type))
+
+        # Bound to a lambda's argument, the object is parsed once rather than once per field.
+        return F.when(part.startswith("{") & ~part.startswith(f'{{"{_MARK}"'), F.transform(F.array(texts), fields)[0])
+    if isinstance(data_type, T.ArrayType):
+        elements = F.when(part.startswith("["), F.from_json(part, T.ArrayType(STRING)))
+        return F.transform(elements, lambda element: _fitted(element, data_type.elementType))
+    if data_type == STRING:
+        return F.replace(_unmarked(part), F.lit(_STRING_MARK))
+    return _unmarked(part).try_cast(data_type)
+
+
 def _strings_or_variants(data_type: T.DataType) -> T.DataType:
     if isinstance(data_type, T.StructType):
         return T.StructType([T.StructField(child.name, _strings_or_variants(child.dataType)) for child in data_type])

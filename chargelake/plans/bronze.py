@@ -31,6 +31,9 @@ POSITION = "connections_num_of_points"
 METADATA = ("source_name", "created_timestamp", "ingest_timestamp", "storage_path")
 DECLARED_COLUMNS = flat_schema(SITE_DOCUMENT, lower_case=True)
 
+# Why an object is set aside when one of its values does not fit the declared schema.
+WRONG_TYPE = "wrong_type"
+
 
 def bronze_table(lake: Lakehouse) -> Table:
     return lake.table("bronze", "bronze_poi")
@@ -47,9 +50,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that were not accepted, with their file and why: 'not_an_object', 'wrong_kind' or 'no_id'."""
+    """The lines that were not accepted, with their file and why: 'not_an_object', 'wrong_type' or 'no_id'."""
     rejected = with_parsed(parsed.where("NOT accepted"), "object", "line", ANY_OBJECT)
-    reason = F.when(F.col("document").isNotNull(), "no_id").when(F.col("object").isNotNull(), "wrong_kind")
+    reason = F.when(F.col("document").isNotNull(), "no_id").when(F.col("object").isNotNull(), WRONG_TYPE)
     return rejected.select("file_path", reason.otherwise("not_an_object").alias("reason"), "line")
 
 

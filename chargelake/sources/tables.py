@@ -154,6 +154,11 @@ class Table:
         """The rows as they are now. Later loads do not change the returned DataFrame."""
         return self._spark.table(self.name)
 
+    @property
+    def version(self) -> int:
+        """The number of the present content, which rises with every replacement; 0 before the first."""
+        return self._versions[-1].number if self._versions else 0
+
     def loads(self) -> list[str]:
         """The load ids of the published versions, oldest first."""
         return [version.label for version in self._versions]
@@ -170,9 +175,15 @@ class Table:
         """Make these rows the table's content. They may be computed from the table itself."""
         return self.publish(self.draft(rows, load_id))
 
+    def append(self, rows: DataFrame) -> None:
+        """Add files to the published version instead of rewriting it. A job that stops may have added only some."""
+        version = self._versions[-1]
+        Draft(version, version.schema(), self._format, self._partition_by).append(rows)
+        self._point_at(version.folder, version.schema())
+
     def draft(self, rows: DataFrame, load_id: str = "") -> Draft:
         """Write the first rows of a new version, out of sight."""
-        version = _Version.new(self._folder, self._versions[-1].number + 1 if self._versions else 1, load_id)
+        version = _Version.new(self._folder, self.version + 1, load_id)
         draft = Draft(version, rows.schema, self._format, self._partition_by)
         draft.append(rows)
         return draft

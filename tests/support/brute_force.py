@@ -45,6 +45,19 @@ def typed(value, data_type: T.DataType):
     raise ValueError(f"{value!r} is no {data_type.simpleString()}")
 
 
+def fitting_parts(value, data_type: T.DataType = SITE_DOCUMENT):
+    """Like `typed`, but each value that does not fit becomes None."""
+    match data_type, value:
+        case T.ArrayType(), list():
+            return [fitting_parts(element, data_type.elementType) for element in value]
+        case T.StructType(), dict():
+            return {field.name.lower(): fitting_parts(value.get(field.name), field.dataType) for field in data_type}
+    try:
+        return typed(value, data_type)
+    except ValueError:
+        return None
+
+
 def is_site(document) -> bool:
     try:
         return document is not None and typed(document, SITE_DOCUMENT)["id"] is not None

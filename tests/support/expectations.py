@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from chargelake.duckdb_sql import PLACED_CONNECTORS, SITES
 from chargelake.plans import duckdb_sql as layers
-from chargelake.plans.bronze import DECLARED_COLUMNS
+from chargelake.plans.bronze import DECLARED_COLUMNS, POSITION
 from chargelake.schemas import SITE_DOCUMENT
 from tests.support import brute_force
 from tests.support.compare import assert_rows, duckdb_on, records, sql_rows, table_rows
@@ -98,13 +98,21 @@ def bronze_quarantine(result: DataFrame, folder: str) -> None:
     def reason(value) -> str:
         if not isinstance(value, dict):
             return "not_an_object"
-        return "no_id" if value.get("ID") is None and brute_force.is_site(value | {"ID": 1}) else "wrong_kind"
+        return "no_id" if value.get("ID") is None and brute_force.is_site(value | {"ID": 1}) else "wrong_type"
 
     bad = [line for line in _json_lines(folder) if not brute_force.is_site(line["value"])]
     counts = Counter((line["file_path"], reason(line["value"])) for line in bad)
     assert_rows(result, [(*key, count) for key, count in counts.items()])
 
 
+def quarantine_replay(result: DataFrame, folder: str) -> None:
+    values = [line["value"] for line in _objects(folder)]
+    stored = Counter(row["id"] for site in _typed_sites(values) for row in brute_force.flat_rows(site))
+    repaired = (brute_force.fitting_parts(value) for value in values if not brute_force.is_site(value))
+    rows = brute_force.bronze_rows(site for site in repaired if site["id"] is not None)
+    assert_rows(result, [(*map(row.get, DECLARED_COLUMNS.names), stored[row["id"]] + row[POSITION]) for row in rows])
+
+
 def stream_bronze_ingest(result: DataFrame, folder: str) -> None:
     sites = [(line["file_path"], site) for line in _json_lines(folder) for site in _typed_sites([line["value"]])]
     assert_rows(result, [(path, *row.values()) for path, site in sites for row in brute_force.flat_rows(site)])

@@ -61,7 +61,7 @@ def test_bronze_quarantines_bad_lines_and_a_rerun_adds_nothing(spark, lake, tmp_
         [
             ("a/b/deep.json", "not_an_object", "{cut"),
             ("a/b/deep.json", "no_id", '{"UUID": "u"}'),
-            ("top.json", "wrong_kind", '{"ID": "x"}'),
+            ("top.json", "wrong_type", '{"ID": "x"}'),
         ],
     )
 
