@@ -108,6 +108,23 @@ SELECT location_id, source_location_id, timezone, count(DISTINCT e.evse_id) AS e
 FROM loaded_location LEFT JOIN loaded_evse e USING (location_id) LEFT JOIN loaded_connector c ON c.evse_id = e.evse_id
 GROUP BY ALL"""
 
+SILVER_SQL_RECHECK = f"""
+WITH merged AS ({SILVER_LOCATION_LOAD}), {zones_of("merged", "latitude", "longitude")},
+{NUMBERED}, {_EVSES}, {_CONNECTORS},
+checked AS (
+    SELECT 'location' AS entity, processed, timezone IS DISTINCT FROM coalesce(zone_name, 'None') AS fails
+    FROM merged LEFT JOIN zones ON north = latitude AND east = longitude
+    UNION ALL
+    SELECT 'evse', processed, source_evse_id NOT IN (SELECT coalesce(uuid, 'None') || '-' || point_no FROM points)
+    FROM merged_evse
+    UNION ALL
+    SELECT 'connector', processed,
+        source_connector_id NOT IN (SELECT coalesce(uuid, 'None') || '-' || connections_num_of_points FROM bronze_poi)
+    FROM merged_connector
+)
+SELECT entity, processed, count(*) AS checked_rows, count(*) FILTER (fails IS NOT false) AS failing_rows
+FROM checked GROUP BY ALL"""
+
 
 def _timezones(table: str, key: str) -> str:
     return f"""
@@ -120,9 +137,9 @@ TIMEZONE_LOOKUP = _timezones("charger_location", "location_id")
 SQL_TIMEZONE_FUNCTION = _timezones("charger_evse", "evse_id")
 
 
-def _gold(prefix: str) -> dict[str, tuple[str, str]]:
+def _gold(prefix: str, country: str = "US") -> dict[str, tuple[str, str]]:
     """Each gold view over the tables `<prefix>_location` and so on, with the column of its main count."""
-    pairs = f"{prefix}_connector c JOIN {prefix}_location l ON l.location_id = c.evse_id AND country_code = 'US'"
+    pairs = f"{prefix}_connector c JOIN {prefix}_location l ON l.location_id = c.evse_id AND country_code = '{country}'"
     return {
         "gold_count_by_state": (
             f"SELECT county, city, count(*) AS charger_count, {CHARGER_TYPE} AS charger_type FROM {pairs} GROUP BY ALL",
@@ -140,7 +157,7 @@ def _gold(prefix: str) -> dict[str, tuple[str, str]]:
         "gold_commissioned_over_time": (
             f"""SELECT timezone('UTC', date_trunc('month', commissioned)::TIMESTAMP) AS month,
                 count(*) AS charging_stations_count
-            FROM {prefix}_location WHERE country_code = 'US' AND commissioned IS NOT NULL GROUP BY 1 ORDER BY 1""",
+            FROM {prefix}_location WHERE country_code = '{country}' AND commissioned IS NOT NULL GROUP BY 1 ORDER BY 1""",
             "charging_stations_count",
         ),
         "gold_kpis": (
@@ -171,6 +188,16 @@ GOLD_PUBLISH_VIEWS = f"WITH {NUMBERED}, {_LOCATIONS}, {_EVSES}, {_CONNECTORS} "
     for name, (view, count) in _gold(prefix).items()
 )
 
+_CANADIAN_VIEWS = " UNION ALL BY NAME ".join(
+    f"SELECT '{name}' AS view_name, {count} AS total, * FROM ({view})"
+    for name, (view, count) in _gold("charger", "CA").items()
+)
+
+GOLD_REPORT = f"""
+SELECT view_name, county, city, charger_type, power_category, operator, month, total, average_connector_power_kw,
+    unique_operators
+FROM ({_CANADIAN_VIEWS})"""
+
 GOLD_INCREMENTAL_REFRESH = f"""
 WITH {NUMBERED}, {_CONNECTORS}
 SELECT county, city, {CHARGER_TYPE} AS charger_type,
@@ -331,3 +358,47 @@ moved AS (
 SELECT min(evse_id) AS evse_id, location_id, source_evse_id, count(*) AS merged_rows,
     sum(connectors)::BIGINT AS connector_count
 FROM moved GROUP BY location_id, source_evse_id"""
+
+SILVER_HIERARCHY_SYNC = f"""
+WITH locations AS (
+    SELECT location_id, min(location_id) OVER (PARTITION BY source_location_id) AS survivor
+    FROM charger_location WHERE source_location_id IS NOT NULL
+),
+moved AS (
+    SELECT evse_id, coalesce(survivor, location_id) AS location_id, source_evse_id, created
+    FROM charger_evse LEFT JOIN locations USING (location_id)
+),
+evses AS (SELECT *, min(evse_id) OVER (PARTITION BY location_id, source_evse_id) AS survivor FROM moved),
+sites AS (
+    SELECT uuid, location_id, numberofpoints
+    FROM bronze_poi JOIN ({LOCATION_UPSERT_BY_UUID}) ON uuid = source_location_id
+    QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY id, connections_num_of_points) = 1
+),
+points AS (
+    SELECT *, uuid || '-' || point_no AS source_evse_id
+    FROM (SELECT uuid, location_id, unnest(generate_series(1, coalesce(numberofpoints, 1))) AS point_no FROM sites)
+),
+taken AS (SELECT evse_id FROM charger_evse UNION ALL SELECT evse_id FROM charger_connector),
+merged AS (
+    SELECT evse_id, location_id, source_evse_id, created, uuid, point_no,
+        CASE WHEN point_no IS NULL THEN 'kept' ELSE 'updated' END AS action
+    FROM evses LEFT JOIN points USING (location_id, source_evse_id) WHERE evse_id = survivor
+    UNION ALL
+    SELECT (SELECT coalesce(max(evse_id), 0) FROM taken) + row_number() OVER (ORDER BY location_id, point_no),
+        location_id, source_evse_id, {RUN_TIME}, uuid, point_no, 'inserted'
+    FROM points ANTI JOIN evses USING (location_id, source_evse_id)
+),
+listed AS (
+    SELECT connections_id AS connector_id, evse_id FROM bronze_poi JOIN merged USING (uuid)
+    WHERE point_no = 1 AND connections_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY connections_id ORDER BY id, connections_num_of_points) = 1
+),
+connectors AS (
+    SELECT evse_id FROM listed
+    UNION ALL
+    SELECT coalesce(survivor, evse_id)
+    FROM (FROM charger_connector ANTI JOIN listed USING (connector_id)) LEFT JOIN evses USING (evse_id)
+)
+SELECT evse_id, location_id, source_evse_id, created, action,
+    (SELECT count(*) FROM connectors c WHERE c.evse_id = merged.evse_id) AS connector_count
+FROM merged"""

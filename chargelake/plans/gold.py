@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from chargelake.errors import DataError
 from chargelake.functions.charging import (
@@ -17,8 +19,10 @@ from chargelake.functions.charging import (
 )
 from chargelake.functions.text import sql_string
 from chargelake.functions.times import SECONDS_PER_DAY
+from chargelake.operators.merge import conform
 from chargelake.operators.staging import stage
 from chargelake.plans.silver import ENTITIES, SilverLoad, lakehouse_from, silver_table
+from chargelake.schemas import BIGINT, STRING, TIMESTAMP, record
 from chargelake.sources.dataset import AS_OF, Dataset
 from chargelake.sources.files import Folder
 from chargelake.sources.lakehouse import Lakehouse
@@ -32,6 +36,20 @@ VIEWS = {
     "gold_kpis": "total_charging_stations",
 }
 
+# The columns of all views side by side, with each view's main count as `total`.
+_REPORT = record(
+    view_name=STRING,
+    county=STRING,
+    city=STRING,
+    charger_type=STRING,
+    power_category=STRING,
+    operator=STRING,
+    month=TIMESTAMP,
+    total=BIGINT,
+    average_connector_power_kw=DecimalType(11, 6),
+    unique_operators=BIGINT,
+)
+
 _PUBLICATIONS = "publications"
 
 
@@ -54,11 +72,12 @@ class GoldViews:
 
     @classmethod
     def as_published(cls, lake: Lakehouse) -> "GoldViews":
-        """The views as they were last published, also in a session whose catalog has never seen them."""
+        """The views as they were last published. None is changed; a catalog that has never seen one learns it."""
         records = lake.folder("gold", _PUBLICATIONS)
         if not (names := _finished(records)):
             raise DataError(f"no gold views were published in {lake.root.path}")
-        return cls(lake, **json.loads(records.read_text(names[-1]))).define()
+        unknown = [name for name in VIEWS if not lake.spark.catalog.tableExists(lake.name("gold", name))]
+        return cls(lake, **json.loads(records.read_text(names[-1]))).define(unknown)
 
     def publish(self) -> "GoldViews":
         """Create or replace all views, and record how in the lakehouse."""
@@ -92,6 +111,15 @@ class GoldViews:
 
         return reduce(DataFrame.union, map(size, VIEWS))
 
+    def report(self) -> DataFrame:
+        """Every row of every view, under its `view_name`. A column that a view lacks is null."""
+
+        def rows(name: str) -> DataFrame:
+            view = self.read(name).withColumnRenamed(VIEWS[name], "total")
+            return conform(view, _REPORT, {"view_name": F.lit(name)} | {column: column for column in view.columns})
+
+        return reduce(DataFrame.union, map(rows, VIEWS))
+
     def _count_by_state(self) -> str:
         chargers = self._chargers("charger_type", charger_type_sql("power_type"), CHARGER_TYPE_LABELS)
         return f"SELECT county, city, sum(chargers) AS charger_count, charger_type FROM ({chargers}) GROUP BY ALL"
@@ -205,3 +233,10 @@ def gold_publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     before = stage(sizes("before"))
     SilverLoad(lake, AS_OF, data.polygons).run()
     return before.union(sizes("after"))
+
+
+def gold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the views for Canada, and list all their rows as a reader gets them who knows only the lakehouse."""
+    lake = lakehouse_from(Dataset(spark, data_dir), *ENTITIES)
+    GoldViews(lake, country="CA").publish()
+    return GoldViews.as_published(lake.reopened()).report()

@@ -4,8 +4,56 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargelake.functions.ids import register_id_functions
 from chargelake.operators.zones import ZoneIndex
-from chargelake.plans.bronze import POSITION
-from chargelake.sources.dataset import Dataset
+from chargelake.plans.bronze import POSITION, bronze_table
+from chargelake.plans.silver import ENTITIES, SilverLoad, lakehouse_from, silver_table
+from chargelake.sources.dataset import AS_OF, Dataset
+from chargelake.sources.lakehouse import Lakehouse
+
+
+def outdated_rows(lake: Lakehouse) -> DataFrame:
+    """Per entity and load, the stored rows and those whose time zone or source id the present inputs do not give.
+
+    This is plain SQL with the three functions that a silver load leaves in its session. Both sides of each join
+    are first reduced to their distinct values, so a site with very many rows is no hot key.
+    """
+    bronze = bronze_table(lake).name
+
+    def grouped(entity: str, columns: str) -> str:
+        return f"(SELECT processed, {columns}, count(*) AS copies FROM {silver_table(lake, entity).name} GROUP BY ALL)"
+
+    def unlisted(entity: str, lists: str) -> str:
+        listed = f"(SELECT DISTINCT listed FROM ({lists}) LATERAL VIEW explode(ids) AS listed)"
+        return f"""
+            SELECT '{entity}', processed, copies, listed IS NULL
+            FROM {grouped(entity, f"source_{entity}_id")} LEFT JOIN {listed} ON source_{entity}_id = listed"""
+
+    # The longest list of a UUID's EVSE ids holds all its shorter ones.
+    most_points = f"SELECT uuid, max(coalesce(numberofpoints, 1)) AS points FROM {bronze} GROUP BY uuid"
+    evse_lists = f"SELECT create_source_evse_ids(uuid, points) AS ids FROM ({most_points})"
+    connector_lists = f"SELECT create_source_connector_ids(uuid, {POSITION}) AS ids FROM {bronze}"
+    return lake.spark.sql(
+        f"""
+        WITH checked (entity, processed, copies, fails) AS (
+            SELECT 'location', processed, copies, timezone IS DISTINCT FROM get_timezone(latitude, longitude)
+            FROM {grouped("location", "latitude, longitude, timezone")}
+            UNION ALL {unlisted("evse", evse_lists)}
+            UNION ALL {unlisted("connector", connector_lists)}
+        )
+        SELECT entity, processed, sum(copies) AS checked_rows, sum(IF(fails, copies, 0)) AS failing_rows
+        FROM checked GROUP BY entity, processed
+        """
+    )
+
+
+def silver_sql_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the silver job, then count by SQL the rows of each load whose time zone or source id is outdated.
+
+    Rows of this load never are, so the counts show what older loads have left behind.
+    """
+    data = Dataset(spark, data_dir)
+    lake = lakehouse_from(data, "bronze", *ENTITIES)
+    SilverLoad(lake, AS_OF, data.polygons).run()
+    return outdated_rows(lake)
 
 
 def sql_id_functions(spark: SparkSession, data_dir: str) -> DataFrame:
