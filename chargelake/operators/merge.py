@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from chargelake.errors import DuplicateKeyError
 from chargelake.operators.hot_keys import HotKeys
 from chargelake.operators.joins import join_null_safe
+from chargelake.operators.numbering import number_rows
 from chargelake.operators.parallel import in_parallel
 from chargelake.operators.staging import Measured, measure
 from chargelake.settings import HOT_KEY_ROWS
@@ -125,7 +126,7 @@ def _further_copies(repeated: DataFrame, loaded: DataFrame, key: str) -> DataFra
 def reconcile(
     stored: DataFrame,
     loaded: DataFrame,
-    key: str,
+    keys: Sequence[str],
     keep: Sequence[str] = (),
     compare: Sequence[str] = (),
 ) -> DataFrame:
@@ -134,11 +135,11 @@ def reconcile(
     The action is 'inserted', 'updated', 'kept' (not loaded) or, where all `compare` columns are
     equal, 'unchanged'; such a row stays as stored. The `keep` columns are never overwritten.
     """
-    values = [name for name in stored.columns if name != key]
+    values = [name for name in stored.columns if name not in keys]
     sides = join_null_safe(
-        stored.select(key, F.struct(*values).alias("_stored")),
-        loaded.select(key, F.struct(*values).alias("_loaded")),
-        [key],
+        stored.select(*keys, F.struct(*values).alias("_stored")),
+        loaded.select(*keys, F.struct(*values).alias("_loaded")),
+        keys,
         "full",
     )
     unchanged = " AND ".join(f"_stored.{name} <=> _loaded.{name}" for name in compare) or "false"
@@ -149,4 +150,12 @@ def reconcile(
         taken = "action = 'inserted'" if name in keep else "action IN ('inserted', 'updated')"
         return f"IF({taken}, _loaded.{name}, _stored.{name}) AS {name}"
 
-    return sides.selectExpr("*", action).selectExpr(key, *map(merged, values), "action")
+    return sides.selectExpr("*", action).selectExpr(*keys, *map(merged, values), "action")
+
+
+def number_inserted(reconciled: DataFrame, name: str, order: Sequence[str], after: int) -> DataFrame:
+    """Give the inserted rows consecutive ids in that order, above `after` and above the ids of all other rows."""
+    is_new = "action = 'inserted'"
+    rows = measure(reconciled, highest=F.greatest(F.max(name), F.lit(after)), new=F.expr(f"count_if({is_new})"))
+    numbered = number_rows(rows.part(is_new, rows.metrics["new"]), order, name, start=rows.metrics["highest"] + 1)
+    return rows.rows.where(f"NOT {is_new}").unionByName(numbered)

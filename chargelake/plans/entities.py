@@ -94,18 +94,24 @@ def numbered_bronze(bronze: DataFrame, entities: Sequence[str]) -> DataFrame:
     return with_ids(bronze.withColumn("created", iso_instant("created_timestamp")), needed).select(*ROW_KEY, *needed)
 
 
-def with_points(numbered: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per charge point, with its `point_no`, `evse_id` and `source_evse_id`.
+def each_point(rows: DataFrame, task_key: str, keep_empty: bool = False) -> DataFrame:
+    """One row per charge point, with its `point_no` and `source_evse_id`.
 
-    Tasks get equal runs of EVSE ids rather than equal numbers of rows, so a site with very many points is shared out.
+    A row's `points` are first cut into runs, each named by its first point in `run`. The runs are dealt out by
+    the SQL of `task_key`, so a site with very many points is shared among tasks.
     """
     explode = "explode_outer" if keep_empty else "explode"
-    counted = numbered.withColumn("points", point_count("numberofpoints"))
+    counted = rows.withColumn("points", point_count("numberofpoints"))
     runs = counted.selectExpr("*", f"{explode}(IF(points > 0, sequence(1L, points, {_POINTS_PER_RUN}), NULL)) AS run")
-    dealt = dealt_out(runs, F.expr(f"coalesce((last_evse_id - points + run) DIV {_POINTS_PER_RUN}, id)"))
+    dealt = dealt_out(runs, F.expr(task_key))
     points = dealt.selectExpr("*", f"{explode}(sequence(run, least(points, run + {_POINTS_PER_RUN - 1}))) AS point_no")
-    ids = {"evse_id": F.expr("last_evse_id - points + point_no"), "source_evse_id": source_id("uuid", "point_no")}
-    return points.withColumns(ids)
+    return points.withColumn("source_evse_id", source_id("uuid", "point_no"))
+
+
+def with_points(numbered: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Each charge point of numbered rows, with its `evse_id`. Tasks get equal runs of ids rather than of rows."""
+    points = each_point(numbered, f"coalesce((last_evse_id - points + run) DIV {_POINTS_PER_RUN}, id)", keep_empty)
+    return points.withColumn("evse_id", F.expr("last_evse_id - points + point_no"))
 
 
 def first_connections(bronze: DataFrame) -> DataFrame:
@@ -113,26 +119,26 @@ def first_connections(bronze: DataFrame) -> DataFrame:
     return first_per_key(bronze.where(point_count("numberofpoints") > 0), ["connections_id"], ROW_KEY)
 
 
-def location_rows(numbered: DataFrame, zones: ZoneIndex, run_time: datetime) -> DataFrame:
-    """One location per numbered bronze row."""
+def location_rows(numbered: DataFrame, zones: ZoneIndex | None, run_time: datetime) -> DataFrame:
+    """One location per numbered bronze row. Without zones its time zone is null."""
     values = {
         "location_id": "location_id",
         "location_type": F.lit("PUBLIC"),
         "address": F.concat("addressinfo_addressline1", F.lit(" "), "addressinfo_addressline2"),
-        "timezone": "timezone",
+        "timezone": "timezone" if zones else F.lit(None),
         "status": location_status("statustype_title"),
         "operator": "operatorinfo_title",
         "owning_company": "operatorinfo_title",
         "commissioned": leading_date("dateplanned"),
     }
-    zoned = zones.with_timezone(numbered, *COORDINATES.values())
-    return conform(zoned, schemas.LOCATION, LOCATION_FIELDS | values | _load_stamps(run_time))
+    zoned = zones.with_timezone(numbered, *COORDINATES.values()) if zones else numbered
+    return conform(zoned, schemas.LOCATION, LOCATION_FIELDS | values | load_stamps(run_time))
 
 
 def evse_rows(numbered: DataFrame, run_time: datetime) -> DataFrame:
     """One EVSE per numbered bronze row and charge point."""
     ids = {name: name for name in ("evse_id", "location_id", "source_evse_id")}
-    return conform(with_points(numbered), schemas.EVSE, ids | COORDINATES | _load_stamps(run_time))
+    return conform(with_points(numbered), schemas.EVSE, ids | COORDINATES | load_stamps(run_time))
 
 
 def connector_rows(connections: DataFrame, run_time: datetime) -> DataFrame:
@@ -141,7 +147,7 @@ def connector_rows(connections: DataFrame, run_time: datetime) -> DataFrame:
         "evse_id": F.expr("last_evse_id + 1") - point_count("numberofpoints"),
         "source_connector_id": source_id("uuid", POSITION),
     }
-    return conform(connections, schemas.CONNECTOR, CONNECTOR_FIELDS | ids | _load_stamps(run_time))
+    return conform(connections, schemas.CONNECTOR, CONNECTOR_FIELDS | ids | load_stamps(run_time))
 
 
 def unfit_ratings(connections: DataFrame) -> DataFrame:
@@ -152,7 +158,8 @@ def unfit_ratings(connections: DataFrame) -> DataFrame:
     return cells.where("value IS NOT NULL")
 
 
-def _load_stamps(run_time: datetime) -> dict[str, Column | str]:
+def load_stamps(run_time: datetime) -> dict[str, Column | str]:
+    """The source and the load times of a silver row, for rows that have a column `created`."""
     now = instant(run_time)
     return {"source": F.lit(SOURCE_NAME), "created": "created", "modified": now, "processed": now}
 

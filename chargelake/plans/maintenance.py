@@ -17,6 +17,9 @@ from chargelake.sources.dataset import AS_OF, Dataset
 from chargelake.sources.lakehouse import Lakehouse
 from chargelake.sources.tables import Draft, Table
 
+# What the load id of a compaction starts with.
+COMPACTION = "compaction_"
+
 
 def _drafts(lake: Lakehouse, contents: Mapping[str, DataFrame], load_id: str) -> dict[str, Draft]:
     """Write the entities' new contents side by side, except where a stopped run has published them already."""
@@ -64,7 +67,7 @@ def compact(lake: Lakehouse, run_time: datetime) -> None:
     Raises:
         IntegrityError: if a connector row would be lost. No table is changed then.
     """
-    load_id, network = f"compaction_{load_id_of(run_time)}", stored_network(lake)
+    load_id, network = COMPACTION + load_id_of(run_time), stored_network(lake)
 
     def merged_away(entity: str, rows: DataFrame, same: list[str]) -> Measured:
         table, key = survivor_table(lake, entity), f"{entity}_id"

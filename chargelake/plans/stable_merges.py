@@ -9,10 +9,9 @@ from pyspark.sql.types import StructType
 from chargelake import schemas
 from chargelake.functions.charging import location_status
 from chargelake.functions.times import instant, load_id_of
-from chargelake.operators.merge import conform, reconcile
-from chargelake.operators.numbering import number_rows
+from chargelake.operators.merge import conform, number_inserted, reconcile
 from chargelake.operators.reduce import first_per_key, last_per_key
-from chargelake.operators.staging import measure, stage
+from chargelake.operators.staging import stage
 from chargelake.plans.entities import CONNECTOR_FIELDS, LOCATION_FIELDS, ROW_KEY, first_connections
 from chargelake.plans.silver import lakehouse_from, silver_table
 from chargelake.sources.dataset import AS_OF, Dataset
@@ -62,12 +61,8 @@ def merge_sites(lake: Lakehouse, bronze: DataFrame, run_time: datetime, ids_take
     loaded = conform(first_per_key(listed, ["uuid"], ROW_KEY), SITE, copied | derived)
 
     ids_taken = max(ids_taken, silver_table(lake, "location").read().agg(F.max("location_id")).first()[0] or 0)
-    merged = reconcile(_stored_sites(lake), loaded, "source_location_id", keep=["location_id", "created"])
-    is_new, highest = "action = 'inserted'", F.greatest(F.max("location_id"), F.lit(ids_taken))
-    merged = measure(merged, highest=highest, new_sites=F.expr(f"count_if({is_new})"))
-    new_sites = merged.part(is_new, merged.metrics["new_sites"])
-    numbered = number_rows(new_sites, ["source_location_id"], "location_id", start=merged.metrics["highest"] + 1)
-    result = merged.rows.where(f"NOT {is_new}").unionByName(numbered)
+    merged = reconcile(_stored_sites(lake), loaded, ["source_location_id"], keep=["location_id", "created"])
+    result = number_inserted(merged, "location_id", ["source_location_id"], after=ids_taken)
     table.replace(result.drop("action"), load_id)
     return result
 
@@ -86,7 +81,7 @@ def merge_connectors(lake: Lakehouse, bronze: DataFrame, run_time: datetime) ->
     connections = first_connections(bronze.select(*ROW_KEY, "numberofpoints", *CONNECTOR_FIELDS.values()))
     loaded = conform(connections, CURRENT_CONNECTOR, CONNECTOR_FIELDS | _times(run_time))
     compared = [name for name in CONNECTOR_FIELDS if name != "connector_id"]
-    result = stage(reconcile(_stored_connectors(lake), loaded, "connector_id", keep=["created"], compare=compared))
+    result = stage(reconcile(_stored_connectors(lake), loaded, ["connector_id"], keep=["created"], compare=compared))
     table.replace(result.drop("action"), load_id_of(run_time))
     return result
 
