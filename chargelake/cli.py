@@ -13,7 +13,7 @@ from chargelake import schemas
 from chargelake.catalogue import named_queries
 from chargelake.functions.charging import DEFAULT_COUNTRY
 from chargelake.operators.zones import ZoneIndex
-from chargelake.plans import bronze, gold, landing, maintenance, runs, silver, stable_merges
+from chargelake.plans import bronze, gold, hierarchy, landing, maintenance, recovery, runs, silver, stable_merges
 from chargelake.quality.bronze_checks import validate
 from chargelake.session import build_session
 from chargelake.sources.files import Folder
@@ -75,6 +75,12 @@ def _bronze(options: Options) -> None:
     bronze.load_bronze(lake, _tree(lake, options), options.run_time, options.open_schema)
 
 
+def _replay(options: Options) -> None:
+    """Move the documents that were set aside for values of the wrong type from the quarantine into bronze."""
+    lake = _lake(options)
+    recovery.replay_quarantine(lake, options.run_time, _tree(lake, options).path)
+
+
 def _validate(options: Options) -> None:
     """Split the bronze table into valid and invalid rows, and log the failures per rule."""
     lake = _lake(options)
@@ -94,6 +100,13 @@ def _merge_stable(options: Options) -> None:
     stable_merges.merge_connectors(lake, rows, options.run_time)
 
 
+def _sync(options: Options) -> None:
+    """Merge the bronze table into the silver tables so that sites and charge points keep their ids."""
+    lake = _lake(options)
+    zones = ZoneIndex.build(_polygons(options)) if options.polygons else None
+    hierarchy.sync_hierarchy(lake, bronze.bronze_table(lake).read(), options.run_time, zones)
+
+
 def _gold(options: Options) -> None:
     """Publish the gold views and show their sizes."""
     gold.GoldViews(_lake(options), options.country, options.through_evse).publish().sizes().show(truncate=False)
@@ -104,6 +117,11 @@ def _show(options: Options) -> None:
     _deliver(gold.GoldViews.as_published(_lake(options)).read(options.view), options)
 
 
+def _report(options: Options) -> None:
+    """Read all gold views as they were last published, as one table."""
+    _deliver(gold.GoldViews.as_published(_lake(options)).report(), options)
+
+
 def _close_missing(options: Options) -> None:
     """Decommission the sites that the bronze table no longer lists."""
     lake = _lake(options)
@@ -143,7 +161,7 @@ def _deliver(result: DataFrame, options: Options) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(truncate=False)
+        result.show(options.rows, truncate=False)
 
 
 def _list(_: Options) -> None:
@@ -183,25 +201,30 @@ _ARGUMENTS = {
     "name": {"help": "the query's name"},
     "--data": {"required": True, "help": "a lakehouse's root, or a folder with one <table>.parquet per input table"},
     "--output": {"help": "a new folder for the result; without it the first rows are shown"},
+    "--rows": {"type": int, "default": 1000, "help": "the most rows to show; --output always gets all"},
 }
 
 _LAKE = ("--root", "--prefix", "--alias")
 _LOAD = (*_LAKE, "--run-time")
+_RESULT = ("--output", "--rows")
 _COMMANDS = {
     "run": (_run, *_LOAD, "--responses", "--polygons", "--country", "--open-schema"),
     "refresh": (_refresh, *_LOAD, "--tree", "--polygons", "--country", "--open-schema"),
     "land": (_land, *_LAKE, "--responses"),
     "bronze": (_bronze, *_LOAD, "--tree", "--open-schema"),
+    "replay": (_replay, *_LOAD, "--tree"),
     "validate": (_validate, *_LAKE),
     "silver": (_silver, *_LOAD, "--polygons"),
     "merge-stable": (_merge_stable, *_LOAD),
+    "sync": (_sync, *_LOAD, "--polygons"),
     "gold": (_gold, *_LAKE, "--country", "--through-evse"),
-    "show": (_show, "view", *_LAKE, "--output"),
+    "show": (_show, "view", *_LAKE, *_RESULT),
+    "report": (_report, *_LAKE, *_RESULT),
     "close-missing": (_close_missing, *_LOAD),
     "compact": (_compact, *_LOAD),
     "superseded": (_superseded, *_LAKE),
     "stream": (_stream, "job", *_LAKE, "--inbox", "--every", "--polygons"),
-    "query": (_query, "name", "--data", "--output"),
+    "query": (_query, "name", "--data", *_RESULT),
     "list": (_list,),
 }
 

@@ -1,6 +1,7 @@
 """The command line, run inside the tests' Spark session."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from chargelake.plans.runs import run_summary
 from chargelake.plans.silver import silver_table
 from chargelake.plans.stable_merges import current_connector_table, site_table
 from chargelake.reports.overview import site_summary
+from chargelake.sources.lakehouse import Lakehouse
 from chargelake.streaming.bronze_ingest import BronzeIngest
 from tests.support.compare import assert_rows
 from tests.support.rows import NEXT_RUN_TIME, RUN_TIME, response, write_tables, write_tree
@@ -72,6 +74,20 @@ def test_a_new_catalog_shows_a_view_for_the_country_that_was_published(spark, la
     assert_rows(spark.read.parquet(output), [(2, None, 0)])
 
 
+def test_a_recovered_site_reaches_a_report_that_changes_no_view(spark, lake, command, tmp_path):
+    # Made up for the test: a site whose number of points is of the wrong type.
+    site = {"ID": 1, "UUID": "u", "NumberOfPoints": "two", "Connections": [{"ID": 5}]}
+    tree = write_tree(spark, tmp_path / "in", {"1.json": [site | {"AddressInfo": {"Country": {"ISOCode": "CA"}}}]})
+    for step in (["bronze", "--tree", tree.path], ["replay", "--tree", tree.path], ["sync"]):
+        command(*step)
+    command("gold", "--country", "CA", "--through-evse")
+    with patch.object(Lakehouse, "publish_view", side_effect=AssertionError):
+        command("report", "--output", str(tmp_path / "report"))
+    filled = ("gold_count_by_state", "gold_count_by_power_details", "gold_count_by_power", "gold_kpis")
+    report = spark.read.parquet(str(tmp_path / "report"))
+    assert_rows(report.select("view_name", "total"), [(name, 1) for name in filled])
+
+
 def test_layers_and_views_can_take_other_catalog_names(spark, lake, command):
     command("gold", "--alias", "gold", "curated", "--alias", "gold_kpis", "us_kpis")
     assert_rows(spark.table(f"{lake.prefix}curated.us_kpis"), [(0, None, 0)])
