@@ -26,13 +26,18 @@ _ENDS["tr"] = ("td", "th", "tr")
 
 # Elements, and words in a class, id or role, by which markup declares the furniture around an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
-    cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies share sharing sidebar social sponsor sponsored subscribe""".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies footer header
+    masthead menu modal nav navbar navigation newsletter notice pagination popup related replies share sharing sidebar
+    social subscribe""".split()
 )
+_FURNITURE_ROLES = frozenset("alert alertdialog dialog search".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
+# A class that starts with one of these, such as `has-sidebar`, tells what an element has and not what it is.
+_QUALIFIERS = frozenset("category has no tag with without".split())
+
 # Deeper elements are read as parts of the one at this depth, as browsers do. Their text stays.
 _MAX_DEPTH = 128
 
@@ -44,15 +49,20 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
+    """A block element. Its `role` is its tag, unless it declares itself an article or the main part."""
+
     tag: str
     label: str
     parent: "Element | None"
+    role: str = ""
     is_furniture: bool = False
+    in_article: bool = False
     children: list["Element"] = field(default_factory=list)
     shape: Shape = ()
     place: int = 0
@@ -146,6 +156,13 @@ def _number(element: Element, place: int) -> int:
     return free
 
 
+def _declared_words(named: dict[str, str]) -> set[str]:
+    """The words by which an element's class, id and role say what it is, however they are joined."""
+    names = (name for key in ("class", "id", "role") if key in named for name in named[key].split())
+    spelled = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
+    return {word for words in spelled for word in words if words[0] not in _QUALIFIERS}
+
+
 class _Reader:
     """Builds the tree. Of inline elements, only links and silent ones are remembered while they are open."""
 
@@ -183,7 +200,9 @@ class _Reader:
                 self._enter(tag, named, is_hidden)
         elif tag == "br":
             self.texts.append(" ")
-        elif (tag in _SILENT or is_hidden and tag not in ("html", "body")) and not is_empty:
+        elif is_empty or tag in ("html", "body"):
+            return
+        elif tag in _SILENT or is_hidden or named and _ADVERT_WORDS & _declared_words(named):
             self.silent.append(tag)
         elif tag == "a":
             self.in_link = "href" in named
@@ -203,15 +222,17 @@ class _Reader:
 
     def _enter(self, tag: str, named: dict[str, str], is_hidden: bool) -> None:
         names = " ".join(named[name] for name in ("class", "id", "role") if name in named).lower() if named else ""
-        words = set(re.findall("[a-z]+", names)) if names else set()
-        hints = _FURNITURE_TAGS & {tag} | _FURNITURE_WORDS & words
+        words, parent = _declared_words(named) if names else set(), self.element
+        role = named["role"] if named.get("role") in ("article", "main") and tag != "article" else tag
+        hints = _FURNITURE_TAGS & {tag} | _FURNITURE_WORDS & words | _FURNITURE_ROLES & {named.get("role")}
         # An article's own header holds its headline, and an article inside another is a comment on it.
-        if "header" in hints and (_ARTICLE_WORDS & words or {"article", "main"} & set(self.open_blocks)):
+        if "header" in hints and (_ARTICLE_WORDS & words or parent.in_article):
             hints -= {"header"}
-        is_furniture = bool(hints) or tag == "article" and tag in self.open_blocks
+        is_furniture = bool(hints) or is_hidden or tag == "article" and tag in self.open_blocks
+        in_article = parent.in_article or role in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(names.split())
         label = f"{tag}.{re.sub('[0-9]+', '', names.split()[0])}" if names.strip() else tag
-        self.element = Element(tag, label, self.element, is_furniture or is_hidden)
-        self.element.parent.children.append(self.element)
+        self.element = Element(tag, label, parent, role, is_furniture, in_article)
+        parent.children.append(self.element)
         self.open_blocks.append(tag)
 
     def _leave(self) -> str:

@@ -135,8 +135,8 @@ def _varying(blocks: list[Block], slots: Sequence[int], template_slots: set, tem
     return [block for block, recurs, scope in scopes if not recurs or scope is not None and balance[scope] < 0]
 
 
-def _enclosing(element: Element, *tags: str) -> Element | None:
-    while element and element.tag not in tags:
+def _enclosing(element: Element, role: str) -> Element | None:
+    while element and element.role != role:
         element = element.parent
     return element
 
@@ -151,17 +151,17 @@ def _text_sizes(blocks: Sequence[Block]) -> Counter:
 
 
 def _without_furniture(blocks: list[Block]) -> list[Block]:
-    """What holds a `main` element, or a headline and most of the text, is the page's frame, whatever it is called."""
+    """What holds the main part, or a headline and most of the text, is the page's frame, whatever it is called."""
     sizes, half = _text_sizes(blocks), sum(len(block.text) for block in blocks) / 2
     furniture = {element for element in sizes if element.is_furniture}
-    for landmark in (element for element in sizes if element.tag in ("h1", "main")):
-        furniture -= {element for element in landmark.lineage() if landmark.tag == "main" or sizes[element] > half}
+    for landmark in (element for element in sizes if element.role in ("h1", "main")):
+        furniture -= {element for element in landmark.lineage() if landmark.role == "main" or sizes[element] > half}
     return [block for block in blocks if furniture.isdisjoint(block.element.lineage())]
 
 
 def _article(blocks: list[Block]) -> list[Block]:
     """The blocks of the element that holds the article. Unless it is a declared one, bare links are menus."""
-    headlines = [block for block in blocks if block.element.tag == "h1"]
+    headlines = _headlines(blocks)
     declared = {_enclosing(block.element, "article") for block in headlines} - {None}
     if declared:
         return [block for block in blocks if _enclosing(block.element, "article") in declared]
@@ -170,7 +170,7 @@ def _article(blocks: list[Block]) -> list[Block]:
     sizes, half = _text_sizes(body), sum(len(block.text) for block in body) / 2
     containers = [element for element, size in sizes.items() if size > half and _stands_alone(element)]
     around_headline = {element for block in headlines[:1] for element in block.element.lineage()}
-    fitting = [element for element in containers if element.tag in ("article", "main") or element in around_headline]
+    fitting = [element for element in containers if element.role in ("article", "main") or element in around_headline]
     region = min(fitting, key=sizes.get, default=None)
 
     def belongs(block: Block) -> bool:
@@ -180,6 +180,16 @@ def _article(blocks: list[Block]) -> list[Block]:
     return [block for block in blocks if block in headlines[:1] or belongs(block)]
 
 
+def _headlines(blocks: list[Block]) -> list[Block]:
+    """The top headings. A bare link outside any article is the site's name, provided the text has another heading."""
+    found = [block for block in blocks if block.element.tag == "h1"]
+    own = [block for block in found if not block.is_link or _enclosing(block.element, "article")]
+    opening = next((block.element.tag for block in blocks if _enclosing(block.element, "article")), None)
+    return own if own or opening == "h2" else found
+
+
 def _stands_alone(element: Element) -> bool:
-    """One of several like sections is no whole article."""
-    return element.parent is None or sum(other.label == element.label for other in element.parent.children) == 1
+    """One of several like sections is no whole article, but one cell of a layout table may be."""
+    if element.parent is None or element.tag == "td":
+        return True
+    return sum(other.label == element.label for other in element.parent.children) == 1

@@ -61,6 +61,29 @@ def test_single_pages_with_declared_furniture_and_broken_markup(spark):
     assert_rows(found, [(text, len(text)) for _, text in cases])
 
 
+def test_common_layouts_give_the_same_article(spark):
+    body = f"<p>{prose(1, 20)}</p><p>{prose(2, 20)}</p>"
+    story, lesser = f"<h1>Head</h1>{body}", f"<h2>Head</h2>{body}"
+    logo, remarks = '<div><h1><a href="/">Site</a></h1></div>', f"<p>{prose(3, 99)}</p>"
+    layouts = [
+        f'<div class="mainContent">{story}<div class="userComments">{remarks}</div><div id="adSlot">Buy</div></div>',
+        f'<article>{story}<ins class="ad">Buy</ins><a class="sponsored" href=x>Buy</a></article>',
+        f'<article class="category-social has-comments">{story}</article><div class="comments">{remarks}</div>',
+        f'<div class="no-sidebar"><article>{lesser}</article></div>',
+        f"{logo}<article>{lesser}</article>",
+        f'{logo}<div class="a">{story}</div><div>Legal</div>',
+        f'<div><h1><a href="/here">Head</a></h1>{body}</div>',
+        f'<div class="post"><header><h1>Head</h1></header>{body}</div>',
+        f'<div class="single-post"><header>Site</header>{story}</div>',
+        f'<div>Welcome</div><div role="main">{lesser}</div><div>Legal</div>',
+        f"<table><tr><td><a href=/>Home</a><td>{story}<td>Side text</table>",
+        f'<article>{story}<div role="alert">Offline</div><div role="search">Find</div></article>',
+    ]
+    pages = frame(spark, PAGE, [(number, None, layout) for number, layout in enumerate(layouts)])
+    expected = [(number, f"Head\n\n{prose(1, 20)}\n\n{prose(2, 20)}") for number in range(len(layouts))]
+    assert_rows(extract_main_text(pages).select("page_id", "text"), expected)
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(frame(spark, PAGE, [])).count() == 0
 
