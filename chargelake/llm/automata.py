@@ -41,16 +41,18 @@ class _State:
     counts: Counter = field(default_factory=Counter)
     successors: dict = field(default_factory=dict)
 
-    def probabilities(self) -> dict[str, float]:
-        """A sole, frequent character is literal. Other states allow whole classes, and rarely any letter or digit."""
-        shares, visits = {}, self.counts.total()
-        if len(self.counts) == 1 and visits >= _LITERAL_VISITS:
-            return dict.fromkeys(self.counts, 1.0)
-        for members in {_CLASS_OF[character] for character in self.counts}:
+    @property
+    def is_literal(self) -> bool:
+        return len(self.counts) == 1 and self.counts.total() >= _LITERAL_VISITS
+
+    def probabilities(self, rare: Iterable[str]) -> dict[str, float]:
+        """A literal state allows its character and any other whole classes. The `rare` characters share one visit."""
+        shares, visits = dict(self.counts), self.counts.total()
+        for members in () if self.is_literal else {_CLASS_OF[character] for character in self.counts}:
             in_class = sum(self.counts[character] for character in members)
             for character in members:
                 shares[character] = in_class * (self.counts[character] + 1) / (in_class + len(members))
-        unseen = [character for character in _CLASS_OF if character.isalnum() and character not in shares]
+        unseen = [character for character in rare if character not in shares]
         shares |= {character: 1 / len(unseen) for character in unseen}
         return {character: share / (visits + bool(unseen)) for character, share in shares.items()}
 
@@ -74,10 +76,14 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.01) -> Auto
             parent.successors[members] = target
             _fold(target, branch)
 
+    # Past the fixed prefix, a sample shows too few paths to rule out any letter, digit or sign of the format.
+    prefix = _fixed_prefix(kept[0])
+    alphabet = [one for one in _CLASS_OF if one.isalnum() or any(one in state.counts for state in kept)]
+
     def steps(state: _State) -> dict[str, tuple[float, int]]:
         return {
             character: (math.log2(share), kept.index(state.after(character)))
-            for character, share in state.probabilities().items()
+            for character, share in state.probabilities(() if state in prefix else alphabet).items()
         }
 
     return Automaton([steps(state) for state in kept])
@@ -107,6 +113,15 @@ def _prefix_tree(examples: Iterable[str]) -> _State:
     return root
 
 
+def _fixed_prefix(start: _State) -> list[_State]:
+    """The chain of literal states with which every example begins."""
+    chain, state = [], start
+    while state.is_literal and state not in chain:
+        chain.append(state)
+        state = state.after(*state.counts)
+    return chain
+
+
 def _difference(one: _State, other: _State) -> float:
     """The largest gap between the states' frequencies of any character or class."""
     gaps = Counter()

@@ -1,13 +1,15 @@
 """Secrets by rule and by learnt format. All credentials are made up for the tests."""
 
+import base64
 import hashlib
+import json
 import math
 import random
 import re
 import string
 
 from chargelake.llm import queries
-from chargelake.llm.automata import infer_automaton
+from chargelake.llm.automata import class_chain, infer_automaton
 from chargelake.llm.secret_scan import SecretModel, scan_secrets
 from tests.llm.support import checked_records, documents, prose, with_clashes
 from tests.support.compare import assert_rows, records, table_rows
@@ -42,6 +44,22 @@ def test_state_merging_keeps_a_prefix_and_folds_a_random_body():
     assert automaton.log_probability(token("zx_", 30, 0)) == -math.inf
 
 
+def test_a_format_whose_parts_shift_is_recognised_in_held_out_tokens():
+    def web_token(seed: int) -> str:
+        draw = random.Random(seed)
+        claims = {"sub": draw.randrange(10 ** draw.randint(3, 10)), "name": token("", draw.randint(3, 12), seed)}
+        parts = (b'{"alg":"HS256","typ":"JWT"}', json.dumps(claims).encode(), draw.randbytes(32))
+        return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
+
+    automaton, background = infer_automaton(map(web_token, range(200))), class_chain({})
+
+    def is_recognised(value: str) -> bool:
+        return automaton.log_probability(value) - background.log_probability(value) >= 8
+
+    assert sum(is_recognised(web_token(seed)) for seed in range(200, 700)) >= 485
+    assert not any(is_recognised(token("eyJ", 120, seed)) for seed in range(500))
+
+
 def test_formats_are_learnt_from_the_corpus_and_from_labels_and_found_in_held_out_text(spark):
     teaching = [(seed, f"{prose(seed, 5)} api_key: {token('zq_', 30, seed)}") for seed in range(60)]
     labelled = frame(spark, "format string, value string", [("own", token("k9-", 22, seed)) for seed in range(60)])
