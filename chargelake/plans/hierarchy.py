@@ -7,7 +7,7 @@ So ids last from load to load, and every loaded connector leads through its EVSE
 import logging
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +27,18 @@ from chargelake.operators.zones import ZoneIndex
 from chargelake.plans import entities, maintenance
 from chargelake.plans.bronze import POSITION
 from chargelake.plans.entities import CONNECTOR_FIELDS, COORDINATES, ROW_KEY
-from chargelake.plans.silver import ENTITIES, lakehouse_from, silver_table, stored_network
+from chargelake.plans.silver import ENTITIES, SCHEMAS, lakehouse_from, silver_table, stored_network
 from chargelake.plans.stable_merges import rows_without_uuid_table
 from chargelake.sources.dataset import AS_OF, Dataset
 from chargelake.sources.lakehouse import Lakehouse
+from chargelake.sources.tables import Draft
 
 log = logging.getLogger(__name__)
 
 _SYNC = "sync_"
 
 _POINT = schemas.extended(schemas.EVSE, point_no=schemas.BIGINT)
+_POINT_KEY = ["location_id", "source_evse_id"]
 
 # What an updated row keeps: its id, its first-seen time, and the columns that the source does not fill.
 _KEPT_OF_LOCATION = ("location_id", "created", "operator_location_id", "location_sub_type", "decommissioned")
@@ -80,23 +82,25 @@ def sync_hierarchy(lake: Lakehouse, bronze: DataFrame, run_time: datetime, zones
         lambda: _highest_id(lake, "evse", [stored.evses, stored.connectors]),
         lambda: stage(_connections(loaded, sites)),
     )
-    locations = stage(_merged_locations(stored.locations, sites, zones, run_time, last_location_id))
+    drafts: dict[str, Draft] = {}
+
+    def written(entity: str, rows: DataFrame) -> DataFrame:
+        drafts[entity] = silver_table(lake, entity).draft(rows.select(SCHEMAS[entity].names), load_id)
+        return drafts[entity].read()
+
+    locations = written("location", _merged_locations(stored.locations, sites, zones, run_time, last_location_id))
     placed = sites.join(locations.selectExpr("source_location_id AS uuid", "location_id"), "uuid")
-    evses = stage(_merged_evses(stored.evses, placed, run_time, last_evse_id))
-    first_points = evses.where("point_no = 1").select("location_id", "evse_id").join(placed, "location_id")
-    connectors = _merged_connectors(stored.connectors, connections, first_points.select("uuid", "evse_id"), run_time)
-
-    tables = [silver_table(lake, entity) for entity in ENTITIES]
-    writes = (
-        partial(table.draft, rows.select(table.read().columns), load_id)
-        for table, rows in zip(tables, (locations, evses, connectors))
-    )
-    drafts = in_parallel(lake.spark, *writes)
-    require_own_sites(Network(*(draft.read() for draft in drafts)), connections)
-    for table, draft in zip(tables, drafts):
-        table.publish(draft)
+    merged_evses = _merged_evses(stored.evses, placed, run_time, last_evse_id)
+    evses = written("evse", merged_evses)
+    first_points = placed.select("uuid", "location_id", source_id("uuid", "1").alias("source_evse_id"))
+    first_points = first_points.join(evses, _POINT_KEY).select("uuid", "evse_id")
+    connectors = written("connector", _merged_connectors(stored.connectors, connections, first_points, run_time))
+
+    require_own_sites(Network(locations, evses, connectors), connections)
+    for entity, draft in drafts.items():
+        silver_table(lake, entity).publish(draft)
     log.info("load %s has merged locations, EVSEs and connectors", load_id)
-    return evses.select(*schemas.EVSE.names, "action")
+    return merged_evses.select(*schemas.EVSE.names, "action")
 
 
 def require_own_sites(network: Network, connections: DataFrame) -> None:
@@ -153,14 +157,14 @@ def _merged_evses(stored: DataFrame, sites: DataFrame, run_time: datetime, last_
     own = {name: name for name in ("location_id", "source_evse_id", "point_no")}
     loaded = conform(points, _POINT, own | COORDINATES | entities.load_stamps(run_time))
     unnumbered = stored.withColumn("point_no", F.lit(None).cast(schemas.BIGINT))
-    merged = reconcile(unnumbered, loaded, ["location_id", "source_evse_id"], keep=_KEPT_OF_EVSE)
+    merged = reconcile(unnumbered, loaded, _POINT_KEY, keep=_KEPT_OF_EVSE)
     return number_inserted(merged, "evse_id", ["location_id", "point_no"], after=last_id)
 
 
 def _merged_connectors(
     stored: DataFrame, connections: DataFrame, first_points: DataFrame, run_time: datetime
 ) -> DataFrame:
-    """A loaded connector, at its site's first point, replaces all stored rows of its id but for their first time."""
+    """A loaded connector, at its site's first point, replaces the stored rows of its id and keeps their `created`."""
     first_seen = stored.groupBy(F.col("connector_id").alias("connections_id")).agg(F.min("created").alias("first_seen"))
     placed = look_up(connections, first_points, ["uuid"]).join(first_seen, "connections_id", "left")
     own = {
