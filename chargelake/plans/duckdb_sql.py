@@ -157,7 +157,8 @@ def _gold(prefix: str, country: str = "US") -> dict[str, tuple[str, str]]:
         "gold_commissioned_over_time": (
             f"""SELECT timezone('UTC', date_trunc('month', commissioned)::TIMESTAMP) AS month,
                 count(*) AS charging_stations_count
-            FROM {prefix}_location WHERE country_code = '{country}' AND commissioned IS NOT NULL GROUP BY 1 ORDER BY 1""",
+            FROM {prefix}_location WHERE country_code = '{country}' AND commissioned IS NOT NULL
+            GROUP BY 1 ORDER BY 1""",
             "charging_stations_count",
         ),
         "gold_kpis": (
