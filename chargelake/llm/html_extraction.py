@@ -1,11 +1,11 @@
 """The main text of web pages, by a wrapper induced for each host.
 
 Every distinct page of a host is aligned with the host's exemplar tree, which puts each block of text
-into a slot. Spark counts the texts per slot over all these pages. Slots and texts that recur are the
+into a slot. Spark counts each slot's texts over the pages that fill it. Slots and texts that recur are the
 host's template; slots that vary are content. Adverts and reader comments vary too, so of the content
 only what markup does not declare as furniture, and what belongs with the headline, is kept.
 
-No task sees more of a host than one page and its wrapper.
+No task sees more of a host than one page, the exemplar and the template of that page's own slots.
 """
 
 import json
@@ -20,22 +20,23 @@ from chargelake.llm.batches import per_row
 from chargelake.llm.columns import carried, or_empty, unpack
 from chargelake.llm.dom import Block, Element, Shape, parse, slot_paths
 from chargelake.llm.url_filter import url_host
-from chargelake.operators.hot_keys import look_up
+from chargelake.operators.hot_keys import look_up, look_up_once
 from chargelake.operators.reduce import first_per_key
 from chargelake.operators.staging import measure, stage_table
 
-_OUTLINE_TYPE = "content bigint, shape string, labels int, blocks array<struct<place: int, text_hash: bigint>>"
+_OUTLINE_TYPE = """content bigint, shape string, shape_key bigint, labels int,
+    blocks array<struct<place: int, text_hash: bigint>>"""
 
-# A slot with fewer blocks per page of its host says too little. This also bounds a wrapper's size.
-_RAREST_SLOT = 0.05
+_SHAPE, _SLOT = ["host", "shape_key"], ["host", "slot"]
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = 3, constant_share: float = 0.9) -> DataFrame:
     """In place of `html`, give `text`, the page's article with blank lines between blocks, and its `n_chars`.
 
     A host needs `min_pages` distinct pages for a wrapper; with fewer, all slots count as varying. A slot is
-    template if `constant_share` of its texts recur on other pages. Inside a varying slot, a text is template
-    if that share of the pages have it there, and twice `min_pages` of them. Copies of a page count once.
+    judged by the pages that fill it, however small a part of the host they are. It is template if there are
+    `min_pages` of them and `constant_share` of its texts recur on other pages. Inside a varying slot, a text is
+    template if that share of those pages have it there, and twice `min_pages` of them. Copies of a page count once.
 
     Null or empty HTML gives an empty text. Broken markup is read as far as it goes, and pages of any length
     are read whole. Pages whose `url` is null or has no host share no wrapper. Every row gives one row, so
@@ -44,45 +45,59 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, constant_share: floa
     """
     html = F.make_valid_utf8(or_empty("html")).alias("html")
     located = pages.select(carried(pages.drop("html")), url_host().alias("host"), html)
-    wrapped = look_up(located, induce_wrappers(located, min_pages, constant_share), ["host"])
-    text = per_row(_main_text, "string", "html", "exemplar", "template_slots", "template_texts")
+    wrappers = measure(induce_wrappers(located, min_pages, constant_share))
+    shaped = located.withColumn("shape_key", per_row(_shape_key, "bigint", "html"))
+    wrapped = look_up_once(shaped, wrappers, _SHAPE, "left")
+    text = per_row(_main_text, "string", "html", "slots", "template_slots", "template_texts")
     extracted = wrapped.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))
     return unpack(extracted, "text", "n_chars")
 
 
 def induce_wrappers(pages: DataFrame, min_pages: int, constant_share: float) -> DataFrame:
-    """Per `host` of pages (`host`, `html`): its `exemplar` shape, `template_slots` and `template_texts`.
+    """Per `host` and `shape_key` of pages (`host`, `html`): its `slots`, `template_slots` and `template_texts`.
 
+    A row lists only the template of its own shape, so it does not grow with the host's other layouts.
     The exemplar is the shape with the most different labels; of several, the shortest, then the first.
     """
     outlines = pages.where("host != ''").select("host", per_row(_outline, _OUTLINE_TYPE, "html").alias("outline"))
-    outlines = outlines.select("host", "outline.*")
-    outlines = stage_table(first_per_key(outlines, ["host", "content"], ["shape", "blocks"]))
-    hosts = outlines.groupBy("host").agg(
+    outlines = stage_table(outlines.select("host", "outline.*"))
+    originals = stage_table(first_per_key(outlines, ["host", "content"], ["shape", "blocks"]))
+    hosts = originals.groupBy("host").agg(
         F.expr("min(struct(-labels, length(shape), shape)).shape AS exemplar"), F.count("*").alias("host_pages")
     )
-    hosts = measure(hosts.where(F.col("host_pages") >= min_pages))
 
-    aligned = look_up(outlines, hosts, ["host"], "inner")
-    aligned = aligned.withColumn("slots", per_row(_slots_of_outline, "array<bigint>", "shape", "exemplar"))
-    filled = aligned.selectExpr(
-        "host", "host_pages", "inline(transform(blocks, block -> struct(slots[block.place] AS slot, block.text_hash)))"
-    )
-    texts = filled.groupBy("host", "host_pages", "slot", "text_hash").agg(F.count("*").alias("pages"))
+    # A copy may have other furniture than its original, so the shapes of all pages are aligned.
+    shapes = outlines.select(*_SHAPE, "shape").distinct()
+    shapes = look_up(shapes, hosts.where(F.col("host_pages") >= min_pages), ["host"], "inner")
+    slots = per_row(_slots_of_outline, "array<bigint>", "shape", "exemplar")
+    shapes = measure(shapes.select(*_SHAPE, slots.alias("slots")))
 
-    uses, host_pages = F.col("pages"), F.col("host_pages")
-    is_constant = (uses >= constant_share * host_pages) & (uses >= 2 * min_pages)
-    recurs = F.sum(F.when(uses > 1, uses)) >= constant_share * F.sum(uses)
-    slots = texts.groupBy("host", "host_pages", "slot").agg(
-        (recurs & (F.sum(uses) >= F.greatest(_RAREST_SLOT * host_pages, F.lit(min_pages)))).alias("is_template"),
-        F.collect_list(F.when(is_constant, F.col("slot").bitwiseXOR(F.col("text_hash")))).alias("constants"),
-    )
-    templates = slots.where("is_template OR size(constants) > 0").groupBy("host")
-    templates = templates.agg(
+    templates = _templates(look_up(originals, shapes, _SHAPE, "inner"), min_pages, constant_share)
+    own_slots = shapes.rows.select(*_SHAPE, F.explode(F.array_distinct("slots")).alias("slot"))
+    wrappers = look_up(own_slots, templates, _SLOT, "inner").groupBy(*_SHAPE)
+    wrappers = wrappers.agg(
         F.expr("collect_list(slot) FILTER (WHERE is_template) AS template_slots"),
         F.flatten(F.collect_list("constants")).alias("template_texts"),
     )
-    return templates.join(hosts.for_join(), "host").drop("host_pages")
+    return wrappers.join(shapes.for_join(), _SHAPE)
+
+
+def _templates(aligned: DataFrame, min_pages: int, constant_share: float) -> DataFrame:
+    """Each `host` and `slot` that `is_template` as a whole or holds `constants`."""
+    in_slots = "transform(blocks, block -> struct(slots[block.place] AS slot, block.text_hash))"
+    filled = aligned.selectExpr("host", f"array_distinct({in_slots}) AS texts")
+    sizes = filled.select("host", F.explode(F.array_distinct("texts.slot")).alias("slot"))
+    sizes = sizes.groupBy(*_SLOT).agg(F.count("*").alias("slot_pages"))
+    texts = filled.select("host", F.inline("texts")).groupBy(*_SLOT, "text_hash").agg(F.count("*").alias("pages"))
+
+    uses, slot_pages = F.col("pages"), F.col("slot_pages")
+    is_constant = (uses >= constant_share * slot_pages) & (uses >= 2 * min_pages)
+    slots = look_up(texts, sizes.where(slot_pages >= min_pages), _SLOT, "inner").groupBy(*_SLOT)
+    slots = slots.agg(
+        (F.sum(F.when(uses > 1, uses)) >= constant_share * F.sum(uses)).alias("is_template"),
+        F.collect_list(F.when(is_constant, F.col("slot").bitwiseXOR(F.col("text_hash")))).alias("constants"),
+    )
+    return slots.where("is_template OR size(constants) > 0")
 
 
 def _hash(text: str) -> int:
@@ -95,26 +110,26 @@ def _outline(html: str) -> tuple:
     places = {(block.element.place, _hash(block.text)) for block in blocks}
     labels = {element.label for own in {block.element for block in blocks} for element in own.lineage()}
     content = _hash("\n".join(block.text for block in _without_furniture(blocks)))
-    return content, json.dumps(shape), len(labels), sorted(places)
+    written = json.dumps(shape)
+    return content, written, _hash(written), len(labels), sorted(places)
 
 
-def _as_shape(nested: list) -> Shape:
-    return nested[0], tuple(map(_as_shape, nested[1]))
+def _shape_key(html: str) -> int:
+    return _hash(json.dumps(parse(html)[0]))
 
 
-def _slots(shape: Shape, exemplar: str) -> list[int]:
-    return list(map(_hash, slot_paths(shape, _as_shape(json.loads(exemplar)))))
+def _as_shape(nested: list) -> Shape:
+    return nested[0], tuple(map(_as_shape, nested[1]))
 
 
 def _slots_of_outline(shape: str, exemplar: str) -> list[int]:
-    return _slots(_as_shape(json.loads(shape)), exemplar)
+    return list(map(_hash, slot_paths(_as_shape(json.loads(shape)), _as_shape(json.loads(exemplar)))))
 
 
-def _main_text(html: str, exemplar: str | None, template_slots: list | None, template_texts: list | None) -> str:
-    shape, blocks = parse(html)
-    blocks = _without_furniture(blocks)
-    if exemplar is not None:
-        blocks = _varying(blocks, _slots(shape, exemplar), set(template_slots), set(template_texts)) or blocks
+def _main_text(html: str, slots: list | None, template_slots: list | None, template_texts: list | None) -> str:
+    blocks = _without_furniture(parse(html)[1])
+    if slots is not None:
+        blocks = _varying(blocks, slots, set(template_slots), set(template_texts)) or blocks
     return "\n\n".join(block.text for block in _article(blocks))
 
 

@@ -40,6 +40,16 @@ def test_constant_and_rotating_nodes_are_template_and_copies_do_not_make_content
     assert_rows(extract_main_text(frame(any_session, PAGE, pages)).select("page_id", "text"), expected)
 
 
+def test_a_rare_layout_on_a_large_host_loses_its_template(any_session):
+    articles = [[prose(10 * number + at, 12) for at in range(1 + number % 4)] for number in range(12)]
+    cases = [(unmarked_page(number, text), "\n\n".join(text)) for number, text in enumerate(articles)]
+    cases.append((f"<nav>A menu that only this copy has</nav>{cases[0][0]}", cases[0][1]))
+    common = '<div class="top">The Example Shop</div><section><p>{}</p></section>'
+    cases += [(common.format(prose(seed, 20)), prose(seed, 20)) for seed in range(1000, 1300)]
+    pages = frame(any_session, PAGE, [(at, "http://a.example/", page) for at, (page, _) in enumerate(cases)])
+    assert_rows(extract_main_text(pages).select("page_id", "text"), [(at, text) for at, (_, text) in enumerate(cases)])
+
+
 def test_single_pages_with_declared_furniture_and_broken_markup(spark):
     furnished = f"""<html><head><title>T</title><script>"</p>"</script><style>p{{}}</style></head>
         <body class="has-sidebar">
