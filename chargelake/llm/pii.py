@@ -1,13 +1,14 @@
 """Personal data in texts: four fixed rules, and a semi-Markov conditional random field for the rest.
 
-Candidate segments lie near an anchor, such as a digit or a title, and hold no ordinary lower-case word
-or sign. Text without candidates can only be outside, so the model runs on the stretches around anchors.
+Candidate segments hold no ordinary lower-case word or sign. These can only be outside, so the
+stretches between them are decoded one by one, with the same result as decoding the whole text.
 """
 
 import re
 import string
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,23 +25,35 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-# The most tokens in an entity, and the characters on either side of an anchor that may belong to one.
+# The most tokens in an entity.
 MAX_ENTITY_TOKENS = 16
-_REACH = 64
 
 _TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\S")
+_GAP_AND_TOKEN = re.compile(rf"(\s*+)({_TOKEN.pattern})")
 
-# Digits or an at sign, a spelled-out dot, a capitalised word before another, or a title. Taking the first
-# character ahead of the alternatives lets the search skip quickly over all others.
-_AFTER_TITLE = "|".join(f"(?<={title}\\.)" for title in TITLES)
-_ANCHOR = re.compile(
-    rf"""[0-9@dA-ZÀ-Þ] (?: (?<=[0-9@]) [0-9]* | (?<=\bd) ot\b
-        | (?<=[A-ZÀ-Þ]) [a-zß-ÿ]++ (?:\.(?:{_AFTER_TITLE}))? \x20 (?=[A-ZÀ-Þ]) )""",
-    re.VERBOSE,
-)
+# Skips lower-case words that stand alone or before one closing sign, and takes all up to the next such word.
+_LOWER_CASE = "".join(letter for letter in map(chr, range(2**16)) if letter.islower() and letter.isalpha())
+_PLAIN_WORD = rf"[{_LOWER_CASE}]++[.,;:!?]?+(?:\s++|\Z)"
+_UNUSUAL_RUN = re.compile(rf"\s*+(?:{_PLAIN_WORD})*+((?:(?!{_PLAIN_WORD})\S++\s*+)*+)")
+
+# So many tokens before and after a spelled-out dot may belong to an address, however plain they look.
+_BEFORE_DOT, _AFTER_DOT = 6, 2
+_DOT = re.compile(r"[dD][oO][tT](?![^\W\d_])")
+
+# The features of a segment look at so many tokens before and after it.
+_CONTEXT_BEFORE, _CONTEXT_AFTER = 3, 2
+
+_NEXT_TOKENS = [re.compile(rf"(?:\s*+(?:{_TOKEN.pattern})){{0,{most}}}") for most in range(_BEFORE_DOT + 1)]
+
+# Stretches with at most this many characters between them are fitted as one example.
+_PASSAGE_GAP = 128
+
+# A decoder forgets what it has decoded once that has this many characters.
+_REMEMBERED_CHARACTERS = 2**20
 
 _SPELLED_SIGNS = ("at", "dot")
 _INNER_SIGNS = ".,/-_+@()[]'"
+_UP_TO_ORDINARY_SIGN = re.compile(rf"[\w+(][\w\s{re.escape(_INNER_SIGNS)}]*+")
 _WORD_CLASSES = {
     word: symbol
     for symbol, members in {"G": GIVEN_NAMES, "M": MONTHS, "S": STREET_TYPES, "T": TITLES}.items()
@@ -72,16 +85,54 @@ def scan_pii(docs: DataFrame, model: SegmentModel) -> DataFrame:
     is scanned by itself, so null ids and repeated rows need no care. Spans with the same start come in the
     order of the kinds above. Other columns pass through unless a result has their name. No rows give no rows.
     """
-    return with_findings(docs, partial(_find, model), lambda kind, _: f"[{kind.upper()}]")
-
-
-def _find(model: SegmentModel, text: str) -> tuple[list[Span], list[Span]]:
-    by_model = [
-        (kind, tokens[first].start(), tokens[end - 1].end())
-        for tokens in _stretches(text)
-        for kind, first, end in model.decode(_lattice(tokens))
-    ]
-    return list(_rule_spans(text)), by_model
+    return with_findings(docs, partial(_find, _Decoder(model)), lambda kind, _: f"[{kind.upper()}]")
+
+
+class _Decoder:
+    """Decodes texts by stretches. Those that differ only in words which no feature names are decoded once."""
+
+    def __init__(self, model: SegmentModel):
+        self.model = model
+        self.named = {word for name in (*model.features, *_SPELLED_SIGNS) for word in name.split()}
+        unknown = next("x" * length for length in count(2) if "x" * length not in self.named)
+        self.stand_ins = {_shape(word): word for word in (unknown, unknown.upper(), unknown.title())}
+        self.decoded: dict[tuple[str, int, int], list[Entity]] = {}
+        self.remembered = 0
+
+    def spans(self, text: str) -> Iterator[Span]:
+        for opening, start, end, closing in _stretches(text):
+            before, own = self._reduced(text[opening:start], self.named), self._reduced(text[start:end], self.named)
+            after, gap = self._reduced(text[end:closing], _SPELLED_SIGNS), " " * text[start - 1 : start].isspace()
+            reduced = "".join((*before, gap, *own, " " * text[end - 1].isspace(), *after))
+            if entities := self._entities(reduced, len(before), len(before) + len(own)):
+                tokens = list(_TOKEN.finditer(text, start, end))
+                yield from ((kind, tokens[first].start(), tokens[stop - 1].end()) for kind, first, stop in entities)
+
+    def _reduced(self, text: str, kept: Container[str]) -> list[str]:
+        """The tokens, each after its gap, with a stand-in of the same shape for every word that is not `kept`."""
+        parts, plain = [], self.stand_ins["a"]
+        for gap, token in _GAP_AND_TOKEN.findall(text):
+            if token.isalpha() and token not in kept:
+                if token.islower():
+                    token = plain
+                elif _lower(token) not in kept:
+                    token = self.stand_ins.get(_shape(token), token)
+            parts.append(f" {token}" if gap else token)
+        return parts
+
+    def _entities(self, text: str, first: int, end: int) -> list[Entity]:
+        entities = self.decoded.get((text, first, end))
+        if entities is None:
+            if self.remembered > _REMEMBERED_CHARACTERS:
+                self.decoded, self.remembered = {}, 0
+            lattice = islice(_lattice(list(_TOKEN.finditer(text))), first, end)
+            entities = self.decoded[text, first, end] = self.model.decode(lattice)
+            self.remembered += len(text)
+        return entities
+
+
+def _find(decoder: _Decoder, text: str) -> tuple[list[Span], list[Span]]:
+    return list(_rule_spans(text)), list(decoder.spans(text))
 
 
 def _rule_spans(text: str) -> Iterator[Span]:
@@ -109,17 +160,31 @@ def _is_card_number(digits: str) -> bool:
     return 12 <= len(digits) <= 19 and passes_luhn(digits)
 
 
-def _stretches(text: str) -> Iterator[list[re.Match]]:
-    """The tokens of each run of text that is within reach of anchors."""
-    start = end = 0
-    for anchor in _ANCHOR.finditer(text):
-        if anchor.start() - _REACH > end:
-            if end:
-                yield list(_TOKEN.finditer(text, start, end))
-            start = anchor.start() - _REACH
-        end = anchor.end() + _REACH
-    if end:
-        yield list(_TOKEN.finditer(text, start, end))
+def _stretches(text: str) -> Iterator[tuple[int, int, int, int]]:
+    """Each run between ordinary words and signs: its context's start, its own start and end, its context's end."""
+    backwards, size = text[::-1], len(text)
+
+    def widened(start: int, end: int, before: int, after: int) -> tuple[int, int]:
+        opening = size - _NEXT_TOKENS[before].match(backwards, size - start).end()
+        return opening, _NEXT_TOKENS[after].match(text, end).end()
+
+    # The tokens around a spelled-out dot are masked, so that they do not pass for ordinary ones.
+    parts, done = [], 0
+    for dot in _DOT.finditer(text):
+        start, end = widened(*dot.span(), _BEFORE_DOT, _AFTER_DOT)
+        parts += text[done:start], "X" * (end - max(start, done))
+        done = end
+    masked = "".join(parts) + text[done:]
+    for run in _UNUSUAL_RUN.finditer(masked):
+        for stretch in _UP_TO_ORDINARY_SIGN.finditer(masked, *run.span(1)):
+            start, end = stretch.span()
+            opening, closing = widened(start, end, _CONTEXT_BEFORE, _CONTEXT_AFTER)
+            yield opening, start, end, closing
+
+
+def _lower(token: str) -> str:
+    """The plain lower case of a dotted capital I ends in a combining mark, which is no letter."""
+    return token.replace("İ", "I").lower()
 
 
 def _shape(token: str) -> str:
@@ -134,7 +199,7 @@ def _shape(token: str) -> str:
 
 def _lattice(tokens: Sequence[re.Match]) -> Lattice:
     """Per token, the candidate segments that end with it, with features of their whole span and its context."""
-    words = [token[0].lower() for token in tokens] + [""] * 3
+    words = [_lower(token[0]) for token in tokens] + [""] * 3
     shapes = [_shape(token[0]) for token in tokens] + [""] * 3
     gaps = [" ", *(" " * (one.end() < other.start()) for one, other in zip(tokens, tokens[1:])), " "]
 
@@ -142,7 +207,8 @@ def _lattice(tokens: Sequence[re.Match]) -> Lattice:
         if not tokens[at][0].isalnum():
             return words[at] not in _INNER_SIGNS
         loose = gaps[at] and (gaps[at + 1] or words[at + 1] in ".,;:!?" and gaps[at + 2])
-        return bool(loose) and shapes[at] in ("a", *_SPELLED_SIGNS) and "dot" not in words[max(at - 2, 0) : at + 7]
+        near = words[max(at - _AFTER_DOT, 0) : at + _BEFORE_DOT + 1]
+        return bool(loose) and shapes[at] in ("a", *_SPELLED_SIGNS) and "dot" not in near
 
     def is_border(at: int) -> bool:
         return bool(gaps[at]) or not (words[at - 1].isalnum() and words[at].isalnum())
@@ -182,9 +248,19 @@ def _lattice(tokens: Sequence[re.Match]) -> Lattice:
         yield ending
 
 
+def _passages(text: str) -> list[tuple[int, int, int, int]]:
+    """All stretches, joined with their near neighbours and with the near ends of the text."""
+    passages = [(0, 0, 0, 0)]
+    for stretch in (*_stretches(text), (len(text),) * 4):
+        is_near = stretch[1] - passages[-1][2] <= _PASSAGE_GAP
+        passages.append(passages.pop()[:2] + stretch[2:] if is_near else stretch)
+    return [passage for passage in passages if _TOKEN.search(text, passage[1], passage[2])]
+
+
 def _labelled_lattices(text: str, spans: Iterable[Span]) -> Iterator[tuple[Lattice, list[Entity]]]:
-    for tokens in _stretches(text):
-        lattice = list(_lattice(tokens))
+    for opening, start, stop, closing in _passages(text):
+        tokens, before = list(_TOKEN.finditer(text, start, stop)), len(_TOKEN.findall(text, opening, start))
+        lattice = list(islice(_lattice(list(_TOKEN.finditer(text, opening, closing))), before, before + len(tokens)))
         candidates = {
             (tokens[end - size].start(), tokens[end - 1].end()): (end - size, end)
             for end, ending in enumerate(lattice, 1)

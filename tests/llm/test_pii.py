@@ -2,13 +2,14 @@
 
 import hashlib
 import itertools
+import random
 import re
 
 import numpy as np
 import pytest
 
 from chargelake.llm import queries
-from chargelake.llm.pii import RULE_KINDS, fit_pii_model, scan_pii
+from chargelake.llm.pii import _TOKEN, RULE_KINDS, _Decoder, _lattice, fit_pii_model, scan_pii
 from chargelake.llm.semi_markov import SegmentModel
 from tests.llm.support import checked_records, documents, prose, with_clashes
 from tests.support.compare import assert_rows, records, table_rows
@@ -79,6 +80,30 @@ def test_the_model_finds_what_the_rules_miss_and_leaves_clean_text(spark, model)
     assert {row["text"]: row["redacted"] for row in records(scanned)} == HELD_OUT | dict(zip(CLEAN, CLEAN))
 
 
+def test_names_are_found_with_any_white_space_and_any_capital(spark, model):
+    cases = {f"then Laura{gap}Quist said": "then [PERSON] said" for gap in ("\n", "\t", "  ", "\xa0", " " * 200)}
+    cases |= {"Dr.\nOkafor": "Dr.\n[PERSON]", "Dr. Şahin": "Dr. [PERSON]", "Dr. İnan": "Dr. [PERSON]"}
+    cases |= {"my name is Łukasz Nowak": "my name is [PERSON]"}
+    scanned = scan_pii(documents(spark, list(enumerate(cases))), model)
+    assert {row["text"]: row["redacted"] for row in records(scanned)} == cases
+
+
+@pytest.mark.parametrize("noise", [0, 3])
+def test_decoding_by_stretches_equals_decoding_the_whole_text(model, noise):
+    # Noisy weights make entities of all sorts of candidates, so any that is skipped shows.
+    weights = model.weights + np.random.default_rng(0).normal(0, noise, model.weights.shape)
+    model = SegmentModel(model.labels, model.features, weights, model.transitions)
+    parts = "the born on at is kim xx straße".split() * 4 + "dot DOT Dr Laura Şahin İnan NASA 北京 ½ ٣ 18 0199".split()
+    parts += [*".,:!-+@()[]'_#", *HELD_OUT]
+    draw, decoder, gaps = random.Random(0), _Decoder(model), ("", " ", " ", " ", "\n", ". ", "\xa0 ")
+    for _ in range(300):
+        text = "".join(part + draw.choice(gaps) for part in draw.choices(parts, k=draw.randint(1, 30)))
+        tokens = list(_TOKEN.finditer(text))
+        whole = model.decode(_lattice(tokens))
+        expected = [(kind, tokens[first].start(), tokens[end - 1].end()) for kind, first, end in whole]
+        assert list(decoder.spans(text)) == expected, text
+
+
 def test_labelled_rows_teach_a_new_kind(spark):
     rows = [(f"{prose(seed, 1)[:4]} K-{1000 + 37 * seed}/7 x", [("badge", 5, 13)]) for seed in range(60)]
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
