@@ -8,9 +8,10 @@ stays a chain of states, while a random body folds into a loop.
 
 import math
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 # The characters of credentials, in classes that formats tend to use as a whole.
 CLASSES = (string.digits, "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", *"+/_.=-")
@@ -36,10 +37,19 @@ class Automaton:
         return bits
 
 
-@dataclass(eq=False)
 class _State:
-    counts: Counter = field(default_factory=Counter)
-    successors: dict = field(default_factory=dict)
+    """A node of the prefix tree. Its successors are built on demand, so long examples need no node per character."""
+
+    def __init__(self, examples: list[str], depth: int = 0):
+        self.examples, self.depth = examples, depth
+        self.counts = Counter(example[depth] for example in examples)
+
+    @cached_property
+    def successors(self) -> dict[str, "_State"]:
+        branches = defaultdict(list)
+        for example in self.examples:
+            branches[_CLASS_OF[example[self.depth]]].append(example)
+        return {members: _State(examples, self.depth + 1) for members, examples in branches.items() if members != END}
 
     @property
     def is_literal(self) -> bool:
@@ -64,7 +74,7 @@ class _State:
 
 def infer_automaton(examples: Iterable[str], significance: float = 0.01) -> Automaton:
     """Take the tree's states by falling frequency; merge each into the likest compatible state, or keep it."""
-    kept = [_prefix_tree(examples)]
+    kept = [_State([example + END for example in examples])]
     tolerance = math.sqrt(math.log(2 / significance) / 2)
     while fringe := [(state, *edge) for state in kept for edge in state.successors.items() if edge[1] not in kept]:
         parent, members, branch = max(fringe, key=lambda edge: edge[2].counts.total())
@@ -102,17 +112,6 @@ def class_chain(pair_counts: Mapping[str, int], smoothing: float = 20) -> Automa
     return Automaton([steps(counts[state]) for state in states])
 
 
-def _prefix_tree(examples: Iterable[str]) -> _State:
-    root = _State()
-    for example in examples:
-        state = root
-        for character in example:
-            state.counts[character] += 1
-            state = state.successors.setdefault(_CLASS_OF[character], _State())
-        state.counts[END] += 1
-    return root
-
-
 def _fixed_prefix(start: _State) -> list[_State]:
     """The chain of literal states with which every example begins."""
     chain, state = [], start
@@ -133,10 +132,13 @@ def _difference(one: _State, other: _State) -> float:
 
 
 def _compatible(state: _State, branch: _State, tolerance: float) -> bool:
-    """Whether chance explains the differences between the two, and between all states that follow them alike."""
+    """Whether chance explains the differences between the two, and between all states that follow them alike.
+
+    With fewer visits than the tolerance squared, chance explains any difference.
+    """
     margins = (
         (one, other, tolerance * (one.counts.total() ** -0.5 + other.counts.total() ** -0.5))
-        for one, other in _side_by_side(state, branch)
+        for one, other in _side_by_side(state, branch, least_visits=tolerance**2)
     )
     return all(margin >= 1 or _difference(one, other) <= margin for one, other, margin in margins)
 
@@ -144,13 +146,15 @@ def _compatible(state: _State, branch: _State, tolerance: float) -> bool:
 def _fold(state: _State, branch: _State) -> None:
     for one, other in _side_by_side(state, branch):
         one.counts.update(other.counts)
-        one.successors = other.successors | one.successors
+        one.successors, other.successors = other.successors | one.successors, {}
 
 
-def _side_by_side(state: _State, branch: _State) -> Iterator[tuple[_State, _State]]:
+def _side_by_side(state: _State, branch: _State, least_visits: float = 0) -> Iterator[tuple[_State, _State]]:
     """The pairs of states that the same strings reach from both. The branch is a tree, so this ends."""
     pending = [(state, branch)]
     while pending:
         one, other = pending.pop()
+        if other.counts.total() < least_visits:
+            continue
         pending += [(one.successors[key], after) for key, after in other.successors.items() if key in one.successors]
         yield one, other

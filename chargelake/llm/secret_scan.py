@@ -6,10 +6,10 @@ it. Every long token of every text is scored by its likelihood under each format
 the corpus's other long tokens.
 """
 
+import math
 import random
 import re
 import string
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -37,8 +37,8 @@ _BARE_KEYS = {"access": re.compile(r"(?P<value>AKIA[A-Z0-9]{12,})"), "hex": re.c
 _LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{16,}={0,2}")
 _LONG_PART = re.compile(r"[A-Za-z0-9_-]{16,}")
 
-# A labelled credential is an example if it could be a candidate and is of a credential's length.
-_EXAMPLE = r"\A[A-Za-z0-9+/_.=-]{16,256}\z"
+# A labelled credential is an example if it could be a candidate.
+_EXAMPLE = r"\A[A-Za-z0-9+/_.=-]{16,}\z"
 
 # Found credentials are sorted into formats by the first of these alphabets that holds them.
 _ALPHABETS = ("0-9a-f", "0-9A-F", "0-9a-z", "0-9A-Z", "0-9A-Za-z")
@@ -57,10 +57,27 @@ KNOWN_FORMATS = {
 
 @dataclass(frozen=True)
 class CredentialFormat:
+    """A format's automaton, and the range of `lengths` of all its `labelled` values."""
+
     name: str
     lengths: range
+    labelled: int
     automaton: Automaton
 
+    def log_likelihood(self, value: str) -> float:
+        """No length is ruled out. Past the known ones, the odds fall as for a uniform range with unknown ends."""
+        beyond = max(self.lengths[0] - len(value), len(value) - self.lengths[-1], 0)
+        return self.automaton.log_probability(value) - self.labelled * math.log2(1 + beyond / len(self.lengths))
+
+
+@dataclass(frozen=True)
+class _Sample:
+    """Some `values` of a format, and the range of `lengths` of all its `labelled` ones."""
+
+    values: list[str]
+    lengths: range
+    labelled: int
+
 
 @dataclass(frozen=True)
 class SecretModel:
@@ -74,7 +91,8 @@ class SecretModel:
         """Learn formats from the rules' findings in `docs` and from `credentials` (`format`, `value`), if given.
 
         A format needs `min_examples` distinct values, and is inferred from at most `max_examples`, those with
-        the lowest hashes. Null values or formats are no examples. The background counts all other candidates.
+        the lowest hashes, however long they are. Its lengths are taken from all its values. Null values or
+        formats are no examples. The background counts all other candidates.
         """
         text = F.make_valid_utf8(or_empty("text"))
         tokens = docs.select(per_row(_labelled_tokens, "array<struct<kind: string, value: string>>", text).alias("all"))
@@ -87,17 +105,16 @@ class SecretModel:
         examples = {(name, 0): _drawn_examples(name, max_examples) for name in KNOWN_FORMATS}
         examples |= _sampled_examples(tokens, credentials, max_examples)
         formats = [
-            CredentialFormat(name, range(min(map(len, values)), max(map(len, values)) + 1), infer_automaton(values))
-            for (name, _), values in sorted(examples.items())
-            if len(values) >= min_examples
+            CredentialFormat(name, sample.lengths, sample.labelled, infer_automaton(sample.values))
+            for (name, _), sample in sorted(examples.items())
+            if len(sample.values) >= min_examples
         ]
         return cls(formats, background)
 
     def best_format(self, value: str) -> tuple[float, str | None]:
         """The likeliest format, and by how many bits it explains the value better than the background does."""
-        fitting = (known for known in self.formats if len(value) in known.lengths)
-        bits, name = max(((one.automaton.log_probability(value), one.name) for one in fitting), default=(0.0, None))
-        return (bits - self.background.log_probability(value), name) if name else (float("-inf"), None)
+        bits, name = max(((one.log_likelihood(value), one.name) for one in self.formats), default=(-math.inf, None))
+        return (bits - self.background.log_probability(value), name) if bits > -math.inf else (bits, None)
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel, min_bits: float = 8) -> DataFrame:
@@ -148,13 +165,14 @@ def _candidates(token: re.Match) -> Iterator[tuple[int, int]]:
     yield from (part.span() for part in _LONG_PART.finditer(token.string, *token.span()))
 
 
-def _drawn_examples(name: str, count: int) -> list[str]:
+def _drawn_examples(name: str, count: int) -> _Sample:
     """Random, worthless tokens of a known format."""
     (prefix, alphabet, length), draw = KNOWN_FORMATS[name], random.Random(name)
-    return [prefix + "".join(draw.choices(alphabet, k=length)) for _ in range(count)]
+    values = [prefix + "".join(draw.choices(alphabet, k=length)) for _ in range(count)]
+    return _Sample(values, range(len(prefix) + length, len(prefix) + length + 1), count)
 
 
-def _sampled_examples(tokens: DataFrame, credentials: DataFrame | None, most: int) -> dict[tuple[str, int], list[str]]:
+def _sampled_examples(tokens: DataFrame, credentials: DataFrame | None, most: int) -> dict[tuple[str, int], _Sample]:
     """Examples by format and alphabet. Found values without both letters and digits are too like words to teach."""
     fits = F.array(*(F.col("value").rlike(f"^[{alphabet}]+$") for alphabet in _ALPHABETS))
     found = tokens.where("kind IS NOT NULL AND value RLIKE '[0-9]' AND value RLIKE '[A-Za-z]'")
@@ -164,10 +182,14 @@ def _sampled_examples(tokens: DataFrame, credentials: DataFrame | None, most: in
         labelled = labelled.union(credentials.where("format IS NOT NULL").select("format", F.lit(-1), "value"))
 
     usable = labelled.where(F.col("value").rlike(_EXAMPLE)).distinct()
-    counted = look_up(usable, usable.groupBy("format", "alphabet").count(), ["format", "alphabet"])
+    totals = map(F.expr, ("count(*) AS count", "min(length(value)) AS shortest", "max(length(value)) AS longest"))
+    counted = look_up(usable, usable.groupBy("format", "alphabet").agg(*totals), ["format", "alphabet"])
     # About twice the wanted number have a hash this low, so a frequent format is thinned where it lies.
     drawn = counted.withColumn("lot", F.xxhash64("value") / 2.0**64 + 0.5).where(f"lot * count <= {2 * most}")
-    examples = defaultdict(list)
-    for name, alphabet, _, value in sorted(drawn.select("format", "alphabet", "lot", "value").collect()):
-        examples[name, alphabet].append(value)
-    return {key: values[:most] for key, values in examples.items()}
+    rows = drawn.select("format", "alphabet", "lot", "value", "count", "shortest", "longest").collect()
+    examples = {}
+    for name, alphabet, _, value, count, shortest, longest in sorted(rows):
+        sample = examples.setdefault((name, alphabet), _Sample([], range(shortest, longest + 1), count))
+        if len(sample.values) < most:
+            sample.values.append(value)
+    return examples

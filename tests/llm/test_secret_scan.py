@@ -77,6 +77,25 @@ def test_formats_are_learnt_from_the_corpus_and_from_labels_and_found_in_held_ou
     assert all(found[text] == ([], text) for text in harmless)
 
 
+def test_long_tokens_are_learnt_and_redacted_whole_also_past_the_labelled_lengths(spark):
+    def session_token(length: int) -> str:
+        return f"{token('eyJhbGciOiJub25lIn0.', length - 44, length)}.{token('', 43, 5000 + length)}"
+
+    teaching = [(length, f"token={session_token(length)}") for length in range(305, 1000, 10)]
+    bare = [(-length, f"Bearer {session_token(length)} sent") for length in (300, 600, 1000, 1200)]
+    docs = documents(spark, [*teaching, *bare])
+    scanned = scan_secrets(docs.where("doc_id < 0"), SecretModel.fit(docs))
+    assert_rows(scanned.select("doc_id", "redacted"), [(doc_id, "Bearer [SECRET] sent") for doc_id, _ in bare])
+
+
+def test_lengths_that_the_sample_misses_are_found(spark):
+    lengths = [20, 90, *[40] * 3000]
+    values = [("own", token("zq_key_", length, seed)) for seed, length in enumerate(lengths)]
+    docs = documents(spark, [(length, f"use {token('zq_key_', length, 9000)} now") for length in set(lengths)])
+    model = SecretModel.fit(docs, frame(spark, "format string, value string", values))
+    assert {row["redacted"] for row in records(scan_secrets(docs, model))} == {"use [SECRET] now"}
+
+
 def test_rules_and_redaction_on_odd_rows(spark):
     digest = hashlib.sha1(b"made up").hexdigest()
     cases = [
