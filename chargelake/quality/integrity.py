@@ -62,10 +62,15 @@ def integrity_audit(network: Network) -> DataFrame:
 
 
 def compare_matches(network: Network) -> DataFrame:
-    """Per state, the connectors that the gold views' direct id match puts there, against those really there."""
-    places = network.locations.selectExpr("location_id", "struct(country_code, county, source_location_id) AS place")
+    """Per state, the connectors that the gold views' direct id match puts there, against those really there.
+
+    Locations and EVSEs are joined by shuffle. Spark sizes their few columns by their share of the compressed files,
+    so left to itself it would take millions of rows for a table small enough to broadcast.
+    """
+    place = "struct(country_code, county, source_location_id) AS place"
+    places = network.locations.selectExpr("location_id", place).hint("merge")
     per_evse = network.connectors.groupBy("evse_id").agg(F.count("*").alias("connectors"))
-    evses = network.evses.select("evse_id", "location_id")
+    evses = network.evses.select("evse_id", "location_id").hint("merge")
     direct = per_evse.join(places.toDF("evse_id", "direct"), "evse_id", "left").join(evses, "evse_id", "left")
     with_evse = HotKeys.find(evses, ["location_id"]).look_up(direct.where("location_id IS NOT NULL"), places, "inner")
     same_site = "IF(place.source_location_id = direct.source_location_id, connectors, 0)"

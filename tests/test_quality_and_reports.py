@@ -10,10 +10,12 @@ from chargelake.errors import SchemaMismatchError
 from chargelake.network import Network
 from chargelake.quality.addresses import standardise_addresses
 from chargelake.quality.bronze_checks import validate
+from chargelake.quality.integrity import gold_join_comparison
 from chargelake.quality.profile import heavy_values
 from chargelake.reports import overview, sketches, versions
-from tests.support.compare import assert_rows
-from tests.support.rows import BRONZE, bronze_row, delivery, frame
+from chargelake.settings import HOT_KEY_ROWS
+from tests.support.compare import assert_rows, physical_plan
+from tests.support.rows import BRONZE, bronze_row, delivery, frame, write_tables
 
 DAY = 24 * 60
 
@@ -64,6 +66,25 @@ def test_addresses_get_standard_spellings(spark):
     )
 
 
+@pytest.mark.parametrize(("hot_key_rows", "hot_look_ups"), [(HOT_KEY_ROWS.default, 0), (2, 1)])
+def test_the_join_comparison_broadcasts_no_table_for_having_small_files(spark, tmp_path, hot_key_rows, hot_look_ups):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS.key, hot_key_rows)
+    columns = ("location_id", "source_location_id", "country_code", "county")
+    locations = [(1, "a", "US", "CO"), (2, "a", "US", "CO"), (3, None, "US", None), (4, "b", "CA", "ON")]
+    location_of_evse = {1: 2, 2: 3, 3: 3, 5: 3, 6: 99}
+    folder = write_tables(
+        tmp_path,
+        charger_location=[dict(zip(columns, row)) for row in locations],
+        charger_evse=[{"evse_id": evse, "location_id": location} for evse, location in location_of_evse.items()],
+        charger_connector=[{"evse_id": evse} for evse in (1, 1, 2, 3, 4, 5, 6, 7)],
+    )
+    result = gold_join_comparison(session, folder)
+    assert_rows(result.collect(), [("US", "CO", 3, 2, 2), ("US", None, 1, 3, 0), ("CA", "ON", 1, 0, 0)])
+    as_run = physical_plan(result).split("== Initial Plan ==")[0]
+    assert as_run.count("BroadcastHashJoin") == hot_look_ups
+
+
 def test_the_site_summary_is_stored_in_a_folder_per_country(spark, lake, sample_dir):
     stored = overview.store_site_summary(lake, Network.read(spark, sample_dir)).read()
     placed = stored.selectExpr("country_code", "regexp_extract(input_file_name(), '/country=([^/]*)/')")
