@@ -4,6 +4,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +19,19 @@ def rows_read(spark: SparkSession) -> Iterator[list[int]]:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    counts += [store.lastStageAttempt(stage).inputRecords() for stage in stages]
+    jobs = context.statusTracker().getJobIdsForGroup(group)
+    counts += {stage: rows for job in jobs for stage, rows in _rows_per_stage(context, job).items()}.values()
+
+
+def _rows_per_stage(context: SparkContext, job: int) -> dict[int, int]:
+    """A long session forgets skipped stages first, however new. They read nothing; any that ran must still be known."""
+    store, known = context._jsc.sc().statusStore(), {}
+    for stage in context.statusTracker().getJobInfo(job).stageIds:
+        try:
+            known[stage] = store.lastStageAttempt(stage)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() != "java.util.NoSuchElementException":
+                raise
+    completed = sum(attempt.status().name() == "COMPLETE" for attempt in known.values())
+    assert completed >= store.job(job).numCompletedStages(), f"the metrics of a stage of job {job} are gone"
+    return {stage: attempt.inputRecords() for stage, attempt in known.items()}
